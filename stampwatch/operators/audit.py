@@ -20,7 +20,7 @@ from stampwatch.model import (
     WATERMARK_STATE,
     StateTable,
 )
-from stampwatch.operators.detection import is_silent_delete
+from stampwatch.operators.detection import has_silent_flag
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER, MARK_KEY
 from stampwatch.operators.runs import TASK_KEY
 from stampwatch.operators.sequences import earlier_sum, last_per, look_back
@@ -45,7 +45,7 @@ def run_count_reconciliation(runs: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("reported_events", F.coalesce("rows_inserted_to_changelog", F.lit(0)))
         .select(*run, F.inline(ends))
     )
-    task_kind = F.when(is_silent_delete(), SWEEP_TASK).otherwise(POLL_TASK)
+    task_kind = F.when(has_silent_flag(), SWEEP_TASK).otherwise(POLL_TASK)
     instants = changes.groupBy(
         "target_table", task_kind.alias("task_kind"), F.col("observed_at").alias("moment")
     ).agg(F.count("*").alias("events"), F.lit(_EVENTS).alias("role"))
@@ -88,7 +88,7 @@ def row_count_reconciliation(heartbeats: DataFrame, changes: DataFrame) -> DataF
     period_days = periods.withColumn(
         "day", F.explode(F.sequence(F.to_date("opened_at"), "close_day"))
     )
-    inserted, vanished = F.col("change_type") == INSERT, is_silent_delete()
+    inserted, vanished = F.col("change_type") == INSERT, has_silent_flag()
     observed_at = F.col("observed_at")
     moved = (
         changes.where(inserted | vanished)

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
 from stampwatch.functions.times import seconds_between, time_literal
-from stampwatch.model import ROW_KEY
-from stampwatch.operators.detection import (
-    Marks,
-    insert_window_start,
-    keyed,
-    stored_keys,
-    without_keys,
-)
+from stampwatch.operators.detection import Marks, insert_window_start, keyed, stored_keys, unmatched
 from stampwatch.operators.heartbeats import polls_at
 from stampwatch.sources.scan import scan_source
 from stampwatch.sources.watch_list import TableSpec, WatchList, is_watched, per_table
@@ -25,8 +18,7 @@ TRIED_WINDOWS_SEC = (0, 60, 3600, 86400, 604800)
 
 def _unseen_keys(rows: DataFrame, seen: DataFrame, specs: WatchList) -> DataFrame:
     """Each key that is not among the seen keys, with its greatest stamp."""
-    newest = keyed(rows).groupBy(*ROW_KEY).agg(F.max("source_ts").alias("source_ts"))
-    return without_keys(newest, stored_keys(seen, specs))
+    return unmatched(keyed(rows), stored_keys(seen, specs), source_ts=F.max("source_ts"))
 
 
 def late_arrivals(

@@ -47,14 +47,20 @@ def stored_keys(stored: DataFrame, specs: WatchList) -> DataFrame:
     return stored.where(is_watched(specs)).select(F.col("pk_value").alias("row_pk"), "target_table")
 
 
-def logged_insert_keys(changes: DataFrame, specs: WatchList) -> DataFrame:
-    """These tables' keys for which the change log has an insert."""
-    return changes.where(is_watched(specs) & (F.col("change_type") == INSERT)).select(*ROW_KEY)
-
+def unmatched(
+    rows: DataFrame, others: DataFrame, on: Sequence[str] = ROW_KEY, **figures: Column
+) -> DataFrame:
+    """One row for each value of `on` that `others` lacks, with aggregates of its rows.
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Those of the rows, one per key, whose key is not among `keys`."""
-    return rows.join(keys.select(*ROW_KEY).distinct(), ROW_KEY, "left_anti").select(*rows.columns)
+    One aggregation does the work of two `distinct`s and an anti join, and lets nulls match.
+    """
+    return (
+        stack([rows, others.select(*on, F.lit(True).alias("_matched"))])
+        .groupBy(*on)
+        .agg(F.max("_matched").alias("_matched"), *[f.alias(name) for name, f in figures.items()])
+        .where(F.isnull("_matched"))
+        .drop("_matched")
+    )
 
 
 def narrowed_to(history: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def narrowed_to(history: DataFrame, candidates: DataFrame) -> DataFrame:
     A poll usually checks a few new keys against a history of billions. An anti join can only
     broadcast the history, so it would shuffle all of it; this filters it during the scan instead.
     With too many candidates to broadcast, the history is returned whole and the join shuffles.
-    The candidates are counted, so they should be stored already.
+    The candidates are read once more to be counted, so they must not change meanwhile.
     """
     if candidates.count() > MAX_BROADCAST_KEYS:
         return history
@@ -92,7 +98,7 @@ def flagged_rows(rows: DataFrame, flags: Mapping[str, WatchList]) -> DataFrame:
     return rows.where(wanted)
 
 
-def to_change_events(rows: DataFrame, change_type: Column) -> DataFrame:
+def to_change_events(rows: DataFrame, change_type: Column, *also: Column) -> DataFrame:
     """Observed rows as change-log rows. Latency is negative for a stamp in the future."""
     event_id = stable_id(
         "target_table", "row_pk", change_type, "source_ts", "cdc_status", "observed_at"
@@ -106,31 +112,52 @@ def to_change_events(rows: DataFrame, change_type: Column) -> DataFrame:
         F.col("cdc_status").alias("cdcstatus_observed"),
         "observed_at",
         seconds_between("source_ts", "observed_at").alias("observation_latency_sec"),
+        *also,
     )
 
 
-def detect_inserts(rows: DataFrame, known_keys: DataFrame, specs: WatchList) -> DataFrame:
+def detect_inserts(rows: DataFrame, known: DataFrame, specs: WatchList) -> DataFrame:
     """One insert for each key of the rows that is not known, whatever its flag.
 
     Of a key's rows the event describes the one seen first, then stamped first, then with the least
     flag, nulls last. Facts have no flag and are logged with `I`.
     """
-    sightings = first_per(
-        keyed(rows).select(
-            *ROW_KEY,
-            "observed_at",
-            "source_ts",
-            "cdc_status",
-            F.col("cdc_status").isNull().alias("_unflagged"),
-        ),
-        ROW_KEY,
-        ["observed_at", "source_ts", "_unflagged", "cdc_status"],
+    history = known.select(*ROW_KEY).distinct()
+    new_rows = _first_sightings(rows, specs).join(history, ROW_KEY, "left_anti")
+    return to_change_events(new_rows, F.lit(INSERT))
+
+
+def known_keys(seen: DataFrame, changes: DataFrame, specs: WatchList) -> DataFrame:
+    """These tables' keys that are `seen`, and those for which the change log has an insert."""
+    inserts = changes.where(is_watched(specs) & (F.col("change_type") == INSERT))
+    return stack(
+        [
+            stored_keys(seen, specs).withColumn("seen", F.lit(True)),
+            inserts.select(*ROW_KEY, F.lit(False).alias("seen")),
+        ]
     )
+
+
+def detect_unseen(rows: DataFrame, known: DataFrame, specs: WatchList) -> DataFrame:
+    """Like `detect_inserts` against `known_keys`, but also gives the keys that are only `logged`.
+
+    A poll that stopped between its writes leaves such keys, and the next one has to store them.
+    """
+    history = known.groupBy(*ROW_KEY).agg(F.max("seen").alias("seen"))
+    unseen = _first_sightings(rows, specs).join(history, ROW_KEY, "left").where("seen IS NOT TRUE")
+    return to_change_events(unseen, F.lit(INSERT), F.isnotnull("seen").alias("logged"))
+
+
+def _first_sightings(rows: DataFrame, specs: WatchList) -> DataFrame:
     is_fact = is_watched([spec for spec in specs if spec.is_fact])
-    new_rows = without_keys(sightings, known_keys).withColumn(
-        "cdc_status", F.when(is_fact, INSERT).otherwise(F.col("cdc_status"))
+    sightings = keyed(rows).select(
+        *ROW_KEY,
+        "observed_at",
+        "source_ts",
+        F.isnull("cdc_status").alias("_unflagged"),
+        F.when(is_fact, INSERT).otherwise(F.col("cdc_status")).alias("cdc_status"),
     )
-    return to_change_events(new_rows, F.lit(INSERT))
+    return first_per(sightings, ROW_KEY, ["observed_at", "source_ts", "_unflagged", "cdc_status"])
 
 
 def accumulate_seen_keys(inserts: DataFrame) -> DataFrame:
@@ -157,8 +184,8 @@ def seed_seen_keys(
     rows: DataFrame, seen: DataFrame, specs: WatchList, as_of: datetime
 ) -> DataFrame:
     """The rows to add to the seen keys, so that no present row is ever reported as an insert."""
-    keys = distinct_keys(reachable_rows(rows, specs, as_of))
-    return accumulate_seen_keys(observed(without_keys(keys, stored_keys(seen, specs)), as_of))
+    missing = unmatched(keyed(reachable_rows(rows, specs, as_of)), stored_keys(seen, specs))
+    return accumulate_seen_keys(observed(missing, as_of))
 
 
 def logged_flags(specs: WatchList) -> dict[str, WatchList]:
@@ -179,10 +206,11 @@ def detect_flagged_changes(
         F.col("change_type").alias("cdc_status"),
         F.col("source_lastupdateddate").alias("source_ts"),
     )
-    new_rows = _first_unmatched(
+    new_rows = unmatched(
         flagged_rows(keyed(rows), flags),
         flagged_rows(logged, flags),
         [*ROW_KEY, "cdc_status", "source_ts"],
+        observed_at=F.min("observed_at"),
     )
     return to_change_events(new_rows, F.col("cdc_status"))
 
@@ -210,37 +238,24 @@ def compare_key_sets(expected: DataFrame, rows: DataFrame) -> DataFrame:
     return stack(both).groupBy(*sighting).agg(F.max("present").alias("present"))
 
 
-def is_silent_delete() -> Column:
-    """Whether a change-log row records a key that vanished without a flag."""
+def has_silent_flag() -> Column:
+    """Whether a change-log row carries the flag that sweeps write."""
     return F.col("cdcstatus_observed").eqNullSafe(SILENT_DELETE_FLAG)
 
 
+def is_silent_delete() -> Column:
+    """Whether a change-log row is the delete of a key that vanished without a flag."""
+    return (F.col("change_type") == DELETE) & has_silent_flag()
+
+
 def detect_silent_deletes(absent: DataFrame, changes: DataFrame, specs: WatchList) -> DataFrame:
     """One delete, once ever, for each key that `compare_key_sets` found absent.
 
     Nothing says when the row went, so the event has neither stamp nor latency.
     """
-    logged = changes.where(is_watched(specs) & (F.col("change_type") == DELETE) & is_silent_delete())
-    gone = _first_unmatched(absent, logged, ROW_KEY)
+    logged = changes.where(is_watched(specs) & is_silent_delete())
+    gone = unmatched(absent, logged, observed_at=F.min("observed_at"))
     described = gone.withColumns(
         {"source_ts": time_literal(None), "cdc_status": F.lit(SILENT_DELETE_FLAG)}
     )
     return to_change_events(described, F.lit(DELETE))
-
-
-def _first_unmatched(rows: DataFrame, logged: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """When each identity that is not logged was first observed.
-
-    One aggregation does the work of two `distinct`s and an anti join, and lets nulls match.
-    """
-    both = [
-        rows.select(*identity, "observed_at", F.lit(False).alias("_logged")),
-        logged.select(*identity, F.lit(True).alias("_logged")),
-    ]
-    return (
-        stack(both)
-        .groupBy(*identity)
-        .agg(F.min("observed_at").alias("observed_at"), F.max("_logged").alias("_logged"))
-        .where(~F.col("_logged"))
-        .drop("_logged")
-    )

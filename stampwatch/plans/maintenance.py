@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
 from stampwatch.functions.times import time_literal
-from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, SEEN_PKS, STATE_TABLES, WATERMARK_STATE
+from stampwatch.model import (
+    CHANGE_LOG,
+    HEARTBEAT_LOG,
+    RUN_LOG,
+    SEEN_PKS,
+    STATE_TABLES,
+    WATERMARK_STATE,
+)
 from stampwatch.operators import heartbeats, upkeep
 from stampwatch.operators.sequences import trailing_window
 from stampwatch.operators.upkeep import RetentionPlan
@@ -15,7 +22,7 @@ from stampwatch.session import in_parallel, together
 from stampwatch.sources.scan import scan_watch_set
 from stampwatch.sources.watch_list import WatchList
 from stampwatch.state.folders import Versions, materialize
-from stampwatch.state.store import StateStore
+from stampwatch.state.store import StateStore, in_day_order
 
 
 def rebuild_marks(state: StateStore, as_of: datetime) -> DataFrame:
@@ -31,7 +38,14 @@ def compact_change_log(
     state: StateStore, as_of: datetime, detail: timedelta = RetentionPlan.detail
 ) -> None:
     """Drop repeats and old detail from the change log. Run `apply_retention` first."""
-    state.replace(CHANGE_LOG, upkeep.compact_change_log(state.read(CHANGE_LOG), as_of, detail))
+    compacted = upkeep.compact_change_log(state.read(CHANGE_LOG), as_of, detail)
+    state.replace(CHANGE_LOG, in_day_order(compacted, CHANGE_LOG))
+
+
+def merge_small_files(state: StateStore) -> None:
+    """Rewrite the heartbeat and run logs, to which every poll adds tiny files, as large ones."""
+    logs = [HEARTBEAT_LOG, RUN_LOG]
+    in_parallel(lambda log: state.replace(log, in_day_order(state.read(log), log)), logs)
 
 
 def prune_seen_keys(specs: WatchList, state: StateStore, as_of: datetime) -> None:

@@ -108,17 +108,16 @@ def find_changes(
     """Run the detectors on observed rows, of which `window` are those in the insert window."""
     seen, changes = state.read(SEEN_PKS), state.read(CHANGE_LOG)
 
-    def find_inserts():
-        known = detection.narrowed_to(detection.stored_keys(seen, specs), window)
-        unseen = keep(detection.detect_inserts(window, known, specs))
-        logged = detection.narrowed_to(detection.logged_insert_keys(changes, specs), unseen)
-        return detection.accumulate_seen_keys(unseen), keep(detection.without_keys(unseen, logged))
+    def find_unseen():
+        known = detection.narrowed_to(detection.known_keys(seen, changes, specs), window)
+        return keep(detection.detect_unseen(window, known, specs))
 
     def find_flagged():
         return keep(detection.detect_flagged_changes(rows, changes, detection.logged_flags(specs)))
 
-    (new_keys, inserts), flagged = together(find_inserts, find_flagged)
-    return Findings(new_keys, stack([inserts, flagged]))
+    unseen, flagged = together(find_unseen, find_flagged)
+    inserts = unseen.where("NOT logged").drop("logged")
+    return Findings(detection.accumulate_seen_keys(unseen), stack([inserts, flagged]))
 
 
 def store_findings(
@@ -130,10 +129,11 @@ def store_findings(
 ) -> Iterator[Step]:
     """Append the heartbeats, events and keys of polls made at or after `since`."""
     stored = state.read(HEARTBEAT_LOG, since, inherited=False)
-    state.append(HEARTBEAT_LOG, heartbeats.join(stored, "heartbeat_id", "left_anti"))
+    together(
+        lambda: state.append(HEARTBEAT_LOG, heartbeats.join(stored, "heartbeat_id", "left_anti")),
+        lambda: state.append(CHANGE_LOG, findings.events),
+    )
     results.heartbeats = heartbeats
-    yield Step.HEARTBEATS
-    state.append(CHANGE_LOG, findings.events)
     results.events.append(findings.events)
     yield Step.EVENTS
     state.append(SEEN_PKS, findings.new_keys)

@@ -28,8 +28,7 @@ class Step(StrEnum):
     """A write that a job has finished. After any of them it can be stopped and started again."""
 
     RUNS_OPENED = "runs opened"
-    HEARTBEATS = "heartbeats stored"
-    EVENTS = "events stored"
+    EVENTS = "heartbeats and events stored"
     SEEN_KEYS = "seen keys stored"
     SNAPSHOT_DRAFTED = "snapshot drafted"
     SILENT_DELETES = "silent deletes stored"

@@ -173,12 +173,9 @@ def capture_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pending_inserts(export: Export, rows: DataFrame, specs: WatchList) -> DataFrame:
-    known = [
-        detection.stored_keys(export.read(SEEN_PKS), specs),
-        detection.logged_insert_keys(export.read(CHANGE_LOG), specs),
-    ]
+    known = detection.known_keys(export.read(SEEN_PKS), export.read(CHANGE_LOG), specs)
     window = detection.insert_window(rows, specs, export.marks(), AS_OF)
-    return detection.detect_inserts(window, stack(known), specs)
+    return detection.detect_inserts(window, detection.narrowed_to(known, window), specs)
 
 
 def _pending_silent_deletes(export: Export, rows: DataFrame) -> DataFrame:

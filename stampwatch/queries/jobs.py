@@ -19,7 +19,7 @@ from stampwatch.model import (
     UPDATE,
     WATERMARK_STATE,
 )
-from stampwatch.operators.detection import stored_keys, without_keys
+from stampwatch.operators.detection import stored_keys, unmatched
 from stampwatch.operators.heartbeats import lookup_watermark, polls_at
 from stampwatch.plans import poll, replay, setup, sweep, views
 from stampwatch.plans.runs import Step, stop_after
@@ -173,7 +173,7 @@ def sweep_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         SWEPT_TABLES,
         deletes_added=state.read(CHANGE_LOG, inherited=False),
         snapshot_keys=new_keys,
-        keys_new=without_keys(new_keys, old_keys),
+        keys_new=unmatched(new_keys, old_keys),
     )
 
 

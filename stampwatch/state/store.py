@@ -67,15 +67,15 @@ class StateStore:
         else:
             paths = [(version / part).path for part in [_ROWS, *notes.get("parts", [])]]
             rows = self.spark.read.schema(table.schema).parquet(*paths)
+        recent = F.col(table.time_column) >= time_literal(since) if since else F.lit(True)
+        rows = _one_row_per_run(rows.where(recent)) if table is RUN_LOG else rows.where(recent)
         if inherited and notes.get("inherits"):
-            rows = rows.unionByName(Folder(self.spark, notes["inherits"]).read(table.schema))
-        if since:
-            rows = rows.where(F.col(table.time_column) >= time_literal(since))
-        return _one_row_per_run(rows) if table is RUN_LOG else rows
+            return rows.union(Folder(self.spark, notes["inherits"]).read(table.schema).where(recent))
+        return rows
 
     def append(self, table: StateTable, rows: DataFrame) -> None:
         """Add rows. A null in a required column fails the write, which then adds nothing."""
-        _write(table, self.versions(table).current(), _storable(table, rows))
+        _write(table, self.versions(table).current(), rows)
 
     def replace(
         self,
@@ -89,15 +89,18 @@ class StateStore:
         A caller that has already written some of the new rows passes the `draft` that it took
         from `versions`, and in `parts` the subfolders that hold them.
         """
-        rows = _storable(table, rows)
-        if table.is_log:
-            rows = rows.hint("rebalance", _DAY).sortWithinPartitions(_MONTH, _DAY)
         versions = self.versions(table)
         draft = draft or versions.draft()
         _write(table, draft, rows)
         versions.commit(draft, parts=list(parts))
 
 
+def in_day_order(rows: DataFrame, log: StateTable) -> DataFrame:
+    """A log's rows regrouped into evenly sized parts of few days, as it is best stored."""
+    dated = rows.withColumn(_DAY, F.to_date(log.time_column))
+    return dated.hint("rebalance", _DAY).drop(_DAY)
+
+
 def _read_log(table: StateTable, folder: Folder, since: datetime | None) -> DataFrame:
     dates = [StructField(_DAY, DateType()), StructField(_MONTH, DateType())]
     rows = folder.read(StructType([*table.schema, *dates]))
@@ -108,7 +111,7 @@ def _read_log(table: StateTable, folder: Folder, since: datetime | None) -> Data
 
 
 def _write(table: StateTable, version: Folder, rows: DataFrame) -> None:
-    (version / _ROWS).append(rows, partition_by=[_MONTH] if table.is_log else [])
+    (version / _ROWS).append(_storable(table, rows), partition_by=[_MONTH] if table.is_log else [])
 
 
 def _storable(table: StateTable, rows: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ WEEK = timedelta(days=7)
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = datetime(1970, 1, 1)
+
 # ISO 8601 date and time (group 1), then optionally Z or an offset of up to 18 hours.
 _ISO_STAMP = (
     r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?)"
@@ -76,9 +78,14 @@ def period_number(time: ColumnOrName, length: timedelta) -> Column:
     return F.floor(whole_seconds(time) / int(length.total_seconds()))
 
 
-def period_start(time: ColumnOrName, length: timedelta) -> Column:
+def start_of_period(number: Column, length: timedelta) -> Column:
+    """When the period with this `period_number` starts."""
+    return time_literal(datetime.min) + number * F.lit(length)
+
+
+def floor_time(time: ColumnOrName, length: timedelta) -> Column:
     """The start of the UTC hour, day or other fixed period that holds the time."""
-    return time_literal(datetime.min) + period_number(time, length) * F.lit(length)
+    return start_of_period(period_number(time, length), length)
 
 
 def convert_zone(time: ColumnOrName, source_zone: str, target_zone: str) -> Column:
@@ -86,15 +93,27 @@ def convert_zone(time: ColumnOrName, source_zone: str, target_zone: str) -> Colu
     return F.convert_timezone(F.lit(source_zone), F.lit(target_zone), time)
 
 
+def local_hour_of_week(time: ColumnOrName, zone: str) -> Column:
+    """The hours since Monday 00:00 that clocks in `zone` show at a UTC time.
+
+    Unlike `convert_zone`, which looks its zones up for every row, this resolves the zone once.
+    """
+    epoch = whole_seconds(time_literal(_EPOCH))
+    instant = F.timestamp_seconds(whole_seconds(time) - epoch)
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone)) + epoch
+    # Year 1 began on a Monday.
+    return (F.floor(local_seconds / 3600) % (7 * 24)).cast("int")
+
+
 def local_hour(time: ColumnOrName, zone: str) -> Column:
     """The hour of the day in `zone` at a UTC time, daylight saving respected."""
-    return F.hour(convert_zone(time, "UTC", zone))
+    return local_hour_of_week(time, zone) % 24
 
 
 def in_business_hours(time: ColumnOrName, zone: str) -> Column:
     """Whether a UTC time falls on Monday to Friday, from 09:00 to before 17:00, in `zone`."""
-    local = convert_zone(time, "UTC", zone)
-    return (F.weekday(local) < 5) & F.hour(local).between(9, 16)
+    hour = local_hour_of_week(time, zone)
+    return (hour < 5 * 24) & (hour % 24).between(9, 16)
 
 
 def time_of_day(time: ColumnOrName) -> Column:
@@ -115,14 +134,14 @@ def parse_iso_stamp(text: ColumnOrName) -> Column:
     return F.when(utc.between(time_literal(datetime.min), time_literal(datetime.max)), utc)
 
 
-def to_utc_ntz(column: ColumnOrName, kind: DataType) -> Column:
-    """A column of times, zoned times, dates or ISO text as UTC `timestamp_ntz`."""
+def to_utc_ntz(column: ColumnOrName, kind: DataType, zone: str = "UTC") -> Column:
+    """A column of zoned times, times on the clocks of `zone`, dates or ISO text as UTC times."""
     match kind:
         case TimestampNTZType():
-            return as_column(column)
+            return as_column(column) if zone == "UTC" else convert_zone(column, zone, "UTC")
         case TimestampType():
             since_epoch = F.unix_micros(column) * F.lit(timedelta(microseconds=1))
-            return time_literal(datetime(1970, 1, 1)) + since_epoch
+            return time_literal(_EPOCH) + since_epoch
         case DateType() | NullType():
             return as_column(column).cast("timestamp_ntz")
         case StringType():

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, islice
+from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import IntegerType
 from stampwatch.frames import local_frame
 from stampwatch.functions.keys import row_hash
 from stampwatch.model import COUNT, TEXT, schema_of
-from stampwatch.operators.profiling import DISTINCT_SKETCH_BITS
+from stampwatch.operators.profiling import estimate_distinct
 
 ColumnSet = frozenset[int]
 
@@ -31,34 +32,30 @@ def candidate_keys(
     """Every column set that is unique enough while none of its subsets is. Null is one value.
 
     Counting all sets exactly would shuffle the source once per set. Instead one scan estimates
-    many sets at once, and only those that come close are counted: the smallest of them, which
-    settle their supersets if they pass, and the largest, which settle their subsets if they fail.
+    many sets at once, and only those that come close are counted. Single columns go first, since
+    they rule out the most: the supersets of a key, and the sets with too few possible values.
     """
     names = source.columns
     source = source.toDF(*[_column(place) for place in range(len(names))])
     row_count = source.count()
+    if not row_count:
+        return local_frame(source.sparkSession, [], RESULT_SCHEMA)
     needed = min_uniqueness * row_count
+    close = needed * (1 - ESTIMATE_MARGIN)
     found: dict[ColumnSet, int] = {}
 
-    def holds_no_key(columns):
-        return not any(key <= columns for key in found)
-
-    sizes = range(1, min(max_columns or len(names), len(names)) + 1)
-    smallest_first = (frozenset(c) for n in sizes for c in combinations(range(len(names)), n))
-    untried = filter(holds_no_key, smallest_first)
-    while row_count and (sets := list(islice(untried, SETS_PER_SCAN))):
-        estimates = _estimate_distinct(source, sets)
-        undecided = [s for s in sets if estimates[s] >= needed * (1 - ESTIMATE_MARGIN)]
-        counts: dict[ColumnSet, int] = {}
-        while undecided:
-            smallest = [s for s in undecided if not any(other < s for other in undecided)]
-            uncounted = [s for s in dict.fromkeys([*smallest, undecided[-1]]) if s not in counts]
-            counts |= _count_distinct(source, uncounted) if uncounted else {}
-            found |= {s: counts[s] for s in smallest if counts[s] >= needed}
-            failed = [s for s, count in counts.items() if count < needed]
-            undecided = [
-                s for s in undecided if holds_no_key(s) and not any(s <= other for other in failed)
-            ]
+    def may_be_key(columns):
+        possible = prod(singles[frozenset([place])] * (1 + ESTIMATE_MARGIN) for place in columns)
+        return possible >= needed and not any(key <= columns for key in found)
+
+    def sets_of(sizes):
+        return (frozenset(c) for size in sizes for c in combinations(range(len(names)), size))
+
+    estimates = singles = _estimate_distinct(source, list(sets_of([1])))
+    larger = filter(may_be_key, sets_of(range(2, (max_columns or len(names)) + 1)))
+    while estimates:
+        found |= _smallest_keys(source, [s for s, n in estimates.items() if n >= close], needed)
+        estimates = _estimate_distinct(source, list(islice(larger, SETS_PER_SCAN)))
 
     rows = [
         (",".join(sorted(names[place] for place in key)), len(key), distinct, row_count)
@@ -67,25 +64,46 @@ def candidate_keys(
     return local_frame(source.sparkSession, rows, RESULT_SCHEMA)
 
 
+def _smallest_keys(
+    source: DataFrame, undecided: list[ColumnSet], needed: Fraction
+) -> dict[ColumnSet, int]:
+    """The smallest of the sets that have enough distinct values, with their exact counts.
+
+    A set that passes settles its supersets, and one that fails settles its subsets. So the smallest
+    open sets are counted, and as long as none has passed, the largest with them.
+    """
+    found, counts = {}, {}
+    while undecided:
+        smallest = [s for s in undecided if not any(other < s for other in undecided)]
+        largest = [max(undecided, key=len)] if counts and not found else []
+        counts |= _count_distinct(source, list({*smallest, *largest} - set(counts)))
+        found |= {s: counts[s] for s in smallest if counts[s] >= needed}
+        failed = [s for s, count in counts.items() if count < needed]
+        undecided = [
+            s
+            for s in undecided
+            if not any(key <= s for key in found) and not any(s <= other for other in failed)
+        ]
+    return found
+
+
 def _column(place: int) -> str:
     return f"column_{place}"
 
 
 def _estimate_distinct(source: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    if not sets:
+        return {}
     hashes = source.select(*[row_hash([name]).alias(name) for name in source.columns])
     combined = hashes.selectExpr(
         *[f"xxhash64({', '.join(map(_column, s))}) AS set_{n}" for n, s in enumerate(sets)]
     )
-    estimates = combined.selectExpr(
-        *[
-            f"hll_sketch_estimate(hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS}))"
-            for name in combined.columns
-        ]
-    )
-    return dict(zip(sets, estimates.first(), strict=True))
+    return {sets[row.place]: row.approx_distinct for row in estimate_distinct(combined).collect()}
 
 
 def _count_distinct(source: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    if not sets:
+        return {}
     used = sorted(frozenset().union(*sets))
     groups = source.groupingSets([list(map(_column, s)) for s in sets], *map(_column, used))
     counts = dict(groups.agg(F.grouping_id().alias("id")).groupBy("id").count().collect())

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stampwatch.functions.times import in_business_hours, local_hour, seconds_between
 from stampwatch.model import BUSINESS_ZONE
-from stampwatch.operators.percentiles import ranked_percentile, with_ranks
 
 TRAITS = ["target_table", "business", "change_type", "hour"]
 
@@ -27,24 +26,25 @@ def _described(changes: DataFrame, zone: str) -> DataFrame:
 def learn_latency_limits(
     changes: DataFrame, fraction: float = 0.95, zone: str = BUSINESS_ZONE
 ) -> DataFrame:
-    """The exact latency percentile of all events, and of each large enough group among them.
+    """The latency percentile of all events, and of each large enough group among them.
 
     A group at `depth` n is the events that agree in the first n `TRAITS`; its others are null.
+    Latencies within half a percent of each other count as the greatest of them. That leaves a
+    group a few thousand values at most, and unlike a sketch gives the same limits every time.
     """
-    finest = _described(changes, zone).groupBy("latency_sec", *TRAITS).count()
-    depth = F.explode(F.sequence(F.lit(0), F.lit(len(TRAITS))))
+    latency, group = F.col("latency_sec"), ["depth", *TRAITS]
+    band = (F.signum(latency) * F.floor(200 * F.log1p(F.abs(latency)))).cast("int").alias("band")
     shared = {name: F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(TRAITS)}
-    group = ["depth", *TRAITS]
-    histogram = (
-        finest.withColumn("depth", depth)
-        .withColumns(shared)
-        .groupBy("latency_sec", *group)
-        .agg(F.sum("count").alias("n"))
-    )
     return (
-        with_ranks(histogram, group, "latency_sec", band_width=2**16)
+        _described(changes, zone)
+        .groupBy(band, *TRAITS)
+        .agg(F.max(latency).alias("latency_sec"), F.count("*").alias("n"))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(TRAITS)))))
+        .withColumns(shared)
+        .groupBy("band", *group)
+        .agg(F.max(latency).alias("latency_sec"), F.sum("n").alias("n"))
         .groupBy(*group)
-        .agg(F.sum("n").alias("events"), ranked_percentile("latency_sec", fraction).alias("limit_sec"))
+        .agg(F.sum("n").alias("events"), F.percentile(latency, fraction, F.col("n")).alias("limit_sec"))
         .where((F.col("depth") == 0) | (F.col("events") >= MIN_EVENTS))
     )
 

@@ -16,6 +16,9 @@ from stampwatch.model import COUNT, TEXT, schema_of
 # Sketches with 2**16 registers count distinct values with a standard error of 0.4%.
 DISTINCT_SKETCH_BITS = 16
 
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+SKETCH_GROUPS = 512
+
 
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
@@ -47,22 +50,38 @@ def key_profile(source: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def key_profile_approx(source: DataFrame) -> DataFrame:
-    """Every column's nulls and estimated distinct values, from one scan that shuffles no rows."""
-
-    def figures(name):
-        column = named_column(name)
-        hashed = F.when(column.isNotNull(), F.xxhash64(column))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
-        return F.struct(
-            F.lit(name.lower()).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.least(estimate, F.count(column)).alias("approx_distinct"),
+def estimate_distinct(hashes: DataFrame) -> DataFrame:
+    """For each column of 64-bit hashes: its `place`, `row_count`, `null_count`, `approx_distinct`."""
+    columns = ", ".join(
+        f"(count({name}) AS filled, hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS}) AS sketch)"
+        for name in hashes.columns
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return (
+        hashes.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(F.count("*").alias("n"), F.expr(f"array({columns})").alias("columns"))
+        .select("n", F.posexplode("columns").alias("place", "column"))
+        .select("n", "place", "column.*")
+        .groupBy("place")
+        .agg(
+            F.sum("n").alias("row_count"),
+            (F.sum("n") - F.sum("filled")).alias("null_count"),
+            F.least(estimate, F.sum("filled")).alias("approx_distinct"),
         )
+    )
+
 
-    profile = source.agg(F.array(*map(figures, source.columns)).alias("columns"))
-    return profile.select(F.inline("columns"))
+def key_profile_approx(source: DataFrame) -> DataFrame:
+    """Every column's nulls and estimated distinct values, from one scan that shuffles no rows."""
+    columns = [named_column(name) for name in source.columns]
+    hashes = [F.when(c.isNotNull(), F.xxhash64(c)).alias(f"_{n}") for n, c in enumerate(columns)]
+    names = local_frame(
+        source.sparkSession,
+        enumerate(name.lower() for name in source.columns),
+        schema_of(place=COUNT, column_name=TEXT),
+    )
+    estimates = estimate_distinct(source.select(hashes))
+    return names.join(estimates, "place", "left").drop("place").fillna(0)
 
 
 def timestamp_profile(source: DataFrame, as_of: datetime) -> DataFrame:

@@ -52,14 +52,14 @@ def latency_summary() -> list[Column]:
     ]
 
 
-def merged_latency_summary() -> list[Column]:
-    """Aggregates that merge rows of `latency_summary` into one of the same form."""
-    return [
-        F.sum("latency_count").alias("latency_count"),
-        F.sum("sum_latency_sec").alias("sum_latency_sec"),
-        F.max("max_latency_sec").alias("max_latency_sec"),
-        F.kll_merge_agg_bigint("latency_sketch", LATENCY_SKETCH_SIZE).alias("latency_sketch"),
-    ]
+def merged_latency_summary() -> dict[str, Column]:
+    """Aggregates, by name, that merge rows of `latency_summary` into one of the same form."""
+    return {
+        "latency_count": F.sum("latency_count"),
+        "sum_latency_sec": F.sum("sum_latency_sec"),
+        "max_latency_sec": F.max("max_latency_sec"),
+        "latency_sketch": F.kll_merge_agg_bigint("latency_sketch", LATENCY_SKETCH_SIZE),
+    }
 
 
 def with_latency_percentiles(summaries: DataFrame) -> DataFrame:
@@ -84,7 +84,9 @@ def monthly_latency(summaries: DataFrame) -> DataFrame:
     """Latency per month and table, and per month over all tables under the name `*`."""
     months = summaries.withColumn("month_start", F.trunc("change_day", "month"))
     month = ["month_start", "target_table"]
-    merged = months.groupingSets([month, ["month_start"]], *month).agg(*merged_latency_summary())
+    merged = months.groupingSets([month, ["month_start"]], *month).agg(
+        *[merge.alias(name) for name, merge in merged_latency_summary().items()]
+    )
     return with_latency_percentiles(merged).select(
         "month_start",
         F.coalesce("target_table", F.lit(ALL_TABLES)).alias("target_table"),

@@ -10,7 +10,7 @@ from stampwatch.frames import stack
 from stampwatch.functions.times import (
     DAY,
     HOUR,
-    period_start,
+    floor_time,
     seconds_between,
     shift_time,
     time_literal,
@@ -157,9 +157,9 @@ def summary_tiers(
     parts = [as_summaries(expired.where(observed_at > daily_limit), by_age)]
     if earlier is not None:
         aged = F.when(is_hourly & (shift_time(start, HOUR) > hourly_limit), "hourly")
-        kept = earlier.where(shift_time(period_start(start, DAY), DAY) > daily_limit)
+        kept = earlier.where(shift_time(floor_time(start, DAY), DAY) > daily_limit)
         parts.append(kept.withColumn("tier", aged.otherwise("daily")))
-    period = F.when(is_hourly, period_start(start, HOUR)).otherwise(period_start(start, DAY))
+    period = F.when(is_hourly, floor_time(start, HOUR)).otherwise(floor_time(start, DAY))
     return (
         stack(parts)
         .groupBy("tier", *VOLUME_KEY, period.alias("period_start"))

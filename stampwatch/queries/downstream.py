@@ -40,7 +40,7 @@ def refresh_bucket_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's refresh strategy, from its size, cycle and churn and the drift of its copy."""
     export = Export(spark, data_dir)
     drift = strategy.drift_shares(replica.plan_refresh(*_refresh_inputs(export)), REQ_NOTES)
-    return strategy.choose_refresh_strategy(*_logs(export), drift, AS_OF)
+    return strategy.choose_refresh_strategy(*_logs(export), AS_OF, drift)
 
 
 def refresh_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

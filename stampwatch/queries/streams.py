@@ -25,7 +25,7 @@ from stampwatch.queries.dataset import (
 from stampwatch.sources.scan import scan_source
 from stampwatch.sources.watch_list import WatchList
 from stampwatch.state.folders import work_folder
-from stampwatch.streaming import changes, monitors, service
+from stampwatch.streaming import changes, monitors, service, volume
 from stampwatch.streaming.output import StreamOutput, read_stream
 
 # Jobs that take rows in any order work off a backlog in batches of this size. The export's files
@@ -83,8 +83,8 @@ def stream_lag_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change volume and latency over 24-hour windows that start at every hour."""
     events, output = _log_stream(spark, data_dir, CHANGE_LOG), _new_output(spark)
-    monitors.stream_change_volume(events, output).awaitTermination()
-    return monitors.volume_windows(output)
+    volume.stream_change_volume(events, output).awaitTermination()
+    return volume.volume_windows(output)
 
 
 def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from stampwatch.queries.changes_sql import VOLUME_FIGURES
 from stampwatch.queries.common_sql import AS_OF, DAY_AGO, SOURCES, TICKS
+from stampwatch.queries.freshness_sql import CURRENT_FRESHNESS
 from stampwatch.queries.jobs_sql import CAPTURE_POLLS
 
 STREAM_POLL = f"""
@@ -31,6 +32,8 @@ SELECT DISTINCT 'REQ' AS target_table, reqid::VARCHAR AS row_pk, cdcstatus AS ch
        lastupdateddate AS source_lastupdateddate
 FROM req_captures WHERE reqid IS NOT NULL AND cdcstatus IN ('U', 'D')"""
 
+STREAM_FRESHNESS = CURRENT_FRESHNESS
+
 STREAM_TICKS = f"""
 WITH {TICKS}
 SELECT heartbeat_id, target_table, observed_at AS tick_observed_at,

@@ -34,14 +34,14 @@ def scan_source(source: DataFrame, spec: TableSpec, observed_at: str | None = No
     if missing:
         raise MissingColumnError(f"{spec.name} has no column {', '.join(missing)}")
 
-    def utc(name):
-        return to_utc_ntz(named_column(name), kinds[name.lower()])
+    def utc(name, zone="UTC"):
+        return to_utc_ntz(named_column(name), kinds[name.lower()], zone)
 
     flag = F.lit(None) if spec.is_fact else named_column(spec.status_col)
     return source.select(
         F.lit(spec.name).alias("target_table"),
         key_string(*map(named_column, spec.key_columns)).alias("row_pk"),
-        utc(spec.ts_col).alias("source_ts"),
+        utc(spec.ts_col, spec.stamp_zone).alias("source_ts"),
         flag.cast("string").alias("cdc_status"),
         *([utc(observed_at).alias("observed_at")] if observed_at else []),
     )

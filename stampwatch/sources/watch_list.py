@@ -28,6 +28,7 @@ class TableSpec:
         sweep: whether sweeps look for rows that vanished.
         overlap_sec: how far before its mark a status table is searched for inserts.
         lookback_hours: how far before the present a fact table is searched for inserts.
+        stamp_zone: the zone of the stamps, if they are times that do not name one.
         location: a path, or the name of a catalog table if `format` is "table".
         format: "table", or any Spark data source such as "parquet", "csv" or "jdbc".
         options: options for that data source.
@@ -41,6 +42,7 @@ class TableSpec:
     sweep: bool = False
     overlap_sec: int = 60
     lookback_hours: int = 24
+    stamp_zone: str = "UTC"
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, hash=False, repr=False)

@@ -6,21 +6,15 @@ a row per table that sums up the past, and goes through the same operators as a
 `applyInPandasWithState` would hand a table's whole batch to one task.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, DoubleType
 
 from stampwatch.frames import stack
-from stampwatch.functions.times import DAY, HOUR, period_start, shift_time, time_literal
 from stampwatch.model import COUNT, ERROR, FLAG, OK, TEXT, TIME, schema_of
-from stampwatch.operators import summaries
 from stampwatch.operators.cadence import cdc_cycles, cdc_ticks
 from stampwatch.operators.freshness import current_freshness
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER, missed_window
-from stampwatch.operators.latency import LATENCY, VOLUME_KEY
 from stampwatch.operators.runs import RUN_ORDER, TASK_KEY
 from stampwatch.operators.sequences import earlier_max, earlier_sum, last_per, look_back, previous
 from stampwatch.session import together
@@ -74,33 +68,6 @@ _LAST_TICKS = Part("last_ticks", schema_of(target_table=TEXT, tick_observed_at=T
 _OPEN_STREAKS = Part(
     "open_streaks", schema_of(target_table=TEXT, task_kind=TEXT, started_at=TIME, errors=COUNT)
 )
-_PANES = Part(
-    "panes",
-    schema_of(
-        pane_start=TIME,
-        target_table=TEXT,
-        change_type=TEXT,
-        event_count=COUNT,
-        latency_count=COUNT,
-        sum_latency_sec=DoubleType(),
-        max_latency_sec=COUNT,
-        latency_sketch=BinaryType(),
-    ),
-)
-_WINDOW_UPDATES = Part(
-    "windows",
-    schema_of(
-        window_start=TIME,
-        window_end=TIME,
-        target_table=TEXT,
-        change_type=TEXT,
-        event_count=COUNT,
-        avg_latency_sec=DoubleType(),
-        p50_latency_sec=DoubleType(),
-        p95_latency_sec=DoubleType(),
-        max_latency_sec=COUNT,
-    ),
-)
 
 
 def stream_freshness(heartbeats: DataFrame, output: StreamOutput) -> StreamingQuery:
@@ -172,49 +139,3 @@ def _with_streaks(runs: DataFrame) -> DataFrame:
     reset = look_back(relevant, TASK_KEY, RUN_ORDER, forgiven=earlier_max(F.when(errors == 0, so_far)))
     streak = so_far - F.coalesce("forgiven", F.lit(0))
     return reset.select(*TASK_KEY, *RUN_ORDER, "errors", streak.alias("streak"))
-
-
-def stream_change_volume(
-    changes: DataFrame, output: StreamOutput, size: timedelta = DAY, slide: timedelta = HOUR
-) -> StreamingQuery:
-    """Keep event counts and latency per sliding window up to date; see `volume_windows`.
-
-    An event goes into one pane of length `slide`, not into each of its windows, and the windows
-    that a batch touches are merged from the stored panes. So no event is ever too late, and yet
-    executors hold no state that grows.
-    """
-    if size % slide:
-        raise ValueError("the window size has to be a multiple of the slide")
-    pane_start, reach = F.col("pane_start"), size - slide
-    steps_back = F.explode(F.sequence(F.lit(0), F.lit(size // slide - 1)))
-
-    def store(batch, folder):
-        arrived = batch.groupBy(period_start("observed_at", slide).alias("pane_start"), *VOLUME_KEY)
-        new = _PANES.store(
-            folder, arrived.agg(F.count("*").alias("event_count"), *summaries.latency_summary())
-        )
-        first, last = new.agg(
-            shift_time(F.min(pane_start), -reach), shift_time(F.max(pane_start), reach)
-        ).first()
-        near = output.appended(_PANES).where(pane_start.between(time_literal(first), time_literal(last)))
-        windows = (
-            stack([new.withColumn("touched", F.lit(True)), near])
-            .withColumn("steps_back", steps_back)
-            .groupBy((pane_start - F.col("steps_back") * F.lit(slide)).alias("window_start"), *VOLUME_KEY)
-            .agg(
-                F.max("touched").alias("touched"),
-                F.sum("event_count").alias("event_count"),
-                *summaries.merged_latency_summary(),
-            )
-            .where("touched")
-            .withColumn("window_end", shift_time("window_start", size))
-            .withColumn("avg_latency_sec", F.try_divide("sum_latency_sec", "latency_count"))
-        )
-        _WINDOW_UPDATES.store(folder, summaries.with_latency_percentiles(windows))
-
-    return output.start(changes.select("observed_at", *VOLUME_KEY, LATENCY), store)
-
-
-def volume_windows(output: StreamOutput) -> DataFrame:
-    """The newest figures of every window that `stream_change_volume` has stored."""
-    return last_per(output.appended(_WINDOW_UPDATES), ["window_start", *VOLUME_KEY], ["event_count"])

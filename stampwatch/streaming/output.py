@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stampwatch.frames import local_frame
+from stampwatch.operators.sequences import last_per
 from stampwatch.state.folders import Folder, Versions
 
 
@@ -89,6 +90,12 @@ class StreamOutput:
         """The rows that all batches have stored in this part."""
         return self._read(part, list(self._batches.committed()))
 
+    def upserted(self, part: Part, key: list[str], order: list[str]) -> DataFrame:
+        """Each key's last row by `order`, in a part to which a batch writes a key once at most."""
+        batches = list(self._batches.committed())
+        rows = self._read(part, batches)
+        return last_per(rows, key, order) if len(batches) > 1 else rows
+
     def latest(self, part: Part) -> DataFrame:
         """The rows that the last batch stored in this part."""
         last = self._batches.latest()

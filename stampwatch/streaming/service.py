@@ -76,6 +76,7 @@ def stream_poll(
                 polls = polls_at(spark, [spec], *[capture.captured_at for capture in complete])
                 replay_captures(_read(spark, complete, schema), spec, state, polls)
 
+    inbox.create()
     announcements = spark.readStream.json(inbox.path, ANNOUNCEMENT_SCHEMA, mode="FAILFAST")
     return start_batches(announcements, handle, state.folder / "checkpoints" / spec.name, every)
 

@@ -237,7 +237,7 @@ def test_refresh_strategy_follows_size_churn_and_drift(spark):
     ]
     drift = frame(spark, "target_table string, unlogged_drift double", [("LEAKY", 0.2), ("LARGE", 0.0)])
     logs = frame(spark, HEARTBEAT_LOG.schema, readings), frame(spark, CHANGE_LOG.schema, events)
-    choices = strategy.choose_refresh_strategy(*logs, drift, as_of)
+    choices = strategy.choose_refresh_strategy(*logs, as_of, drift)
     assert tuples(choices, "target_table", "strategy", "reason") == [
         ("CHURNING", "full_swap", "reload_cheaper"),
         ("LARGE", "incremental", "merge_cheaper"),

@@ -1,16 +1,15 @@
 """Every query against an independent statement of its result, on usual, awkward and empty tables."""
 
-import inspect
 from importlib import import_module
 
 import pytest
 
 from stampwatch.queries import (
+    all_queries,
     changes,
     changes_sql,
     detection,
     detection_sql,
-    freshness_sql,
     jobs,
     jobs_sql,
     streams,
@@ -18,18 +17,13 @@ from stampwatch.queries import (
 )
 from tests.support import assert_one_per_key, assert_percentiles_near, assert_same, by_key, results
 
-AREAS = "jobs detection freshness changes health maintenance profiling downstream streams".split()
-
 
 def queries_with_sql():
     """The queries whose `_sql` module has a statement of the same name."""
-    for area in AREAS:
-        statements = import_module(f"stampwatch.queries.{area}_sql")
-        module = import_module(f"stampwatch.queries.{area}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
-    yield pytest.param(streams.stream_freshness, freshness_sql.CURRENT_FRESHNESS, id="stream_freshness")
+    for name, query in all_queries().items():
+        statement = getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
+        if statement:
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))

@@ -171,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     option("table")
     option("inbox", help="the folder in which captures are announced")
     option("--schema", required=True, help="the captures' columns, as Spark DDL")
-    option("--every", type=float, default=60, help="seconds between batches; 0 catches up and stops")
+    option("--every", type=float, default=60, help="seconds per batch; 0 catches up and stops")
     command("status", _status)
     option = command("report", _report)
     option("name", choices=REPORTS)

@@ -1,7 +1,5 @@
 """Checks that the logs agree with each other, and that the state keeps its own rules."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +16,14 @@ from stampwatch.model import (
     SEEN_PKS,
     SWEEP_TASK,
     WATERMARK_STATE,
-    StateTable,
 )
 from stampwatch.operators.detection import has_silent_flag
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER, MARK_KEY
+from stampwatch.operators.joins import lookup_join, salted_join
 from stampwatch.operators.runs import TASK_KEY
 from stampwatch.operators.sequences import earlier_sum, last_per, look_back
+from stampwatch.state.folders import materialize
+from stampwatch.state.store import Read
 
 # At one instant a run's start comes first and its finish last, so events there count for the run.
 _START, _EVENTS, _FINISH = -1, 0, 1
@@ -73,7 +73,7 @@ def row_count_reconciliation(heartbeats: DataFrame, changes: DataFrame) -> DataF
     )
     # This window sees one row per calendar day.
     by_day = Window.partitionBy("target_table").orderBy("close_day")
-    periods = (
+    periods = materialize(
         last_per(readings, closing, HEARTBEAT_ORDER)
         .select(
             *closing,
@@ -90,10 +90,9 @@ def row_count_reconciliation(heartbeats: DataFrame, changes: DataFrame) -> DataF
     )
     inserted, vanished = F.col("change_type") == INSERT, has_silent_flag()
     observed_at = F.col("observed_at")
+    events = changes.where(inserted | vanished).withColumn("day", F.to_date(observed_at))
     moved = (
-        changes.where(inserted | vanished)
-        .withColumn("day", F.to_date(observed_at))
-        .join(period_days, ["target_table", "day"])
+        lookup_join(events, period_days, ["target_table", "day"], spread_by="change_id")
         .where((observed_at > F.col("opened_at")) & (observed_at <= F.col("closed_at")))
         .groupBy("row_pk", *closing)
         .agg(F.max(inserted).alias("inserted"), F.max(vanished).alias("vanished"))
@@ -111,11 +110,8 @@ def row_count_reconciliation(heartbeats: DataFrame, changes: DataFrame) -> DataF
     return days.withColumn("unexplained", F.expr("row_delta - inserted_keys + vanished_keys"))
 
 
-def state_audit(read: Callable[[StateTable], DataFrame]) -> DataFrame:
-    """Count, per check and table, the breaches of the rules that Parquet cannot enforce.
-
-    `read` gives the rows of a state table, as `StateStore.read` does.
-    """
+def state_audit(read: Read) -> DataFrame:
+    """Count, per check and table, the breaches of the rules that Parquet cannot enforce."""
     changes, heartbeats = read(CHANGE_LOG), read(HEARTBEAT_LOG)
     findings = [
         _repeated_events(changes),
@@ -172,6 +168,6 @@ def _heartbeat_faults(heartbeats: DataFrame, marks: DataFrame) -> DataFrame:
 def _abandoned_runs(runs: DataFrame) -> DataFrame:
     last_starts = runs.groupBy(*TASK_KEY).agg(F.max("started_at").alias("last_started_at"))
     return _findings(
-        runs.where(F.col("status") == RUNNING).join(last_starts, TASK_KEY),
+        salted_join(runs.where(F.col("status") == RUNNING), last_starts, TASK_KEY, "started_at"),
         run_abandoned=F.count_if(F.col("started_at") < F.col("last_started_at")),
     )

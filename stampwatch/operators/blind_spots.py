@@ -1,4 +1,4 @@
-"""What insert detection cannot see: rows outside its window, and rows that reuse a key."""
+"""What polls cannot see: rows outside their window, reused keys, and deletes that they ignore."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
 from stampwatch.functions.times import seconds_between, time_literal
+from stampwatch.model import DELETE, ROW_KEY
 from stampwatch.operators.detection import Marks, insert_window_start, keyed, stored_keys, unmatched
 from stampwatch.operators.heartbeats import polls_at
 from stampwatch.sources.scan import scan_source
@@ -110,3 +111,34 @@ def duplicate_key_losses(source: DataFrame, spec: TableSpec) -> DataFrame:
         )
     )
     return days.withColumn("miss_rate", F.col("hidden_count") / F.col("event_count"))
+
+
+def delete_coverage(
+    rows: DataFrame, seen: DataFrame, changes: DataFrame, specs: WatchList
+) -> DataFrame:
+    """Per table, how many of the keys that it ever had are deleted, and how many of those unlogged.
+
+    This shows where to switch on `flagged_deletes` or `sweep`, and needs no snapshot to do so.
+    A key is `flagged` if all of its rows are flagged D, and `vanished` if it was seen but has none.
+    """
+    logged = changes.where(is_watched(specs) & (F.col("change_type") == DELETE))
+    traces = [
+        keyed(rows).withColumn("flagged", F.col("cdc_status").eqNullSafe(DELETE)),
+        stored_keys(seen, specs).withColumn("seen", F.lit(True)),
+        logged.select(*ROW_KEY, F.lit(True).alias("logged")),
+    ]
+    keys = (
+        stack(traces)
+        .groupBy(*ROW_KEY)
+        .agg(*[F.min(name).alias(name) for name in ("flagged", "seen", "logged")])
+        .where("seen OR flagged IS NOT NULL")
+    )
+    counts = keys.groupBy("target_table").agg(
+        F.count("*").alias("known_keys"),
+        F.expr("count_if(flagged) AS flagged_keys"),
+        F.expr("count_if(flagged AND logged IS NULL) AS unlogged_flagged_keys"),
+        F.expr("count_if(flagged IS NULL) AS vanished_keys"),
+        F.expr("count_if(flagged IS NULL AND logged IS NULL) AS unlogged_vanished_keys"),
+    )
+    missed = F.expr("(unlogged_flagged_keys + unlogged_vanished_keys) / known_keys")
+    return counts.withColumn("unlogged_share", missed)

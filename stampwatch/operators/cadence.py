@@ -21,6 +21,7 @@ from stampwatch.functions.times import (
 )
 from stampwatch.model import BUSINESS_ZONE, MISSED_WINDOW_SEC, POLL_GAP_SEC
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER
+from stampwatch.operators.joins import salted_join
 from stampwatch.operators.percentiles import p50_and_p95, ranked_percentile, with_ranks
 from stampwatch.operators.sequences import earlier_max, look_back, previous
 
@@ -153,7 +154,7 @@ def refresh_cycle_distribution(heartbeats: DataFrame) -> DataFrame:
 def business_hours_slowdown(
     heartbeats: DataFrame, as_of: datetime, span: timedelta = WEEK, zone: str = BUSINESS_ZONE
 ) -> DataFrame:
-    """Each table's median recent cycle in and out of business hours; above 1, `slowdown` is real."""
+    """Each table's median recent cycle in and out of business hours, and their ratio."""
     cycles = _recent(heartbeats, as_of - span, "cycle_sec").withColumn(
         "business", in_business_hours("tick_observed_at", zone)
     )
@@ -185,7 +186,7 @@ def adaptive_missed_windows(
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
     return (
-        jumps.join(typical, "target_table")
+        salted_join(jumps, typical, ["target_table"], spread_by="jump")
         .groupBy("target_table")
         .agg(
             F.sum("n").alias("tick_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stampwatch.functions import named_column
 from stampwatch.functions.keys import all_filled, row_hash
+from stampwatch.operators.joins import salted_join
 from stampwatch.sources.watch_list import TableSpec
 
 CAPTURED_AT = "captured_at"
@@ -33,7 +34,7 @@ def _key_states(captures: DataFrame, spec: TableSpec, content: Sequence[str] | N
     ).agg(F.max(named_column(spec.ts_col)).alias("_stamp"))
     states = distinct_rows.groupBy(*key, CAPTURED_AT).agg(
         F.max("_stamp").alias("_stamp"),
-        F.struct(F.bit_xor("_high").alias("high"), F.bit_xor("_low").alias("low")).alias("_content"),
+        F.expr("(bit_xor(_high) AS high, bit_xor(_low) AS low)").alias("_content"),
     )
     # Both windows see one row per capture at most.
     history = Window.partitionBy(*key).orderBy(CAPTURED_AT)
@@ -45,14 +46,15 @@ def _key_states(captures: DataFrame, spec: TableSpec, content: Sequence[str] | N
             "next_captured_at": F.lead(CAPTURED_AT).over(in_time),
         }
     )
-    return states.withColumns(
+    paired = states.withColumns(
         {
             "_last_seen": F.lag(CAPTURED_AT).over(history),
             "_next_seen": F.lead(CAPTURED_AT).over(history),
             "_old_stamp": F.lag("_stamp").over(history),
             "_old_content": F.lag("_content").over(history),
         }
-    ).join(calendar, CAPTURED_AT)
+    )
+    return salted_join(paired, calendar, [CAPTURED_AT], spread_by=F.struct(*key))
 
 
 def _arrival() -> Column:

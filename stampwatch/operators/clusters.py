@@ -44,7 +44,8 @@ def k_means(rows: DataFrame, counts: Sequence[str], k: int) -> DataFrame:
     centres = _best_centres(cells[:, :-1], cells[:, -1], min(k, len(cells)))
     for _ in range(MAX_ITERATIONS):
         means = centres.copy()
-        for cluster, *mean in rows.groupBy(_nearest(point, centres)).agg(*map(F.avg, point)).collect():
+        clusters = rows.groupBy(_nearest(point, centres)).agg(*map(F.avg, point))
+        for cluster, *mean in clusters.collect():
             means[cluster] = mean
         if np.allclose(means, centres, rtol=0, atol=1e-8):
             break

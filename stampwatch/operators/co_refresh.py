@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stampwatch.functions.times import DAY, period_number
 from stampwatch.operators.components import connected_components
+from stampwatch.operators.joins import lookup_join, salted_join
 from stampwatch.state.folders import Keep, materialize, scratch_space
 
 # Equally common stamps are ordered in this many hashed slots, not one by one.
@@ -24,7 +25,8 @@ def co_refresh_groups(heartbeats: DataFrame, min_share: float = 0.5) -> DataFram
         stamps = keep(heartbeats.selectExpr("target_table", "max_source_ts AS stamp").distinct())
         tables = keep(_tables_with_twins(stamps))
         leaders = tables.where("target_table = leader").drop("leader")
-        words = keep(_stamp_words(stamps.dropna().join(leaders, "target_table"), min_share))
+        held = lookup_join(stamps.dropna(), leaders, ["target_table"], spread_by="stamp")
+        words = keep(_stamp_words(held, min_share))
         return materialize(_groups(tables, keep(_links(words, min_share)), keep))
 
 
@@ -80,8 +82,7 @@ def _stamp_words(stamps: DataFrame, min_share: float) -> DataFrame:
         .agg(F.max("commonness").alias("prefix_end"))
     )
     return (
-        held.where("holders > 1")
-        .join(prefixes, "target_table")
+        salted_join(held.where("holders > 1"), prefixes, ["target_table"], spread_by="stamp")
         .groupBy("word", "target_table", "stamp_count", "twins")
         .agg(
             F.bit_or("bit").alias("all"),

@@ -20,12 +20,9 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     components = None
     for step in count():
         hashed = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab"]
-        merges = keep(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*hashed).alias("least"))
-            .groupBy("node")
-            .agg(F.min("least")["node"].alias("component"))
-        )
-        components = merges if components is None else keep(_merged(components, "component", merges))
+        ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+        merges = keep(ends.groupBy("node").agg(F.min(F.least(*hashed))["node"].alias("component")))
+        components = merges if components is None else _merged(components, "component", merges)
         remaining = _merged(_merged(edges, "a", merges), "b", merges).where("a != b")
         edges = keep(remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():

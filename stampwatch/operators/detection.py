@@ -23,9 +23,6 @@ from stampwatch.sources.watch_list import WatchList, is_watched, per_table
 
 Marks = Mapping[str, datetime | None]
 
-# The most keys that `narrowed_to` broadcasts, each as an 8-byte hash.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def observed(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Scanned rows as read by a poll at `as_of`."""
@@ -63,21 +60,6 @@ def unmatched(
     )
 
 
-def narrowed_to(history: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Drop most keys of `history` that are not candidates, if the candidates are few.
-
-    A poll usually checks a few new keys against a history of billions. An anti join can only
-    broadcast the history, so it would shuffle all of it; this filters it during the scan instead.
-    With too many candidates to broadcast, the history is returned whole and the join shuffles.
-    The candidates are read once more to be counted, so they must not change meanwhile.
-    """
-    if candidates.count() > MAX_BROADCAST_KEYS:
-        return history
-    key_hash = F.xxhash64(*ROW_KEY)
-    wanted = F.broadcast(candidates.select(key_hash.alias("_wanted")))
-    return history.join(wanted, key_hash == F.col("_wanted"), "left_semi")
-
-
 def insert_window_start(specs: WatchList, marks: Marks, as_of: datetime) -> Column:
     """Where the insert window of a row's table starts; see `TableSpec.window_start`."""
     return per_table(

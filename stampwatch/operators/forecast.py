@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stampwatch.frames import stack
 from stampwatch.functions.times import in_business_hours
 from stampwatch.model import BUSINESS_ZONE
+from stampwatch.operators.joins import lookup_join, salted_join
 from stampwatch.operators.sequences import last_per
 
 SITUATION = ["target_table", "business"]
@@ -53,12 +54,14 @@ def learn_cycle_model(cycles: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame
         F.round(usual[1]).alias("high_sec"),
     )
     fit = [*SITUATION, "slope"]
-    trials = cycles.join(tables, "target_table").withColumn("slope", F.explode(F.lit(SLOPES)))
+    trials = salted_join(cycles, tables, ["target_table"], spread_by="cycle_start").withColumn(
+        "slope", F.explode(F.lit(SLOPES))
+    )
     bases = trials.groupBy(*fit).agg(F.median(cycle + _head_start()).alias("base_sec"))
     gain = F.abs(cycle - F.col("median_sec")) - F.abs(cycle - _prediction())
     sure_gain = F.avg(gain) - F.stddev(gain) / F.sqrt(F.count("*"))
     fitted = (
-        trials.join(bases, fit)
+        salted_join(trials, bases, fit, spread_by="cycle_start")
         .groupBy(*fit, "base_sec", "low_sec", "high_sec")
         .agg(F.when(F.count("*") >= MIN_CYCLES, F.round(sure_gain, 6)).alias("gain_sec"))
         .where("gain_sec > 0")
@@ -71,14 +74,10 @@ def learn_cycle_model(cycles: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame
 
 def forecast_cycles(cycles: DataFrame, model: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """The cycles of the tables that the model knows, each with what it foresaw at their start."""
-    return (
-        _situated(cycles, zone)
-        .join(model, SITUATION)
-        .select(
-            "heartbeat_id",
-            "target_table",
-            "cycle_start",
-            F.col("cycle_sec").alias("actual_cycle_sec"),
-            _prediction().alias("predicted_cycle_sec"),
-        )
+    return lookup_join(_situated(cycles, zone), model, SITUATION, spread_by="cycle_start").select(
+        "heartbeat_id",
+        "target_table",
+        "cycle_start",
+        F.col("cycle_sec").alias("actual_cycle_sec"),
+        _prediction().alias("predicted_cycle_sec"),
     )

@@ -1,4 +1,4 @@
-"""Heartbeats, which are freshness readings of a table, and the high-water marks that follow them."""
+"""Heartbeats, which are freshness readings, and the high-water marks that follow them."""
 
 from datetime import datetime, timedelta
 

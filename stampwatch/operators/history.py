@@ -7,6 +7,7 @@ from stampwatch.frames import stack
 from stampwatch.functions.times import time_literal
 from stampwatch.model import DELETE, EVENT_IDENTITY, INITIAL_MARK, INSERT, ROW_KEY, UPDATE
 from stampwatch.operators.detection import is_silent_delete, keyed
+from stampwatch.operators.joins import salted_join
 from stampwatch.sources.watch_list import WatchList, is_watched
 
 STAMP = "source_lastupdateddate"
@@ -57,7 +58,7 @@ def bulk_restamps(changes: DataFrame, factor: float = 10) -> DataFrame:
     # The median keeps one entry per distinct count, and n rows allow only sqrt(2n) of those.
     medians = loads.groupBy("target_table").agg(F.median("key_count").alias("median_key_count"))
     return (
-        loads.join(medians, "target_table")
+        salted_join(loads, medians, ["target_table"], spread_by=STAMP)
         .where(F.col("key_count") > factor * F.col("median_key_count"))
         .select(*load, "key_count", "median_key_count", "relogged_keys", "first_observed_at")
     )

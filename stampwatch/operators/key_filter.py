@@ -25,9 +25,8 @@ MAX_BROADCAST_BLOCKS = 250_000
 def _located(keys: DataFrame, block_count: int) -> DataFrame:
     """The keys with their block, and with two hashes that each give eight bit positions."""
     block, low, high = (F.xxhash64(F.lit(seed), *ROW_KEY) for seed in range(3))
-    return keys.select(
-        *ROW_KEY, F.pmod(block, F.lit(block_count)).alias("block"), low.alias("_0"), high.alias("_1")
-    )
+    hashes = {"block": F.pmod(block, F.lit(block_count)), "_0": low, "_1": high}
+    return keys.select(*ROW_KEY).withColumns(hashes)
 
 
 def _bit(place: int) -> Column:

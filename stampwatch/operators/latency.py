@@ -9,15 +9,13 @@ from stampwatch.frames import stack
 from stampwatch.functions.times import DAY, seconds_between
 from stampwatch.model import BREACH_SEC, OK, POLL_GAP_SEC, POLL_TASK
 from stampwatch.operators.detection import is_silent_delete
+from stampwatch.operators.joins import salt
 from stampwatch.operators.percentiles import p50_and_p95, ranked_percentile, with_ranks
 from stampwatch.operators.sequences import earlier_max, look_back, trailing_window
 
 LATENCY = "observation_latency_sec"
 VOLUME_KEY = ["target_table", "change_type"]
 
-# One poll can log a large part of the log at a single instant; joins spread it over this many keys.
-INSTANT_SALTS = 64
-
 
 def change_volume(changes: DataFrame, as_of: datetime, span: timedelta = DAY) -> DataFrame:
     """Recent events and their latency per table and type, with sketched percentiles.
@@ -42,7 +40,7 @@ def exact_change_volume(changes: DataFrame) -> DataFrame:
     return ranked.groupBy(*VOLUME_KEY).agg(
         F.sum("n").alias("event_count"),
         F.sum(F.when(F.col("silent"), F.col("n")).otherwise(0)).alias("silent_count"),
-        (F.sum(F.col(LATENCY).cast("double") * F.col("n")) / F.max("total")).alias("avg_latency_sec"),
+        F.expr(f"sum(double({LATENCY}) * n) / max(total)").alias("avg_latency_sec"),
         ranked_percentile(LATENCY, 0.5).alias("p50_latency_sec"),
         ranked_percentile(LATENCY, 0.95).alias("p95_latency_sec"),
         F.max(LATENCY).alias("max_latency_sec"),
@@ -74,10 +72,9 @@ def breach_attribution(
     polling had paused and the event would have been on time without that pause, `unknown` if no
     good poll came before, and otherwise `upstream`.
     """
+    # One poll can log much of the log at a single instant, so instants are salted for the join.
     instant = ["observed_at", "target_table", "salt"]
-    late = breaching(changes, threshold_sec).withColumn(
-        "salt", F.pmod(F.xxhash64("change_id"), F.lit(INSTANT_SALTS))
-    )
+    late = breaching(changes, threshold_sec).withColumn("salt", salt("change_id"))
     polls = runs.where(
         (F.col("task_kind") == POLL_TASK) & (F.col("status") == OK) & F.isnotnull("finished_at")
     ).select("target_table", F.col("finished_at").alias("observed_at"), "finished_at")

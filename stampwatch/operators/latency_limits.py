@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stampwatch.functions.times import in_business_hours, local_hour, seconds_between
 from stampwatch.model import BUSINESS_ZONE
+from stampwatch.operators.joins import lookup_join
 
 TRAITS = ["target_table", "business", "change_type", "hour"]
 
@@ -44,22 +45,24 @@ def learn_latency_limits(
         .groupBy("band", *group)
         .agg(F.max(latency).alias("latency_sec"), F.sum("n").alias("n"))
         .groupBy(*group)
-        .agg(F.sum("n").alias("events"), F.percentile(latency, fraction, F.col("n")).alias("limit_sec"))
+        .agg(
+            F.sum("n").alias("events"),
+            F.percentile(latency, fraction, frequency=F.col("n")).alias("limit_sec"),
+        )
         .where((F.col("depth") == 0) | (F.col("events") >= MIN_EVENTS))
     )
 
 
-def flag_unusual_latency(changes: DataFrame, limits: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Each stamped event beside the limit of its most specific group; nothing without limits.
-
-    The limits should be stored, so that Spark knows their size and broadcasts them if they fit.
-    """
-    events = _described(changes, zone)
+def flag_unusual_latency(
+    changes: DataFrame, limits: DataFrame, zone: str = BUSINESS_ZONE
+) -> DataFrame:
+    """Each stamped event beside the limit of its most specific group; nothing without limits."""
+    events, size = _described(changes, zone), limits.count()
     depths = range(len(TRAITS), 0, -1)
     for depth in depths:
         own = limits.where(F.col("depth") == depth)
         own = own.select(*TRAITS[:depth], F.col("limit_sec").alias(f"limit_{depth}"))
-        events = events.join(own, TRAITS[:depth], "left")
+        events = lookup_join(events, own, TRAITS[:depth], "change_id", "left", size)
     overall = limits.where("depth = 0").select("limit_sec").scalar()
     limit = F.coalesce(*[f"limit_{depth}" for depth in depths], overall)
     return (

@@ -51,7 +51,7 @@ def key_profile(source: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def estimate_distinct(hashes: DataFrame) -> DataFrame:
-    """For each column of 64-bit hashes: its `place`, `row_count`, `null_count`, `approx_distinct`."""
+    """Per column of 64-bit hashes: its `place`, `row_count`, `null_count`, `approx_distinct`."""
     columns = ", ".join(
         f"(count({name}) AS filled, hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS}) AS sketch)"
         for name in hashes.columns

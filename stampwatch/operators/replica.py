@@ -74,7 +74,7 @@ def plan_refresh(
 
     Only keys that the log names are touched: they take the `content` of their live source row, or
     are removed. `action` is inserted, updated or kept, or null for a key that the copy then lacks.
-    `in_sync` is false where the copy still differs from the source, because the log missed a change.
+    `in_sync` is false where the log missed a change, so that the copy is still wrong.
     Of a key's repeated rows, the newest counts, then the greatest by `content` in the given order.
     """
     key = list(spec.key_columns)
@@ -97,7 +97,8 @@ def plan_refresh(
         .groupBy(F.col("row_pk").alias("_row_pk"))
         .agg(F.max("observed_at").alias("_changed_at"))
     )
-    keys = copied.join(live, key, "full").join(changed, key_string(*key) == F.col("_row_pk"), "left")
+    both = copied.join(live, key, "full")
+    keys = both.join(changed, key_string(*key) == F.col("_row_pk"), "left")
 
     touched = F.isnotnull("_changed_at")
     merged = F.when(touched, F.col("_new")).otherwise(F.col("_old"))

@@ -1,7 +1,7 @@
 """Order-dependent calculations that never put a whole group into one task.
 
-One table can hold most of a log, so a window partitioned by table would sort most of the log in
-a single task. The functions here work on bounded blocks of a group, or aggregate before the shuffle.
+One table can hold most of a log, so a window partitioned by table would sort most of it in one
+task. The functions here work on bounded blocks of a group, or aggregate before the shuffle.
 """
 
 from collections.abc import Callable, Sequence

@@ -119,9 +119,10 @@ def choose_refresh_strategy(
     def verdict(strategy, reason):
         return F.struct(F.lit(strategy).alias("strategy"), F.lit(reason).alias("reason"))
 
+    drifts = F.col("unlogged_drift") > policy.max_unlogged_drift
     choice = (
         F.when(refreshes < policy.lazy_below_refreshes_per_day, verdict("lazy", "seldom_changes"))
-        .when(F.col("unlogged_drift") > policy.max_unlogged_drift, verdict("full_swap", "log_incomplete"))
+        .when(drifts, verdict("full_swap", "log_incomplete"))
         .when(F.expr("full_swap_cost <= incremental_cost"), verdict("full_swap", "reload_cheaper"))
         .otherwise(verdict("incremental", "merge_cheaper"))
     )

@@ -84,19 +84,20 @@ def prune_seen_keys(
     A fact key goes once it was first seen before the lookback and has no row inside it. All other
     keys stay, since a rebuild can move any row of a status table back into the insert window.
     """
-    keys = [seen.withColumnRenamed("pk_value", "row_pk").withColumn("in_window", F.lit(False))]
+    keys = [seen.withColumnRenamed("pk_value", "row_pk").withColumn("stored", F.lit(True))]
     if fact_rows is not None:
         recent_rows = keyed(insert_window(fact_rows, facts, {}, as_of))
-        keys.append(recent_rows.select(*ROW_KEY, F.lit(True).alias("in_window")))
-    first_seen = F.col("first_seen_at")
-    needed = (
-        ~is_watched(facts) | F.col("in_window") | (first_seen > insert_window_start(facts, {}, as_of))
-    )
+        keys.append(recent_rows.select(*ROW_KEY, F.lit(False).alias("stored")))
+    seen_lately = F.col("first_seen_at") > insert_window_start(facts, {}, as_of)
     return (
         stack(keys)
         .groupBy(*ROW_KEY)
-        .agg(F.min(first_seen).alias("first_seen_at"), F.max("in_window").alias("in_window"))
-        .where(first_seen.isNotNull() & needed)
+        .agg(
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("stored").alias("stored"),
+            F.max(~F.col("stored")).alias("in_window"),
+        )
+        .where(F.col("stored") & (~is_watched(facts) | F.col("in_window") | seen_lately))
         .select("target_table", F.col("row_pk").alias("pk_value"), "first_seen_at")
     )
 

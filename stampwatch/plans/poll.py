@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
 from stampwatch.functions.times import time_literal
-from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, POLL_TASK, SEEN_PKS, WATERMARK_STATE
+from stampwatch.model import (
+    CHANGE_LOG,
+    HEARTBEAT_LOG,
+    POLL_TASK,
+    ROW_KEY,
+    SEEN_PKS,
+    WATERMARK_STATE,
+)
 from stampwatch.operators import detection
 from stampwatch.operators.heartbeats import (
     advance_watermarks,
@@ -18,6 +25,7 @@ from stampwatch.operators.heartbeats import (
     missed_window,
     polls_at,
 )
+from stampwatch.operators.joins import narrowed_to
 from stampwatch.plans.runs import RunResults, Step, as_tasks, finish, record_runs
 from stampwatch.session import attempt_each, together
 from stampwatch.sources.scan import read_source, scan_source
@@ -109,11 +117,16 @@ def find_changes(
     seen, changes = state.read(SEEN_PKS), state.read(CHANGE_LOG)
 
     def find_unseen():
-        known = detection.narrowed_to(detection.known_keys(seen, changes, specs), window)
+        known = narrowed_to(detection.known_keys(seen, changes, specs), window, ROW_KEY)
         return keep(detection.detect_unseen(window, known, specs))
 
     def find_flagged():
-        return keep(detection.detect_flagged_changes(rows, changes, detection.logged_flags(specs)))
+        flags = detection.logged_flags(specs)
+        # Flagged rows are many, but their stamps are few, and rebuilds retire the older ones.
+        load = ["target_table", "source_lastupdateddate"]
+        stamps = detection.flagged_rows(rows, flags).select("target_table", "source_ts").distinct()
+        relevant = narrowed_to(changes, stamps.toDF(*load), load)
+        return keep(detection.detect_flagged_changes(rows, relevant, flags))
 
     unseen, flagged = together(find_unseen, find_flagged)
     inserts = unseen.where("NOT logged").drop("logged")

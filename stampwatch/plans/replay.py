@@ -22,6 +22,7 @@ from stampwatch.model import (
 from stampwatch.operators import detection
 from stampwatch.operators.captures import CAPTURED_AT
 from stampwatch.operators.heartbeats import heartbeat, missed_window, watched_marks
+from stampwatch.operators.joins import lookup_join
 from stampwatch.plans.poll import find_changes, store_findings, store_marks
 from stampwatch.plans.runs import Step, as_tasks, finish, record_runs
 from stampwatch.plans.seed import seed_from_rows
@@ -29,7 +30,7 @@ from stampwatch.plans.sweep import replace_key_snapshot
 from stampwatch.session import together
 from stampwatch.sources.scan import scan_source
 from stampwatch.sources.watch_list import TableSpec
-from stampwatch.state.folders import scratch_space
+from stampwatch.state.folders import Keep, scratch_space
 from stampwatch.state.store import StateStore
 
 SWEEP_EVERY_MINUTES = 5
@@ -57,7 +58,7 @@ def replay_steps(
     and through who sees a change first. So the number of Spark jobs is the same for any number of
     captures.
     """
-    rows, moment = scan_source(captures, spec, CAPTURED_AT), F.col("observed_at")
+    rows = scan_source(captures, spec, CAPTURED_AT)
     with scratch_space(state.spark) as keep:
         readings, stored = together(
             lambda: keep(heartbeat(rows, [spec], polls)),
@@ -66,40 +67,16 @@ def replay_steps(
         if stored:
             mark, done_until = stored.mark, stored.mark_updated_at or datetime.min
         else:
-            mark, done_until = INITIAL_MARK, readings.agg(F.min(moment)).first()[0]
+            mark, done_until = INITIAL_MARK, readings.agg(F.min("observed_at")).first()[0]
             if done_until is None:
                 return
-            seed_from_rows(rows.where(moment == time_literal(done_until)), [spec], state, done_until)
-
-        schedule = keep(_schedule(readings.where(moment > time_literal(done_until)), spec, mark))
-        sweep_time = F.when(F.col("swept"), moment)
-        first_poll, first_sweep, last_sweep = schedule.agg(
-            F.min(moment), F.min(sweep_time), F.max(sweep_time)
-        ).first()
-        if first_poll is None:
-            return
-        timing = schedule.select("observed_at", "window_start", "swept", "next_sweep")
-        polled = rows.join(timing, "observed_at")
-        window = polled.where(F.col("source_ts") > F.col("window_start"))
-        tasks = [as_tasks(schedule, POLL_TASK), as_tasks(schedule.where("swept"), SWEEP_TASK)]
-
-        with record_runs(state, stack(tasks), timed=False) as results:
-            yield Step.RUNS_OPENED
-            findings, deletes = together(
-                lambda: find_changes(polled, window, [spec], state, keep),
-                lambda: first_sweep and keep(_silent_deletes(polled, spec, state, first_sweep)),
-            )
-            if first_sweep:
-                findings = replace(findings, events=_not_logged_by(deletes, findings.events))
-            yield from store_findings(schedule, findings, state, first_poll, results)
-            if first_sweep:
-                state.append(CHANGE_LOG, deletes)
-                results.events.append(deletes)
-                yield Step.SILENT_DELETES
-                newest = rows.where(moment == time_literal(last_sweep))
-                replace_key_snapshot(newest, [spec], state, last_sweep)
-                yield Step.SNAPSHOT
-            yield from store_marks(schedule, state)
+            seed_from_rows(_captured(rows, done_until), [spec], state, done_until)
+        pending = readings.where(F.col("observed_at") > time_literal(done_until))
+        yield from _run_schedule(keep(_schedule(pending, spec, mark)), rows, spec, state, keep)
+
+
+def _captured(rows: DataFrame, moment: datetime) -> DataFrame:
+    return rows.where(F.col("observed_at") == time_literal(moment))
 
 
 def _schedule(readings: DataFrame, spec: TableSpec, first_mark: datetime | None) -> DataFrame:
@@ -108,9 +85,10 @@ def _schedule(readings: DataFrame, spec: TableSpec, first_mark: datetime | None)
     before = Window.partitionBy("target_table").rowsBetween(Window.unboundedPreceding, -1)
     earlier, later = before.orderBy("observed_at"), before.orderBy(F.desc("observed_at"))
     last_stamp = F.last("max_source_ts", ignorenulls=True).over(earlier)
+    marked = readings.withColumn("mark", F.coalesce(last_stamp, time_literal(first_mark)))
     anchor = "observed_at" if spec.is_fact else "mark"
     swept = F.lit(spec.sweep) & (F.minute("observed_at") % SWEEP_EVERY_MINUTES == 0)
-    return readings.withColumn("mark", F.coalesce(last_stamp, time_literal(first_mark))).withColumns(
+    return marked.withColumns(
         {
             "possible_missed_window": missed_window("max_source_ts", "mark"),
             "window_start": F.coalesce(shift_time(anchor, -spec.reach), time_literal(INITIAL_MARK)),
@@ -120,12 +98,44 @@ def _schedule(readings: DataFrame, spec: TableSpec, first_mark: datetime | None)
     )
 
 
+def _run_schedule(
+    schedule: DataFrame, rows: DataFrame, spec: TableSpec, state: StateStore, keep: Keep
+) -> Iterator[Step]:
+    sweep_time = F.when(F.col("swept"), F.col("observed_at"))
+    poll_count, first_poll, first_sweep, last_sweep = schedule.agg(
+        F.count("*"), F.min("observed_at"), F.min(sweep_time), F.max(sweep_time)
+    ).first()
+    if not poll_count:
+        return
+    timing = schedule.select("observed_at", "window_start", "swept", "next_sweep")
+    polled = lookup_join(rows, timing, ["observed_at"], spread_by="row_pk", size=poll_count)
+    window = polled.where(F.col("source_ts") > F.col("window_start"))
+    tasks = [as_tasks(schedule, POLL_TASK), as_tasks(schedule.where("swept"), SWEEP_TASK)]
+
+    with record_runs(state, stack(tasks), timed=False) as results:
+        yield Step.RUNS_OPENED
+        findings, deletes = together(
+            lambda: find_changes(polled, window, [spec], state, keep),
+            lambda: first_sweep and keep(_silent_deletes(polled, spec, state, first_sweep)),
+        )
+        if first_sweep:
+            findings = replace(findings, events=_not_logged_by(deletes, findings.events))
+        yield from store_findings(schedule, findings, state, first_poll, results)
+        if first_sweep:
+            state.append(CHANGE_LOG, deletes)
+            results.events.append(deletes)
+            yield Step.SILENT_DELETES
+            replace_key_snapshot(_captured(rows, last_sweep), [spec], state, last_sweep)
+            yield Step.SNAPSHOT
+        yield from store_marks(schedule, state)
+
+
 def _silent_deletes(
     polled: DataFrame, spec: TableSpec, state: StateStore, first_sweep: datetime
 ) -> DataFrame:
     """The deletes of all sweeps: each expects the keys that the sweep before it found."""
     swept = polled.where("swept")
-    # A later snapshot is that of a stopped attempt at these same captures, whose deletes are logged.
+    # A later snapshot comes from a stopped attempt at these captures, whose deletes are logged.
     snapshot = state.read(PK_SNAPSHOT).where(F.col("snapshot_at") < time_literal(first_sweep))
     expected = [
         detection.observed(detection.stored_keys(snapshot, [spec]), first_sweep),

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stampwatch.functions.times import DAY, WEEK
+from stampwatch.functions.times import WEEK
 from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG
 from stampwatch.operators import (
     audit,
@@ -19,7 +19,7 @@ from stampwatch.operators import (
     strategy,
     summaries,
 )
-from stampwatch.plans.views import Read
+from stampwatch.state.store import Read
 
 REPORTS: dict[str, Callable[[Read, datetime], DataFrame]] = {
     "current_freshness": lambda read, _: freshness.current_freshness(read(HEARTBEAT_LOG)),

@@ -82,7 +82,8 @@ def record_runs(state: StateStore, tasks: DataFrame, timed: bool = True) -> Iter
     run_id = F.concat(F.lit(f"{time.time_ns():016x}-"), F.substring(unique, 1, 19))
 
     def store(runs):
-        state.append(RUN_LOG, runs.withColumns({"run_id": run_id, "started_at": F.col("observed_at")}))
+        named = runs.withColumns({"run_id": run_id, "started_at": F.col("observed_at")})
+        state.append(RUN_LOG, named)
 
     def close(error):
         runtime = F.expr(f"INTERVAL {time.monotonic() - began if timed else 0:.3f} SECONDS")
@@ -110,7 +111,8 @@ def record_runs(state: StateStore, tasks: DataFrame, timed: bool = True) -> Iter
 def _outcomes(tasks: DataFrame, results: RunResults, error: Column) -> DataFrame:
     logged_by = F.when(is_silent_delete(), SWEEP_TASK).otherwise(POLL_TASK)
     facts = [tasks.withColumns({"is_event": F.lit(False), "possible_missed_window": F.lit(False)})]
-    facts += [e.withColumns({"task_kind": logged_by, "is_event": F.lit(True)}) for e in results.events]
+    for events in results.events:
+        facts.append(events.withColumns({"task_kind": logged_by, "is_event": F.lit(True)}))
     if results.heartbeats is not None:
         facts.append(results.heartbeats.withColumn("task_kind", F.lit(POLL_TASK)))
     return (

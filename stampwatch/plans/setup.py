@@ -83,7 +83,9 @@ def describe_state(state: StateStore) -> DataFrame:
     return stack(map(describe, STATE_TABLES))
 
 
-def table_row_counts(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+def table_row_counts(
+    spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]
+) -> DataFrame:
     """Open and count each table. One that fails gives its error instead, and stops no other."""
     counts, errors = attempt_each(lambda name: tables[name]().count(), tables)
     passed = [(name, True, count, None) for name, count in counts.items()]

@@ -1,6 +1,5 @@
 """The standing reports as SQL views, and the status report that an operator reads."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +10,7 @@ from stampwatch.functions.text import TABLE_NAME_WIDTH, TASK_KIND_WIDTH, labelle
 from stampwatch.functions.times import DAY
 from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG
 from stampwatch.operators import cadence, freshness, latency, runs
-
-# Gives a state table's rows, optionally only those `since` a time; `StateStore.read` is one.
-Read = Callable[..., DataFrame]
+from stampwatch.state.store import Read
 
 SECTIONS = ["freshness", "coverage", "volume", "health", "runs"]
 

@@ -47,12 +47,14 @@ def hot_rows_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows changed per day, week and month, estimated from stored daily summaries."""
-    return learning.roll_up_changed_keys(_changes(spark, data_dir), work_folder(spark, "daily-keys"))
+    target = work_folder(spark, "daily-keys")
+    return learning.roll_up_changed_keys(Export(spark, data_dir).read, AS_OF, target)
 
 
 def latency_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly latency percentiles, estimated from stored daily summaries."""
-    return learning.roll_up_latency(_changes(spark, data_dir), work_folder(spark, "daily-latency"))
+    target = work_folder(spark, "daily-latency")
+    return learning.roll_up_latency(Export(spark, data_dir).read, AS_OF, target)
 
 
 def learned_latency_limits(spark: SparkSession, data_dir: str) -> DataFrame:

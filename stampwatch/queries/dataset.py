@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, IntegerType
 
+from stampwatch.functions.times import time_literal
 from stampwatch.model import COUNT, STATE_TABLES, TEXT, TIME, WATERMARK_STATE, StateTable, schema_of
 from stampwatch.operators.detection import Marks, observed
 from stampwatch.operators.heartbeats import current_marks
-from stampwatch.session import in_parallel
 from stampwatch.sources.scan import read_source, scan_watch_set
 from stampwatch.sources.watch_list import TableSpec, WatchList
 from stampwatch.state.folders import Folder, work_folder
@@ -63,18 +63,14 @@ class Export:
         return Folder(self.spark, str(self.path)) / f"{name.lower()}.parquet"
 
     def read(self, table: StateTable, since: datetime | None = None) -> DataFrame:
-        """A state table. An export has no folders by date, so `since` has nothing to skip."""
-        return self.folder(table.name).read(table.schema)
+        """A state table, or its rows from `since` on."""
+        rows = self.folder(table.name).read(table.schema)
+        return rows.where(rows[table.time_column] >= time_literal(since)) if since else rows
 
     def located(self, specs: WatchList = WATCH_LIST) -> list[TableSpec]:
         """The watched tables with their locations in this export."""
         return [replace(spec, location=self.folder(spec.name).path) for spec in specs]
 
-    def sources(self, specs: WatchList = WATCH_LIST) -> dict[str, DataFrame]:
-        """All columns of the watched tables, by lower-case name."""
-        frames = in_parallel(self.source, specs)
-        return {spec.name.lower(): frame for spec, frame in zip(specs, frames, strict=True)}
-
     def source(self, spec: TableSpec) -> DataFrame:
         return read_source(self.spark, self.located([spec])[0])
 

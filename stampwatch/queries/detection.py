@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
-from stampwatch.model import CHANGE_LOG, PK_SNAPSHOT, SEEN_PKS, WATERMARK_STATE
+from stampwatch.model import CHANGE_LOG, PK_SNAPSHOT, ROW_KEY, SEEN_PKS, WATERMARK_STATE
 from stampwatch.operators import blind_spots, captures, detection, heartbeats, history, latency
+from stampwatch.operators.joins import narrowed_to
 from stampwatch.plans import learning
 from stampwatch.queries.dataset import (
     ACTIVITY_FACT,
@@ -54,7 +55,8 @@ def since_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the fact tables that the next poll examines for inserts."""
-    return detection.insert_window(Export(spark, data_dir).scan(FACT_TABLES), FACT_TABLES, {}, AS_OF)
+    rows = Export(spark, data_dir).scan(FACT_TABLES)
+    return detection.insert_window(rows, FACT_TABLES, {}, AS_OF)
 
 
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +158,13 @@ def duplicate_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return blind_spots.duplicate_key_losses(activities, ACTIVITY_FACT)
 
 
+def delete_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deletes of each status table were never logged, to decide where to detect them."""
+    export = Export(spark, data_dir)
+    state = export.read(SEEN_PKS), export.read(CHANGE_LOG)
+    return blind_spots.delete_coverage(export.scan(STATUS_TABLES), *state, STATUS_TABLES)
+
+
 def zombie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the swept tables that were logged as deleted but are alive."""
     export = Export(spark, data_dir)
@@ -175,7 +184,7 @@ def capture_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pending_inserts(export: Export, rows: DataFrame, specs: WatchList) -> DataFrame:
     known = detection.known_keys(export.read(SEEN_PKS), export.read(CHANGE_LOG), specs)
     window = detection.insert_window(rows, specs, export.marks(), AS_OF)
-    return detection.detect_inserts(window, detection.narrowed_to(known, window), specs)
+    return detection.detect_inserts(window, narrowed_to(known, window, ROW_KEY), specs)
 
 
 def _pending_silent_deletes(export: Export, rows: DataFrame) -> DataFrame:

@@ -77,13 +77,33 @@ SELECT * EXCLUDE (unseen_keys), unseen_keys - keys_caught AS keys_missed FROM co
 
 DUPLICATE_KEY_LOSSES = """
 WITH activities AS (
-    SELECT actdatetime, row_number() OVER (PARTITION BY activitykey ORDER BY actdatetime) > 1 AS hidden
+    SELECT actdatetime,
+           row_number() OVER (PARTITION BY activitykey ORDER BY actdatetime) > 1 AS hidden
     FROM (SELECT DISTINCT * FROM activity_fact)
     WHERE activitykey IS NOT NULL AND actdatetime IS NOT NULL)
 SELECT actdatetime::DATE AS event_day, count(*) AS event_count,
        count(*) FILTER (hidden) AS hidden_count, hidden_count / event_count AS miss_rate
 FROM activities GROUP BY event_day"""
 
+DELETE_COVERAGE = f"""
+WITH {SOURCES},
+known AS (SELECT target_table, row_pk FROM keyed UNION SELECT target_table, pk_value FROM seen_pks),
+fates AS (
+    SELECT target_table, id NOT IN (SELECT (target_table, row_pk) FROM keyed) AS vanished,
+           id IN (SELECT (target_table, row_pk) FROM keyed EXCEPT
+                  SELECT (target_table, row_pk) FROM keyed WHERE cdc_status IS DISTINCT FROM 'D')
+               AS flagged,
+           id NOT IN (SELECT (target_table, row_pk) FROM change_log WHERE change_type = 'D')
+               AS unlogged
+    FROM (SELECT target_table, (target_table, row_pk) AS id FROM known)
+    JOIN specs USING (target_table) WHERE NOT is_fact)
+SELECT target_table, count(*) AS known_keys, count(*) FILTER (flagged) AS flagged_keys,
+       count(*) FILTER (flagged AND unlogged) AS unlogged_flagged_keys,
+       count(*) FILTER (vanished) AS vanished_keys,
+       count(*) FILTER (vanished AND unlogged) AS unlogged_vanished_keys,
+       (unlogged_flagged_keys + unlogged_vanished_keys) / known_keys AS unlogged_share
+FROM fates GROUP BY target_table"""
+
 ZOMBIE_ROWS = f"""
 WITH {SOURCES},
 alive AS (

@@ -27,7 +27,8 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replica_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the logged changes into the copy, and show which rows still differ from the source."""
-    merged = refresh_replica(*_refresh_inputs(Export(spark, data_dir)), work_folder(spark, "replica"))
+    export = Export(spark, data_dir)
+    merged = refresh_replica(*_refresh_inputs(export), work_folder(spark, "replica"))
     return merged.select("noteid", "reqid", "notetext", "action", "in_sync")
 
 

@@ -77,7 +77,8 @@ SELECT target_table, row_count, tick_count, count(DISTINCT row_pk) AS changed_ke
 FROM tables LEFT JOIN recent USING (target_table) GROUP BY target_table, row_count, tick_count"""
 
 REFRESH_PROFILES = """
-SELECT target_table, max(row_count) AS max_row_count, count(DISTINCT max_source_ts) AS refresh_count,
+SELECT target_table, max(row_count) AS max_row_count,
+       count(DISTINCT max_source_ts) AS refresh_count,
        (SELECT count(DISTINCT row_pk) FROM change_log c WHERE c.target_table = h.target_table)
            AS changed_keys
 FROM heartbeat_log h GROUP BY target_table"""
@@ -89,7 +90,8 @@ tables AS (SELECT target_table, count(max_source_ts) AS stamp_count FROM stamps
 sized AS (SELECT * FROM stamps JOIN tables USING (target_table)),
 links AS (
     SELECT a.target_table AS one, b.target_table AS other
-    FROM sized a JOIN sized b ON a.max_source_ts = b.max_source_ts AND a.target_table <> b.target_table
+    FROM sized a JOIN sized b
+      ON a.max_source_ts = b.max_source_ts AND a.target_table <> b.target_table
     GROUP BY one, other, a.stamp_count, b.stamp_count
     HAVING 2 * count(*) >= a.stamp_count + b.stamp_count - count(*)),
 reach(target_table, member) AS (

@@ -56,6 +56,16 @@ def cdc_interval_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.cdc_interval_by_hour(_heartbeats(spark, data_dir), AS_OF)
 
 
+def cdc_cycle_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's refresh cycles over the last 24 hours."""
+    return cadence.cdc_interval_by_table(_heartbeats(spark, data_dir), AS_OF, measure="cycle_sec")
+
+
+def cdc_cycle_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's refresh cycles over the last seven days, by New York hour of the day."""
+    return cadence.cdc_interval_by_hour(_heartbeats(spark, data_dir), AS_OF, measure="cycle_sec")
+
+
 def refresh_cycle_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table really refreshes every 3 to 15 minutes."""
     return cadence.refresh_cycle_distribution(_heartbeats(spark, data_dir))

@@ -43,20 +43,22 @@ WITH {TICKS}
 SELECT heartbeat_id, target_table, observed_at AS tick_observed_at, prev_tick_observed_at, cycle_sec
 FROM ticks"""
 
-CDC_INTERVAL_BY_TABLE = f"""
+_BY_TABLE = f"""
 WITH {TICKS}
-SELECT target_table, count(*) AS tick_count, avg(interval_sec) AS avg_interval_sec,
-       quantile_cont(interval_sec, 0.5) AS p50_interval_sec,
-       quantile_cont(interval_sec, 0.95) AS p95_interval_sec,
-       max(interval_sec) AS max_interval_sec, min(interval_sec) AS min_interval_sec
-FROM ticks WHERE observed_at > {DAY_AGO} GROUP BY ALL"""
+SELECT target_table, count(*) AS tick_count, avg(MEASURE) AS avg_MEASURE,
+       quantile_cont(MEASURE, 0.5) AS p50_MEASURE, quantile_cont(MEASURE, 0.95) AS p95_MEASURE,
+       max(MEASURE) AS max_MEASURE, min(MEASURE) AS min_MEASURE
+FROM ticks WHERE observed_at > {DAY_AGO} AND MEASURE IS NOT NULL GROUP BY ALL"""
+CDC_INTERVAL_BY_TABLE = _BY_TABLE.replace("MEASURE", "interval_sec")
+CDC_CYCLE_BY_TABLE = _BY_TABLE.replace("MEASURE", "cycle_sec")
 
-CDC_INTERVAL_BY_HOUR = f"""
+_BY_HOUR = f"""
 WITH {TICKS}
 SELECT target_table, hour({_NEW_YORK_TIME})::INTEGER AS hour_of_day_et, count(*) AS tick_count,
-       quantile_cont(interval_sec, 0.5) AS p50_interval_sec,
-       quantile_cont(interval_sec, 0.95) AS p95_interval_sec
-FROM ticks WHERE observed_at > {WEEK_AGO} GROUP BY ALL"""
+       quantile_cont(MEASURE, 0.5) AS p50_MEASURE, quantile_cont(MEASURE, 0.95) AS p95_MEASURE
+FROM ticks WHERE observed_at > {WEEK_AGO} AND MEASURE IS NOT NULL GROUP BY ALL"""
+CDC_INTERVAL_BY_HOUR = _BY_HOUR.replace("MEASURE", "interval_sec")
+CDC_CYCLE_BY_HOUR = _BY_HOUR.replace("MEASURE", "cycle_sec")
 
 REFRESH_CYCLE_DISTRIBUTION = f"""
 WITH {TICKS},

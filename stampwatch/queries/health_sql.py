@@ -24,7 +24,8 @@ FROM run_log QUALIFY line_no <= 10"""
 
 LATEST_OPEN_RUNS = f"""
 WITH runs AS (
-    SELECT *, max(started_at) OVER (PARTITION BY target_table, task_kind) AS last_start FROM run_log)
+    SELECT *, max(started_at) OVER (PARTITION BY target_table, task_kind) AS last_start
+    FROM run_log)
 SELECT target_table, task_kind, run_id, started_at,
        count(*) OVER (PARTITION BY target_table, task_kind) AS open_runs,
        date_diff('second', started_at, {AS_OF}) AS open_sec, last_start > started_at AS abandoned
@@ -82,7 +83,8 @@ SELECT run_id, r.target_table, task_kind, started_at,
        coalesce(rows_inserted_to_changelog, 0) AS reported_events, count(change_id) AS logged_events
 FROM run_log r LEFT JOIN change_log c
   ON c.target_table = r.target_table AND observed_at BETWEEN started_at AND finished_at
- AND task_kind = if(cdcstatus_observed = 'silent-disappear', 'snapshot_diff', 'heartbeat_and_changes')
+ AND task_kind = if(cdcstatus_observed = 'silent-disappear',
+                    'snapshot_diff', 'heartbeat_and_changes')
 WHERE finished_at IS NOT NULL AND task_kind IN ('heartbeat_and_changes', 'snapshot_diff')
 GROUP BY run_id, r.target_table, task_kind, started_at, rows_inserted_to_changelog
 HAVING reported_events <> logged_events"""
@@ -105,7 +107,8 @@ FROM periods p LEFT JOIN change_log c
 WHERE opened_at IS NOT NULL GROUP BY p.target_table, close_day, row_count, row_delta"""
 
 STATE_AUDIT = """
-WITH identities AS (SELECT target_table, row_pk, change_type, source_lastupdateddate FROM change_log),
+WITH identities AS (
+    SELECT target_table, row_pk, change_type, source_lastupdateddate FROM change_log),
 seen AS (SELECT target_table, pk_value FROM seen_pks),
 snapshots AS (SELECT target_table, pk_value FROM pk_snapshot),
 breaches(check_name, target_table) AS (

@@ -161,7 +161,7 @@ def poll_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a sweep with its new snapshot half written, sweep again, and count what both did."""
+    """Stop a sweep while its new snapshot is unfinished, sweep again, and count what both did."""
     export = Export(spark, data_dir)
     stopped = export.working_copy()
     stop_after(Step.SILENT_DELETES, sweep.sweep_steps(export.located(), stopped, AS_OF))
@@ -204,7 +204,8 @@ def _stored_polls(state: StateStore) -> DataFrame:
     """Per table and poll: what its heartbeat and its run say, and its events by type."""
     runs = state.read(RUN_LOG).withColumnRenamed("started_at", "observed_at")
     figures = ["status", "row_count", "max_source_ts", "staleness_sec", "possible_missed_window"]
-    counts = [F.count_if(F.col("change_type") == kind).alias(n) for n, kind in _EVENT_COUNTS.items()]
+    kind = F.col("change_type")
+    counts = [F.count_if(kind == value).alias(name) for name, value in _EVENT_COUNTS.items()]
     return (
         stack([state.read(HEARTBEAT_LOG), runs, state.read(CHANGE_LOG)])
         .groupBy("target_table", "observed_at")

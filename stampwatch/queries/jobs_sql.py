@@ -31,9 +31,11 @@ _VIEW_ROWS = {
     "change_volume_24h": f"""
         SELECT DISTINCT target_table, change_type FROM change_log WHERE observed_at > {DAY_AGO}""",
     "lag_breaches": f"""
-        SELECT * FROM change_log WHERE observed_at > {DAY_AGO} AND observation_latency_sec > 1800""",
+        SELECT * FROM change_log
+        WHERE observed_at > {DAY_AGO} AND observation_latency_sec > 1800""",
     "run_health_24h": f"""
-        SELECT DISTINCT target_table, task_kind, status FROM run_log WHERE started_at > {DAY_AGO}""",
+        SELECT DISTINCT target_table, task_kind, status
+        FROM run_log WHERE started_at > {DAY_AGO}""",
 }
 PUBLISH_VIEWS = f"WITH {TICKS}\n" + "\nUNION ALL ".join(
     f"SELECT '{name}' AS view_name, count(*) AS row_count,"
@@ -147,7 +149,7 @@ SELECT target_table,
        (SELECT count(*) FROM new_keys n WHERE n.target_table = w.target_table) AS keys_new
 FROM specs w WHERE swept"""
 
-# The captures after the first with the mark that each is polled from, and the events of those polls.
+# The captures after the first with the marks they are polled from, and the events of those polls.
 CAPTURE_POLLS = f"""
 captures AS (
     SELECT captured_at, count(*) AS row_count, max(lastupdateddate) AS max_source_ts,

@@ -6,7 +6,8 @@ ADVANCE_WATERMARKS = f"""
 WITH newest AS (
     SELECT target_table, source_ts_column AS watermark_column, max_source_ts FROM heartbeat_log
     QUALIFY max_source_ts IS NOT NULL AND row_number() OVER (
-        PARTITION BY target_table, source_ts_column ORDER BY observed_at DESC, heartbeat_id DESC) = 1)
+        PARTITION BY target_table, source_ts_column
+        ORDER BY observed_at DESC, heartbeat_id DESC) = 1)
 SELECT target_table, watermark_column, last_seen_max_value,
        coalesce(max_source_ts, last_seen_at) AS last_seen_at,
        if(max_source_ts IS NULL, w.updated_at, {AS_OF}) AS updated_at,
@@ -17,7 +18,8 @@ FROM watermark_state w FULL JOIN newest USING (target_table, watermark_column)""
 RETENTION_TIERS = f"""
 WITH tiered AS (
     SELECT *, CASE WHEN observed_at > {AS_OF} - INTERVAL 30 DAY THEN 'detail'
-                   WHEN observed_at > {AS_OF} - INTERVAL 90 DAY THEN 'hourly' ELSE 'daily' END AS tier
+                   WHEN observed_at > {AS_OF} - INTERVAL 90 DAY THEN 'hourly'
+                   ELSE 'daily' END AS tier
     FROM change_log WHERE observed_at > {AS_OF} - INTERVAL 365 DAY)
 SELECT tier, target_table, change_type,
        CASE tier WHEN 'detail' THEN observed_at WHEN 'hourly' THEN date_trunc('hour', observed_at)
@@ -40,7 +42,8 @@ WITH seen AS (
     SELECT target_table, pk_value, min(first_seen_at) AS first_seen_at FROM seen_pks GROUP BY ALL)
 SELECT * FROM seen
 WHERE target_table <> 'ACTIVITY_FACT' OR first_seen_at > {DAY_AGO} OR EXISTS (
-    SELECT 1 FROM activity_fact WHERE activitykey::VARCHAR = pk_value AND actdatetime > {DAY_AGO})"""
+    SELECT 1 FROM activity_fact
+    WHERE activitykey::VARCHAR = pk_value AND actdatetime > {DAY_AGO})"""
 
 ZONE_SKEW_REPAIR = """
 WITH errors(log_name, target_table, observed_at, seconds_off) AS (

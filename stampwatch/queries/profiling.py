@@ -22,7 +22,11 @@ from stampwatch.sources.watch_list import TableSpec, WatchList
 
 CANDIDATE_KEYS = {
     ACTIVITY_FACT: [["activitykey"], ["actid"]],
-    APPLICANT_TAGS: [["tagid"], ["tagapplicant", "tagtag"], ["tagapplicant", "tagtag", "tagdetail"]],
+    APPLICANT_TAGS: [
+        ["tagid"],
+        ["tagapplicant", "tagtag"],
+        ["tagapplicant", "tagtag", "tagdetail"],
+    ],
     APP_SKILLS: [["skillid"]],
     REQ_NOTES: [["noteid"]],
 }

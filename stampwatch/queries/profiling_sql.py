@@ -53,7 +53,8 @@ FROM (SELECT {column} AS ts, count({column}) OVER (PARTITION BY {column}) AS n F
 
 KEY_INVERSION_RATE = "\nUNION ALL".join(
     f"""
-SELECT '{key}' AS key_column, count(falls) AS pair_count, count(*) FILTER (falls) AS inversion_count,
+SELECT '{key}' AS key_column, count(falls) AS pair_count,
+       count(*) FILTER (falls) AS inversion_count,
        inversion_count / nullif(pair_count, 0) AS inversion_rate
 FROM (SELECT actdatetime < lag(actdatetime) OVER (ORDER BY {key}, actdatetime) AS falls
       FROM activity_fact WHERE {key} IS NOT NULL AND actdatetime IS NOT NULL)"""

@@ -30,7 +30,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session tuned for these jobs. Their results are the same in any other session."""
     builder = SparkSession.builder.appName("stampwatch")
     if master:

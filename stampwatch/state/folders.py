@@ -120,6 +120,9 @@ class Versions:
         return self.folder / f"{number:012d}-{uuid.uuid4().hex[:12]}"
 
     def commit(self, draft: Folder, **notes: Any) -> None:
+        latest = self.latest()
+        if latest and self.number(latest) >= self.number(draft):
+            raise RuntimeError(f"another job has written to {self.folder.path} in the meantime")
         self._commits.publish_text(draft.name, json.dumps(notes))
 
     def notes(self, version: Folder) -> dict[str, Any]:

@@ -1,6 +1,6 @@
 """The state folder: six Parquet tables with fixed schemas."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ _MONTH, _DAY = "log_month", "log_day"
 
 _ROWS = "rows"
 
+# Gives a state table's rows, optionally only those `since` a time, as `StateStore.read` does.
+Read = Callable[..., DataFrame]
+
 
 class StateStore:
     """Reads and writes the tables of one state folder.
@@ -70,7 +73,8 @@ class StateStore:
         recent = F.col(table.time_column) >= time_literal(since) if since else F.lit(True)
         rows = _one_row_per_run(rows.where(recent)) if table is RUN_LOG else rows.where(recent)
         if inherited and notes.get("inherits"):
-            return rows.union(Folder(self.spark, notes["inherits"]).read(table.schema).where(recent))
+            base = Folder(self.spark, notes["inherits"]).read(table.schema)
+            return rows.union(base.where(recent))
         return rows
 
     def append(self, table: StateTable, rows: DataFrame) -> None:

@@ -56,10 +56,11 @@ def stream_fact_inserts(
         timely = detection.observed(detection.insert_window(batch, facts, {}, now), now)
         remembered = detection.insert_window(output.latest(REMEMBERED_KEYS), facts, {}, now)
         known = stack([detection.stored_keys(seen, facts), remembered])
-        last_events = stack([remembered, timely]).groupBy(*ROW_KEY)
+        by_key = stack([remembered, timely]).groupBy(*ROW_KEY)
+        last_events = by_key.agg(F.max("source_ts").alias("source_ts"))
         together(
             lambda: EVENTS.store(folder, detection.detect_inserts(timely, known, facts)),
-            lambda: REMEMBERED_KEYS.store(folder, last_events.agg(F.max("source_ts").alias("source_ts"))),
+            lambda: REMEMBERED_KEYS.store(folder, last_events),
         )
 
     return output.start(detection.keyed(rows), store)

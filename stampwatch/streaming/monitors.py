@@ -136,6 +136,7 @@ def _with_streaks(runs: DataFrame) -> DataFrame:
     relevant = counted.where((errors > 0) | (F.col("just_before") > 0)).withColumn(
         "so_far", F.coalesce(so_far, F.lit(0)) + errors
     )
-    reset = look_back(relevant, TASK_KEY, RUN_ORDER, forgiven=earlier_max(F.when(errors == 0, so_far)))
+    at_last_recovery = earlier_max(F.when(errors == 0, so_far))
+    reset = look_back(relevant, TASK_KEY, RUN_ORDER, forgiven=at_last_recovery)
     streak = so_far - F.coalesce("forgiven", F.lit(0))
     return reset.select(*TASK_KEY, *RUN_ORDER, "errors", streak.alias("streak"))

@@ -41,14 +41,12 @@ def start_batches(
     mode: str = "append",
 ) -> StreamingQuery:
     """Hand over a batch `every` so often, or without that all that has arrived and then stop."""
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
+    if every:
+        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=checkpoint.path)
 
 
 class StreamOutput:

@@ -48,7 +48,7 @@ def captures_at(spark: SparkSession, location: str) -> list[Capture]:
 
 
 def announce(inbox: Folder, capture: Capture) -> None:
-    """Tell the service that a capture is complete. Announce captures in the order of their times."""
+    """Tell the service that a capture is complete. Captures have to be announced in order."""
     moment = capture.captured_at
     fields = capture._asdict() | {CAPTURED_AT: moment.isoformat()}
     inbox.publish_text(f"{moment:%Y%m%dT%H%M%S%f}.json", json.dumps(fields))
@@ -88,15 +88,17 @@ def _checked(captures: Sequence[Capture], spec: TableSpec, state: StateStore) ->
         lambda location: {c.captured_at: c.row_count for c in captures_at(spark, location)},
         {capture.location for capture in captures},
     )
-    complete = [
-        c for c in captures if c.location in found and found[c.location].get(c.captured_at, 0) == c.row_count
-    ]
-    refused = [capture.captured_at for capture in captures if capture not in complete]
+
+    def is_complete(capture):
+        counts = found.get(capture.location)
+        return counts is not None and counts.get(capture.captured_at, 0) == capture.row_count
+
+    refused = [capture.captured_at for capture in captures if not is_complete(capture)]
     if refused:
         tasks = as_tasks(polls_at(spark, [spec], *refused), POLL_TASK)
         with record_runs(state, tasks, timed=False) as results:
             results.errors[spec] = "the capture cannot be read or has not its announced rows"
-    return complete
+    return list(filter(is_complete, captures))
 
 
 def _read(spark: SparkSession, captures: Sequence[Capture], schema: StructType) -> DataFrame:

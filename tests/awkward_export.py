@@ -41,6 +41,7 @@ TABLES = [*SOURCES, "app_skills", "", "É/𝄞=1:", "A_NAME_OF_MORE_THAN_SIXTEEN
 FLAGS = ["I", "I", "U", "U", "D", "D", None, "", "u", "U ", "silent-disappear"]
 TEXTS = [None, "", " ", "a", "A", "a ", "null", "é", "é", 'say "a",\nthen b']
 ERRORS = [None, "", "timeout", "𝄞" * 90, "first line\nsecond line"]
+RUNS_PER_TASK = {"heartbeat_and_changes": 120, "snapshot_diff": 30, "verify": 1}
 STAMP_TEXTS = [
     None,
     "",
@@ -97,9 +98,7 @@ class _Generator(Random):
     def tables(self) -> dict[str, list[tuple]]:
         heartbeats, runs = list(self.heartbeats()), list(self.runs())
         instants = [row[8] for row in heartbeats] + [t for row in runs for t in row[3:5] if t]
-        notes = [
-            (key, self.small(), self.choice(TEXTS), self.stamp(), *self.status()) for key in range(70)
-        ]
+        notes = [(n, self.small(), self.text(), self.stamp(), *self.status()) for n in range(70)]
         tables = {
             "applicant_tags": self.rows(
                 150, self.key, self.small, self.text, self.text, self.stamp, self.stamp, self.flag
@@ -165,7 +164,8 @@ class _Generator(Random):
         steps = [0, 0, 0.5, 60, 60, 60, 60, 60, 89.5, 90, 91, 180, 900, 3600]
         times = []
         while len(times) < count:
-            times.append(self.choice(LIMITS[:4] + LIMITS[8:]) - timedelta(minutes=self.choice([0, 3])))
+            limit = self.choice(LIMITS[:4] + LIMITS[8:])
+            times.append(limit - timedelta(minutes=self.choice([0, 3])))
             for _ in range(self.randrange(25)):
                 times.append(times[-1] + timedelta(seconds=self.choice(steps)))
         return sorted(times)
@@ -197,7 +197,7 @@ class _Generator(Random):
 
     def runs(self):
         for table in TABLES[1:]:
-            for task, count in [("heartbeat_and_changes", 120), ("snapshot_diff", 30), ("verify", 1)]:
+            for task, count in RUNS_PER_TASK.items():
                 for start in self.timeline(count):
                     runtime = self.choice([None, -5, 0, 0.4, 0.5, 30, 60, 200, 7200])
                     finish = None if runtime is None else start + timedelta(seconds=runtime)

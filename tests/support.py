@@ -96,7 +96,8 @@ def assert_one_per_key(actual: pa.Table, allowed: pa.Table, key: list[str]) -> N
 
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[tuple]) -> DataFrame:
-    return local_frame(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return local_frame(spark, rows, columns)
 
 
 def write_table(path: Path | str, schema: StructType, rows: Iterable[tuple]) -> str:

@@ -22,11 +22,8 @@ from tests.support import at, frame, tuples
 @pytest.mark.parametrize("after", [None, at("05:30")])
 def test_look_back_equals_a_window_over_the_whole_group(spark, after):
     random = Random(1)
-    minutes = [0, 1, 59, 60, 61, 330, 331, 600, 5000]
-    values = [
-        (random.choice(["a", "b", None]), at("00:00") + timedelta(minutes=random.choice(minutes)), n)
-        for n in range(200)
-    ]
+    times = [at("00:00") + timedelta(minutes=n) for n in (0, 1, 59, 60, 61, 330, 331, 600, 5000)]
+    values = [(random.choice(["a", "b", None]), random.choice(times), n) for n in range(200)]
     rows = frame(spark, "k string, t timestamp_ntz, n long", values).withColumn(
         "v", F.expr("if(n % 7 < 5, NULL, n * 37 % 101)")
     )
@@ -49,7 +46,7 @@ def test_look_back_equals_a_window_over_the_whole_group(spark, after):
 
 def test_ranked_percentiles_equal_numpy(spark):
     random = Random(2)
-    groups = {size: [random.randrange(-50, 50) ** 3 for _ in range(size)] for size in (1, 2, 7, 500)}
+    groups = {n: [random.randrange(-50, 50) ** 3 for _ in range(n)] for n in (1, 2, 7, 500)}
     values = [(size, v) for size, group in groups.items() for v in [*group, None]] + [(0, None)]
     histogram = frame(spark, "k int, v long", values).groupBy("k", "v").agg(F.count("*").alias("n"))
     fractions = [0, 0.5, 0.95, 1]
@@ -58,7 +55,7 @@ def test_ranked_percentiles_equal_numpy(spark):
         .groupBy("k")
         .agg(F.array(*[ranked_percentile("v", fraction) for fraction in fractions]))
     )
-    expected = {size: pytest.approx(np.quantile(group, fractions)) for size, group in groups.items()}
+    expected = {n: pytest.approx(np.quantile(group, fractions)) for n, group in groups.items()}
     assert dict(found.collect()) == {0: [None] * 4, **expected}
 
 
@@ -78,7 +75,8 @@ def test_co_refresh_groups_equal_comparing_every_pair(spark):
     stamps = {"half": {1000}, "whole": {1000, 1001}, "third": {1001, 1002}}
     for n in range(40):
         start = random.choice([0, 20, 40, 300, 600])
-        stamps[f"T{n:02}"] = {s for s in range(start, start + 150) if random.random() < 0.68} | {999}
+        seen = {stamp for stamp in range(start, start + 150) if random.random() < 0.68}
+        stamps[f"T{n:02}"] = seen | {999}
     stamps["twin"] = stamps["T00"]
     linked = {
         a: {b for b in stamps if a != b and 2 * len(mine & stamps[b]) >= len(mine | stamps[b])}
@@ -88,8 +86,8 @@ def test_co_refresh_groups_equal_comparing_every_pair(spark):
     for _ in stamps:
         groups = {name: group.union(*map(linked.get, group)) for name, group in groups.items()}
     readings = [(t, at("00:00") + timedelta(minutes=s)) for t in stamps for s in stamps[t]]
-    found = co_refresh_groups(frame(spark, "target_table string, max_source_ts timestamp_ntz", readings))
-    assert tuples(found) == [
+    heartbeats = frame(spark, "target_table string, max_source_ts timestamp_ntz", readings)
+    assert tuples(co_refresh_groups(heartbeats)) == [
         (t, len(stamps[t]), len(linked[t]), min(groups[t]), len(groups[t])) for t in sorted(stamps)
     ]
 
@@ -119,5 +117,6 @@ def test_inversions_over_the_whole_range_of_ids(spark):
     ids = [random.randrange(-(2**bits), 2**bits) for bits in (3, 18, 34, 50, 63) for _ in range(60)]
     rows = [(key, random.randrange(20)) for key in ids]
     inversions = sum(b < a for (_, a), (_, b) in itertools.pairwise(sorted(rows)))
-    found = key_inversion_rate(frame(spark, "id long, t int", [*rows, (None, 1), (1, None)]), ["id"], "t")
+    source = frame(spark, "id long, t int", [*rows, (None, 1), (1, None)])
+    found = key_inversion_rate(source, ["id"], "t")
     assert tuples(found) == [("id", 299, inversions, inversions / 299)]

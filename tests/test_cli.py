@@ -45,7 +45,8 @@ def test_installing_polling_and_reporting(run, tmp_path, capsys):
     write_table(tmp_path / "orders.parquet", SCHEMA, [(1, at("09:50"), "U"), (3, at("09:50"), "I")])
     assert run("poll", "10:00", "--strict") == run("poll", "10:05", "--sweep", "--strict") == 0
     captured = schema_of(captured_at=TIME, id=COUNT, stamp=TIME, flag=TEXT)
-    archive = write_table(tmp_path / "later.parquet", captured, [(at("10:06"), 4, at("10:04"), "I")])
+    later = [(at("10:06"), 4, at("10:04"), "I")]
+    archive = write_table(tmp_path / "later.parquet", captured, later)
     assert run("replay", "10:07", "ORDERS", archive) == 0
     assert run("maintain", "10:08") == run("repair", "10:09", "marks") == 0
 

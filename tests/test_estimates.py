@@ -92,8 +92,8 @@ def test_hot_rows_among_far_more_keys_than_a_sketch_tracks(spark):
 
 
 def test_approximate_inserts(datasets):
-    unseen = f"""SELECT target_table, pk_value AS row_pk
-        FROM (FROM ({detection_sql.SEED_SEEN_KEYS}) UNION FROM ({detection_sql.SEED_RECENT_KEYS}))"""
+    either = f"FROM ({detection_sql.SEED_SEEN_KEYS}) UNION FROM ({detection_sql.SEED_RECENT_KEYS})"
+    unseen = f"SELECT target_table, pk_value AS row_pk FROM ({either})"
     for dataset, result in results(detection.detect_inserts_approx, datasets):
         exact = set(by_key(dataset.sql(unseen), "target_table", "row_pk"))
         found = set(by_key(result, "target_table", "row_pk"))
@@ -157,7 +157,7 @@ def test_latency_limits_follow_table_and_hour_and_fall_back(spark):
 
     usual = [event("A", "03:00", 10), event("A", "04:00", 50), event("B", "03:00", 900)] * 200
     limits = latency_limits.learn_latency_limits(frame(spark, CHANGE_LOG.schema, usual))
-    later = [event(*place, 11 + n) for n, place in enumerate([("A", "03:30"), ("A", "09:00"), ("C", "03:30")])]
+    later = [event("A", "03:30", 11), event("A", "09:00", 12), event("C", "03:30", 13)]
     judged = latency_limits.flag_unusual_latency(frame(spark, CHANGE_LOG.schema, later), limits)
     assert tuples(judged, "limit_sec", "unusual") == [(10, True), (50, False), (900, False)]
 
@@ -171,6 +171,14 @@ def scatter(points, labels):
     return sum(len(p := points[labels == label]) * p.var(axis=0).sum() for label in set(labels))
 
 
+def least_scatter(points):
+    """The scatter of the best of all splits into three groups."""
+    labellings = [(0, *rest) for rest in itertools.product(range(3), repeat=len(points) - 1)]
+    members = np.eye(3)[labellings]
+    sums, sizes = members.transpose(0, 2, 1) @ points, members.sum(axis=1).clip(1)
+    return (points**2).sum() - ((sums**2).sum(axis=2) / sizes).sum(axis=1).max()
+
+
 def assert_settled(points, labels):
     means = np.array([points[labels == label].mean(axis=0) for label in range(3)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
@@ -183,24 +191,22 @@ def test_clusters_are_the_best_possible(datasets):
             points = standardised(result.select(clusters.PROFILE_FEATURES).to_pandas())
             labels = np.array(result["cluster_id"])
             assert_settled(points, labels)
-            splits = np.eye(3)[[(0, *rest) for rest in itertools.product(range(3), repeat=len(points) - 1)]]
-            sums, sizes = splits.transpose(0, 2, 1) @ points, splits.sum(axis=1).clip(1)
-            least = (points**2).sum() - ((sums**2).sum(axis=2) / sizes).sum(axis=1).max()
-            assert scatter(points, labels) == pytest.approx(least)
+            assert scatter(points, labels) == pytest.approx(least_scatter(points))
 
 
 def test_clusters_of_more_points_than_grid_cells(spark, monkeypatch):
     monkeypatch.setattr(clusters, "MAX_GRID_CELLS", 100)
     random = Random(0)
     sizes = [10] * 500 + [10_000] * 90 + [10_000_000] * 10
-    rows = [(n, random.randrange(s, 3 * s), random.randrange(s, 3 * s), 7) for n, s in enumerate(sizes)]
+    rows = [(n, *random.choices(range(size, 3 * size), k=2), 7) for n, size in enumerate(sizes)]
     tables = frame(spark, "n int, a long, b long, constant long", rows)
-    labels, again = (
-        np.array(tuples(clusters.k_means(split, ["a", "b", "constant"], 3), "n", "cluster_id"))[:, 1]
-        for split in (tables, tables.repartition(3))
-    )
-    assert len(set(zip(sizes, labels, strict=True))) == len(set(labels)) == 3
-    assert (labels == again).all()
+
+    def labels(split):
+        return [row[-1] for row in tuples(clusters.k_means(split, ["a", "b", "constant"], 3))]
+
+    found = labels(tables)
+    assert len(set(zip(sizes, found, strict=True))) == len(set(found)) == 3
+    assert labels(tables.repartition(3)) == found
 
 
 def test_clusters_of_fewer_distinct_points_than_clusters(spark):
@@ -235,7 +241,8 @@ def test_refresh_strategy_follows_size_churn_and_drift(spark):
         for name, (_, hours, keys) in tables.items()
         for hour, key in itertools.product(range(hours), range(keys))
     ]
-    drift = frame(spark, "target_table string, unlogged_drift double", [("LEAKY", 0.2), ("LARGE", 0.0)])
+    shares = [("LEAKY", 0.2), ("LARGE", 0.0)]
+    drift = frame(spark, "target_table string, unlogged_drift double", shares)
     logs = frame(spark, HEARTBEAT_LOG.schema, readings), frame(spark, CHANGE_LOG.schema, events)
     choices = strategy.choose_refresh_strategy(*logs, as_of, drift)
     assert tuples(choices, "target_table", "strategy", "reason") == [

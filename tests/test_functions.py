@@ -67,7 +67,8 @@ def test_iso_stamps_come_back_as_they_were_written(spark, stamps):
 
 
 def test_composite_keys_ids_and_hashes_keep_their_parts_apart(spark):
-    pairs = [("a,b", "c"), ("a", "b,c"), ("a", ""), ("", "a"), ("a", None), (None, "a"), ("a", "null")]
+    pairs = [("a,b", "c"), ("a", "b,c"), ("a", ""), ("", "a"), ("a", "null")]
+    pairs += [("a", None), (None, "a")]
     counts = frame(spark, "x string, y string", pairs).agg(
         F.count_distinct(keys.key_string("x", "y")),
         F.count_distinct(keys.stable_id("x", "y")),

@@ -165,8 +165,8 @@ def test_a_table_that_fails_midway_keeps_its_state_and_stops_no_other(spark, sta
     other = replace(SPEC, name="BROKEN")
     seed(holding(FIRST) + holding(FIRST, other), state, at("09:59"))
     # A made-up fault that shows only once rows are read.
-    failing = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("x" * 900))
-    rows = spark.range(4).select(failing.alias("id"), F.now().alias("stamp"), F.lit("U").alias("flag"))
+    failing = "if(id < 3, id, raise_error(repeat('x', 900))) AS id"
+    rows = spark.range(4).selectExpr(failing, "now() AS stamp", "'U' AS flag")
     rows.createOrReplaceTempView("failing")
     specs = [replace(other, format="table", location="failing"), *holding(SECOND)]
     before = contents(state)
@@ -246,7 +246,7 @@ def test_a_half_written_snapshot_is_never_read(state, holding):
     assert tuples(state.read(PK_SNAPSHOT), "pk_value") == list(zip("1235678"))
 
 
-# Key 4 vanishes and returns flagged without a stamp; the table is emptied, and its stamps fall back.
+# Key 4 vanishes and returns flagged without a stamp; the table empties; its stamps fall back.
 CAPTURES = {
     at("09:59"): FIRST,
     at("10:00"): SECOND,

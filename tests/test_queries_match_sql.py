@@ -1,4 +1,4 @@
-"""Every query against an independent statement of its result, on usual, awkward and empty tables."""
+"""Every query against plain SQL for the same result, on usual, awkward and empty tables."""
 
 from importlib import import_module
 
@@ -41,7 +41,8 @@ def test_status_report(datasets):
         "runs": ["rows="],
     }
     for dataset, result in results(jobs.status_report, datasets):
-        assert_same(result.drop_columns("line"), dataset.sql(jobs_sql.STATUS_REPORT_FIGURES), dataset)
+        figures = dataset.sql(jobs_sql.STATUS_REPORT_FIGURES)
+        assert_same(result.drop_columns("line"), figures, dataset)
         lines = result.to_pylist()
         places = [(list(shown).index(line["section"]), line["line_no"]) for line in lines]
         assert places == sorted(places)
@@ -73,7 +74,7 @@ def test_content_changes_and_their_fingerprints(datasets):
             for key, row in by_key(expected, "reqid", "captured_at").items()
             for side in ("old", "new")
         }
-        assert len(pairs) == len({digest for digest, _ in pairs}) == len({text for _, text in pairs})
+        assert len(pairs) == len(dict(pairs)) == len({content for _, content in pairs})
 
 
 def test_lag_breaches_come_worst_first(sample):

@@ -57,10 +57,11 @@ def test_loaded_rows_come_back_unchanged_and_survive_another_setup(spark, state,
 
 @pytest.mark.parametrize("table", STATE_TABLES, ids=lambda table: table.name)
 def test_a_null_in_a_required_column_fails_the_whole_write(spark, state, table):
+    filled = spark.range(2, numPartitions=2).withColumns(dict.fromkeys(table.required, F.lit("x")))
     for column in table.required:
-        values = [f"if(id = 1 AND '{name}' = '{column}', NULL, 'x') AS {name}" for name in table.required]
+        rows = filled.withColumn(column, F.nullif(F.col("id"), F.lit(1)))
         with pytest.raises(Exception, match=f"{table.name}.{column} must not be null"):
-            setup.append_log(state, table, spark.range(2, numPartitions=2).selectExpr(*values), AS_OF)
+            setup.append_log(state, table, rows, AS_OF)
     assert state.read(table).isEmpty()
 
 
@@ -161,8 +162,8 @@ def test_retention_counts_each_event_once_as_it_ages_through_the_tiers(spark, st
 
 def test_bad_export_rows_go_to_quarantine_unchanged(export, folder):
     loaded = replica.load_export(export.replica(), REQ_NOTES, folder)
-    assert tuples(loaded.accepted.select("outcome").distinct()) == [("accepted",)]
-    assert tuples(loaded.quarantined.select("outcome").distinct()) == [("bad_stamp",), ("null_key",)]
+    assert set(tuples(loaded.accepted, "outcome")) == {("accepted",)}
+    assert set(tuples(loaded.quarantined, "outcome")) == {("bad_stamp",), ("null_key",)}
     both = loaded.accepted.union(loaded.quarantined).drop("stamp_utc", "outcome")
     assert tuples(both) == tuples(export.replica())
 

@@ -1,7 +1,6 @@
 """Streams fed in several batches, with a stop or a crash between any two of them."""
 
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +10,14 @@ from stampwatch import TableSpec
 from stampwatch.frames import stack
 from stampwatch.model import CHANGE_LOG, COUNT, HEARTBEAT_LOG, RUN_LOG, SEEN_PKS, TIME, schema_of
 from stampwatch.queries import freshness_sql, streams_sql
-from stampwatch.queries.dataset import AS_OF, CAPTURE_SCHEMA, FACT_TABLES, REQ, STATUS_TABLES, Export
+from stampwatch.queries.dataset import (
+    AS_OF,
+    CAPTURE_SCHEMA,
+    FACT_TABLES,
+    REQ,
+    STATUS_TABLES,
+    Export,
+)
 from stampwatch.sources.scan import scan_source
 from stampwatch.state.folders import Versions
 from stampwatch.streaming import changes, monitors, service, volume
@@ -57,7 +63,7 @@ def feed(spark, awkward, tmp_path, monkeypatch):
                     QUALIFY 3 * (place - 1) // max(place) OVER () = {piece} ORDER BY hash(place)""")
                 (tmp_path / table).mkdir(exist_ok=True)
                 pq.write_table(rows, tmp_path / table / f"{piece}.parquet")
-            streams = [read_stream(spark, str(tmp_path / table), SCHEMAS[table]) for table in tables]
+            streams = [read_stream(spark, str(tmp_path / name), SCHEMAS[name]) for name in tables]
             if crash:
                 with monkeypatch.context() as patch:
                     patch.setattr(Versions, "commit", crash)
@@ -135,8 +141,8 @@ def test_a_fact_key_is_remembered_until_its_last_event_is_late(spark, tmp_path,
 
     def remembered_after(now, *facts):
         write_table(tmp_path / "facts" / f"{now.hour}.parquet", schema, facts)
-        nothing_seen = frame(spark, SEEN_PKS.schema, [])
-        changes.stream_fact_inserts(rows, nothing_seen, [spec], output, lambda: now).awaitTermination()
+        seen = frame(spark, SEEN_PKS.schema, [])
+        changes.stream_fact_inserts(rows, seen, [spec], output, lambda: now).awaitTermination()
         return [key for (key,) in tuples(output.latest(changes.REMEMBERED_KEYS), "row_pk")]
 
     assert remembered_after(at("10:00"), (1, at("10:00")), (2, planned)) == ["1", "2"]
@@ -150,7 +156,7 @@ def test_the_service_polls_only_complete_captures(spark, folder, state):
 
     def deliver(minute, keys, announced=None):
         rows = [(key, at(minute), 1, "clerk", None, 1, at(minute), "I") for key in keys]
-        location = write_table(Path(folder.path) / f"{at(minute):%H%M}.parquet", CAPTURE_SCHEMA, rows)
+        location = write_table((folder / f"{at(minute):%H%M}.parquet").path, CAPTURE_SCHEMA, rows)
         if announced is not None:
             service.announce(inbox, service.Capture(at(minute), location, announced))
 

@@ -18,34 +18,37 @@ from stampwatch.functions.times import (
     local_hour,
     micros_between,
     seconds_between,
+    time_literal,
 )
 from stampwatch.model import BUSINESS_ZONE, MISSED_WINDOW_SEC, POLL_GAP_SEC
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER
 from stampwatch.operators.joins import salted_join
 from stampwatch.operators.percentiles import p50_and_p95, ranked_percentile, with_ranks
-from stampwatch.operators.sequences import earlier_max, look_back, previous
+from stampwatch.operators.sequences import earlier_max, look_back, with_previous
 
 TICK_ORDER = ["tick_observed_at", "heartbeat_id"]
 
 
-def _heartbeat_steps(heartbeats: DataFrame, after: datetime | None = None) -> DataFrame:
-    """Each heartbeat beside the one before it, and whether it is a tick."""
-    steps = look_back(
+def _heartbeat_steps(heartbeats: DataFrame, gap_sec: int | None = None) -> DataFrame:
+    """The ticks, and the heartbeats that end a pause of over `gap_sec`, beside the one before."""
+    is_tick = (F.col("max_source_ts") > F.col("previous.max_source_ts")).eqNullSafe(True)
+    interval = seconds_between("previous.observed_at", "observed_at")
+    steps = with_previous(
         heartbeats.select("target_table", "max_source_ts", *HEARTBEAT_ORDER),
         ["target_table"],
         HEARTBEAT_ORDER,
-        after=after,
-        before=previous(F.struct("max_source_ts", "observed_at")),
+        ["max_source_ts", "observed_at"],
+        where=is_tick if gap_sec is None else is_tick | (interval > gap_sec),
     )
     return steps.select(
         "heartbeat_id",
         "target_table",
         F.col("observed_at").alias("tick_observed_at"),
         F.col("max_source_ts").alias("tick_max_source_ts"),
-        F.col("before.max_source_ts").alias("prev_max_source_ts"),
-        F.col("before.observed_at").alias("prev_observed_at"),
-        seconds_between("before.observed_at", "observed_at").alias("interval_sec"),
-        (F.col("max_source_ts") > F.col("before.max_source_ts")).eqNullSafe(True).alias("is_tick"),
+        F.col("previous.max_source_ts").alias("prev_max_source_ts"),
+        F.col("previous.observed_at").alias("prev_observed_at"),
+        interval.alias("interval_sec"),
+        is_tick.alias("is_tick"),
     )
 
 
@@ -55,20 +58,25 @@ def cdc_ticks(heartbeats: DataFrame, after: datetime | None = None) -> DataFrame
     A table's first heartbeat never ticks, nor does one next to a null stamp. A fall is no tick,
     but the rise that follows it is.
     """
-    return _heartbeat_steps(heartbeats, after).where("is_tick").drop("is_tick")
+    if after is None:
+        return _heartbeat_steps(heartbeats).drop("is_tick")
+    # Of the older heartbeats only each table's last one matters, so the rest are not shuffled.
+    start, observed_at = time_literal(after), F.col("observed_at")
+    tables = heartbeats.groupBy("target_table").agg(
+        F.max(F.when(observed_at <= start, observed_at)).alias("last_before"),
+        F.max(observed_at > start).alias("polled_since"),
+    )
+    needed_from = tables.where("polled_since").agg(F.least(F.min("last_before"), start)).scalar()
+    ticks = cdc_ticks(heartbeats.where(observed_at >= needed_from))
+    return ticks.where(F.col("tick_observed_at") > start)
 
 
-def cdc_cycles(ticks: DataFrame, after: datetime | None = None) -> DataFrame:
+def cdc_cycles(ticks: DataFrame) -> DataFrame:
     """The ticks with `prev_tick_observed_at` and `cycle_sec`, both null for a table's first."""
-    paired = look_back(
-        ticks,
-        ["target_table"],
-        TICK_ORDER,
-        after=after,
-        prev_tick_observed_at=earlier_max("tick_observed_at"),
-    )
-    cycle = seconds_between("prev_tick_observed_at", "tick_observed_at")
-    return paired.withColumn("cycle_sec", cycle)
+    start = F.col("previous.tick_observed_at")
+    cycle = seconds_between(start, "tick_observed_at")
+    paired = with_previous(ticks, ["target_table"], TICK_ORDER, ["tick_observed_at"])
+    return paired.withColumns({"prev_tick_observed_at": start, "cycle_sec": cycle}).drop("previous")
 
 
 def observed_cycles(heartbeats: DataFrame, gap_sec: int = POLL_GAP_SEC) -> DataFrame:
@@ -78,14 +86,13 @@ def observed_cycles(heartbeats: DataFrame, gap_sec: int = POLL_GAP_SEC) -> DataF
     `opening_staleness_sec` is how old the refresh that opened the cycle was when it was seen.
     """
     is_tick, after_gap = F.col("is_tick"), F.col("interval_sec") > gap_sec
-    tick = F.struct("tick_observed_at", "tick_max_source_ts")
-    # With only ticks and the ends of gaps left, a row between two ticks has to be a gap.
+    step = F.struct(*TICK_ORDER, "tick_max_source_ts")
     steps = look_back(
-        _heartbeat_steps(heartbeats).where(is_tick | after_gap),
+        _heartbeat_steps(heartbeats, gap_sec),
         ["target_table"],
         TICK_ORDER,
-        opening=previous(F.when(is_tick, tick)),
-        follows_tick=previous(is_tick),
+        opening=earlier_max(F.when(is_tick, step)),
+        last_gap_end=earlier_max(F.when(after_gap, F.col("tick_observed_at"))),
     )
     start = F.col("opening.tick_observed_at")
     return steps.where(is_tick & start.isNotNull()).select(
@@ -95,7 +102,7 @@ def observed_cycles(heartbeats: DataFrame, gap_sec: int = POLL_GAP_SEC) -> DataF
         F.col("tick_observed_at").alias("cycle_end"),
         seconds_between(start, "tick_observed_at").alias("cycle_sec"),
         seconds_between("opening.tick_max_source_ts", start).alias("opening_staleness_sec"),
-        (after_gap | ~F.col("follows_tick")).alias("blind"),
+        (after_gap | (F.col("last_gap_end") > start).eqNullSafe(True)).alias("blind"),
     )
 
 
@@ -103,7 +110,8 @@ def _recent(heartbeats: DataFrame, after: datetime, measure: str) -> DataFrame:
     if measure == "interval_sec":
         return cdc_ticks(heartbeats, after)
     if measure == "cycle_sec":
-        return cdc_cycles(cdc_ticks(heartbeats), after).where(F.col(measure).isNotNull())
+        cycles = cdc_cycles(cdc_ticks(heartbeats)).where(F.isnotnull(measure))
+        return cycles.where(F.col("tick_observed_at") > time_literal(after))
     raise ValueError(f"measure has to be interval_sec or cycle_sec, not {measure}")
 
 

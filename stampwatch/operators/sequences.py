@@ -37,44 +37,102 @@ def _extreme_per(extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[
     return chosen.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate that `look_back` can compute block by block.
+def with_previous(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    where: Column | None = None,
+) -> DataFrame:
+    """Add `previous`: these columns of the row before in the group, or null for its first row.
 
-    Attributes:
-        per_block: reduces the values of one block, given their name and their order.
-        running: reduces values, or reduced blocks, over an ordered window.
-        whole_group: covers all rows of the group instead of the earlier ones.
+    `order` starts with a time. Rows are paired within their hour, and then only the first and last
+    row of each hour meet the others of their group. `where` filters the result, early where it can.
     """
+    wanted = F.lit(True) if where is None else where
+    neighbours = Window.partitionBy("_block", *keys).orderBy(*order)
+    row_before = F.lag(F.struct(*columns)).over(neighbours)
+    at_edge = F.isnull("previous") | F.isnull("_followed")
+    return (
+        rows.withColumn("_block", period_number(order[0], HOUR))
+        .withColumns({"previous": row_before, "_followed": F.lead("_block").over(neighbours)})
+        .where(at_edge | wanted)
+        .withColumn("_block", F.when(~at_edge, F.col("_block")))
+        .withColumn("previous", F.coalesce("previous", row_before))
+        .where(wanted)
+        .drop("_block", "_followed")
+    )
+
+
+def streaks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    member: Column,
+    **figures: tuple[Callable[[ColumnOrName], Column], ColumnOrName],
+) -> DataFrame:
+    """One row per longest stretch of consecutive rows for which `member` is true.
+
+    Returns the keys, `length`, `ongoing` (no row of the group follows) and the figures, each of
+    which is `min`, `max` or `sum` and the value that it takes from the stretch's rows.
+
+    `order` starts with a time. Stretches are found within each hour, and then only those that touch
+    the edge of their hour meet the others of their group, to be joined up.
+    """
+    inside, ongoing = member.eqNullSafe(True), F.col("ongoing")
+    in_block = Window.partitionBy("_block", *keys)
+
+    def ends_before(*in_order):
+        earlier = in_block.orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.count_if(~ongoing).over(earlier)
+
+    def joined(pieces):
+        """Pieces with the same number of ends before them, as one."""
+        merges = {"length": F.sum, "ongoing": F.min, **{n: f for n, (f, _) in figures.items()}}
+        by_stretch = pieces.groupBy("_block", *keys, "_ends")
+        return by_stretch.agg(*[merge(name).alias(name) for name, merge in merges.items()])
+
+    # Each row starts as a piece: one that goes on, or an empty one that ends the stretch before it.
+    singles = rows.withColumns(
+        {
+            "_block": period_number(order[0], HOUR),
+            "length": inside.cast("long"),
+            "ongoing": inside,
+            **{name: F.when(inside, as_column(value)) for name, (_, value) in figures.items()},
+        }
+    )
+    at_edge = ongoing | (F.col("_ends") == 0)
+    may_end_one = F.lag(ongoing, default=True).over(in_block.orderBy(*order))
+    numbered = singles.withColumns({"_ends": ends_before(*order), "_kept": ongoing | may_end_one})
+    in_hours = joined(numbered.where("_kept")).withColumns(
+        {"_hour": F.col("_block"), "_block": F.when(~at_edge, F.col("_block"))}
+    )
+    whole = joined(in_hours.withColumn("_ends", ends_before("_hour", "_ends")))
+    return whole.where(F.col("length") > 0).drop("_block", "_ends")
+
+
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate for `look_back`, over the earlier rows of a group or over all of them."""
 
     value: Column
-    per_block: Callable[[str, Column], Column]
-    running: Callable[[str], Column]
+    merge: Callable[[str], Column]
     whole_group: bool = False
 
 
 def earlier_sum(value: ColumnOrName) -> Fold:
     """The sum over earlier rows; null if they have no value."""
-    return Fold(as_column(value).cast("long"), lambda name, _: F.sum(name), F.sum)
+    return Fold(as_column(value).cast("long"), F.sum)
 
 
 def earlier_max(value: ColumnOrName) -> Fold:
     """The greatest value of an earlier row."""
-    return Fold(as_column(value), lambda name, _: F.max(name), F.max)
-
-
-def previous(value: ColumnOrName) -> Fold:
-    """The value of the nearest earlier row that has one."""
-    return Fold(
-        as_column(value),
-        lambda name, order: F.max_by(name, F.when(F.col(name).isNotNull(), order)),
-        lambda name: F.last(name, ignorenulls=True),
-    )
+    return Fold(as_column(value), F.max)
 
 
 def group_sum(value: ColumnOrName) -> Fold:
     """The sum over all rows of the group."""
-    return Fold(as_column(value).cast("long"), lambda name, _: F.sum(name), F.sum, True)
+    return Fold(as_column(value).cast("long"), F.sum, whole_group=True)
 
 
 def look_back(
@@ -82,7 +140,6 @@ def look_back(
     keys: Sequence[str],
     order: Sequence[str],
     block: Column | None = None,
-    after: datetime | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add to each row aggregates over the strictly earlier rows of its group.
@@ -94,34 +151,29 @@ def look_back(
     Args:
         order: the columns that order a group, ascending.
         block: a number that never falls along `order`. By default it is the hour of `order[0]`.
-        after: return only rows whose `order[0]` is later; the others count but are not shuffled.
     """
     block = period_number(order[0], HOUR) if block is None else block
-    if after is not None:
-        block = F.when(F.col(order[0]) > time_literal(after), block)
     rows = rows.withColumns({"_block": block, **{name: f.value for name, f in folds.items()}})
 
     blocks = rows.groupBy("_block", *keys).agg(
-        *[fold.per_block(name, F.struct(*order)).alias(name) for name, fold in folds.items()]
+        *[fold.merge(name).alias(name) for name, fold in folds.items()]
     )
     along_group = Window.partitionBy(*keys).orderBy("_block")
     earlier_blocks = along_group.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = along_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = {
-        name: fold.running(name).over(all_blocks if fold.whole_group else earlier_blocks)
+        name: fold.merge(name).over(all_blocks if fold.whole_group else earlier_blocks)
         for name, fold in folds.items()
     }
     carries = blocks.withColumns({**carried, "_carry": F.lit(True)})
 
-    if after is not None:
-        rows = rows.where(F.col(order[0]) > time_literal(after))
     earlier_rows = (
         Window.partitionBy("_block", *keys)
         .orderBy(F.desc("_carry"), *order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     folded = {
-        name: (F.first if fold.whole_group else fold.running)(name).over(earlier_rows)
+        name: (F.first if fold.whole_group else fold.merge)(name).over(earlier_rows)
         for name, fold in folds.items()
     }
     return (
@@ -130,39 +182,3 @@ def look_back(
         .where(F.col("_carry").isNull())
         .drop("_block", "_carry")
     )
-
-
-def streaks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    member: Column,
-    **figures: tuple[Callable[[Column], Column], ColumnOrName],
-) -> DataFrame:
-    """One row per longest stretch of consecutive rows for which `member` is true.
-
-    Returns the keys, `length`, `ongoing` (no row of the group follows) and the figures, each of
-    which is an aggregate function and the value that it takes from the stretch's rows.
-    """
-    inside = F.col("_member")
-    numbered = look_back(
-        rows.withColumn("_member", member.eqNullSafe(True)),
-        keys,
-        order,
-        _breaks=earlier_sum(~inside),
-        _follows_member=previous(inside),
-    )
-    # A stretch and the row that ends it have the same number of breaks before them.
-    return (
-        numbered.where(inside | F.col("_follows_member"))
-        .groupBy(F.coalesce("_breaks", F.lit(0)).alias("_streak"), *keys)
-        .agg(
-            F.count_if(inside).alias("length"),
-            F.bool_and(inside).alias("ongoing"),
-            *[
-                aggregate(F.when(inside, as_column(value))).alias(name)
-                for name, (aggregate, value) in figures.items()
-            ],
-        )
-        .drop("_streak")
-    )

@@ -5,18 +5,16 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from stampwatch.frames import local_frame, stack
+from stampwatch.frames import stack
 from stampwatch.functions.times import DAY, HOUR, WEEK, period_number
-from stampwatch.model import DELETE, INSERT, ROW_KEY, TEXT, UPDATE, schema_of
+from stampwatch.model import DELETE, INSERT, ROW_KEY, UPDATE
 from stampwatch.operators.cadence import cdc_ticks, refresh_cycle_distribution
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER
 from stampwatch.operators.sequences import trailing_window
 from stampwatch.sources.watch_list import TableSpec
 
 _KEYS_BY_TYPE = {"inserted_keys": INSERT, "updated_keys": UPDATE, "deleted_keys": DELETE}
-_DRIFT_SCHEMA = schema_of(target_table=TEXT, unlogged_drift=DoubleType())
 
 
 @dataclass(frozen=True)
@@ -94,18 +92,20 @@ def choose_refresh_strategy(
     seldom does is lazy. Otherwise the cheaper of reloading and merging wins, unless the table's
     `drift_shares` show that its log misses too many changes for merging to keep the copy right.
     """
-    if drift is None:
-        drift = local_frame(heartbeats.sparkSession, [], _DRIFT_SCHEMA)
     days = span / DAY
     recent = trailing_window(heartbeats, "observed_at", as_of, span)
-    cycles = refresh_cycle_distribution(recent).select("target_table", "p50_cycle_sec")
+    cycles = refresh_cycle_distribution(recent).withColumn("unlogged_drift", F.expr("double(NULL)"))
+    measured = (
+        stack([cycles] if drift is None else [cycles, drift])
+        .groupBy("target_table")
+        .agg(*[F.max(name).alias(name) for name in ("p50_cycle_sec", "unlogged_drift")])
+    )
     per_busy_hour = F.greatest(F.try_divide(F.lit(3600), "p50_cycle_sec"), F.lit(1))
     useful = F.least(F.col("active_hours") * per_busy_hour, "changed_keys") / days
     refreshes = F.col("refreshes_per_day")
     costed = (
         refresh_strategy_inputs(heartbeats, changes, as_of, span)
-        .join(cycles, "target_table", "left")
-        .join(drift, "target_table", "left")
+        .join(measured, "target_table", "left")
         .withColumn("refreshes_per_day", F.least(useful, F.lit(policy.max_refreshes_per_day)))
         .withColumns(
             {

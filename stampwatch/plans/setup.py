@@ -107,7 +107,7 @@ def verify_access(specs: WatchList, state: StateStore, as_of: datetime) -> DataF
         run_id = str(uuid.uuid4())
         columns = schema_of(run_id=TEXT, target_table=TEXT, task_kind=TEXT, status=TEXT)
         run = local_frame(spark, [(run_id, VERIFY_TARGET, VERIFY_TASK, OK)], columns)
-        state.append(RUN_LOG, stamp_defaults(run, RUN_LOG, as_of))
+        state.as_writer("verify").append(RUN_LOG, stamp_defaults(run, RUN_LOG, as_of))
         if state.read(RUN_LOG, as_of, inherited=False).where(F.col("run_id") == run_id).isEmpty():
             raise OSError("the run that was just written cannot be read back")
         return state.read(RUN_LOG)

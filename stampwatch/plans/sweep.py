@@ -39,6 +39,7 @@ def sweep_steps(specs: WatchList, state: StateStore, as_of: datetime) -> Iterato
     of its new snapshot, and the absent ones. The draft is committed only after the deletes are
     logged, so a restart compares against the old snapshot again and loses nothing.
     """
+    state = state.as_writer("sweep")
     spark, swept = state.spark, [spec for spec in specs if spec.sweep]
     with record_runs(state, as_tasks(polls_at(spark, swept, as_of), SWEEP_TASK)) as results:
         yield Step.RUNS_OPENED

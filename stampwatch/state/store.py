@@ -16,6 +16,10 @@ from stampwatch.state.folders import Folder, Versions
 # month, and each row also carries its date, by which the row groups of that month are skipped.
 _MONTH, _DAY = "log_month", "log_day"
 
+# Spark jobs that append to one folder at once remove each other's unfinished files. So polls and
+# sweeps, which run on separate schedules, each append to a log through a folder of their own.
+_WRITER = "log_writer"
+
 _ROWS = "rows"
 
 # Gives a state table's rows, optionally only those `since` a time, as `StateStore.read` does.
@@ -25,12 +29,18 @@ Read = Callable[..., DataFrame]
 class StateStore:
     """Reads and writes the tables of one state folder.
 
-    Any number of jobs may read a folder, but only one at a time may write to it.
+    Any number of jobs may read a folder. Jobs may write to it at once only under different
+    `writer` names, and no job may write to a table while another replaces it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, writer: str = "poll"):
         self.spark = spark
         self.folder = Folder(spark, str(path))
+        self.writer = writer
+
+    def as_writer(self, writer: str) -> "StateStore":
+        """The same state, for a job that may run beside the polls."""
+        return type(self)(self.spark, self.folder.path, writer)
 
     def create(self, on_top_of: Mapping[StateTable, str] | None = None) -> "StateStore":
         """Create each absent table, and leave the others as they are.
@@ -79,7 +89,7 @@ class StateStore:
 
     def append(self, table: StateTable, rows: DataFrame) -> None:
         """Add rows. A null in a required column fails the write, which then adds nothing."""
-        _write(table, self.versions(table).current(), rows)
+        self._write(table, self.versions(table).current(), rows)
 
     def replace(
         self,
@@ -95,9 +105,16 @@ class StateStore:
         """
         versions = self.versions(table)
         draft = draft or versions.draft()
-        _write(table, draft, rows)
+        self._write(table, draft, rows)
         versions.commit(draft, parts=list(parts))
 
+    def _write(self, table: StateTable, version: Folder, rows: DataFrame) -> None:
+        rows = _storable(table, rows)
+        if table.is_log:
+            (version / _ROWS / f"{_WRITER}={self.writer}").append(rows, partition_by=[_MONTH])
+        else:
+            (version / _ROWS).append(rows)
+
 
 def in_day_order(rows: DataFrame, log: StateTable) -> DataFrame:
     """A log's rows regrouped into evenly sized parts of few days, as it is best stored."""
@@ -111,11 +128,7 @@ def _read_log(table: StateTable, folder: Folder, since: datetime | None) -> Data
     if since:
         day = naive_utc(since).date()
         rows = rows.where(f"{_MONTH} >= DATE '{day.replace(day=1)}' AND {_DAY} >= DATE '{day}'")
-    return rows.drop(_MONTH, _DAY)
-
-
-def _write(table: StateTable, version: Folder, rows: DataFrame) -> None:
-    (version / _ROWS).append(_storable(table, rows), partition_by=[_MONTH] if table.is_log else [])
+    return rows.drop(_WRITER, _MONTH, _DAY)
 
 
 def _storable(table: StateTable, rows: DataFrame) -> DataFrame:

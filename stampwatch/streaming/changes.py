@@ -38,7 +38,7 @@ def stream_inserts(
         arrived = detection.observed(batch, clock())
         EVENTS.store(folder, detection.detect_inserts(arrived, known, specs))
 
-    return output.start(detection.keyed(rows), store)
+    return output.start(detection.keyed(rows), store, [EVENTS])
 
 
 def stream_fact_inserts(
@@ -63,7 +63,7 @@ def stream_fact_inserts(
             lambda: REMEMBERED_KEYS.store(folder, last_events),
         )
 
-    return output.start(detection.keyed(rows), store)
+    return output.start(detection.keyed(rows), store, [EVENTS])
 
 
 def stream_flagged_changes(
@@ -77,15 +77,15 @@ def stream_flagged_changes(
         EVENTS.store(folder, detection.to_change_events(arrived, F.col("cdc_status")))
 
     identity = [*ROW_KEY, "cdc_status", "source_ts"]
-    return output.start(first_arrivals(flagged.select(*identity), identity), store, "update")
+    return output.start(first_arrivals(flagged, identity), store, [EVENTS], "update")
 
 
 def stream_lag_breaches(
     changes: DataFrame, output: StreamOutput, threshold_sec: int = BREACH_SEC
 ) -> StreamingQuery:
     """Append to `EVENTS` each change that was seen too late, once however often it was logged."""
-    alerts = first_arrivals(breaching(changes, threshold_sec), EVENT_IDENTITY)
-    return output.start(alerts, lambda batch, folder: EVENTS.store(folder, batch), "update")
+    late = first_arrivals(breaching(changes, threshold_sec), EVENT_IDENTITY)
+    return output.start(late, lambda batch, folder: EVENTS.store(folder, batch), [EVENTS], "update")
 
 
 def first_arrivals(stream: DataFrame, identity: list[str]) -> DataFrame:

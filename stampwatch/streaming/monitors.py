@@ -16,7 +16,7 @@ from stampwatch.operators.cadence import cdc_cycles, cdc_ticks
 from stampwatch.operators.freshness import current_freshness
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER, missed_window
 from stampwatch.operators.runs import RUN_ORDER, TASK_KEY
-from stampwatch.operators.sequences import earlier_max, earlier_sum, last_per, look_back, previous
+from stampwatch.operators.sequences import earlier_max, earlier_sum, last_per, look_back
 from stampwatch.session import together
 from stampwatch.state.folders import scratch_space
 from stampwatch.streaming.output import Part, StreamOutput
@@ -77,7 +77,7 @@ def stream_freshness(heartbeats: DataFrame, output: StreamOutput) -> StreamingQu
         rows = stack([output.latest(FRESHNESS), changed.withColumn("changed", F.lit(True))])
         FRESHNESS.store(folder, last_per(rows, ["target_table"], ["changed"]))
 
-    return output.start(current_freshness(heartbeats), upsert, "update")
+    return output.start(current_freshness(heartbeats), upsert, mode="update")
 
 
 def stream_ticks(heartbeats: DataFrame, output: StreamOutput) -> StreamingQuery:
@@ -97,7 +97,8 @@ def stream_ticks(heartbeats: DataFrame, output: StreamOutput) -> StreamingQuery:
         by_table = stack([last_ticks, ticks]).groupBy("target_table")
         _LAST_TICKS.store(folder, by_table.agg(F.max("tick_observed_at").alias("tick_observed_at")))
 
-    return output.start(heartbeats.select("target_table", "max_source_ts", *HEARTBEAT_ORDER), store)
+    needed = heartbeats.select("target_table", "max_source_ts", *HEARTBEAT_ORDER)
+    return output.start(needed, store, [TICKS])
 
 
 def stream_error_alerts(
@@ -124,16 +125,22 @@ def stream_error_alerts(
 
     closed = runs.where(F.col("status").isin(OK, ERROR))
     errors = (F.col("status") == ERROR).cast("long").alias("errors")
-    return output.start(closed.select(*TASK_KEY, *RUN_ORDER, errors), store)
+    return output.start(closed.select(*TASK_KEY, *RUN_ORDER, errors), store, [ALERTS])
 
 
 def _with_streaks(runs: DataFrame) -> DataFrame:
-    """The failed runs and those that end a `streak`, which counts the `errors` up to each row."""
+    """The runs in or just after a `streak`, which counts its `errors` up to each of them."""
     errors, so_far = F.col("errors"), F.col("so_far")
     counted = look_back(
-        runs, TASK_KEY, RUN_ORDER, so_far=earlier_sum(errors), just_before=previous(errors)
+        runs,
+        TASK_KEY,
+        RUN_ORDER,
+        so_far=earlier_sum(errors),
+        last_failure=earlier_max(F.when(errors > 0, F.col("started_at"))),
+        last_success=earlier_max(F.when(errors == 0, F.col("started_at"))),
     )
-    relevant = counted.where((errors > 0) | (F.col("just_before") > 0)).withColumn(
+    may_end_streak = F.expr("last_failure = greatest(last_failure, last_success)")
+    relevant = counted.where((errors > 0) | may_end_streak).withColumn(
         "so_far", F.coalesce(so_far, F.lit(0)) + errors
     )
     at_last_recovery = earlier_max(F.when(errors == 0, so_far))

@@ -1,6 +1,6 @@
 """Reading arriving files, and storing what a stream makes of them exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,6 +12,9 @@ from stampwatch.frames import local_frame
 from stampwatch.operators.sequences import last_per
 from stampwatch.state.folders import Folder, Versions
 
+# Merging this many folders at a time keeps a year of one-minute batches in under 130 of them.
+MERGE_AFTER = 32
+
 
 @dataclass(frozen=True)
 class Part:
@@ -65,9 +68,16 @@ class StreamOutput:
         self._every = every
 
     def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, Folder], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        store: Callable[[DataFrame, Folder], object],
+        growing: Sequence[Part] = (),
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Start or resume the job. `store` writes the parts of one batch to the given folder."""
+        """Start or resume the job. `store` writes the parts of one batch to the given folder.
+
+        Each batch adds to the `growing` parts, and replaces the others.
+        """
 
         def handle(batch, number):
             last = self._batches.latest()
@@ -80,27 +90,44 @@ class StreamOutput:
                 return
             draft = self._batches.draft(number)
             store(batch, draft)
-            self._batches.commit(draft)
+            self._batches.commit(draft, history=self._history_with(draft, growing))
 
         return start_batches(stream, handle, self._folder / "checkpoint", self._every, mode)
 
     def appended(self, part: Part) -> DataFrame:
-        """The rows that all batches have stored in this part."""
-        return self._read(part, list(self._batches.committed()))
+        """The rows that all batches have stored in a growing part."""
+        return self._read(part, self._history())
 
     def upserted(self, part: Part, key: list[str], order: list[str]) -> DataFrame:
-        """Each key's last row by `order`, in a part to which a batch writes a key once at most."""
-        batches = list(self._batches.committed())
-        rows = self._read(part, batches)
-        return last_per(rows, key, order) if len(batches) > 1 else rows
+        """Each key's last row by `order`, in a part to which a batch adds a key once at most."""
+        history = self._history()
+        rows = self._read(part, history)
+        return last_per(rows, key, order) if sum(history.values()) > 1 else rows
 
     def latest(self, part: Part) -> DataFrame:
-        """The rows that the last batch stored in this part."""
+        """The rows that the last batch stored in a part."""
         last = self._batches.latest()
-        return self._read(part, [last] if last else [])
+        return self._read(part, [last.name] if last else [])
 
-    def _read(self, part: Part, batches: list[Folder]) -> DataFrame:
+    def _history(self) -> dict[str, int]:
+        """The folders that hold the growing parts, oldest first, with their numbers of batches."""
+        last = self._batches.latest()
+        return self._batches.notes(last)["history"] if last else {}
+
+    def _history_with(self, draft: Folder, growing: Sequence[Part]) -> dict[str, int]:
+        """The history after this batch, with folders of equally many batches merged into one."""
+        history, size = self._history() | {draft.name: 1}, 1
+        while len(alike := [name for name in history if history[name] == size]) >= MERGE_AFTER:
+            size *= len(alike)
+            merged = f"{draft.name}/last-{size}"
+            for part in growing:
+                part.store(self._batches.folder / merged, self._read(part, alike))
+            history = {name: n for name, n in history.items() if name not in alike} | {merged: size}
+        return history
+
+    def _read(self, part: Part, folders: Iterable[str]) -> DataFrame:
         spark = self._folder.spark
-        if not batches:
+        paths = [(self._batches.folder / name / part.name).path for name in folders]
+        if not paths:
             return local_frame(spark, [], part.schema)
-        return spark.read.schema(part.schema).parquet(*[(b / part.name).path for b in batches])
+        return spark.read.schema(part.schema).parquet(*paths)

@@ -72,7 +72,8 @@ def stream_change_volume(
         touched = windows.where("touched").withColumns(described)
         _WINDOW_UPDATES.store(folder, summaries.with_latency_percentiles(touched))
 
-    return output.start(changes.select("observed_at", *VOLUME_KEY, LATENCY), store)
+    needed = changes.select("observed_at", *VOLUME_KEY, LATENCY)
+    return output.start(needed, store, [_PANES, _WINDOW_UPDATES])
 
 
 def volume_windows(output: StreamOutput) -> DataFrame:

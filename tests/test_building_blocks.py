@@ -1,6 +1,7 @@
 """The skew-proof building blocks, against the plain way of computing the same."""
 
 import itertools
+from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 from random import Random
@@ -19,29 +20,50 @@ from stampwatch.state.folders import scratch_space
 from tests.support import at, frame, tuples
 
 
-@pytest.mark.parametrize("after", [None, at("05:30")])
-def test_look_back_equals_a_window_over_the_whole_group(spark, after):
+@pytest.fixture(scope="module")
+def timeline(spark):
+    """Three groups with tied times, hours of one row or of none, and mostly null values."""
     random = Random(1)
-    times = [at("00:00") + timedelta(minutes=n) for n in (0, 1, 59, 60, 61, 330, 331, 600, 5000)]
-    values = [(random.choice(["a", "b", None]), random.choice(times), n) for n in range(200)]
-    rows = frame(spark, "k string, t timestamp_ntz, n long", values).withColumn(
-        "v", F.expr("if(n % 7 < 5, NULL, n * 37 % 101)")
-    )
+    minutes = [0, 1, 59, 60, 61, 330] * 20 + list(range(400, 4000, 50))
+    times = [at("00:00") + timedelta(minutes=n) for n in minutes]
+    pick = random.choice
+    rows = [(pick(["a", "b", None]), pick(times), n, pick([None, None, n % 9])) for n in range(400)]
+    return frame(spark, "k string, t timestamp_ntz, n long, v long", rows)
+
+
+def test_look_back_equals_a_window_over_the_whole_group(timeline):
     found = sequences.look_back(
-        rows,
+        timeline,
         ["k"],
         ["t", "n"],
-        after=after,
         total=sequences.earlier_sum("v"),
         greatest=sequences.earlier_max("v"),
-        last=sequences.previous("v"),
         overall=sequences.group_sum("v"),
     )
     group = Window.partitionBy("k")
     earlier = group.orderBy("t", "n").rowsBetween(Window.unboundedPreceding, -1)
-    plain = [F.sum("v"), F.max("v"), F.last("v", ignorenulls=True)]
-    expected = rows.select("*", *[fold.over(earlier) for fold in plain], F.sum("v").over(group))
-    assert tuples(found) == [row for row in tuples(expected) if not after or row[1] > after]
+    plain = [F.sum("v").over(earlier), F.max("v").over(earlier), F.sum("v").over(group)]
+    assert tuples(found) == tuples(timeline.select("*", *plain))
+
+
+@pytest.mark.parametrize("condition", ["true", "previous.n < n"])
+def test_with_previous_equals_lag_over_the_whole_group(timeline, condition):
+    found = sequences.with_previous(timeline, ["k"], ["t", "n"], ["n", "v"], F.expr(condition))
+    lagged = F.lag(F.struct("n", "v")).over(Window.partitionBy("k").orderBy("t", "n"))
+    assert tuples(found) == tuples(timeline.withColumn("previous", lagged).where(condition))
+
+
+@pytest.mark.parametrize("member", ["v > 2", "v IS DISTINCT FROM 4", "true"])
+def test_streaks_equal_a_walk_through_each_group(timeline, member):
+    expected = []
+    walk = tuples(timeline.withColumn("inside", F.expr(member)), "k", "t", "n", "inside")
+    for key, group in itertools.groupby(walk, lambda row: row[0]):
+        runs = [list(run) for _, run in itertools.groupby(group, lambda row: bool(row[3]))]
+        for run in runs:
+            if run[0][3]:
+                expected.append((key, len(run), run is runs[-1], sum(row[2] for row in run)))
+    found = sequences.streaks(timeline, ["k"], ["t", "n"], F.expr(member), total=(F.sum, "n"))
+    assert Counter(tuples(found)) == Counter(expected)
 
 
 def test_ranked_percentiles_equal_numpy(spark):

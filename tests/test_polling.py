@@ -161,6 +161,15 @@ def test_a_key_is_silently_deleted_once_and_an_empty_table_loses_all(state, hold
     assert state.read(PK_SNAPSHOT).isEmpty()
 
 
+def test_a_poll_and_a_sweep_can_run_side_by_side(state, holding):
+    seed(holding(FIRST), state, at("09:59"))
+    specs = holding(SECOND)
+    in_parallel(lambda job: job(specs, state, at("10:00")), [poll_cycle, snapshot_sweep])
+    runs = tuples(state.read(RUN_LOG), "status", "rows_inserted_to_changelog")
+    assert runs == [("OK", 1), ("OK", 8)]
+    assert len(events(state)) == 9
+
+
 def test_a_table_that_fails_midway_keeps_its_state_and_stops_no_other(spark, state, holding):
     other = replace(SPEC, name="BROKEN")
     seed(holding(FIRST) + holding(FIRST, other), state, at("09:59"))

@@ -21,7 +21,7 @@ from stampwatch.queries.dataset import (
 from stampwatch.sources.scan import scan_source
 from stampwatch.state.folders import Versions
 from stampwatch.streaming import changes, monitors, service, volume
-from stampwatch.streaming.output import StreamOutput, read_stream
+from stampwatch.streaming.output import Part, StreamOutput, read_stream
 from tests.awkward_export import SCHEMAS
 from tests.support import (
     assert_one_per_key,
@@ -35,7 +35,9 @@ from tests.support import (
 
 
 @pytest.fixture
-def output(folder):
+def output(folder, monkeypatch):
+    """A job's folder, in which already two batches get merged."""
+    monkeypatch.setattr("stampwatch.streaming.output.MERGE_AFTER", 2)
     return StreamOutput(folder / "output")
 
 
@@ -133,6 +135,19 @@ def test_inserts(spark, feed, output, awkward, job, specs, statement, key_width)
     assert_events(output, awkward.sql(statement), key_width)
 
 
+def test_many_batches_are_read_from_few_folders(spark, tmp_path, output):
+    part = Part("numbers", schema_of(n=COUNT))
+    (tmp_path / "numbers").mkdir()
+    for n in range(9):
+        write_table(tmp_path / "numbers" / f"{n}.parquet", part.schema, [(n,)])
+    numbers = read_stream(spark, str(tmp_path / "numbers"), part.schema, maxFilesPerTrigger=1)
+    job = output.start(numbers, lambda batch, folder: part.store(folder, batch), [part])
+    job.awaitTermination()
+    stored = output.appended(part)
+    assert tuples(stored) == list(zip(range(9)))
+    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 2
+
+
 def test_a_fact_key_is_remembered_until_its_last_event_is_late(spark, tmp_path, output):
     spec, schema = TableSpec("F", "id", "time", lookback_hours=2), schema_of(id=COUNT, time=TIME)
     planned = at("10:00") + timedelta(days=7)

@@ -49,11 +49,11 @@ def feed(spark, awkward, tmp_path, monkeypatch):
     """
     commit = Versions.commit
 
-    def crash_before(versions, draft):
+    def crash_before(versions, draft, **notes):
         raise OSError("made-up crash")
 
-    def crash_after(versions, draft):
-        commit(versions, draft)
+    def crash_after(versions, draft, **notes):
+        commit(versions, draft, **notes)
         raise OSError("made-up crash")
 
     def run(start, *tables, in_order_of=None):

@@ -16,7 +16,7 @@ from stampwatch.operators.sequences import last_per
 from stampwatch.plans import maintenance, setup, views
 from stampwatch.plans.poll import poll_cycle
 from stampwatch.plans.replay import replay_captures
-from stampwatch.plans.reports import REPORTS
+from stampwatch.plans.reports import REPORTS, SOURCE_REPORTS, Inputs
 from stampwatch.plans.seed import seed
 from stampwatch.plans.sweep import snapshot_sweep
 from stampwatch.session import build_session
@@ -89,8 +89,10 @@ def _status(state: StateStore, args: argparse.Namespace) -> None:
 
 
 def _report(state: StateStore, args: argparse.Namespace) -> None:
-    """Run one report on the state."""
-    _present(REPORTS[args.name](state.read, args.as_of), args)
+    """Run one report on the state or on the watched tables."""
+    if args.name in SOURCE_REPORTS and not args.watch_list:
+        raise SystemExit(f"{args.name} needs --watch-list")
+    _present(REPORTS[args.name](Inputs(state, args.as_of, args.watch_list)), args)
 
 
 def _sql(state: StateStore, args: argparse.Namespace) -> None:
@@ -103,10 +105,7 @@ def _sql(state: StateStore, args: argparse.Namespace) -> None:
 
 def _maintain(state: StateStore, args: argparse.Namespace) -> None:
     """Apply retention, compact the logs, prune the seen keys, and list the replaced folders."""
-    maintenance.apply_retention(state, args.as_of)
-    maintenance.compact_change_log(state, args.as_of)
-    maintenance.prune_seen_keys(args.watch_list, state, args.as_of)
-    maintenance.merge_small_files(state)
+    maintenance.maintain(args.watch_list, state, args.as_of)
     print(*maintenance.superseded_folders(state), sep="\n")
 
 
@@ -174,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", type=float, default=60, help="seconds per batch; 0 catches up and stops")
     command("status", _status)
     option = command("report", _report)
-    option("name", choices=REPORTS)
+    option("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    option("--watch-list", type=_watch_list, default=(), help="for reports that read the sources")
     option = command("sql", _sql)
     option("statement")
     command("maintain", _maintain, watches=True)

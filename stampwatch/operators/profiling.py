@@ -99,13 +99,17 @@ def timestamp_profile(source: DataFrame, as_of: datetime) -> DataFrame:
         F.min_by(moment, commonest_first).alias("top_ts"),
         F.coalesce(F.max(filled_rows), F.lit(0)).alias("top_count"),
     ]
-    return stack(
-        source.groupBy(to_utc_ntz(named_column(field.name), field.dataType).alias("moment"))
-        .agg(F.count("*").alias("n"))
-        .agg(F.lit(field.name.lower()).alias("column_name"), *figures)
+
+    def profile(name, values):
+        counts = source.groupBy(values.alias("moment")).agg(F.count("*").alias("n"))
+        return counts.agg(F.lit(name.lower()).alias("column_name"), *figures)
+
+    profiles = [
+        profile(field.name, to_utc_ntz(named_column(field.name), field.dataType))
         for field in source.schema
         if isinstance(field.dataType, TimestampNTZType | TimestampType)
-    )
+    ]
+    return stack(profiles) if profiles else profile("", time_literal(None)).limit(0)
 
 
 def key_inversion_rate(source: DataFrame, ids: Sequence[str], time: str) -> DataFrame:

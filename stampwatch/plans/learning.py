@@ -1,22 +1,16 @@
 """Jobs that store a model or a summary, and then answer from what they stored."""
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampwatch.functions.times import time_literal
-from stampwatch.model import CHANGE_LOG
-from stampwatch.operators import forecast, key_filter, latency_limits, summaries
+from stampwatch.operators import forecast, key_filter, latency_limits
 from stampwatch.operators.cadence import observed_cycles
 from stampwatch.operators.detection import reachable_rows, stored_keys
 from stampwatch.sources.watch_list import WatchList
 from stampwatch.state.folders import Folder, Versions, materialize
-from stampwatch.state.store import Read
-
-# How long after it was observed an event may still reach the log.
-SETTLING_TIME = timedelta(days=3)
 
 
 def backtest_cycle_model(heartbeats: DataFrame, learn_until: datetime, target: Folder) -> DataFrame:
@@ -38,35 +32,6 @@ def backtest_latency_limits(changes: DataFrame, learn_until: datetime, target: F
     return latency_limits.flag_unusual_latency(changes.where(~is_training), limits)
 
 
-def roll_up_changed_keys(read: Read, as_of: datetime, target: Folder) -> DataFrame:
-    """Update the key sketches per table and day, and estimate the keys changed over spans."""
-    daily = _update_daily(summaries.daily_key_summaries, read, as_of, Versions(target))
-    return summaries.changed_keys(daily)
-
-
-def roll_up_latency(read: Read, as_of: datetime, target: Folder) -> DataFrame:
-    """Update the latency sketches per table and day, and estimate each month's percentiles."""
-    daily = _update_daily(summaries.daily_latency_summaries, read, as_of, Versions(target))
-    return summaries.monthly_latency(daily)
-
-
-def _update_daily(
-    summarise: Callable[[DataFrame], DataFrame], read: Read, as_of: datetime, stored: Versions
-) -> DataFrame:
-    """Summarise the days that were not yet settled at the last update, and keep all others.
-
-    So the summaries outlive the events, as long as they are updated before the log is compacted.
-    """
-    last = stored.latest()
-    if last is None:
-        days = summarise(read(CHANGE_LOG))
-    else:
-        since = datetime.fromisoformat(stored.notes(last)["settled_before"])
-        fresh = summarise(read(CHANGE_LOG, since=since))
-        days = fresh.union(last.read(fresh.schema).where(F.col("change_day") < since.date()))
-    return stored.replace(days, settled_before=(as_of - SETTLING_TIME).date().isoformat())
-
-
 def detect_inserts_approx(
     rows: DataFrame, seen: DataFrame, specs: WatchList, as_of: datetime, target: Folder
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that rewrite parts of the state. Each replaces a table in one step, and can be repeated."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,30 @@ from stampwatch.model import (
 )
 from stampwatch.operators import heartbeats, upkeep
 from stampwatch.operators.sequences import trailing_window
+from stampwatch.operators.summaries import daily_key_summaries, daily_latency_summaries
 from stampwatch.operators.upkeep import RetentionPlan
 from stampwatch.session import in_parallel, together
 from stampwatch.sources.scan import scan_watch_set
 from stampwatch.sources.watch_list import WatchList
 from stampwatch.state.folders import Versions, materialize
-from stampwatch.state.store import StateStore, in_day_order
+from stampwatch.state.store import Read, StateStore, in_day_order
+
+DAILY_SUMMARIES = {"keys": daily_key_summaries, "latency": daily_latency_summaries}
+
+# How long after it was observed an event may still reach the log.
+SETTLING_TIME = timedelta(days=3)
+
+
+def maintain(specs: WatchList, state: StateStore, as_of: datetime) -> None:
+    """The daily upkeep. The change log is summarised before any of its events are dropped."""
+    apply_retention(state, as_of)
+    for kind, summarise in DAILY_SUMMARIES.items():
+        update_daily_summaries(summarise, state.read, as_of, daily_summaries(state, kind))
+    together(
+        lambda: compact_change_log(state, as_of),
+        lambda: prune_seen_keys(specs, state, as_of),
+        lambda: merge_small_files(state),
+    )
 
 
 def rebuild_marks(state: StateStore, as_of: datetime) -> DataFrame:
@@ -102,10 +121,39 @@ def retained_history(state: StateStore) -> DataFrame:
     return stack([detail, (version / "summaries").read(upkeep.SUMMARY_SCHEMA)])
 
 
+def update_daily_summaries(
+    summarise: Callable[[DataFrame], DataFrame], read: Read, as_of: datetime, stored: Versions
+) -> DataFrame:
+    """Summarise the days that were not yet settled at the last update, and keep all others.
+
+    So the summaries outlive the events, as long as they are updated before the log is compacted.
+    """
+    last = stored.latest()
+    if last is None:
+        days = summarise(read(CHANGE_LOG))
+    else:
+        since = datetime.fromisoformat(stored.notes(last)["settled_before"])
+        fresh = summarise(read(CHANGE_LOG, since=since))
+        days = fresh.union(last.read(fresh.schema).where(F.col("change_day") < since.date()))
+    return stored.replace(days, settled_before=(as_of - SETTLING_TIME).date().isoformat())
+
+
+def daily_summaries(state: StateStore, kind: str) -> Versions:
+    """Where a state keeps its `DAILY_SUMMARIES` of one kind."""
+    return Versions(state.folder / f"daily_{kind}")
+
+
 def superseded_folders(state: StateStore) -> list[str]:
-    """The folders that hold only replaced contents. Nothing here removes them: a reader that
-    started earlier may still need them, so that is left to the storage's own lifecycle rules."""
-    return [path for table in STATE_TABLES for path in state.versions(table).superseded()]
+    """The folders that hold only replaced contents.
+
+    Nothing here removes them, because a reader that started earlier may still need them.
+    """
+    stored = [
+        *map(state.versions, STATE_TABLES),
+        *[daily_summaries(state, kind) for kind in DAILY_SUMMARIES],
+        _retention_tiers(state),
+    ]
+    return [path for versions in stored if versions.latest() for path in versions.superseded()]
 
 
 def _retention_tiers(state: StateStore) -> Versions:

@@ -23,7 +23,7 @@ from stampwatch.operators import detection
 from stampwatch.operators.captures import CAPTURED_AT
 from stampwatch.operators.heartbeats import heartbeat, missed_window, watched_marks
 from stampwatch.operators.joins import lookup_join
-from stampwatch.plans.poll import find_changes, store_findings, store_marks
+from stampwatch.plans.poll import Findings, find_changes, store_findings, store_marks
 from stampwatch.plans.runs import Step, as_tasks, finish, record_runs
 from stampwatch.plans.seed import seed_from_rows
 from stampwatch.plans.sweep import replace_key_snapshot
@@ -109,13 +109,12 @@ def _run_schedule(
         return
     timing = schedule.select("observed_at", "window_start", "swept", "next_sweep")
     polled = lookup_join(rows, timing, ["observed_at"], spread_by="row_pk", size=poll_count)
-    window = polled.where(F.col("source_ts") > F.col("window_start"))
     tasks = [as_tasks(schedule, POLL_TASK), as_tasks(schedule.where("swept"), SWEEP_TASK)]
 
     with record_runs(state, stack(tasks), timed=False) as results:
         yield Step.RUNS_OPENED
         findings, deletes = together(
-            lambda: find_changes(polled, window, [spec], state, keep),
+            lambda: _poll_findings(polled, spec, state, keep),
             lambda: first_sweep and keep(_silent_deletes(polled, spec, state, first_sweep)),
         )
         if first_sweep:
@@ -130,6 +129,22 @@ def _run_schedule(
         yield from store_marks(schedule, state)
 
 
+def _poll_findings(polled: DataFrame, spec: TableSpec, state: StateStore, keep: Keep) -> Findings:
+    """The findings of all polls. Captures mostly repeat each other, so they are reduced first."""
+    in_window = F.col("source_ts") > F.col("window_start")
+    flagged = F.col("cdc_status").isin(list(spec.logged_flags))
+    rows = keep(
+        detection.keyed(polled.where(in_window | flagged))
+        .groupBy(*ROW_KEY, "source_ts", "cdc_status")
+        .agg(
+            F.min("observed_at").alias("observed_at"),
+            F.min(F.when(in_window, F.col("observed_at"))).alias("in_window_at"),
+        )
+    )
+    window = rows.where(F.isnotnull("in_window_at")).withColumn("observed_at", rows.in_window_at)
+    return find_changes(rows, window, [spec], state, keep)
+
+
 def _silent_deletes(
     polled: DataFrame, spec: TableSpec, state: StateStore, first_sweep: datetime
 ) -> DataFrame:

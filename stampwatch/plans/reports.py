@@ -1,68 +1,152 @@
-"""The reports on a state folder, by name."""
+"""The reports on a state folder and its watched tables, by name."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stampwatch.functions.times import WEEK
-from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG
+from stampwatch.functions.times import DAY, WEEK
+from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG, SEEN_PKS, WATERMARK_STATE
 from stampwatch.operators import (
     audit,
+    blind_spots,
     cadence,
     clusters,
     co_refresh,
     freshness,
     history,
+    key_search,
     latency,
+    profiling,
     runs,
     strategy,
     summaries,
 )
-from stampwatch.state.store import Read
-
-REPORTS: dict[str, Callable[[Read, datetime], DataFrame]] = {
-    "current_freshness": lambda read, _: freshness.current_freshness(read(HEARTBEAT_LOG)),
-    "stalest_tables": lambda read, _: freshness.stalest_tables(read(HEARTBEAT_LOG)),
-    "heartbeat_coverage": lambda read, _: freshness.heartbeat_coverage(read(HEARTBEAT_LOG)),
-    "source_stalls": lambda read, _: freshness.source_stalls(read(HEARTBEAT_LOG)),
-    "cdc_cycles": lambda read, _: cadence.cdc_cycles(cadence.cdc_ticks(read(HEARTBEAT_LOG))),
-    "refresh_cycle_distribution": lambda read, _: cadence.refresh_cycle_distribution(
-        read(HEARTBEAT_LOG)
-    ),
-    "business_hours_slowdown": lambda read, as_of: cadence.business_hours_slowdown(
-        read(HEARTBEAT_LOG), as_of
-    ),
-    "adaptive_missed_windows": lambda read, _: cadence.adaptive_missed_windows(read(HEARTBEAT_LOG)),
-    "breach_attribution": lambda read, _: latency.breach_attribution(
-        read(CHANGE_LOG), read(RUN_LOG)
-    ),
-    "bulk_restamps": lambda read, _: history.bulk_restamps(read(CHANGE_LOG)),
-    "key_lifecycle": lambda read, _: history.key_lifecycle(read(CHANGE_LOG)),
-    "hot_rows": lambda read, _: summaries.hot_rows(read(CHANGE_LOG)),
-    "recent_runs": lambda read, _: runs.recent_runs(read(RUN_LOG)),
-    "latest_open_runs": lambda read, as_of: runs.latest_open_runs(read(RUN_LOG), as_of),
-    "explain_missed_windows": lambda read, _: runs.explain_missed_windows(read(RUN_LOG)),
-    "error_streaks": lambda read, _: runs.error_streaks(read(RUN_LOG)),
-    "overlapping_runs": lambda read, _: runs.overlapping_runs(read(RUN_LOG)),
-    "polling_gaps": lambda read, as_of: runs.polling_gaps(
-        read(HEARTBEAT_LOG), read(RUN_LOG), as_of
-    ),
-    "run_count_reconciliation": lambda read, _: audit.run_count_reconciliation(
-        read(RUN_LOG), read(CHANGE_LOG)
-    ),
-    "row_count_reconciliation": lambda read, _: audit.row_count_reconciliation(
-        read(HEARTBEAT_LOG), read(CHANGE_LOG)
-    ),
-    "state_audit": lambda read, _: audit.state_audit(read),
-    "refresh_strategy_inputs": lambda read, as_of: strategy.refresh_strategy_inputs(
-        read(HEARTBEAT_LOG), read(CHANGE_LOG, since=as_of - WEEK), as_of
-    ),
-    "refresh_strategy": lambda read, as_of: strategy.choose_refresh_strategy(
-        read(HEARTBEAT_LOG), read(CHANGE_LOG, since=as_of - WEEK), as_of
-    ),
-    "refresh_profile_clusters": lambda read, _: clusters.refresh_profile_clusters(
-        read(HEARTBEAT_LOG), read(CHANGE_LOG)
-    ),
-    "co_refresh_groups": lambda read, _: co_refresh.co_refresh_groups(read(HEARTBEAT_LOG)),
+from stampwatch.operators.detection import Marks
+from stampwatch.operators.heartbeats import current_marks
+from stampwatch.plans import learning, maintenance
+from stampwatch.plans.preview import pending_events
+from stampwatch.sources.scan import each_source, scan_watch_set
+from stampwatch.sources.watch_list import WatchList
+from stampwatch.state.folders import work_folder
+from stampwatch.state.store import StateStore
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """What a report can draw on. Nothing is read until it is asked for."""
+
+    state: StateStore
+    as_of: datetime
+    specs: WatchList = ()
+
+    @property
+    def heartbeats(self) -> DataFrame:
+        return self.state.read(HEARTBEAT_LOG)
+
+    @property
+    def changes(self) -> DataFrame:
+        return self.state.read(CHANGE_LOG)
+
+    @property
+    def week_of_changes(self) -> DataFrame:
+        return self.state.read(CHANGE_LOG, since=self.as_of - WEEK)
+
+    @property
+    def runs(self) -> DataFrame:
+        return self.state.read(RUN_LOG)
+
+    @property
+    def seen(self) -> DataFrame:
+        return self.state.read(SEEN_PKS)
+
+    @property
+    def marks(self) -> Marks:
+        return current_marks(self.state.read(WATERMARK_STATE), self.specs)
+
+    @property
+    def rows(self) -> DataFrame:
+        return scan_watch_set(self.state.spark, self.specs)
+
+
+Report = Callable[[Inputs], DataFrame]
+
+STATE_REPORTS: dict[str, Report] = {
+    "current_freshness": lambda on: freshness.current_freshness(on.heartbeats),
+    "stalest_tables": lambda on: freshness.stalest_tables(on.heartbeats),
+    "heartbeat_coverage": lambda on: freshness.heartbeat_coverage(on.heartbeats),
+    "source_stalls": lambda on: freshness.source_stalls(on.heartbeats),
+    "cdc_cycles": lambda on: cadence.cdc_cycles(cadence.cdc_ticks(on.heartbeats)),
+    "refresh_cycle_distribution": lambda on: cadence.refresh_cycle_distribution(on.heartbeats),
+    "business_hours_slowdown": lambda on: cadence.business_hours_slowdown(on.heartbeats, on.as_of),
+    "adaptive_missed_windows": lambda on: cadence.adaptive_missed_windows(on.heartbeats),
+    "cycle_forecast": lambda on: learning.backtest_cycle_model(
+        on.heartbeats, on.as_of - DAY, work_folder(on.state.spark, "cycle-model")
+    ),
+    "breach_attribution": lambda on: latency.breach_attribution(on.changes, on.runs),
+    "bulk_restamps": lambda on: history.bulk_restamps(on.changes),
+    "key_lifecycle": lambda on: history.key_lifecycle(on.changes),
+    "hot_rows_approx": lambda on: summaries.hot_rows(on.changes),
+    "changed_keys_approx": lambda on: summaries.changed_keys(
+        maintenance.daily_summaries(on.state, "keys").current().read()
+    ),
+    "latency_rollup_approx": lambda on: summaries.monthly_latency(
+        maintenance.daily_summaries(on.state, "latency").current().read()
+    ),
+    "learned_latency_limits": lambda on: learning.backtest_latency_limits(
+        on.changes, on.as_of - WEEK, work_folder(on.state.spark, "latency-limits")
+    ),
+    "recent_runs": lambda on: runs.recent_runs(on.runs),
+    "latest_open_runs": lambda on: runs.latest_open_runs(on.runs, on.as_of),
+    "explain_missed_windows": lambda on: runs.explain_missed_windows(on.runs),
+    "error_streaks": lambda on: runs.error_streaks(on.runs),
+    "overlapping_runs": lambda on: runs.overlapping_runs(on.runs),
+    "polling_gaps": lambda on: runs.polling_gaps(on.heartbeats, on.runs, on.as_of),
+    "run_count_reconciliation": lambda on: audit.run_count_reconciliation(on.runs, on.changes),
+    "row_count_reconciliation": lambda on: audit.row_count_reconciliation(
+        on.heartbeats, on.changes
+    ),
+    "state_audit": lambda on: audit.state_audit(on.state.read),
+    "refresh_strategy_inputs": lambda on: strategy.refresh_strategy_inputs(
+        on.heartbeats, on.week_of_changes, on.as_of
+    ),
+    "refresh_bucket_choice": lambda on: strategy.choose_refresh_strategy(
+        on.heartbeats, on.week_of_changes, on.as_of
+    ),
+    "refresh_profile_clusters": lambda on: clusters.refresh_profile_clusters(
+        on.heartbeats, on.changes
+    ),
+    "co_refresh_groups": lambda on: co_refresh.co_refresh_groups(on.heartbeats),
+}
+
+# These read the watched tables as well.
+SOURCE_REPORTS: dict[str, Report] = {
+    "pending_change_summary": lambda on: latency.exact_change_volume(
+        pending_events(on.rows, on.state.read, on.specs, on.as_of)
+    ),
+    "late_arrivals": lambda on: blind_spots.late_arrivals(
+        on.rows, on.seen, on.specs, on.marks, on.as_of
+    ),
+    "window_sizing": lambda on: blind_spots.window_sizing(
+        on.rows, on.seen, on.specs, on.marks, on.as_of
+    ),
+    "delete_coverage": lambda on: blind_spots.delete_coverage(
+        on.rows, on.seen, on.changes, on.specs
+    ),
+    "zombie_rows": lambda on: history.zombie_rows(on.rows, on.changes, on.specs),
+    "key_profile": lambda on: each_source(
+        on.state.spark, on.specs, lambda rows, spec: profiling.key_profile(rows, spec.key_columns)
+    ),
+    "key_profile_approx": lambda on: each_source(
+        on.state.spark, on.specs, lambda rows, _: profiling.key_profile_approx(rows)
+    ),
+    "candidate_key_search": lambda on: each_source(
+        on.state.spark, on.specs, lambda rows, _: key_search.candidate_keys(rows)
+    ),
+    "timestamp_profile": lambda on: each_source(
+        on.state.spark, on.specs, lambda rows, _: profiling.timestamp_profile(rows, on.as_of)
+    ),
 }
+
+REPORTS = STATE_REPORTS | SOURCE_REPORTS

@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampwatch.frames import stack
-from stampwatch.model import CHANGE_LOG, PK_SNAPSHOT, ROW_KEY, SEEN_PKS, WATERMARK_STATE
+from stampwatch.model import CHANGE_LOG, SEEN_PKS, WATERMARK_STATE
 from stampwatch.operators import blind_spots, captures, detection, heartbeats, history, latency
-from stampwatch.operators.joins import narrowed_to
-from stampwatch.plans import learning
+from stampwatch.plans import learning, preview
 from stampwatch.queries.dataset import (
     ACTIVITY_FACT,
     AS_OF,
@@ -18,7 +16,6 @@ from stampwatch.queries.dataset import (
     WATCH_LIST,
     Export,
 )
-from stampwatch.sources.watch_list import WatchList, is_watched
 from stampwatch.state.folders import work_folder
 
 
@@ -68,13 +65,13 @@ def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts that the next poll logs for the status tables."""
     export = Export(spark, data_dir)
-    return _pending_inserts(export, export.observe(STATUS_TABLES), STATUS_TABLES)
+    return preview.pending_inserts(export.scan(STATUS_TABLES), export.read, STATUS_TABLES, AS_OF)
 
 
 def detect_fact_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts that the next poll logs for the fact tables."""
     export = Export(spark, data_dir)
-    return _pending_inserts(export, export.observe(FACT_TABLES), FACT_TABLES)
+    return preview.pending_inserts(export.scan(FACT_TABLES), export.read, FACT_TABLES, AS_OF)
 
 
 def accumulate_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +99,8 @@ def detect_flagged_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_silent_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletes that the next sweep logs."""
     export = Export(spark, data_dir)
-    return _pending_silent_deletes(export, export.observe(SWEPT_TABLES))
+    rows = export.scan(SWEPT_TABLES)
+    return preview.pending_silent_deletes(rows, export.read, SWEPT_TABLES, AS_OF)
 
 
 def seed_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,13 +127,8 @@ def detect_inserts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many changes the next poll and sweep will log for each source, and how late."""
     export = Export(spark, data_dir)
-    rows, flags = export.observe(), detection.logged_flags(WATCH_LIST)
-    events = [
-        _pending_inserts(export, rows, WATCH_LIST),
-        detection.detect_flagged_changes(rows, export.read(CHANGE_LOG), flags),
-        _pending_silent_deletes(export, rows.where(is_watched(SWEPT_TABLES))),
-    ]
-    return latency.exact_change_volume(stack(events))
+    events = preview.pending_events(export.scan(), export.read, WATCH_LIST, AS_OF)
+    return latency.exact_change_volume(events)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,16 +172,3 @@ def detect_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened to the job requests from each capture to the next."""
     return captures.capture_transitions(Export(spark, data_dir).captures(), REQ)
-
-
-def _pending_inserts(export: Export, rows: DataFrame, specs: WatchList) -> DataFrame:
-    known = detection.known_keys(export.read(SEEN_PKS), export.read(CHANGE_LOG), specs)
-    window = detection.insert_window(rows, specs, export.marks(), AS_OF)
-    return detection.detect_inserts(window, narrowed_to(known, window, ROW_KEY), specs)
-
-
-def _pending_silent_deletes(export: Export, rows: DataFrame) -> DataFrame:
-    expected = detection.stored_keys(export.read(PK_SNAPSHOT), SWEPT_TABLES)
-    keys = detection.compare_key_sets(detection.observed(expected, AS_OF), rows)
-    absent = keys.where(~F.col("present"))
-    return detection.detect_silent_deletes(absent, export.read(CHANGE_LOG), SWEPT_TABLES)

@@ -1,9 +1,6 @@
 """Which columns of the sources can serve as keys, marks and stamps."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
 from stampwatch.operators import profiling
@@ -14,21 +11,19 @@ from stampwatch.queries.dataset import (
     APPLICANT_TAGS,
     AS_OF,
     REQ_NOTES,
-    WATCH_LIST,
     Export,
 )
-from stampwatch.session import in_parallel
-from stampwatch.sources.watch_list import TableSpec, WatchList
+from stampwatch.sources.scan import each_source
 
 CANDIDATE_KEYS = {
-    ACTIVITY_FACT: [["activitykey"], ["actid"]],
-    APPLICANT_TAGS: [
+    ACTIVITY_FACT.name: [["activitykey"], ["actid"]],
+    APPLICANT_TAGS.name: [
         ["tagid"],
         ["tagapplicant", "tagtag"],
         ["tagapplicant", "tagtag", "tagdetail"],
     ],
-    APP_SKILLS: [["skillid"]],
-    REQ_NOTES: [["noteid"]],
+    APP_SKILLS.name: [["skillid"]],
+    REQ_NOTES.name: [["noteid"]],
 }
 
 
@@ -36,42 +31,30 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the sources' single and composite candidate keys really identify their rows."""
 
     def profile(source, spec):
-        return stack(profiling.key_profile(source, key) for key in CANDIDATE_KEYS[spec])
+        return stack(profiling.key_profile(source, key) for key in CANDIDATE_KEYS[spec.name])
 
-    return _each_source(Export(spark, data_dir), profile)
+    return each_source(spark, Export(spark, data_dir).located(), profile)
 
 
 def key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap screening of every source column for use as a key."""
-    export = Export(spark, data_dir)
-    return _each_source(export, lambda source, _: profiling.key_profile_approx(source))
+    specs = Export(spark, data_dir).located()
+    return each_source(spark, specs, lambda source, _: profiling.key_profile_approx(source))
 
 
 def timestamp_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timestamp column of the sources, to tell event times from bulk-written stamps."""
-    export = Export(spark, data_dir)
-    return _each_source(export, lambda source, _: profiling.timestamp_profile(source, AS_OF))
+    specs = Export(spark, data_dir).located()
+    return each_source(spark, specs, lambda source, _: profiling.timestamp_profile(source, AS_OF))
 
 
 def candidate_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All smallest column sets that identify 99.5% of the tags and of the activities."""
-    export, specs = Export(spark, data_dir), [APPLICANT_TAGS, ACTIVITY_FACT]
-    return _each_source(export, lambda source, _: candidate_keys(source), specs)
+    specs = Export(spark, data_dir).located([APPLICANT_TAGS, ACTIVITY_FACT])
+    return each_source(spark, specs, lambda source, _: candidate_keys(source))
 
 
 def key_inversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the activities' two ids rise with time, and so could serve as a high-water mark."""
     activities = Export(spark, data_dir).source(ACTIVITY_FACT)
     return profiling.key_inversion_rate(activities, ["activitykey", "actid"], ACTIVITY_FACT.ts_col)
-
-
-def _each_source(
-    export: Export,
-    profile: Callable[[DataFrame, TableSpec], DataFrame],
-    specs: WatchList = WATCH_LIST,
-) -> DataFrame:
-    def named_profile(spec):
-        table_name = F.lit(spec.name.lower()).alias("table_name")
-        return profile(export.source(spec), spec).select(table_name, "*")
-
-    return stack(in_parallel(named_profile, specs))

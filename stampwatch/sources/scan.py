@@ -1,5 +1,7 @@
 """Reading watched tables into the one shape that all detectors share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +52,15 @@ def scan_source(source: DataFrame, spec: TableSpec, observed_at: str | None = No
 def scan_watch_set(spark: SparkSession, specs: WatchList) -> DataFrame:
     """All watched tables as one relation, with repeats, null keys and null stamps kept."""
     return stack(in_parallel(lambda spec: scan_source(read_source(spark, spec), spec), specs))
+
+
+def each_source(
+    spark: SparkSession, specs: WatchList, report: Callable[[DataFrame, TableSpec], DataFrame]
+) -> DataFrame:
+    """A report on all columns of each watched table, stacked under its lower-case `table_name`."""
+
+    def named_report(spec):
+        table_name = F.lit(spec.name.lower()).alias("table_name")
+        return report(read_source(spark, spec), spec).select(table_name, "*")
+
+    return stack(in_parallel(named_report, specs))

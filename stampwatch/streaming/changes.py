@@ -14,6 +14,7 @@ from stampwatch.frames import stack
 from stampwatch.functions.times import utc_now
 from stampwatch.model import BREACH_SEC, CHANGE_LOG, EVENT_IDENTITY, ROW_KEY, TEXT, TIME, schema_of
 from stampwatch.operators import detection
+from stampwatch.operators.joins import narrowed_to
 from stampwatch.operators.latency import breaching
 from stampwatch.session import together
 from stampwatch.sources.watch_list import WatchList
@@ -36,7 +37,7 @@ def stream_inserts(
     def store(batch, folder):
         known = stack([detection.stored_keys(seen, specs), output.appended(EVENTS)])
         arrived = detection.observed(batch, clock())
-        EVENTS.store(folder, detection.detect_inserts(arrived, known, specs))
+        EVENTS.store(folder, _new_keys(arrived, known, specs))
 
     return output.start(detection.keyed(rows), store, [EVENTS])
 
@@ -59,13 +60,17 @@ def stream_fact_inserts(
         by_key = stack([remembered, timely]).groupBy(*ROW_KEY)
         last_events = by_key.agg(F.max("source_ts").alias("source_ts"))
         together(
-            lambda: EVENTS.store(folder, detection.detect_inserts(timely, known, facts)),
+            lambda: EVENTS.store(folder, _new_keys(timely, known, facts)),
             lambda: REMEMBERED_KEYS.store(folder, last_events),
         )
 
     return output.start(detection.keyed(rows), store, [EVENTS])
 
 
+def _new_keys(rows: DataFrame, known: DataFrame, specs: WatchList) -> DataFrame:
+    return detection.detect_inserts(rows, narrowed_to(known, rows, ROW_KEY), specs)
+
+
 def stream_flagged_changes(
     rows: DataFrame, specs: WatchList, output: StreamOutput, clock: Clock = utc_now
 ) -> StreamingQuery:

@@ -5,7 +5,8 @@ import pytest
 
 from stampwatch.cli import main
 from stampwatch.model import COUNT, TEXT, TIME, schema_of
-from stampwatch.plans.reports import REPORTS
+from stampwatch.plans.maintenance import maintain
+from stampwatch.plans.reports import REPORTS, Inputs
 from stampwatch.queries.dataset import AS_OF, Export
 from stampwatch.session import in_parallel
 from tests.support import at, write_table
@@ -63,6 +64,9 @@ def test_installing_polling_and_reporting(run, tmp_path, capsys):
     assert "stale_sec=120 rows=1 iud=1/0/0" in printed
 
 
-def test_every_report_runs_on_a_state_folder(spark, sample):
-    state = Export(spark, str(sample.path)).working_copy()
-    assert all(in_parallel(lambda report: report(state.read, AS_OF).count(), REPORTS.values()))
+def test_every_report_runs_on_a_maintained_state(spark, sample):
+    export = Export(spark, str(sample.path))
+    inputs = Inputs(export.working_copy(), AS_OF, export.located())
+    maintain(inputs.specs, inputs.state, AS_OF)
+    counts = in_parallel(lambda report: report(inputs).count(), REPORTS.values())
+    assert [name for name, count in zip(REPORTS, counts, strict=True) if not count] == []

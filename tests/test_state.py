@@ -16,7 +16,7 @@ from stampwatch.model import (
     WATERMARK_STATE,
 )
 from stampwatch.operators import upkeep
-from stampwatch.plans import learning, maintenance, replica, setup
+from stampwatch.plans import maintenance, replica, setup
 from stampwatch.queries import jobs_sql
 from stampwatch.queries.dataset import AS_OF, REPLICA_CONTENT, REQ_NOTES, Export
 from stampwatch.state.folders import scratch_space, work_folder
@@ -160,17 +160,15 @@ def test_retention_counts_each_event_once_as_it_ages_through_the_tiers(spark, st
         maintenance.apply_retention(state, AS_OF)
 
 
-@pytest.mark.parametrize(
-    ("roll_up", "count"),
-    [(learning.roll_up_changed_keys, "event_count"), (learning.roll_up_latency, "latency_count")],
-    ids=["keys", "latency"],
-)
-def test_daily_summaries_gain_late_events_and_keep_old_ones(spark, state, folder, roll_up, count):
+@pytest.mark.parametrize(("kind", "count"), [("keys", "event_count"), ("latency", "latency_count")])
+def test_daily_summaries_gain_late_events_and_outlive_old_ones(spark, state, kind, count):
+    summarise, stored = maintenance.DAILY_SUMMARIES[kind], maintenance.daily_summaries(state, kind)
+
     def summarised(as_of, *days_ago):
         events = [("", "T", "U", "1", None, "U", AS_OF - timedelta(days=n), 5) for n in days_ago]
         state.replace(CHANGE_LOG, frame(spark, CHANGE_LOG.schema, events))
-        answer = roll_up(state.read, as_of, folder / "summaries")
-        return answer.where("target_table = 'T'").agg(F.sum(count)).first()[0]
+        days = maintenance.update_daily_summaries(summarise, state.read, as_of, stored)
+        return days.agg(F.sum(count)).first()[0]
 
     assert summarised(AS_OF, 90, 60, 1) == 3
     assert summarised(AS_OF + timedelta(days=1), 2, 1, -1) == 5

@@ -12,6 +12,9 @@ TRAITS = ["target_table", "business", "change_type", "hour"]
 # A group needs this many events for a limit of its own, which leaves ten above a 95th percentile.
 MIN_EVENTS = 200
 
+# The events of one load share their latency, so they also have to come from this many days.
+MIN_DAYS = 20
+
 
 def _described(changes: DataFrame, zone: str) -> DataFrame:
     """The stamped events with their traits, and with latency worked out anew from their times."""
@@ -36,20 +39,23 @@ def learn_latency_limits(
     latency, group = F.col("latency_sec"), ["depth", *TRAITS]
     band = (F.signum(latency) * F.floor(200 * F.log1p(F.abs(latency)))).cast("int").alias("band")
     shared = {name: F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(TRAITS)}
+    # One bit for each day, modulo 64, can be merged and never overcounts.
+    day_bit = F.expr("shiftleft(1L, pmod(unix_date(to_date(observed_at)), 64))")
+    evidence = [F.sum("events").alias("events"), F.bit_or("days").alias("days")]
+    is_proven = (F.col("events") >= MIN_EVENTS) & (F.bit_count("days") >= MIN_DAYS)
     return (
         _described(changes, zone)
+        .withColumns({"events": F.lit(1), "days": day_bit})
         .groupBy(band, *TRAITS)
-        .agg(F.max(latency).alias("latency_sec"), F.count("*").alias("n"))
+        .agg(F.max(latency).alias("latency_sec"), *evidence)
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(TRAITS)))))
         .withColumns(shared)
         .groupBy("band", *group)
-        .agg(F.max(latency).alias("latency_sec"), F.sum("n").alias("n"))
+        .agg(F.max(latency).alias("latency_sec"), *evidence)
         .groupBy(*group)
-        .agg(
-            F.sum("n").alias("events"),
-            F.percentile(latency, fraction, frequency=F.col("n")).alias("limit_sec"),
-        )
-        .where((F.col("depth") == 0) | (F.col("events") >= MIN_EVENTS))
+        .agg(F.percentile(latency, fraction, F.col("events")).alias("limit_sec"), *evidence)
+        .where((F.col("depth") == 0) | is_proven)
+        .drop("days")
     )
 
 

@@ -111,11 +111,13 @@ def _run_schedule(
     polled = lookup_join(rows, timing, ["observed_at"], spread_by="row_pk", size=poll_count)
     tasks = [as_tasks(schedule, POLL_TASK), as_tasks(schedule.where("swept"), SWEEP_TASK)]
 
+    def find_deletes():
+        return keep(_silent_deletes(polled, spec, state, first_sweep)) if first_sweep else None
+
     with record_runs(state, stack(tasks), timed=False) as results:
         yield Step.RUNS_OPENED
         findings, deletes = together(
-            lambda: _poll_findings(polled, spec, state, keep),
-            lambda: first_sweep and keep(_silent_deletes(polled, spec, state, first_sweep)),
+            lambda: _poll_findings(polled, spec, state, keep), find_deletes
         )
         if first_sweep:
             findings = replace(findings, events=_not_logged_by(deletes, findings.events))

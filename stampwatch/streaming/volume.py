@@ -91,9 +91,12 @@ def _slide(panes: DataFrame, reach: int) -> DataFrame:
     # A series has one row per pane and batch, however many events it has.
     series = Window.partitionBy(*VOLUME_KEY).orderBy("pane")
     pane, gap, back = F.col("pane"), F.col("gap"), F.col("back")
+    # Few bytes make much work here, so Spark is not left to choose the tasks by their size.
+    tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Windows also start in the empty panes just before a filled one.
     filled_in = (
-        panes.withColumn("gap", F.least(pane - F.lag(pane).over(series), F.lit(reach + 1)))
+        panes.repartition(tasks, *VOLUME_KEY)
+        .withColumn("gap", F.least(pane - F.lag(pane).over(series), F.lit(reach + 1)))
         .withColumn("back", F.explode(F.sequence(F.lit(0), F.greatest(gap - 1, F.lit(0)))))
         .withColumns({"pane": pane - back, **{n: F.when(back == 0, F.col(n)) for n in merges}})
     )

@@ -151,12 +151,15 @@ def test_latency_limits_match_or_beat_a_single_limit(datasets):
         assert loss(result) <= 1.05 * loss(plain)
 
 
-def test_latency_limits_follow_table_and_hour_and_fall_back(spark):
-    def event(table, time, latency):
-        return "", table, "U", "1", at(time) - timedelta(seconds=latency), "U", at(time), None
-
-    usual = [event("A", "03:00", 10), event("A", "04:00", 50), event("B", "03:00", 900)] * 200
-    limits = latency_limits.learn_latency_limits(frame(spark, CHANGE_LOG.schema, usual))
+def test_latency_limits_follow_table_and_hour_but_not_a_single_load(spark):
+    def event(table, time, latency, days_ago=0):
+        seen = at(time) - timedelta(days=days_ago)
+        return "", table, "U", "1", seen - timedelta(seconds=latency), "U", seen, None
+
+    habits = [("A", "03:00", 10), ("A", "04:00", 50), ("B", "03:00", 900)]
+    usual = [event(*habit, days_ago) for habit in habits for days_ago in range(1, 21)] * 10
+    one_load = [event("A", "09:00", 1, days_ago=1)] * 200
+    limits = latency_limits.learn_latency_limits(frame(spark, CHANGE_LOG.schema, usual + one_load))
     later = [event("A", "03:30", 11), event("A", "09:00", 12), event("C", "03:30", 13)]
     judged = latency_limits.flag_unusual_latency(frame(spark, CHANGE_LOG.schema, later), limits)
     assert tuples(judged, "limit_sec", "unusual") == [(10, True), (50, False), (900, False)]

@@ -32,7 +32,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. The exit status is 1 if a check failed, or with --strict a run."""
     args = _parser().parse_args(argv)
     state = StateStore(spark or build_session(), args.state)
-    return int(bool(args.command(state, args)))
+    try:
+        return 1 if args.command(state, args) else 0
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _setup(state: StateStore, args: argparse.Namespace) -> None:
@@ -66,6 +69,17 @@ def _poll(state: StateStore, args: argparse.Namespace) -> bool:
     return args.strict and not runs.where(F.col("status") == ERROR).isEmpty()
 
 
+def _watch(state: StateStore, args: argparse.Namespace) -> None:
+    """Keep polling, and sweep after every fifth poll."""
+    service.watch(args.watch_list, state, timedelta(seconds=args.every)).awaitTermination()
+
+
+def _announce(state: StateStore, args: argparse.Namespace) -> None:
+    """Tell `serve` that the captures at a location are complete."""
+    for capture in service.captures_at(state.spark, args.captures):
+        service.announce(_inbox(state, args), capture)
+
+
 def _replay(state: StateStore, args: argparse.Namespace) -> None:
     """Backfill a table's polls from its archived captures."""
     replay_captures(Folder(state.spark, args.captures).read(), _table(args), state)
@@ -73,7 +87,7 @@ def _replay(state: StateStore, args: argparse.Namespace) -> None:
 
 def _serve(state: StateStore, args: argparse.Namespace) -> None:
     """Poll and sweep the captures of a table as they are announced."""
-    inbox, schema = Folder(state.spark, args.inbox), StructType.fromDDL(args.schema)
+    inbox, schema = _inbox(state, args), StructType.fromDDL(args.schema)
     every = timedelta(seconds=args.every) if args.every else None
     service.stream_poll(inbox, _table(args), schema, state, every).awaitTermination()
 
@@ -117,6 +131,10 @@ def _repair(state: StateStore, args: argparse.Namespace) -> None:
         _present(maintenance.repair_zone_skew(state), args)
 
 
+def _inbox(state: StateStore, args: argparse.Namespace) -> Folder:
+    return state.folder / "inbox" / args.table
+
+
 def _table(args: argparse.Namespace) -> TableSpec:
     for spec in args.watch_list:
         if spec.name == args.table:
@@ -163,12 +181,16 @@ def _parser() -> argparse.ArgumentParser:
     option = command("poll", _poll, watches=True)
     option("--sweep", action="store_true")
     option("--strict", action="store_true", help="exit with 1 if a table failed")
+    option = command("watch", _watch, watches=True)
+    option("--every", type=float, default=60, help="seconds between polls")
+    option = command("announce", _announce)
+    option("table")
+    option("captures", help="a Parquet table of whole captures, told apart by captured_at")
     option = command("replay", _replay, watches=True)
     option("table")
     option("captures", help="a Parquet table of whole captures, told apart by captured_at")
     option = command("serve", _serve, watches=True)
     option("table")
-    option("inbox", help="the folder in which captures are announced")
     option("--schema", required=True, help="the captures' columns, as Spark DDL")
     option("--every", type=float, default=60, help="seconds per batch; 0 catches up and stops")
     command("status", _status)

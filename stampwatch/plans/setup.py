@@ -64,9 +64,16 @@ def append_log(state: StateStore, table: StateTable, rows: DataFrame, as_of: dat
 def load_state(
     state: StateStore, existing: Mapping[StateTable, DataFrame], as_of: datetime
 ) -> dict[str, int]:
-    """Append every row of an existing state, repeats included; returns the rows per table."""
-    counts = in_parallel(lambda table: append_log(state, table, existing[table], as_of), existing)
-    return {table.name: count for table, count in zip(existing, counts, strict=True)}
+    """Append every row of an existing state, repeats included; returns the rows added per table.
+
+    A table that has rows already is left alone, so a load can be repeated after a stop.
+    """
+
+    def load(table):
+        is_new = state.read(table).isEmpty()
+        return table.name, append_log(state, table, existing[table], as_of) if is_new else 0
+
+    return dict(in_parallel(load, existing))
 
 
 def describe_state(state: StateStore) -> DataFrame:

@@ -33,17 +33,20 @@ from stampwatch.queries.dataset import (
     Export,
 )
 from stampwatch.sources.watch_list import WatchList, is_watched
+from stampwatch.state.folders import work_folder
 from stampwatch.state.store import StateStore
 
 _EVENT_COUNTS = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
 
 
 def setup_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a state, load the exported one into it, set up again, and describe what is stored."""
-    export = Export(spark, data_dir)
-    state = export.empty_state()
-    setup.load_state(state, {table: export.read(table) for table in STATE_TABLES}, AS_OF)
-    return setup.describe_state(setup.init_state(spark, state.folder.path))
+    """Set up a state and load the exported one into it, twice over, and describe what is stored."""
+    export, folder = Export(spark, data_dir), work_folder(spark, "state")
+    existing = {table: export.read(table) for table in STATE_TABLES}
+    for _ in range(2):
+        state = setup.init_state(spark, folder.path)
+        setup.load_state(state, existing, AS_OF)
+    return setup.describe_state(state)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:

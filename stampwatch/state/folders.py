@@ -98,12 +98,10 @@ class Versions:
     def number(version: Folder) -> int:
         return int(version.name.partition("-")[0])
 
-    def committed(self) -> Iterator[Folder]:
-        """The committed versions, newest first."""
-        return (self.folder / name for name in self._commits.names())
-
     def latest(self) -> Folder | None:
-        return next(self.committed(), None)
+        """The version that was committed last."""
+        name = next(self._commits.names(), None)
+        return self.folder / name if name else None
 
     def current(self) -> Folder:
         """The latest version of something that has to exist."""
@@ -137,10 +135,14 @@ class Versions:
         return stored
 
     def superseded(self) -> list[str]:
-        """Paths of the versions and abandoned drafts that the current version has replaced."""
+        """Paths of the versions, commits and abandoned drafts that the current one has replaced."""
         current = self.current()
-        others = (self.folder / name for name in self.folder.names() if name != current.name)
-        return [other.path for other in others if self.number(other) <= self.number(current)]
+        entries = (area / name for area in (self.folder, self._commits) for name in area.names())
+        return [
+            entry.path
+            for entry in entries
+            if entry.name != current.name and self.number(entry) <= self.number(current)
+        ]
 
 
 def work_folder(spark: SparkSession, label: str) -> Folder:

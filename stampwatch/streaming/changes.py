@@ -3,15 +3,12 @@
 `dropDuplicates` shuffles every copy of a key to one task. All jobs here aggregate first instead.
 """
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stampwatch.frames import stack
-from stampwatch.functions.times import utc_now
+from stampwatch.functions.times import Clock, utc_now
 from stampwatch.model import BREACH_SEC, CHANGE_LOG, EVENT_IDENTITY, ROW_KEY, TEXT, TIME, schema_of
 from stampwatch.operators import detection
 from stampwatch.operators.joins import narrowed_to
@@ -20,8 +17,6 @@ from stampwatch.session import together
 from stampwatch.sources.watch_list import WatchList
 from stampwatch.streaming.output import Part, StreamOutput
 
-Clock = Callable[[], datetime]
-
 EVENTS = Part("events", CHANGE_LOG.schema)
 REMEMBERED_KEYS = Part("remembered", schema_of(row_pk=TEXT, target_table=TEXT, source_ts=TIME))
 

@@ -1,7 +1,7 @@
-"""The standing service: polling and sweeping each complete capture of a table as it arrives.
+"""The standing service: polling live tables on a clock, or each capture of a table as it arrives.
 
 Row counts and absent keys are wrong on a part of a table, and a file stream can cut a capture
-anywhere. So the stream carries announcements, which a capture's writer makes once it is done.
+anywhere. So that stream carries announcements, which a capture's writer makes once it is done.
 """
 
 import json
@@ -15,18 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stampwatch.frames import stack
-from stampwatch.functions.times import time_literal
+from stampwatch.functions.times import Clock, time_literal, utc_now
 from stampwatch.model import COUNT, POLL_TASK, TEXT, TIME, schema_of
 from stampwatch.operators.captures import CAPTURED_AT
 from stampwatch.operators.heartbeats import polls_at
+from stampwatch.plans.poll import poll_cycle
 from stampwatch.plans.replay import replay_captures
 from stampwatch.plans.runs import as_tasks, record_runs
+from stampwatch.plans.sweep import snapshot_sweep
 from stampwatch.session import attempt_each
-from stampwatch.sources.watch_list import TableSpec
+from stampwatch.sources.watch_list import TableSpec, WatchList
 from stampwatch.state.folders import Folder
 from stampwatch.state.store import StateStore
 from stampwatch.streaming.output import start_batches
 
+POLL_INTERVAL = timedelta(minutes=1)
+POLLS_PER_SWEEP = 5
+
 ANNOUNCEMENT_SCHEMA = schema_of(captured_at=TIME, location=TEXT, row_count=COUNT)
 
 # After a long stop, the backlog is worked off this many captures at a time.
@@ -41,6 +46,23 @@ class Capture(NamedTuple):
     row_count: int
 
 
+def watch(
+    specs: WatchList, state: StateStore, every: timedelta = POLL_INTERVAL, clock: Clock = utc_now
+) -> StreamingQuery:
+    """Poll the watched tables `every` so often, and sweep them after every fifth poll.
+
+    A poll that overruns delays the next one, so that polls never overlap.
+    """
+
+    def handle(_, number):
+        poll_cycle(specs, state, clock())
+        if number % POLLS_PER_SWEEP == 0:
+            snapshot_sweep(specs, state, clock())
+
+    pulses = state.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return start_batches(pulses, handle, state.folder / "checkpoints" / "watch", every)
+
+
 def captures_at(spark: SparkSession, location: str) -> list[Capture]:
     """The captures that lie at a location now, oldest first."""
     counts = Folder(spark, location).read(schema_of(captured_at=TIME)).groupBy(CAPTURED_AT).count()
@@ -78,7 +100,8 @@ def stream_poll(
 
     inbox.create()
     announcements = spark.readStream.json(inbox.path, ANNOUNCEMENT_SCHEMA, mode="FAILFAST")
-    return start_batches(announcements, handle, state.folder / "checkpoints" / spec.name, every)
+    checkpoint = state.folder / "checkpoints" / f"captures-{spec.name}"
+    return start_batches(announcements, handle, checkpoint, every)
 
 
 def _checked(captures: Sequence[Capture], spec: TableSpec, state: StateStore) -> list[Capture]:

@@ -28,7 +28,7 @@ def run(spark, tmp_path):
     """)
 
     def command(name, minute, *more):
-        watches = name in ("verify", "seed", "poll", "maintain", "replay")
+        watches = name in ("verify", "seed", "poll", "maintain", "replay", "serve")
         options = [f"--state={tmp_path}/state", f"--as-of=2024-01-01T{minute}Z"]
         return main([name, *options, *[f"--watch-list={watch_list}"] * watches, *more], spark)
 
@@ -49,6 +49,10 @@ def test_installing_polling_and_reporting(run, tmp_path, capsys):
     later = [(at("10:06"), 4, at("10:04"), "I")]
     archive = write_table(tmp_path / "later.parquet", captured, later)
     assert run("replay", "10:07", "ORDERS", archive) == 0
+    latest = write_table(tmp_path / "latest.parquet", captured, [(at("10:07"), *later[0][1:])])
+    schema = "--schema=captured_at timestamp_ntz, id long, stamp timestamp_ntz, flag string"
+    assert run("announce", "10:07", "ORDERS", latest) == 0
+    assert run("serve", "10:07", "ORDERS", schema, "--every=0") == 0
     assert run("maintain", "10:08") == run("repair", "10:09", "marks") == 0
 
     volume = "SELECT change_type, event_count FROM change_volume_24h ORDER BY 1"
@@ -61,7 +65,7 @@ def test_installing_polling_and_reporting(run, tmp_path, capsys):
     assert run("status", "10:10") == 0
     printed = capsys.readouterr().out
     assert "10:00:00 ORDERS           heartbeat_and_changes  OK rows=2 MW" in printed
-    assert "stale_sec=120 rows=1 iud=1/0/0" in printed
+    assert "stale_sec=180 rows=1 iud=1/0/0" in printed
 
 
 def test_every_report_runs_on_a_maintained_state(spark, sample):

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,8 +45,10 @@ def test_a_folder_that_was_never_set_up_says_so(spark, folder):
 
 
 def test_loaded_rows_come_back_unchanged_and_survive_another_setup(spark, state, export, awkward):
-    counts = setup.load_state(state, {table: export.read(table) for table in STATE_TABLES}, AS_OF)
+    existing = {table: export.read(table) for table in STATE_TABLES}
+    counts = setup.load_state(state, existing, AS_OF)
     again = init_state(spark, state.folder.path)
+    assert not any(setup.load_state(again, existing, AS_OF).values())
     for table in STATE_TABLES:
         given = awkward.sql(f"FROM {table.name}")
         assert_same(again.read(table).toArrow(), given)
@@ -84,7 +87,10 @@ def test_a_replacement_that_fails_leaves_the_old_rows(spark, state):
 
     state.replace(SEEN_PKS, state.read(SEEN_PKS).union(seen_keys(spark, "new")))
     assert tuples(state.read(SEEN_PKS), "pk_value") == [("new",), ("old",)]
-    assert len(maintenance.superseded_folders(state)) == 3
+    # The first version, its commit file and the two abandoned drafts.
+    superseded, in_use = maintenance.superseded_folders(state), state.read(SEEN_PKS).inputFiles()
+    assert len(superseded) == 4
+    assert not any(path in file for path in superseded for file in in_use)
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
@@ -95,6 +101,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     assert shared.exists() and not stored.exists()
 
 
+def test_a_cluster_has_to_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "any")
+
+
 def test_publishing_again_replaces_the_views(spark, export):
     register_views(export.read, AS_OF)
     assert spark.table("lag_breaches").columns == CHANGE_LOG.columns[1:]

@@ -9,6 +9,7 @@ from stampwatch.model import DELETE, EVENT_IDENTITY, INITIAL_MARK, INSERT, ROW_K
 from stampwatch.operators.detection import is_silent_delete, keyed
 from stampwatch.operators.joins import salted_join
 from stampwatch.sources.watch_list import WatchList, is_watched
+from stampwatch.state.folders import materialize
 
 STAMP = "source_lastupdateddate"
 
@@ -46,7 +47,7 @@ def bulk_restamps(changes: DataFrame, factor: float = 10) -> DataFrame:
     load_keys = updates.groupBy(*ROW_KEY, STAMP).agg(F.min("observed_at").alias("observed_at"))
     debuts = updates.groupBy(*ROW_KEY).agg(F.min(STAMP).alias(STAMP), F.lit(True).alias("debut"))
     keys_in_load = F.count_if(F.isnull("debut"))
-    loads = (
+    loads = materialize(
         stack([load_keys, debuts])
         .groupBy(*load)
         .agg(

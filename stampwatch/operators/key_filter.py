@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stampwatch.model import ROW_KEY
 from stampwatch.operators.detection import distinct_keys, keyed
+from stampwatch.operators.profiling import estimate_distinct
 
 WORDS = [f"word_{place}" for place in range(16)]
 KEYS_PER_BLOCK = 40
@@ -37,8 +38,8 @@ def _bit(place: int) -> Column:
 
 def build_key_filter(keys: DataFrame) -> DataFrame:
     """The filter of the given keys, sized by a first pass that estimates how many there are."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*ROW_KEY), 14))
-    block_count = keys.agg(estimate).first()[0] // KEYS_PER_BLOCK + 1
+    estimate = estimate_distinct(keys.select(F.xxhash64(*ROW_KEY).alias("key"))).first()
+    block_count = (estimate.approx_distinct if estimate else 0) // KEYS_PER_BLOCK + 1
     return (
         _located(keys, block_count)
         .groupBy("block")

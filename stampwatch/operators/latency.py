@@ -57,7 +57,9 @@ def lag_breaches(
 ) -> DataFrame:
     """The recent events that took longer than the limit to be seen, worst first."""
     recent = trailing_window(changes, "observed_at", as_of, span)
-    return breaching(recent, threshold_sec).drop("change_id").orderBy(F.desc(LATENCY), "row_pk")
+    # A sort reads its input twice; this lets it read the few breaches again, not the log.
+    breaches = breaching(recent, threshold_sec).repartition("change_id")
+    return breaches.orderBy(F.desc(LATENCY), "change_id").drop("change_id")
 
 
 def breach_attribution(

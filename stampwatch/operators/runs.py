@@ -119,30 +119,18 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     No runs are paired. Each start adds one to a running count and each finish takes it off again,
     ahead of any start at the same instant. A run that never finished holds nothing up.
     """
-    lasts = F.col("finished_at") > F.col("started_at")
-    starts = runs.select(
-        *TASK_KEY,
-        "run_id",
-        F.col("started_at").alias("moment"),
-        F.lit(True).alias("is_start"),
-        F.when(lasts, 1).alias("change"),
-        "finished_at",
-    )
-    finishes = runs.where(lasts).select(
-        *TASK_KEY,
-        F.col("finished_at").alias("moment"),
-        F.lit(False).alias("is_start"),
-        F.lit(-1).alias("change"),
-    )
+    is_start, lasts = F.col("is_start"), F.col("finished_at") > F.col("started_at")
+    ends = runs.withColumn("is_start", F.explode(F.lit([True, False]))).where(is_start | lasts)
+    moment = F.when(is_start, F.col("started_at")).otherwise(F.col("finished_at"))
     timeline = look_back(
-        stack([starts, finishes]),
+        ends.withColumn("moment", moment),
         TASK_KEY,
         ["moment", "is_start", "run_id"],
-        earlier_running=earlier_sum("change"),
+        earlier_running=earlier_sum(F.when(~is_start, -1).when(lasts, 1)),
         busy_until=earlier_max("finished_at"),
     )
-    return timeline.where(F.col("is_start") & (F.col("earlier_running") > 0)).select(
-        "run_id", *TASK_KEY, F.col("moment").alias("started_at"), "earlier_running", "busy_until"
+    return timeline.where(is_start & (F.col("earlier_running") > 0)).select(
+        "run_id", *TASK_KEY, "started_at", "earlier_running", "busy_until"
     )
 
 

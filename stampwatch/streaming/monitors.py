@@ -82,6 +82,7 @@ def stream_freshness(heartbeats: DataFrame, output: StreamOutput) -> StreamingQu
 
 def stream_ticks(heartbeats: DataFrame, output: StreamOutput) -> StreamingQuery:
     """Append each refresh to `TICKS`, with its interval, its cycle and the missed-window flag."""
+    # The rows that are carried over from earlier batches have no id.
     arrived = F.isnotnull("heartbeat_id")
     jumped = missed_window("tick_max_source_ts", "prev_max_source_ts")
 

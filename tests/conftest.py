@@ -11,9 +11,9 @@ from tests.support import Dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session that is deliberately not in UTC, since no result may depend on its zone."""
+    """A session that retries tasks, and is not in UTC, since no result may depend on its zone."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

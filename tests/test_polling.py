@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stampwatch import StateStore, TableSpec, init_state, poll_cycle, seed, snapshot_sweep
@@ -193,6 +194,20 @@ def test_a_table_that_fails_midway_keeps_its_state_and_stops_no_other(spark, sta
     ]
 
 
+def test_tasks_that_are_lost_midway_and_retried_count_nothing_twice(spark, state):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(100, numPartitions=2).selectExpr("id", "DATE '2024-01-01' stamp", "'U' flag")
+    rows.mapInArrow(lost_on_first_attempt, rows.schema).createOrReplaceTempView("flaky")
+    poll_cycle([replace(SPEC, format="table", location="flaky")], state, at("10:00"))
+    assert tuples(state.read(HEARTBEAT_LOG), "row_count") == [(100,)]
+    assert tuples(state.read(RUN_LOG), "status", "rows_inserted_to_changelog") == [("OK", 200)]
+    assert len(set(events(state))) == state.read(CHANGE_LOG).count() == 200
+
+
 def test_a_failed_write_closes_the_runs_as_errors_and_is_raised(state, holding):
     class FullDisk(StateStore):
         def replace(self, *args):

@@ -92,6 +92,41 @@ def choose_refresh_strategy(
     seldom does is lazy. Otherwise the cheaper of reloading and merging wins, unless the table's
     `drift_shares` show that its log misses too many changes for merging to keep the copy right.
     """
+
+    def verdict(strategy, reason):
+        return F.struct(F.lit(strategy).alias("strategy"), F.lit(reason).alias("reason"))
+
+    drifts = F.col("unlogged_drift") > policy.max_unlogged_drift
+    is_quiet = F.col("refreshes_per_day") < policy.lazy_below_refreshes_per_day
+    choice = (
+        F.when(is_quiet, verdict("lazy", "seldom_changes"))
+        .when(drifts, verdict("full_swap", "log_incomplete"))
+        .when(F.expr("full_swap_cost <= incremental_cost"), verdict("full_swap", "reload_cheaper"))
+        .otherwise(verdict("incremental", "merge_cheaper"))
+    )
+    costed = _refresh_costs(heartbeats, changes, as_of, drift, span, policy)
+    return costed.withColumn("choice", choice).select(
+        "target_table",
+        "choice.*",
+        "row_count",
+        "p50_cycle_sec",
+        "churn",
+        "unlogged_drift",
+        "refreshes_per_day",
+        "full_swap_cost",
+        "incremental_cost",
+    )
+
+
+def _refresh_costs(
+    heartbeats: DataFrame,
+    changes: DataFrame,
+    as_of: datetime,
+    drift: DataFrame | None,
+    span: timedelta,
+    policy: RefreshPolicy,
+) -> DataFrame:
+    """Each table's measured figures, and what a day of reloading or of merging it would cost."""
     days = span / DAY
     recent = trailing_window(heartbeats, "observed_at", as_of, span)
     cycles = refresh_cycle_distribution(recent).withColumn("unlogged_drift", F.expr("double(NULL)"))
@@ -103,7 +138,7 @@ def choose_refresh_strategy(
     per_busy_hour = F.greatest(F.try_divide(F.lit(3600), "p50_cycle_sec"), F.lit(1))
     useful = F.least(F.col("active_hours") * per_busy_hour, "changed_keys") / days
     refreshes = F.col("refreshes_per_day")
-    costed = (
+    return (
         refresh_strategy_inputs(heartbeats, changes, as_of, span)
         .join(measured, "target_table", "left")
         .withColumn("refreshes_per_day", F.least(useful, F.lit(policy.max_refreshes_per_day)))
@@ -115,25 +150,3 @@ def choose_refresh_strategy(
             }
         )
     )
-
-    def verdict(strategy, reason):
-        return F.struct(F.lit(strategy).alias("strategy"), F.lit(reason).alias("reason"))
-
-    drifts = F.col("unlogged_drift") > policy.max_unlogged_drift
-    choice = (
-        F.when(refreshes < policy.lazy_below_refreshes_per_day, verdict("lazy", "seldom_changes"))
-        .when(drifts, verdict("full_swap", "log_incomplete"))
-        .when(F.expr("full_swap_cost <= incremental_cost"), verdict("full_swap", "reload_cheaper"))
-        .otherwise(verdict("incremental", "merge_cheaper"))
-    )
-    return costed.withColumn("choice", choice).select(
-        "target_table",
-        "choice.*",
-        "row_count",
-        "p50_cycle_sec",
-        "churn",
-        "unlogged_drift",
-        "refreshes_per_day",
-        "full_swap_cost",
-        "incremental_cost",
-    )

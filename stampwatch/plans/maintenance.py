@@ -24,7 +24,7 @@ from stampwatch.session import in_parallel, together
 from stampwatch.sources.scan import scan_watch_set
 from stampwatch.sources.watch_list import WatchList
 from stampwatch.state.folders import Versions, materialize
-from stampwatch.state.store import Read, StateStore, in_day_order
+from stampwatch.state.store import Read, StateStore, in_storage_order
 
 DAILY_SUMMARIES = {"keys": daily_key_summaries, "latency": daily_latency_summaries}
 
@@ -58,13 +58,13 @@ def compact_change_log(
 ) -> None:
     """Drop repeats and old detail from the change log. Run `apply_retention` first."""
     compacted = upkeep.compact_change_log(state.read(CHANGE_LOG), as_of, detail)
-    state.replace(CHANGE_LOG, in_day_order(compacted, CHANGE_LOG))
+    state.replace(CHANGE_LOG, in_storage_order(compacted, CHANGE_LOG))
 
 
 def merge_small_files(state: StateStore) -> None:
     """Rewrite the heartbeat and run logs, to which every poll adds tiny files, as large ones."""
     logs = [HEARTBEAT_LOG, RUN_LOG]
-    in_parallel(lambda log: state.replace(log, in_day_order(state.read(log), log)), logs)
+    in_parallel(lambda log: state.replace(log, in_storage_order(state.read(log), log)), logs)
 
 
 def prune_seen_keys(specs: WatchList, state: StateStore, as_of: datetime) -> None:

@@ -37,48 +37,12 @@ def register_views(read: Read, as_of: datetime) -> list[str]:
 
 def status_report(read: Read, as_of: datetime) -> DataFrame:
     """The lines of five sections, in order, each as text and with its main figures as columns."""
-    heartbeats = read(HEARTBEAT_LOG)
-    flag_counts = F.concat_ws("/", *map(shown, ["cdc_i_count", "cdc_u_count", "cdc_d_count"]))
+    heartbeats, since = read(HEARTBEAT_LOG), as_of - DAY
     summaries = [
-        _section(
-            "freshness",
-            freshness.current_freshness(heartbeats),
-            labelled(stamp="max_source_ts", stale_sec="staleness_sec", rows="row_count"),
-            labelled(iud=flag_counts),
-            n="row_count",
-            line_ts="max_source_ts",
-            seconds="staleness_sec",
-        ),
-        _section(
-            "coverage",
-            freshness.heartbeat_coverage(heartbeats),
-            labelled(heartbeats="n", first="first_seen", last="last_seen"),
-            n="n",
-            line_ts="last_seen",
-        ),
-        _section(
-            "volume",
-            latency.change_volume(read(CHANGE_LOG, since=as_of - DAY), as_of),
-            F.col("change_type"),
-            labelled(events="event_count", p50_sec="p50_latency_sec", p95_sec="p95_latency_sec"),
-            labelled(max_sec="max_latency_sec"),
-            kind="change_type",
-            n="event_count",
-            seconds="max_latency_sec",
-        ),
-        _section(
-            "health",
-            runs.run_health(read(RUN_LOG, since=as_of - DAY), as_of),
-            padded("task_kind", TASK_KIND_WIDTH),
-            F.col("status"),
-            labelled(runs="run_count", changes="total_changes_logged"),
-            labelled(missed_windows="possibly_missed_windows"),
-            labelled(avg_sec=F.round("avg_runtime_sec", 1), max_sec="max_runtime_sec"),
-            kind="task_kind",
-            status="status",
-            n="run_count",
-            seconds="max_runtime_sec",
-        ),
+        _freshness_lines(freshness.current_freshness(heartbeats)),
+        _coverage_lines(freshness.heartbeat_coverage(heartbeats)),
+        _volume_lines(latency.change_volume(read(CHANGE_LOG, since=since), as_of)),
+        _health_lines(runs.run_health(read(RUN_LOG, since=since), as_of)),
     ]
     # A section has a few lines per watched table, whatever the size of the logs.
     in_section = Window.partitionBy("section").orderBy("target_table", "kind", "status")
@@ -98,7 +62,55 @@ def status_report(read: Read, as_of: datetime) -> DataFrame:
     return stack([newest_runs, numbered]).orderBy(section_no, "line_no")
 
 
+def _freshness_lines(report: DataFrame) -> DataFrame:
+    flag_counts = F.concat_ws("/", *map(shown, ["cdc_i_count", "cdc_u_count", "cdc_d_count"]))
+    return _section(
+        "freshness",
+        report,
+        labelled(stamp="max_source_ts", stale_sec="staleness_sec"),
+        labelled(rows="row_count", iud=flag_counts),
+        n="row_count",
+        line_ts="max_source_ts",
+        seconds="staleness_sec",
+    )
+
+
+def _coverage_lines(report: DataFrame) -> DataFrame:
+    text = labelled(heartbeats="n", first="first_seen", last="last_seen")
+    return _section("coverage", report, text, n="n", line_ts="last_seen")
+
+
+def _volume_lines(report: DataFrame) -> DataFrame:
+    return _section(
+        "volume",
+        report,
+        F.col("change_type"),
+        labelled(events="event_count"),
+        labelled(p50_sec="p50_latency_sec", p95_sec="p95_latency_sec", max_sec="max_latency_sec"),
+        kind="change_type",
+        n="event_count",
+        seconds="max_latency_sec",
+    )
+
+
+def _health_lines(report: DataFrame) -> DataFrame:
+    return _section(
+        "health",
+        report,
+        padded("task_kind", TASK_KIND_WIDTH),
+        F.col("status"),
+        labelled(runs="run_count", changes="total_changes_logged"),
+        labelled(missed_windows="possibly_missed_windows"),
+        labelled(avg_sec=F.format_number("avg_runtime_sec", 1), max_sec="max_runtime_sec"),
+        kind="task_kind",
+        status="status",
+        n="run_count",
+        seconds="max_runtime_sec",
+    )
+
+
 def _section(name: str, report: DataFrame, *text: Column, **figures: str) -> DataFrame:
+    """A report's rows as lines of this `text`, with the columns that `figures` name."""
     return report.select(
         F.lit(name).alias("section"),
         "target_table",

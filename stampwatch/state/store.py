@@ -116,10 +116,10 @@ class StateStore:
             (version / _ROWS).append(rows)
 
 
-def in_day_order(rows: DataFrame, log: StateTable) -> DataFrame:
-    """A log's rows regrouped into evenly sized parts of few days, as it is best stored."""
-    dated = rows.withColumn(_DAY, F.to_date(log.time_column))
-    return dated.hint("rebalance", _DAY).drop(_DAY)
+def in_storage_order(rows: DataFrame, log: StateTable) -> DataFrame:
+    """A log's rows in even ranges of day, change type and table, so that readers can skip files."""
+    filtered_by = [name for name in ("change_type", "target_table") if name in log.columns]
+    return rows.repartitionByRange(F.to_date(log.time_column), *filtered_by, log.id_column)
 
 
 def _read_log(table: StateTable, folder: Folder, since: datetime | None) -> DataFrame:

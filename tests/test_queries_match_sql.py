@@ -1,5 +1,6 @@
 """Every query against plain SQL for the same result, on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -26,10 +27,23 @@ def queries_with_sql():
             yield pytest.param(query, statement, id=name)
 
 
+@pytest.fixture(scope="module")
+def running(request, datasets):
+    """The results for all selected `test_result` cases, computed ahead and side by side."""
+    cases = [item for item in request.session.items if item.function is test_result]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (query, dataset): pool.submit(dataset.run, query)
+            for query in [case.callspec.params["query"] for case in cases]
+            for dataset in datasets
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_result(datasets, query, statement):
-    for dataset, result in results(query, datasets):
-        assert_same(result, dataset.sql(statement), dataset)
+def test_result(datasets, running, query, statement):
+    for dataset in datasets:
+        assert_same(running[query, dataset].result(), dataset.sql(statement), dataset)
 
 
 def test_status_report(datasets):

@@ -5,6 +5,7 @@ Its *interval* is the time since the poll before it, so it shows how sharply the
 Its *cycle* is the time since the tick before it, which is the table's true refresh rhythm.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from stampwatch.functions.times import (
     micros_between,
     seconds_between,
     time_literal,
+    whole_seconds,
 )
 from stampwatch.model import BUSINESS_ZONE, MISSED_WINDOW_SEC, POLL_GAP_SEC
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER
@@ -204,3 +206,49 @@ def adaptive_missed_windows(
             ticks_where(fixed & adaptive).alias("both_flags"),
         )
     )
+
+
+def publish_delay(heartbeats: DataFrame, gap_sec: int = POLL_GAP_SEC) -> DataFrame:
+    """Per table, how long after its stamp a load becomes visible, apart from the wait for a poll.
+
+    A load appeared after its stamp and the poll that missed it, and before the poll that saw it;
+    the middle of that span is the estimate. Future stamps and ticks after a pause are left out.
+    """
+    latest = seconds_between("tick_max_source_ts", "tick_observed_at")
+    earliest = F.greatest(seconds_between("tick_max_source_ts", "prev_observed_at"), F.lit(0))
+    delays = (
+        cdc_ticks(heartbeats)
+        .where((F.col("interval_sec") <= gap_sec) & (latest >= 0))
+        .groupBy("target_table", F.floor((earliest + latest) / 2).alias("delay"))
+        .agg(F.count("*").alias("n"))
+    )
+    ranked = with_ranks(delays, ["target_table"], "delay", band_width=2**16)
+    return ranked.groupBy("target_table").agg(
+        F.sum("n").alias("load_count"),
+        ranked_percentile("delay", 0.5).alias("p50_delay_sec"),
+        ranked_percentile("delay", 0.95).alias("p95_delay_sec"),
+        F.max("delay").alias("max_delay_sec"),
+    )
+
+
+def poll_interval_sizing(
+    heartbeats: DataFrame, intervals_sec: Sequence[int] = (120, 300, 900, 3600)
+) -> DataFrame:
+    """What polling each table less often would have cost.
+
+    Each tick waits for the next multiple of the interval. Ticks that wait for the same one merge,
+    so that a row which all of them changed would be logged only once.
+    """
+    interval, seen_at = F.col("poll_interval_sec"), whole_seconds("tick_observed_at")
+    wait = F.pmod(-seen_at, interval)
+    useful_polls = (
+        cdc_ticks(heartbeats)
+        .withColumn("poll_interval_sec", F.explode(F.lit(list(intervals_sec)).cast("array<long>")))
+        .groupBy((seen_at + wait).alias("poll"), "target_table", interval)
+        .agg(F.count("*").alias("ticks"), F.sum(wait).alias("waited"))
+    )
+    return useful_polls.groupBy("target_table", interval).agg(
+        F.sum("ticks").alias("tick_count"),
+        (F.sum("ticks") - F.count("*")).alias("merged_ticks"),
+        (F.sum("waited") / F.sum("ticks")).alias("avg_added_latency_sec"),
+    )

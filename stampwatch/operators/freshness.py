@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stampwatch.functions.times import seconds_between
 from stampwatch.model import BREACH_SEC
 from stampwatch.operators.heartbeats import HEARTBEAT_ORDER
-from stampwatch.operators.sequences import last_per, streaks
+from stampwatch.operators.sequences import last_per, streaks, with_previous
 
 
 def staleness() -> Column:
@@ -78,3 +78,27 @@ def source_stalls(heartbeats: DataFrame, threshold_sec: int = BREACH_SEC) -> Dat
         "max_staleness_sec",
         "ongoing",
     )
+
+
+def source_regressions(heartbeats: DataFrame, max_loss: float = 0.1) -> DataFrame:
+    """The heartbeats at which a table had gone backwards since the one before.
+
+    It `emptied`, `shrank` by more than `max_loss` of its rows, or its `stamp_fell`. These are signs
+    of a load that was caught halfway or rolled back, and a sweep at such a time logs false deletes.
+    """
+    rows_now, rows_before = F.col("row_count"), F.col("previous.row_count")
+    kind = (
+        F.when((rows_now == 0) & (rows_before > 0), "emptied")
+        .when(rows_before - rows_now > max_loss * rows_before, "shrank")
+        .when(F.col("max_source_ts") < F.col("previous.max_source_ts"), "stamp_fell")
+    )
+    reading = ["row_count", "max_source_ts"]
+    steps = with_previous(heartbeats, ["target_table"], HEARTBEAT_ORDER, reading, kind.isNotNull())
+    return steps.select(
+        "heartbeat_id",
+        "target_table",
+        "observed_at",
+        kind.alias("kind"),
+        (rows_before - rows_now).alias("rows_lost"),
+        seconds_between("max_source_ts", "previous.max_source_ts").alias("stamp_fell_sec"),
+    )

@@ -77,10 +77,13 @@ STATE_REPORTS: dict[str, Report] = {
     "stalest_tables": lambda on: freshness.stalest_tables(on.heartbeats),
     "heartbeat_coverage": lambda on: freshness.heartbeat_coverage(on.heartbeats),
     "source_stalls": lambda on: freshness.source_stalls(on.heartbeats),
+    "source_regressions": lambda on: freshness.source_regressions(on.heartbeats),
     "cdc_cycles": lambda on: cadence.cdc_cycles(cadence.cdc_ticks(on.heartbeats)),
     "refresh_cycle_distribution": lambda on: cadence.refresh_cycle_distribution(on.heartbeats),
     "business_hours_slowdown": lambda on: cadence.business_hours_slowdown(on.heartbeats, on.as_of),
     "adaptive_missed_windows": lambda on: cadence.adaptive_missed_windows(on.heartbeats),
+    "publish_delay": lambda on: cadence.publish_delay(on.heartbeats),
+    "poll_interval_sizing": lambda on: cadence.poll_interval_sizing(on.heartbeats),
     "cycle_forecast": lambda on: learning.backtest_cycle_model(
         on.heartbeats, on.as_of - DAY, work_folder(on.state.spark, "cycle-model")
     ),

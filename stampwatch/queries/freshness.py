@@ -34,6 +34,11 @@ def source_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.source_stalls(_heartbeats(spark, data_dir))
 
 
+def source_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moments at which a table was found emptied, much smaller or with an older stamp."""
+    return freshness.source_regressions(_heartbeats(spark, data_dir))
+
+
 def cdc_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed refresh, with the time since the poll before it."""
     return cadence.cdc_ticks(_heartbeats(spark, data_dir))
@@ -81,6 +86,16 @@ def adaptive_missed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.adaptive_missed_windows(_heartbeats(spark, data_dir))
 
 
+def publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each table's latency arises upstream, where more polls cannot help."""
+    return cadence.publish_delay(_heartbeats(spark, data_dir))
+
+
+def poll_interval_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What polling every 2, 5, 15 or 60 minutes would add in latency and lose in refreshes."""
+    return cadence.poll_interval_sizing(_heartbeats(spark, data_dir))
+
+
 def cycle_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's cycles, beside what a model of the earlier ones predicted."""
     model_folder = work_folder(spark, "cycle-model")

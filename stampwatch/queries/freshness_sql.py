@@ -91,6 +91,38 @@ SELECT target_table, count(*) AS tick_count, typical_us / 1e6 AS typical_jump_se
        count(*) FILTER (jump_us > 600e6 AND jump_us > 2 * typical_us) AS both_flags
 FROM jumps GROUP BY target_table, typical_us"""
 
+SOURCE_REGRESSIONS = """
+WITH pairs AS (
+    SELECT *, lag(row_count) OVER w AS rows_before, lag(max_source_ts) OVER w AS stamp_before
+    FROM heartbeat_log WINDOW w AS (PARTITION BY target_table ORDER BY observed_at, heartbeat_id))
+SELECT heartbeat_id, target_table, observed_at,
+       CASE WHEN row_count = 0 AND rows_before > 0 THEN 'emptied'
+            WHEN 10 * row_count < 9 * rows_before THEN 'shrank'
+            WHEN max_source_ts < stamp_before THEN 'stamp_fell' END AS kind,
+       rows_before - row_count AS rows_lost,
+       date_diff('second', max_source_ts, stamp_before) AS stamp_fell_sec
+FROM pairs WHERE kind IS NOT NULL"""
+
+PUBLISH_DELAY = f"""
+WITH {TICKS},
+loads AS (
+    SELECT target_table, (true_staleness + greatest(true_staleness - interval_sec, 0)) // 2 AS delay
+    FROM ticks WHERE interval_sec <= 90 AND true_staleness >= 0)
+SELECT target_table, count(*) AS load_count, quantile_cont(delay, 0.5) AS p50_delay_sec,
+       quantile_cont(delay, 0.95) AS p95_delay_sec, max(delay) AS max_delay_sec
+FROM loads GROUP BY ALL"""
+
+POLL_INTERVAL_SIZING = f"""
+WITH {TICKS},
+tried AS (
+    SELECT target_table, floor(epoch(observed_at)) AS seen_at,
+           unnest([120, 300, 900, 3600])::BIGINT AS poll_interval_sec
+    FROM ticks),
+waiting AS (SELECT *, ceil(seen_at / poll_interval_sec) * poll_interval_sec AS poll FROM tried)
+SELECT target_table, poll_interval_sec, count(*) AS tick_count,
+       count(*) - count(DISTINCT poll) AS merged_ticks, avg(poll - seen_at) AS avg_added_latency_sec
+FROM waiting GROUP BY ALL"""
+
 # The cycles to be forecast, with the plain forecast that a model has to match.
 MEDIAN_CYCLE_FORECAST = f"""
 WITH {TICKS},

@@ -1,6 +1,7 @@
 """Searching a source for the smallest column sets that identify its rows."""
 
-from collections.abc import Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import combinations, islice
 from math import prod
@@ -13,6 +14,8 @@ from stampwatch.frames import local_frame
 from stampwatch.functions.keys import row_hash
 from stampwatch.model import COUNT, TEXT, schema_of
 from stampwatch.operators.profiling import estimate_distinct
+from stampwatch.session import in_parallel
+from stampwatch.state.folders import Keep, scratch_space
 
 ColumnSet = frozenset[int]
 
@@ -25,6 +28,9 @@ SETS_PER_SCAN = 128
 # A set is counted exactly unless its estimate falls short by this much: ten standard errors.
 ESTIMATE_MARGIN = 0.04
 
+# A column that is at least this unique becomes an anchor; see `_Counter`.
+ANCHOR_UNIQUENESS = 0.8
+
 
 def candidate_keys(
     source: DataFrame, min_uniqueness: Fraction = Fraction("0.995"), max_columns: int | None = None
@@ -35,48 +41,91 @@ def candidate_keys(
     many sets at once, and only those that come close are counted. Single columns go first, since
     they rule out the most: the supersets of a key, and the sets with too few possible values.
     """
-    names = source.columns
-    source = source.toDF(*[_column(place) for place in range(len(names))])
-    row_count = source.count()
-    if not row_count:
-        return local_frame(source.sparkSession, [], RESULT_SCHEMA)
-    needed = min_uniqueness * row_count
-    close = needed * (1 - ESTIMATE_MARGIN)
-    found: dict[ColumnSet, int] = {}
-
-    def may_be_key(columns):
-        possible = prod(singles[frozenset([place])] * (1 + ESTIMATE_MARGIN) for place in columns)
-        return possible >= needed and not any(key <= columns for key in found)
+    spark, names = source.sparkSession, source.columns
+    counter = _Counter(source.toDF(*map(_column, range(len(names)))))
+    needed = min_uniqueness * counter.row_count
+    if not counter.row_count:
+        return local_frame(spark, [], RESULT_SCHEMA)
 
     def sets_of(sizes):
         return (frozenset(c) for size in sizes for c in combinations(range(len(names)), size))
 
-    estimates = singles = _estimate_distinct(source, list(sets_of([1])))
+    def may_be_key(columns):
+        possible = prod(singles[frozenset([place])] for place in columns)
+        return possible >= needed and not any(key <= columns for key in found)
+
+    singles = counter.at_most(list(sets_of([1])))
+    found = _smallest_keys(counter, singles, needed)
     larger = filter(may_be_key, sets_of(range(2, (max_columns or len(names)) + 1)))
-    while estimates:
-        found |= _smallest_keys(source, [s for s, n in estimates.items() if n >= close], needed)
-        estimates = _estimate_distinct(source, list(islice(larger, SETS_PER_SCAN)))
+    with scratch_space(spark) as keep:
+        anchors = [s for s, n in singles.items() if n >= ANCHOR_UNIQUENESS * counter.row_count]
+        counter.anchor_on(sorted(set(anchors) - set(found), key=singles.get, reverse=True), keep)
+        while sets := list(islice(larger, SETS_PER_SCAN)):
+            found |= _smallest_keys(counter, counter.at_most(sets), needed)
 
     rows = [
-        (",".join(sorted(names[place] for place in key)), len(key), distinct, row_count)
+        (",".join(sorted(names[place] for place in key)), len(key), distinct, counter.row_count)
         for key, distinct in found.items()
     ]
-    return local_frame(source.sparkSession, rows, RESULT_SCHEMA)
+    return local_frame(spark, rows, RESULT_SCHEMA)
+
+
+class _Counter:
+    """Counts the distinct values of column sets.
+
+    A row that is alone with its value in some column is also alone in every set with that column.
+    So a set that holds a nearly unique *anchor* is counted on just the rows that repeat the anchor
+    (the stripped partitions of Huhtala, Kärkkäinen, Porkka and Toivonen, 1999).
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows, self.row_count = rows, rows.count()
+        self._suspects = {frozenset(): (rows, self.row_count)}
+
+    def anchor_on(self, anchors: Sequence[ColumnSet], keep: Keep) -> None:
+        """Store the rows that repeat each of these single columns, the most unique one first."""
+
+        def repeating(anchor):
+            value = F.col(_column(*anchor))
+            repeated = self._rows.groupBy(value.alias("value")).count().where("count > 1")
+            rows = keep(self._rows.join(repeated, value.eqNullSafe(F.col("value")), "left_semi"))
+            return anchor, (rows, rows.count())
+
+        self._suspects = dict(in_parallel(repeating, anchors)) | self._suspects
+
+    def exactly(self, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+        return self._measure(_count_distinct, sets)
+
+    def at_most(self, sets: Sequence[ColumnSet]) -> dict[ColumnSet, float]:
+        return self._measure(_bound_distinct, sets)
+
+    def _measure(self, distinct_in: Callable, sets: Sequence[ColumnSet]) -> dict:
+        by_anchor = defaultdict(list)
+        for columns in sets:
+            by_anchor[next(filter(columns.issuperset, self._suspects))].append(columns)
+
+        def measure(anchor):
+            rows, count = self._suspects[anchor]
+            distinct = distinct_in(rows, by_anchor[anchor])
+            return {columns: self.row_count - count + n for columns, n in distinct.items()}
+
+        return dict(ChainMap(*in_parallel(measure, by_anchor)))
 
 
 def _smallest_keys(
-    source: DataFrame, undecided: list[ColumnSet], needed: Fraction
+    counter: _Counter, bounds: dict[ColumnSet, float], needed: Fraction
 ) -> dict[ColumnSet, int]:
-    """The smallest of the sets that have enough distinct values, with their exact counts.
+    """The smallest of the bounded sets that have enough distinct values, with their exact counts.
 
     A set that passes settles its supersets, and one that fails settles its subsets. So the smallest
     open sets are counted, and as long as none has passed, the largest with them.
     """
+    undecided = [columns for columns, bound in bounds.items() if bound >= needed]
     found, counts = {}, {}
     while undecided:
         smallest = [s for s in undecided if not any(other < s for other in undecided)]
         largest = [max(undecided, key=len)] if counts and not found else []
-        counts |= _count_distinct(source, list({*smallest, *largest} - set(counts)))
+        counts |= counter.exactly(list({*smallest, *largest} - set(counts)))
         found |= {s: counts[s] for s in smallest if counts[s] >= needed}
         failed = [s for s, count in counts.items() if count < needed]
         undecided = [
@@ -91,19 +140,16 @@ def _column(place: int) -> str:
     return f"column_{place}"
 
 
-def _estimate_distinct(source: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    if not sets:
-        return {}
+def _bound_distinct(source: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, float]:
     hashes = source.select(*[row_hash([name]).alias(name) for name in source.columns])
     combined = hashes.selectExpr(
         *[f"xxhash64({', '.join(map(_column, s))}) AS set_{n}" for n, s in enumerate(sets)]
     )
-    return {sets[row.place]: row.approx_distinct for row in estimate_distinct(combined).collect()}
+    estimates = estimate_distinct(combined).collect()
+    return {sets[row.place]: row.approx_distinct * (1 + ESTIMATE_MARGIN) for row in estimates}
 
 
 def _count_distinct(source: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    if not sets:
-        return {}
     used = sorted(frozenset().union(*sets))
     groups = source.groupingSets([list(map(_column, s)) for s in sets], *map(_column, used))
     counts = dict(groups.agg(F.grouping_id().alias("id")).groupBy("id").count().collect())

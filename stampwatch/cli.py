@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -71,13 +72,15 @@ def _poll(state: StateStore, args: argparse.Namespace) -> bool:
 
 def _watch(state: StateStore, args: argparse.Namespace) -> None:
     """Keep polling, and sweep after every fifth poll."""
-    service.watch(args.watch_list, state, timedelta(seconds=args.every)).awaitTermination()
+    every = timedelta(seconds=args.every)
+    service.watch(args.watch_list, state, every, maintained=args.maintain).awaitTermination()
 
 
 def _announce(state: StateStore, args: argparse.Namespace) -> None:
-    """Tell `serve` that the captures at a location are complete."""
+    """Tell `serve` of the complete captures at a location that it does not know yet."""
     for capture in service.captures_at(state.spark, args.captures):
-        service.announce(_inbox(state, args), capture)
+        with suppress(FileExistsError):
+            service.announce(_inbox(state, args), capture)
 
 
 def _replay(state: StateStore, args: argparse.Namespace) -> None:
@@ -183,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="exit with 1 if a table failed")
     option = command("watch", _watch, watches=True)
     option("--every", type=float, default=60, help="seconds between polls")
+    option("--maintain", action="store_true", help="also maintain the state once a day")
     option = command("announce", _announce)
     option("table")
     option("captures", help="a Parquet table of whole captures, told apart by captured_at")

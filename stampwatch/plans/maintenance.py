@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,30 +58,31 @@ def compact_change_log(
     state: StateStore, as_of: datetime, detail: timedelta = RetentionPlan.detail
 ) -> None:
     """Drop repeats and old detail from the change log. Run `apply_retention` first."""
-    compacted = upkeep.compact_change_log(state.read(CHANGE_LOG), as_of, detail)
-    state.replace(CHANGE_LOG, in_storage_order(compacted, CHANGE_LOG))
+    state.rewrite(
+        CHANGE_LOG,
+        lambda log: in_storage_order(upkeep.compact_change_log(log, as_of, detail), CHANGE_LOG),
+    )
 
 
 def merge_small_files(state: StateStore) -> None:
     """Rewrite the heartbeat and run logs, to which every poll adds tiny files, as large ones."""
     logs = [HEARTBEAT_LOG, RUN_LOG]
-    in_parallel(lambda log: state.replace(log, in_storage_order(state.read(log), log)), logs)
+    in_parallel(lambda log: state.rewrite(log, partial(in_storage_order, log=log)), logs)
 
 
 def prune_seen_keys(specs: WatchList, state: StateStore, as_of: datetime) -> None:
     """Drop repeated seen keys, and the fact keys that have left the lookback."""
     facts = [spec for spec in specs if spec.is_fact]
     rows = scan_watch_set(state.spark, facts) if facts else None
-    state.replace(SEEN_PKS, upkeep.prune_seen_keys(state.read(SEEN_PKS), rows, facts, as_of))
+    state.rewrite(SEEN_PKS, lambda seen: upkeep.prune_seen_keys(seen, rows, facts, as_of))
 
 
 def repair_zone_skew(state: StateStore) -> DataFrame:
     """Put right the latency and staleness figures that are whole hours off, and report them."""
 
     def repair(log):
-        rows = state.read(log)
-        state.replace(log, upkeep.repair_zone_skew(rows, log))
-        return upkeep.zone_skew(rows, log)
+        before = state.rewrite(log, partial(upkeep.repair_zone_skew, log=log))
+        return upkeep.zone_skew(before, log)
 
     return stack(in_parallel(repair, upkeep.TIMED_FIGURES))
 
@@ -92,6 +94,7 @@ def apply_retention(
 
     The tiers note up to when they summarise. A later run adds only the events after that, so it
     counts none twice, and keeps the figures of events that compaction has dropped in the meantime.
+    Backfill old captures before the first run, since events from before that time are not added.
     """
     tiers, detail_after = _retention_tiers(state), as_of - plan.detail
     last = tiers.latest()

@@ -108,6 +108,19 @@ class StateStore:
         self._write(table, draft, rows)
         versions.commit(draft, parts=list(parts))
 
+    def rewrite(self, table: StateTable, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table by a `change` of its rows, and return the rows that it had.
+
+        A rewrite can take long. If rows were appended meanwhile, it fails rather than lose them.
+        """
+        rows, versions = self.read(table), self.versions(table)
+        draft = versions.draft()
+        self._write(table, draft, change(rows))
+        if set(self.read(table).inputFiles()) != set(rows.inputFiles()):
+            raise RuntimeError(f"another job has written to {table.name} in the meantime")
+        versions.commit(draft)
+        return rows
+
     def _write(self, table: StateTable, version: Folder, rows: DataFrame) -> None:
         rows = _storable(table, rows)
         if table.is_log:

@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stampwatch.frames import stack
-from stampwatch.functions.times import Clock, time_literal, utc_now
+from stampwatch.functions.times import DAY, Clock, time_literal, utc_now
 from stampwatch.model import COUNT, POLL_TASK, TEXT, TIME, schema_of
 from stampwatch.operators.captures import CAPTURED_AT
 from stampwatch.operators.heartbeats import polls_at
+from stampwatch.plans.maintenance import maintain
 from stampwatch.plans.poll import poll_cycle
 from stampwatch.plans.replay import replay_captures
 from stampwatch.plans.runs import as_tasks, record_runs
@@ -47,17 +48,24 @@ class Capture(NamedTuple):
 
 
 def watch(
-    specs: WatchList, state: StateStore, every: timedelta = POLL_INTERVAL, clock: Clock = utc_now
+    specs: WatchList,
+    state: StateStore,
+    every: timedelta = POLL_INTERVAL,
+    clock: Clock = utc_now,
+    maintained: bool = False,
 ) -> StreamingQuery:
     """Poll the watched tables `every` so often, and sweep them after every fifth poll.
 
-    A poll that overruns delays the next one, so that polls never overlap.
+    If `maintained`, the daily upkeep runs between two polls. Whatever overruns delays the next
+    poll, so that no two jobs ever overlap.
     """
 
     def handle(_, number):
         poll_cycle(specs, state, clock())
         if number % POLLS_PER_SWEEP == 0:
             snapshot_sweep(specs, state, clock())
+        if maintained and number % max(DAY // every, 1) == 0:
+            maintain(specs, state, clock())
 
     pulses = state.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
     return start_batches(pulses, handle, state.folder / "checkpoints" / "watch", every)

@@ -93,6 +93,16 @@ def test_a_replacement_that_fails_leaves_the_old_rows(spark, state):
     assert not any(path in file for path in superseded for file in in_use)
 
 
+def test_a_rewrite_gives_way_to_rows_that_were_appended_meanwhile(spark, state):
+    def overtaken(rows):
+        state.append(SEEN_PKS, seen_keys(spark, "appended"))
+        return rows.distinct()
+
+    with pytest.raises(RuntimeError, match="another job"):
+        state.rewrite(SEEN_PKS, overtaken)
+    assert tuples(state.read(SEEN_PKS), "pk_value") == [("appended",)]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     shared = Path(work_folder(spark, "any").path.removeprefix("file:")).parent
     with scratch_space(spark) as keep:

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from stampwatch import TableSpec
 from stampwatch.frames import stack
 from stampwatch.model import CHANGE_LOG, COUNT, HEARTBEAT_LOG, RUN_LOG, SEEN_PKS, TIME, schema_of
+from stampwatch.plans.maintenance import retained_history
 from stampwatch.queries import freshness_sql, streams_sql
 from stampwatch.queries.dataset import (
     AS_OF,
@@ -166,21 +167,24 @@ def test_a_fact_key_is_remembered_until_its_last_event_is_late(spark, tmp_path,
     assert tuples(output.appended(changes.EVENTS), "row_pk") == list(zip("123"))
 
 
-def test_watching_polls_on_every_pulse_and_sweeps_on_the_first(tmp_path, state):
+def test_watching_polls_on_every_pulse_and_does_the_rest_when_due(tmp_path, state):
     table = write_table(tmp_path / "t.parquet", schema_of(id=COUNT, time=TIME), [(1, at("09:00"))])
     specs = [TableSpec("F", "id", "time", sweep=True, location=table)]
-    readings = [at("10:01"), at("10:00:30"), at("10:00")]
-    # The service ends when this clock runs out of readings.
-    with pytest.raises(StreamingQueryException, match="pop from empty list"):
-        service.watch(specs, state, timedelta(seconds=0.1), readings.pop).awaitTermination()
+
+    def watch_until_the_clock_runs_out(*times):
+        clock = [at(time) for time in reversed(times)].pop
+        running = service.watch(specs, state, timedelta(seconds=0.1), clock, maintained=True)
+        with pytest.raises(StreamingQueryException, match="pop from empty list"):
+            running.awaitTermination()
+
+    watch_until_the_clock_runs_out("10:00", "10:00:30", "10:00:45")
+    watch_until_the_clock_runs_out("10:01")
     assert tuples(state.read(RUN_LOG), "started_at", "task_kind", "rows_inserted_to_changelog") == [
         (at("10:00"), "heartbeat_and_changes", 1),
         (at("10:00:30"), "snapshot_diff", 0),
         (at("10:01"), "heartbeat_and_changes", 0),
     ]
-    with pytest.raises(StreamingQueryException, match="pop from empty list"):
-        service.watch(specs, state, timedelta(seconds=0.1), [at("10:02")].pop).awaitTermination()
-    assert state.read(HEARTBEAT_LOG).count() == 3
+    assert tuples(retained_history(state), "tier", "event_count") == [("detail", 1)]
 
 
 def test_the_service_polls_only_complete_captures(spark, folder, state):

@@ -183,7 +183,9 @@ def least_scatter(points):
 
 
 def assert_settled(points, labels):
-    means = np.array([points[labels == label].mean(axis=0) for label in range(3)])
+    used = range(min(3, len(np.unique(points, axis=0))))
+    assert set(labels) == set(used)
+    means = np.array([points[labels == label].mean(axis=0) for label in used])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
 
 

@@ -44,16 +44,17 @@ def refresh_strategy_inputs(
     `churn` is the changed keys as a share of the table's rows.
     """
     recent = trailing_window(changes, "observed_at", as_of, span)
+    return _size_and_churn(heartbeats, recent, tick_count=cdc_ticks(heartbeats, as_of - span))
+
+
+def _size_and_churn(heartbeats: DataFrame, recent: DataFrame, **also: DataFrame) -> DataFrame:
+    """Per polled table: its size, what the `recent` events changed, and its rows in `also`."""
     keys = recent.groupBy(*ROW_KEY).agg(
         *[F.max(F.col("change_type") == kind).alias(name) for name, kind in _KEYS_BY_TYPE.items()]
     )
     hours = recent.select("target_table", period_number("observed_at", HOUR).alias("hour"))
-    counted = {
-        "tick_count": cdc_ticks(heartbeats, as_of - span),
-        "changed_keys": keys,
-        "active_hours": hours.distinct(),
-    }
-    counts = ["tick_count", "changed_keys", *_KEYS_BY_TYPE, "active_hours"]
+    counted = {**also, "changed_keys": keys, "active_hours": hours.distinct()}
+    counts = [*also, "changed_keys", *_KEYS_BY_TYPE, "active_hours"]
     activity = (
         stack(rows.withColumn(name, F.lit(True)) for name, rows in counted.items())
         .groupBy("target_table")
@@ -139,7 +140,7 @@ def _refresh_costs(
     useful = F.least(F.col("active_hours") * per_busy_hour, "changed_keys") / days
     refreshes = F.col("refreshes_per_day")
     return (
-        refresh_strategy_inputs(heartbeats, changes, as_of, span)
+        _size_and_churn(heartbeats, trailing_window(changes, "observed_at", as_of, span))
         .join(measured, "target_table", "left")
         .withColumn("refreshes_per_day", F.least(useful, F.lit(policy.max_refreshes_per_day)))
         .withColumns(

@@ -18,8 +18,12 @@ class MissingColumnError(ValueError):
 
 
 def read_source(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """All columns of a watched table."""
-    reader = spark.read.options(**spec.options)
+    """All columns of a watched table.
+
+    An unreadable file is an error whatever the session says, as its rows would look deleted.
+    """
+    strict = {"ignoreMissingFiles": "false", "ignoreCorruptFiles": "false"}
+    reader = spark.read.options(**({} if spec.format == "jdbc" else strict)).options(**spec.options)
     if spec.format == "table":
         return reader.table(spec.location)
     return reader.format(spec.format).load(spec.location)

@@ -194,6 +194,19 @@ def test_a_table_that_fails_midway_keeps_its_state_and_stops_no_other(spark, sta
     ]
 
 
+def test_an_unreadable_file_fails_a_sweep_even_in_a_lenient_session(spark, state, holding):
+    seed(holding(FIRST), state, at("09:59"))
+    [spec] = holding(FIRST[:2])
+    # Made up for the test: a second file of the table that is not Parquet.
+    Path(f"{spec.location}.rest").write_text("not the other two rows")
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    both_files = replace(spec, location=f"{spec.location}*")
+    snapshot_sweep([both_files], StateStore(lenient, state.folder.path), at("10:05"))
+    assert statuses(state) == ["ERROR"]
+    assert events(state) == []
+
+
 def test_tasks_that_are_lost_midway_and_retried_count_nothing_twice(spark, state):
     def lost_on_first_attempt(batches):
         yield from batches

@@ -1,5 +1,7 @@
 """The command line, from an empty folder to a maintained state."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,7 @@ from stampwatch.cli import main
 from stampwatch.model import COUNT, TEXT, TIME, schema_of
 from stampwatch.plans.maintenance import maintain
 from stampwatch.plans.reports import REPORTS, Inputs
+from stampwatch.queries import all_queries
 from stampwatch.queries.dataset import AS_OF, Export
 from stampwatch.session import in_parallel
 from tests.support import at, write_table
@@ -68,6 +71,11 @@ def test_installing_polling_and_reporting(run, tmp_path, capsys):
     assert "stale_sec=180 rows=1 iud=1/0/0" in printed
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in [*all_queries(), *REPORTS] if f"| `{name}` |" not in catalogue] == []
+
+
 def test_every_report_runs_on_a_maintained_state(spark, sample):
     export = Export(spark, str(sample.path))
     inputs = Inputs(export.working_copy(), AS_OF, export.located())

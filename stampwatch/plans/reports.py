@@ -138,6 +138,9 @@ SOURCE_REPORTS: dict[str, Report] = {
         on.rows, on.seen, on.changes, on.specs
     ),
     "zombie_rows": lambda on: history.zombie_rows(on.rows, on.changes, on.specs),
+    "duplicate_key_losses": lambda on: each_source(
+        on.state.spark, on.specs, blind_spots.duplicate_key_losses
+    ),
     "key_profile": lambda on: each_source(
         on.state.spark, on.specs, lambda rows, spec: profiling.key_profile(rows, spec.key_columns)
     ),

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampwatch.operators.joins import lookup_join, sparse_salted_join
 from stampwatch.state.folders import Keep
 
 
@@ -17,19 +18,26 @@ def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     Every step merges each node into the neighbour with the least hash, under a new hash each time.
     So even a long chain takes a logarithmic number of steps. `keep` stores each step's results.
     """
-    components = None
+    steps = []
     for step in count():
         hashed = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("node")) for end in "ab"]
         ends = edges.withColumn("node", F.explode(F.array("a", "b")))
         merges = keep(ends.groupBy("node").agg(F.min(F.least(*hashed))["node"].alias("component")))
-        components = merges if components is None else _merged(components, "component", merges)
-        remaining = _merged(_merged(edges, "a", merges), "b", merges).where("a != b")
+        size = merges.count()
+        steps.append((merges, size))
+        remaining = _merged(_merged(edges, "a", merges, size), "b", merges, size).where("a != b")
         edges = keep(remaining.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
-            return components
+            break
+    # From the last step back, so that each join is only as large as its own step.
+    components, later_size = steps.pop()
+    for merges, size in reversed(steps):
+        components, later_size = keep(_merged(merges, "component", components, later_size)), size
+    return components
 
 
-def _merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _merged(rows: DataFrame, column: str, merges: DataFrame, size: int) -> DataFrame:
     """The rows, with the node in `column` replaced by the one that it was merged into."""
-    renamed = rows.join(merges.toDF(column, "_into"), column, "left")
+    into, whole_row = merges.toDF(column, "_into"), F.struct(*rows.columns)
+    renamed = lookup_join(rows, into, [column], whole_row, "left", size, sparse_salted_join)
     return renamed.withColumn(column, F.coalesce("_into", column)).select(*rows.columns)

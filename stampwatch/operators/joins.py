@@ -1,6 +1,6 @@
 """Joins that stay even when one key has most rows, and broadcast only what they have counted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stampwatch.functions import ColumnOrName
 
 SALTS = 32
+SPARSE_SALTS = 4096
 
 # The most rows of a lookup table, and the most 8-byte hashes, that are ever broadcast.
 MAX_BROADCAST_ROWS = 250_000
@@ -31,6 +32,23 @@ def salted_join(
     return rows.withColumn("_salt", salt(spread_by)).join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: ColumnOrName,
+    how: str = "inner",
+) -> DataFrame:
+    """Like `salted_join`, for a lookup table that may be as large as the rows.
+
+    A lookup row is copied only for the salts that its key's rows have: once for a key with one
+    row, `SPARSE_SALTS` times for a hot one. The rows are read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SPARSE_SALTS)))
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -38,14 +56,15 @@ def lookup_join(
     spread_by: ColumnOrName,
     how: str = "inner",
     size: int | None = None,
+    otherwise: Callable[..., DataFrame] = salted_join,
 ) -> DataFrame:
-    """Join rows to a stored table: by broadcast if it is small enough, else by `salted_join`.
+    """Join rows to a stored table: by broadcast if it is small enough, `otherwise` with a salt.
 
     The table is counted, unless the caller knows that it has `size` rows at most.
     """
     if (lookup.count() if size is None else size) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    return otherwise(rows, lookup, on, spread_by, how)
 
 
 def narrowed_to(history: DataFrame, candidates: DataFrame, on: Sequence[str]) -> DataFrame:

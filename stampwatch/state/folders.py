@@ -62,6 +62,9 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all and never replaces another."""
         files, target = (self / name)._locate()
         _, hidden = (self / f".{uuid.uuid4().hex}")._locate()
@@ -69,7 +72,7 @@ class Folder:
             raise FileExistsError((self / name).path)
         stream = files.create(hidden, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not files.rename(hidden, target):

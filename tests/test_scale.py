@@ -1,9 +1,7 @@
 """What the plans read and shuffle, and how they spread a table or key that has most of the rows."""
 
 import re
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from stampwatch.functions.times import time_literal
 from stampwatch.model import CHANGE_LOG
 from stampwatch.operators import cadence, joins, latency, runs
 from stampwatch.queries import changes, detection, downstream, freshness, health, jobs, profiling
-from tests.support import at, frame, tuples
+from tests.support import at, frame, plan_of, tuples
 
 LAZY_QUERIES = [
     jobs.publish_views,
@@ -33,12 +31,6 @@ LAZY_QUERIES = [
 ]
 
 
-def plan_of(rows, mode="simple"):
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
 @pytest.fixture(scope="module")
 def unaided(spark):
     """A session that neither broadcasts nor splits anything of its own accord."""

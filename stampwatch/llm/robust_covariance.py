@@ -25,7 +25,8 @@ MIN_GAIN = 0.01
 # An estimate takes about as many bytes as this many rows of an ordinary lookup table.
 ROW_WEIGHT = 10
 
-NORMAL_QUARTILE_RANGE = 1.349
+# The distance between the quartiles of a normal distribution, in standard deviations.
+QUARTILE_RANGE = 1.349
 
 
 def fit_mcd(
@@ -90,7 +91,7 @@ def _starts(points: DataFrame, min_deviations: Sequence[float]) -> DataFrame:
     """Two diagonal estimates per population: from quartiles, and from means and variances."""
     size = len(min_deviations)
     quartiles = [f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size)]
-    robust = [(f"{q}[1]", f"pow(({q}[2] - {q}[0]) / {NORMAL_QUARTILE_RANGE}, 2)") for q in quartiles]
+    robust = [(f"{q}[1]", f"pow(({q}[2] - {q}[0]) / {QUARTILE_RANGE}, 2)") for q in quartiles]
     classical = [(f"avg(x[{i}])", f"var_pop(x[{i}])") for i in range(size)]
 
     def start(number: int, moments: list[tuple[str, str]]) -> Column:

@@ -1,8 +1,8 @@
 """Clustering the watched tables by size, refresh rate and change volume."""
 
+import json
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +10,10 @@ from stampwatch.state.folders import materialize
 
 PROFILE_FEATURES = ("max_row_count", "refresh_count", "changed_keys")
 
-MAX_GRID_CELLS = 4096
-RESTARTS = 64
-MAX_ITERATIONS = 100
+# Sums differ in their last bits with the partitions, so means and costs are rounded.
+DIGITS = 9
+
+Centres = tuple[tuple[float, ...], ...]
 
 
 def refresh_profiles(heartbeats: DataFrame, changes: DataFrame) -> DataFrame:
@@ -30,79 +31,82 @@ def refresh_profile_clusters(heartbeats: DataFrame, changes: DataFrame, k: int =
     return k_means(materialize(refresh_profiles(heartbeats, changes)), PROFILE_FEATURES, k)
 
 
-def k_means(rows: DataFrame, counts: Sequence[str], k: int) -> DataFrame:
+def k_means(
+    rows: DataFrame, counts: Sequence[str], k: int, restarts: int = 64, max_passes: int = 1000
+) -> DataFrame:
     """Cluster stored rows by the standardised logarithms of their counts, reproducibly.
 
-    One run of k-means can end far from the best clustering, and many runs cost many passes. So
-    Spark first reduces the points to a grid of bounded size, on which many runs are cheap. The best
-    of them starts the run over all points, which then settles within a pass or two.
+    One run of k-means can end far from the best clustering, so `restarts` runs from k-means++
+    starts share each pass over all rows. Only their centres reach the driver.
+
+    Raises:
+        RuntimeError: if a run has not settled after `max_passes`.
     """
     point = _standardised(rows, [F.log1p(F.greatest(name, F.lit(0))) for name in counts])
-    cells = _grid_summary(rows, point)
-    if not len(cells):
+    points = rows.select(point.alias("point"), F.xxhash64(*rows.columns).alias("name"))
+    moving, settled = _starts(points, k, restarts), []
+    if not moving:
         return rows.withColumn("cluster_id", F.lit(0))
-    centres = _best_centres(cells[:, :-1], cells[:, -1], min(k, len(cells)))
-    for _ in range(MAX_ITERATIONS):
-        means = centres.copy()
-        clusters = rows.groupBy(_nearest(point, centres)).agg(*map(F.avg, point))
-        for cluster, *mean in clusters.collect():
-            means[cluster] = mean
-        if np.allclose(means, centres, rtol=0, atol=1e-8):
-            break
-        centres = means
-    return rows.withColumn("cluster_id", _nearest(point, centres))
-
-
-def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
+    for _ in range(max_passes):
+        means, costs = [list(centres) for centres in moving], [0.0] * len(moving)
+        clusters = _in_each_run(points, moving).groupBy("run", "nearest.cluster")
+        axes = [F.avg(F.col("point")[axis]) for axis in range(len(counts))]
+        for run, cluster, cost, *mean in clusters.agg(F.sum("nearest.distance"), *axes).collect():
+            means[run][cluster] = _rounded(mean)
+            costs[run] += cost
+        outcomes = list(zip(moving, map(tuple, map(sorted, means)), costs, strict=True))
+        settled += [(round(cost, DIGITS - 3), new) for old, new, cost in outcomes if old == new]
+        moving = sorted({new for old, new, _ in outcomes if old != new})
+        if not moving:
+            best = _literal([min(settled)[1]])[0]
+            return rows.withColumn("cluster_id", _nearest(point, best)["cluster"])
+    raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
+
+
+def _standardised(rows: DataFrame, values: Sequence[Column]) -> Column:
     moments = [F.struct(F.avg(v), F.stddev_pop(v), F.max(v) > F.min(v)) for v in values]
-    return [
+    scaled = [
         (value - mean) / deviation if varies else value * 0
         for value, (mean, deviation, varies) in zip(values, rows.agg(*moments).first(), strict=True)
     ]
+    return F.array([F.round(value, DIGITS) for value in scaled])
 
 
-def _grid_summary(rows: DataFrame, point: Sequence[Column]) -> np.ndarray:
-    """The mean and the number of points in each cell of the finest grid that has few enough."""
-    width = 2.0**-30
-    while True:
-        cells = rows.groupBy(F.array(*[F.floor(axis / width) for axis in point]).alias("cell"))
-        found = cells.agg(*map(F.avg, point), F.count("*")).take(MAX_GRID_CELLS + 1)
-        if len(found) <= MAX_GRID_CELLS:
-            return np.array([summary for _, *summary in sorted(found)]).round(10)
-        width *= 4
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best outcome of weighted k-means++ over a fixed series of starts."""
-    random = np.random.default_rng(0)
-
-    def distances(centres):
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run():
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < k and (odds := weights * distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        for _ in range(MAX_ITERATIONS):
-            shares = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            totals = shares.sum(axis=1, keepdims=True)
-            means = np.divide(shares @ points, totals, out=centres.copy(), where=totals > 0)
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        return centres
-
-    outcomes = (run() for _ in range(RESTARTS))
-    best = min(outcomes, key=lambda centres: weights @ distances(centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _nearest(point: Sequence[Column], centres: np.ndarray) -> Column:
-    def distance(centre):
-        return sum((axis - value) ** 2 for axis, value in zip(point, centre, strict=True))
-
-    choices = [
-        F.struct(distance(centre).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, centre in enumerate(centres.tolist())
-    ]
-    return F.array_min(F.array(*choices))["cluster"]
+def _starts(points: DataFrame, k: int, restarts: int) -> list[Centres]:
+    """Draw each run's next centre with odds of its squared distance from the centres so far.
+
+    Every point draws an exponential waiting time at that rate, and the first to arrive is chosen.
+    """
+    runs: list[Centres] = [()] * restarts
+    odds = F.coalesce("nearest.distance", F.lit(1.0))
+    for draw in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64("name", "run", F.lit(draw)), 11) + 1) / 2.0**53
+        others = _in_each_run(points, runs).where(odds > 0).groupBy("run")
+        for run, point in others.agg(F.min_by("point", -F.log(uniform) / odds)).collect():
+            runs[run] += (tuple(point),)
+    return sorted({tuple(sorted(centres)) for centres in runs if centres})
+
+
+def _in_each_run(points: DataFrame, runs: Sequence[Centres]) -> DataFrame:
+    """Each point once per `run`, with its `nearest` centre there."""
+    paired = points.select("*", F.posexplode(_literal(runs)).alias("run", "centres"))
+    return paired.withColumn("nearest", _nearest(F.col("point"), F.col("centres")))
+
+
+def _nearest(point: Column, centres: Column) -> Column:
+    """The squared `distance` and the number, `cluster`, of the nearest centre; null if none."""
+
+    def measured(centre, cluster):
+        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(centres, measured))
+
+
+def _literal(runs: Sequence[Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")
+
+
+def _rounded(point: Sequence[float]) -> tuple[float, ...]:
+    return tuple(round(value, DIGITS) for value in point)

@@ -199,10 +199,9 @@ def test_clusters_are_the_best_possible(datasets):
             assert scatter(points, labels) == pytest.approx(least_scatter(points))
 
 
-def test_clusters_of_more_points_than_grid_cells(spark, monkeypatch):
-    monkeypatch.setattr(clusters, "MAX_GRID_CELLS", 100)
+def test_clusters_of_ten_thousand_tables(spark):
     random = Random(0)
-    sizes = [10] * 500 + [10_000] * 90 + [10_000_000] * 10
+    sizes = [10] * 9000 + [10_000] * 900 + [10_000_000] * 100
     rows = [(n, *random.choices(range(size, 3 * size), k=2), 7) for n, size in enumerate(sizes)]
     tables = frame(spark, "n int, a long, b long, constant long", rows)
 
@@ -212,6 +211,9 @@ def test_clusters_of_more_points_than_grid_cells(spark, monkeypatch):
     found = labels(tables)
     assert len(set(zip(sizes, found, strict=True))) == len(set(found)) == 3
     assert labels(tables.repartition(3)) == found
+    assert_settled(standardised([row[1:] for row in rows]), np.array(found))
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.k_means(tables, ["a", "b"], 3, max_passes=1)
 
 
 def test_clusters_of_fewer_distinct_points_than_clusters(spark):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stampwatch.functions import named_column
 from stampwatch.functions.keys import all_filled, row_hash
-from stampwatch.operators.joins import salted_join
+from stampwatch.operators.joins import lookup_join
 from stampwatch.sources.watch_list import TableSpec
+from stampwatch.state.folders import materialize
 
 CAPTURED_AT = "captured_at"
 
@@ -54,7 +55,7 @@ def _key_states(captures: DataFrame, spec: TableSpec, content: Sequence[str] | N
             "_old_content": F.lag("_content").over(history),
         }
     )
-    return salted_join(paired, calendar, [CAPTURED_AT], spread_by=F.struct(*key))
+    return lookup_join(paired, materialize(calendar), [CAPTURED_AT], spread_by=F.struct(*key))
 
 
 def _arrival() -> Column:

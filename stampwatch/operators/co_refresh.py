@@ -92,7 +92,10 @@ def _stamp_words(stamps: DataFrame, min_share: float) -> DataFrame:
 
 
 def _links(words: DataFrame, min_share: float) -> DataFrame:
-    """The linked pairs `a` < `b`. Only tables that share a rare stamp are compared at all."""
+    """The linked pairs `a` < `b`. Only tables that share a rare stamp are compared at all.
+
+    The tables of one load share all their words, so their pairs are spread by a salt.
+    """
 
     def side(name):
         others = [F.col(c).alias(f"{name}_{c}") for c in ("stamp_count", "twins", "all", "rare")]
@@ -102,8 +105,7 @@ def _links(words: DataFrame, min_share: float) -> DataFrame:
     pair = ["a", "b", "a_stamp_count", "b_stamp_count", "a_twins", "b_twins"]
     counts = F.col("a_stamp_count"), F.col("b_stamp_count")
     candidates = (
-        a.where("a_rare != 0")
-        .join(b.where("b_rare != 0"), "word")
+        salted_join(a.where("a_rare != 0"), b.where("b_rare != 0"), ["word"], spread_by="a")
         .where("a < b AND (a_rare & b_rare) != 0")
         .where(F.least(*counts) >= min_share * F.greatest(*counts))
         .select(*pair)

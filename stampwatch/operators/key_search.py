@@ -1,9 +1,9 @@
 """Searching a source for the smallest column sets that identify its rows."""
 
 from collections import ChainMap, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
-from itertools import combinations, islice
+from itertools import batched
 from math import prod
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType
 from stampwatch.frames import local_frame
 from stampwatch.functions.keys import row_hash
 from stampwatch.model import COUNT, TEXT, schema_of
+from stampwatch.operators.joins import lookup_join, sparse_salted_join
 from stampwatch.operators.profiling import estimate_distinct
 from stampwatch.session import in_parallel
 from stampwatch.state.folders import Keep, scratch_space
@@ -37,31 +38,37 @@ def candidate_keys(
 ) -> DataFrame:
     """Every column set that is unique enough while none of its subsets is. Null is one value.
 
-    Counting all sets exactly would shuffle the source once per set. Instead one scan estimates
-    many sets at once, and only those that come close are counted. Single columns go first, since
-    they rule out the most: the supersets of a key, and the sets with too few possible values.
+    The search goes level by level and extends only sets that are no keys, each by later columns.
+    It leaves a branch if not even all of those columns together would make a key. So its work
+    follows the number of keys and near misses, not the number of all sets.
     """
     spark, names = source.sparkSession, source.columns
     counter = _Counter(source.toDF(*map(_column, range(len(names)))))
-    needed = min_uniqueness * counter.row_count
     if not counter.row_count:
         return local_frame(spark, [], RESULT_SCHEMA)
+    singles = counter.at_most([frozenset([place]) for place in range(len(names))])
+    judge = _Judge(counter, min_uniqueness * counter.row_count, singles)
+    found = judge.keys_among(singles)
+    # The strongest columns go first, which leaves the later branches too weak to be searched.
+    others = sorted(set(singles) - set(found), key=lambda single: (-singles[single], *single))
 
-    def sets_of(sizes):
-        return (frozenset(c) for size in sizes for c in combinations(range(len(names)), size))
+    def holds_key(columns):
+        return any(key <= columns for key in found)
 
-    def may_be_key(columns):
-        possible = prod(singles[frozenset([place])] for place in columns)
-        return possible >= needed and not any(key <= columns for key in found)
-
-    singles = counter.at_most(list(sets_of([1])))
-    found = _smallest_keys(counter, singles, needed)
-    larger = filter(may_be_key, sets_of(range(2, (max_columns or len(names)) + 1)))
     with scratch_space(spark) as keep:
-        anchors = [s for s, n in singles.items() if n >= ANCHOR_UNIQUENESS * counter.row_count]
-        counter.anchor_on(sorted(set(anchors) - set(found), key=singles.get, reverse=True), keep)
-        while sets := list(islice(larger, SETS_PER_SCAN)):
-            found |= _smallest_keys(counter, counter.at_most(sets), needed)
+        least = ANCHOR_UNIQUENESS * counter.row_count
+        counter.anchor_on([single for single in others if singles[single] >= least], keep)
+        branches = {frozenset(): others}
+        for _ in range(1, max_columns or len(names)):
+            grown = {}
+            for head, tail in branches.items():
+                usable = [single for single in tail if not holds_key(head | single)]
+                grown |= {head | single: usable[n + 1 :] for n, single in enumerate(usable[:-1])}
+            widest = {head: head.union(*tail) for head, tail in grown.items()}
+            hopeful = judge.keys_among(s for s in widest.values() if not holds_key(s))
+            branches = {h: grown[h] for h, s in widest.items() if s in hopeful or holds_key(s)}
+            level = (head | single for head, tail in branches.items() for single in tail)
+            found |= judge.keys_among(s for s in level if not holds_key(s))
 
     rows = [
         (",".join(sorted(names[place] for place in key)), len(key), distinct, counter.row_count)
@@ -86,9 +93,11 @@ class _Counter:
         """Store the rows that repeat each of these single columns, the most unique one first."""
 
         def repeating(anchor):
-            value = F.col(_column(*anchor))
-            repeated = self._rows.groupBy(value.alias("value")).count().where("count > 1")
-            rows = keep(self._rows.join(repeated, value.eqNullSafe(F.col("value")), "left_semi"))
+            hashed = self._rows.withColumn("value", row_hash([_column(*anchor)]))
+            repeated = keep(hashed.groupBy("value").count().where("count > 1").drop("count"))
+            whole_row = F.struct(*self._rows.columns)
+            kept = lookup_join(hashed, repeated, ["value"], whole_row, otherwise=sparse_salted_join)
+            rows = keep(kept.drop("value"))
             return anchor, (rows, rows.count())
 
         self._suspects = dict(in_parallel(repeating, anchors)) | self._suspects
@@ -112,28 +121,32 @@ class _Counter:
         return dict(ChainMap(*in_parallel(measure, by_anchor)))
 
 
-def _smallest_keys(
-    counter: _Counter, bounds: dict[ColumnSet, float], needed: Fraction
-) -> dict[ColumnSet, int]:
-    """The smallest of the bounded sets that have enough distinct values, with their exact counts.
+class _Judge:
+    """Tells which sets have enough distinct values, by the cheapest evidence that settles it.
 
-    A set that passes settles its supersets, and one that fails settles its subsets. So the smallest
-    open sets are counted, and as long as none has passed, the largest with them.
+    Counting a set exactly shuffles the source. So first go the sets with too few possible values
+    and the subsets of failed ones; one scan estimates many of the rest; those near enough count.
     """
-    undecided = [columns for columns, bound in bounds.items() if bound >= needed]
-    found, counts = {}, {}
-    while undecided:
-        smallest = [s for s in undecided if not any(other < s for other in undecided)]
-        largest = [max(undecided, key=len)] if counts and not found else []
-        counts |= counter.exactly(list({*smallest, *largest} - set(counts)))
-        found |= {s: counts[s] for s in smallest if counts[s] >= needed}
-        failed = [s for s, count in counts.items() if count < needed]
-        undecided = [
-            s
-            for s in undecided
-            if not any(key <= s for key in found) and not any(s <= other for other in failed)
-        ]
-    return found
+
+    def __init__(self, counter: _Counter, needed: Fraction, singles: dict[ColumnSet, float]):
+        self._counter, self._needed = counter, needed
+        self._bounds, self._counts = dict(singles), {}
+
+    def keys_among(self, sets: Iterable[ColumnSet]) -> dict[ColumnSet, int]:
+        """Those of the sets that are unique enough, with their exact counts."""
+        keys = {}
+        for some in batched(filter(self._may_pass, sets), SETS_PER_SCAN):
+            self._bounds |= self._counter.at_most([s for s in some if s not in self._bounds])
+            near = [s for s in some if self._bounds[s] >= self._needed]
+            counted = self._counter.exactly([s for s in near if s not in self._counts])
+            self._bounds, self._counts = self._bounds | counted, self._counts | counted
+            keys |= {s: self._counts[s] for s in near if self._counts[s] >= self._needed}
+        return keys
+
+    def _may_pass(self, columns: ColumnSet) -> bool:
+        possible = prod(self._bounds[frozenset([place])] for place in columns)
+        failed = (other for other, count in self._counts.items() if count < self._needed)
+        return possible >= self._needed and not any(columns <= other for other in failed)
 
 
 def _column(place: int) -> str:

@@ -134,6 +134,13 @@ def test_key_search_equals_trying_every_set(spark, monkeypatch):
     assert tuples(key_search.candidate_keys(source, Fraction(398, 400))) == sorted(expected)
 
 
+def test_key_search_among_forty_columns_leaves_hopeless_branches_at_once(spark):
+    # Every filler has many values, but all of them together have only 100.
+    fillers = [f"hash(id % 100, {n}) % 30 AS filler_{n}" for n in range(39)]
+    source = spark.range(1000).selectExpr("id", *fillers)
+    assert tuples(key_search.candidate_keys(source)) == [("id", 1, 1000, 1000)]
+
+
 def test_inversions_over_the_whole_range_of_ids(spark):
     random = Random(5)
     ids = [random.randrange(-(2**bits), 2**bits) for bits in (3, 18, 34, 50, 63) for _ in range(60)]

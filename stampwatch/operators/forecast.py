@@ -20,14 +20,9 @@ from stampwatch.operators.sequences import last_per
 SITUATION = ["target_table", "business"]
 SLOPES = [0.0, 0.5, 1.0]
 
-# With fewer cycles than this, a situation keeps its table's median.
-MIN_CYCLES = 20
-
-MAX_STALENESS_SEC = 86_400
-
 
 def _situated(cycles: DataFrame, zone: str) -> DataFrame:
-    staleness = F.least(F.greatest("opening_staleness_sec", F.lit(0)), F.lit(MAX_STALENESS_SEC))
+    staleness = F.greatest("opening_staleness_sec", F.lit(0))
     return cycles.withColumns(
         {"business": in_business_hours("cycle_start", zone), "staleness": staleness}
     )
@@ -41,13 +36,19 @@ def _prediction() -> Column:
     return F.greatest(F.col("base_sec") - _head_start(), F.lit(0.0))
 
 
-def learn_cycle_model(cycles: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
+def learn_cycle_model(
+    cycles: DataFrame,
+    zone: str = BUSINESS_ZONE,
+    min_cycles: int = 20,
+    max_staleness_sec: int = 86_400,
+) -> DataFrame:
     """Fit the model to stored `observed_cycles`, for the least absolute error.
 
-    A fit replaces the table's median only if it gains more than the standard error of that gain.
+    A fit replaces the table's median only if it rests on `min_cycles` and gains more than the
+    standard error of that gain. Staleness beyond `max_staleness_sec` counts as that much.
     """
     cycles, cycle = _situated(cycles, zone), F.col("cycle_sec")
-    usual = F.percentile("staleness", [0.05, 0.95])
+    usual = F.percentile(F.least("staleness", F.lit(max_staleness_sec)), [0.05, 0.95])
     tables = cycles.groupBy("target_table").agg(
         F.median(cycle).alias("median_sec"),
         F.round(usual[0]).alias("low_sec"),
@@ -63,7 +64,7 @@ def learn_cycle_model(cycles: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame
     fitted = (
         salted_join(trials, bases, fit, spread_by="cycle_start")
         .groupBy(*fit, "base_sec", "low_sec", "high_sec")
-        .agg(F.when(F.count("*") >= MIN_CYCLES, F.round(sure_gain, 6)).alias("gain_sec"))
+        .agg(F.when(F.count("*") >= min_cycles, F.round(sure_gain, 6)).alias("gain_sec"))
         .where("gain_sec > 0")
     )
     medians = tables.withColumnRenamed("median_sec", "base_sec").withColumns(

@@ -9,12 +9,6 @@ from stampwatch.operators.joins import lookup_join
 
 TRAITS = ["target_table", "business", "change_type", "hour"]
 
-# A group needs this many events for a limit of its own, which leaves ten above a 95th percentile.
-MIN_EVENTS = 200
-
-# The events of one load share their latency, so they also have to come from this many days.
-MIN_DAYS = 20
-
 
 def _described(changes: DataFrame, zone: str) -> DataFrame:
     """The stamped events with their traits, and with latency worked out anew from their times."""
@@ -28,11 +22,18 @@ def _described(changes: DataFrame, zone: str) -> DataFrame:
 
 
 def learn_latency_limits(
-    changes: DataFrame, fraction: float = 0.95, zone: str = BUSINESS_ZONE
+    changes: DataFrame,
+    fraction: float = 0.95,
+    zone: str = BUSINESS_ZONE,
+    min_events: int = 200,
+    min_days: int = 20,
 ) -> DataFrame:
     """The latency percentile of all events, and of each large enough group among them.
 
     A group at `depth` n is the events that agree in the first n `TRAITS`; its others are null.
+    For a limit of its own it needs `min_events`, and since those of one load share their latency,
+    they have to come from `min_days` different days, of which at most 64 are told apart.
+
     Latencies within half a percent of each other count as the greatest of them. That leaves a
     group a few thousand values at most, and unlike a sketch gives the same limits every time.
     """
@@ -42,7 +43,7 @@ def learn_latency_limits(
     # One bit for each day, modulo 64, can be merged and never overcounts.
     day_bit = F.expr("shiftleft(1L, pmod(unix_date(to_date(observed_at)), 64))")
     evidence = [F.sum("events").alias("events"), F.bit_or("days").alias("days")]
-    is_proven = (F.col("events") >= MIN_EVENTS) & (F.bit_count("days") >= MIN_DAYS)
+    is_proven = (F.col("events") >= min_events) & (F.bit_count("days") >= min_days)
     return (
         _described(changes, zone)
         .withColumns({"events": F.lit(1), "days": day_bit})

@@ -34,7 +34,7 @@ def stream_inserts(
         arrived = detection.observed(batch, clock())
         EVENTS.store(folder, _new_keys(arrived, known, specs))
 
-    return output.start(detection.keyed(rows), store, [EVENTS])
+    return output.start(detection.keyed(rows), store, reducing={EVENTS: _in_key_order})
 
 
 def stream_fact_inserts(
@@ -43,27 +43,42 @@ def stream_fact_inserts(
     """Append to `EVENTS` one insert for each new key among the facts that are not too late.
 
     Lateness follows the clock. A Spark watermark follows the greatest event time, so one event
-    planned for next week would make all of today's late. A key is remembered just until its last
-    event leaves the lookback, after which its rows are dropped as late anyway.
+    planned for next week would make all of today's late. A batch appends its own keys to the
+    memory. A key is dropped from there once its last event has left the lookback, after which its
+    rows are dropped as late anyway.
     """
 
+    now = None
+
+    def last_timely_events(sightings):
+        by_key = detection.insert_window(sightings, facts, {}, now).groupBy(*ROW_KEY)
+        return by_key.agg(F.max("source_ts").alias("source_ts"))
+
     def store(batch, folder):
+        nonlocal now
         now = clock()
         timely = detection.observed(detection.insert_window(batch, facts, {}, now), now)
-        remembered = detection.insert_window(output.latest(REMEMBERED_KEYS), facts, {}, now)
+        remembered = detection.insert_window(output.appended(REMEMBERED_KEYS), facts, {}, now)
         known = stack([detection.stored_keys(seen, facts), remembered])
-        by_key = stack([remembered, timely]).groupBy(*ROW_KEY)
-        last_events = by_key.agg(F.max("source_ts").alias("source_ts"))
         together(
             lambda: EVENTS.store(folder, _new_keys(timely, known, facts)),
-            lambda: REMEMBERED_KEYS.store(folder, last_events),
+            lambda: REMEMBERED_KEYS.store(folder, last_timely_events(batch)),
         )
 
-    return output.start(detection.keyed(rows), store, [EVENTS])
+    reducing = {REMEMBERED_KEYS: lambda keys: _in_key_order(last_timely_events(keys))}
+    return output.start(detection.keyed(rows), store, [EVENTS], reducing=reducing)
+
+
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    return rows.orderBy("target_table", "row_pk")
 
 
 def _new_keys(rows: DataFrame, known: DataFrame, specs: WatchList) -> DataFrame:
-    return detection.detect_inserts(rows, narrowed_to(known, rows, ROW_KEY), specs)
+    """Each table's range of keys in the batch is a filter, by which sorted files are skipped."""
+    in_range, by_table = F.lit(False), rows.groupBy("target_table")
+    for table, *ends in by_table.agg(F.min("row_pk"), F.max("row_pk")).collect():
+        in_range |= (F.col("target_table") == table) & F.col("row_pk").between(*ends)
+    return detection.detect_inserts(rows, narrowed_to(known.where(in_range), rows, ROW_KEY), specs)
 
 
 def stream_flagged_changes(

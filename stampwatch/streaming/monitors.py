@@ -1,9 +1,10 @@
 """Reports and alerts that follow the logs as they grow.
 
 Ticks and alerts depend on the order of rows. Their batches have to follow each other in time and
-never split an instant, though rows within a batch may come in any order. Each batch is put behind
-a row per table that sums up the past, and goes through the same operators as a whole log would;
-`applyInPandasWithState` would hand a table's whole batch to one task.
+never split an instant, though rows within a batch may come in any order; a batch that breaks this
+fails the job before it stores anything. Each batch is put behind a row per table that sums up the
+past, and goes through the same operators as a whole log would; `applyInPandasWithState` would hand
+a table's whole batch to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -65,6 +66,7 @@ _LAST_HEARTBEATS = Part(
     "last_heartbeats", schema_of(target_table=TEXT, observed_at=TIME, max_source_ts=TIME)
 )
 _LAST_TICKS = Part("last_ticks", schema_of(target_table=TEXT, tick_observed_at=TIME))
+_LAST_RUNS = Part("last_runs", schema_of(target_table=TEXT, task_kind=TEXT, started_at=TIME))
 _OPEN_STREAKS = Part(
     "open_streaks", schema_of(target_table=TEXT, task_kind=TEXT, started_at=TIME, errors=COUNT)
 )
@@ -87,7 +89,7 @@ def stream_ticks(heartbeats: DataFrame, output: StreamOutput) -> StreamingQuery:
     jumped = missed_window("tick_max_source_ts", "prev_max_source_ts")
 
     def store(batch, folder):
-        readings = stack([output.latest(_LAST_HEARTBEATS), batch])
+        readings = _behind(output.latest(_LAST_HEARTBEATS), batch, ["target_table"], "observed_at")
         last_ticks = output.latest(_LAST_TICKS)
         cycles = cdc_cycles(stack([last_ticks, cdc_ticks(readings).where(arrived)])).where(arrived)
         newest = last_per(readings, ["target_table"], HEARTBEAT_ORDER)
@@ -115,6 +117,7 @@ def stream_error_alerts(
     alert = F.when(raised, "raised").when(cleared, "cleared")
 
     def store(batch, folder):
+        times = _behind(output.latest(_LAST_RUNS), batch, TASK_KEY, "started_at")
         with scratch_space(folder.spark) as keep:
             counted = keep(_with_streaks(stack([output.latest(_OPEN_STREAKS), batch])))
             alerts = counted.withColumns({"alert": alert, "error_count": streak})
@@ -122,6 +125,7 @@ def stream_error_alerts(
             together(
                 lambda: ALERTS.store(folder, alerts.dropna(subset=["alert", "run_id"])),
                 lambda: _OPEN_STREAKS.store(folder, still_failing.withColumn("errors", streak)),
+                lambda: _LAST_RUNS.store(folder, last_per(times, TASK_KEY, ["started_at"])),
             )
 
     closed = runs.where(F.col("status").isin(OK, ERROR))
@@ -129,6 +133,16 @@ def stream_error_alerts(
     return output.start(closed.select(*TASK_KEY, *RUN_ORDER, errors), store, [ALERTS])
 
 
+def _behind(carried: DataFrame, batch: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """The carried rows and the batch, all of whose rows have to be later than their key's."""
+    firsts = batch.groupBy(*keys).agg(F.min(time).alias("first"))
+    if late := firsts.join(carried, keys).where(F.col("first") <= F.col(time)).first():
+        raise ValueError(
+            f"out of order: {late.target_table} has a row of {late.first} after one of {late[time]}"
+        )
+    return stack([carried, batch])
+
+
 def _with_streaks(runs: DataFrame) -> DataFrame:
     """The runs in or just after a `streak`, which counts its `errors` up to each of them."""
     errors, so_far = F.col("errors"), F.col("so_far")

@@ -1,6 +1,6 @@
 """Reading arriving files, and storing what a stream makes of them exactly once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,8 +12,10 @@ from stampwatch.frames import local_frame
 from stampwatch.operators.sequences import last_per
 from stampwatch.state.folders import Folder, Versions
 
-# Merging this many folders at a time keeps a year of one-minute batches in under 130 of them.
-MERGE_AFTER = 32
+# Merging this many folders at a time keeps a year of one-minute batches in under 50 of them.
+MERGE_AFTER = 8
+
+Reducers = Mapping["Part", Callable[[DataFrame], DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -73,11 +75,14 @@ class StreamOutput:
         store: Callable[[DataFrame, Folder], object],
         growing: Sequence[Part] = (),
         mode: str = "append",
+        reducing: Reducers | None = None,
     ) -> StreamingQuery:
         """Start or resume the job. `store` writes the parts of one batch to the given folder.
 
-        Each batch adds to the `growing` parts, and replaces the others.
+        Each batch adds to the `growing` and `reducing` parts, and replaces the others. When folders
+        are merged, a reducing part goes through its function, which drops what is superseded.
         """
+        reducers = dict.fromkeys(growing, lambda rows: rows) | dict(reducing or {})
 
         def handle(batch, number):
             last = self._batches.latest()
@@ -90,7 +95,7 @@ class StreamOutput:
                 return
             draft = self._batches.draft(number)
             store(batch, draft)
-            self._batches.commit(draft, history=self._history_with(draft, growing))
+            self._batches.commit(draft, history=self._history_with(draft, reducers))
 
         return start_batches(stream, handle, self._folder / "checkpoint", self._every, mode)
 
@@ -114,14 +119,14 @@ class StreamOutput:
         last = self._batches.latest()
         return self._batches.notes(last)["history"] if last else {}
 
-    def _history_with(self, draft: Folder, growing: Sequence[Part]) -> dict[str, int]:
+    def _history_with(self, draft: Folder, reducers: Reducers) -> dict[str, int]:
         """The history after this batch, with folders of equally many batches merged into one."""
         history, size = self._history() | {draft.name: 1}, 1
         while len(alike := [name for name in history if history[name] == size]) >= MERGE_AFTER:
             size *= len(alike)
             merged = f"{draft.name}/last-{size}"
-            for part in growing:
-                part.store(self._batches.folder / merged, self._read(part, alike))
+            for part, reduce in reducers.items():
+                part.store(self._batches.folder / merged, reduce(self._read(part, alike)))
             history = {name: n for name, n in history.items() if name not in alike} | {merged: size}
         return history
 

@@ -7,7 +7,7 @@ is as long as the slide. Panes are stored, and the windows that a batch touches
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, DoubleType
@@ -17,9 +17,10 @@ from stampwatch.functions.times import DAY, HOUR, period_number, start_of_period
 from stampwatch.model import COUNT, TEXT, TIME, schema_of
 from stampwatch.operators import summaries
 from stampwatch.operators.latency import LATENCY, VOLUME_KEY
+from stampwatch.operators.sequences import last_per
 from stampwatch.streaming.output import Part, StreamOutput
 
-_PANES = Part(
+PANES = Part(
     "panes",
     schema_of(
         pane=COUNT,
@@ -32,7 +33,7 @@ _PANES = Part(
         latency_sketch=BinaryType(),
     ),
 )
-_WINDOW_UPDATES = Part(
+WINDOW_UPDATES = Part(
     "windows",
     schema_of(
         window_start=TIME,
@@ -46,6 +47,10 @@ _WINDOW_UPDATES = Part(
         max_latency_sec=COUNT,
     ),
 )
+_WINDOW_KEY = ["window_start", *VOLUME_KEY]
+
+# One task merges the windows of a series that start within this many window lengths.
+WINDOWS_PER_BLOCK = 8
 
 
 def stream_change_volume(
@@ -63,42 +68,53 @@ def stream_change_volume(
 
     def store(batch, folder):
         arrived = batch.groupBy(period_number("observed_at", slide).alias("pane"), *VOLUME_KEY)
-        new = _PANES.store(
+        new = PANES.store(
             folder, arrived.agg(F.count("*").alias("event_count"), *summaries.latency_summary())
         )
         first, last = new.agg(F.min(pane) - reach, F.max(pane) + reach).first()
-        near = output.appended(_PANES).where(pane.between(first, last))
+        near = output.appended(PANES).where(pane.between(first, last))
         windows = _slide(stack([new.withColumn("touched", F.lit(True)), near]), reach)
         touched = windows.where("touched").withColumns(described)
-        _WINDOW_UPDATES.store(folder, summaries.with_latency_percentiles(touched))
+        WINDOW_UPDATES.store(folder, summaries.with_latency_percentiles(touched))
 
     needed = changes.select("observed_at", *VOLUME_KEY, LATENCY)
-    return output.start(needed, store, [_PANES, _WINDOW_UPDATES])
+    reducing = {
+        PANES: lambda panes: _merged(panes, _merges()).orderBy("pane"),
+        WINDOW_UPDATES: lambda updates: last_per(updates, _WINDOW_KEY, ["event_count"]),
+    }
+    return output.start(needed, store, reducing=reducing)
 
 
 def volume_windows(output: StreamOutput) -> DataFrame:
     """The newest figures of every window that `stream_change_volume` has stored."""
-    return output.upserted(_WINDOW_UPDATES, ["window_start", *VOLUME_KEY], ["event_count"])
+    return output.upserted(WINDOW_UPDATES, _WINDOW_KEY, ["event_count"])
+
+
+def _merges() -> dict[str, Column]:
+    return {"event_count": F.sum("event_count"), **summaries.merged_latency_summary()}
+
+
+def _merged(panes: DataFrame, merges: dict[str, Column]) -> DataFrame:
+    return panes.groupBy("pane", *VOLUME_KEY).agg(*[m.alias(name) for name, m in merges.items()])
 
 
 def _slide(panes: DataFrame, reach: int) -> DataFrame:
     """Each window that has events, named by its first `pane` and merged with the `reach` next."""
-    merges = {
-        "touched": F.max("touched"),
-        "event_count": F.sum("event_count"),
-        **summaries.merged_latency_summary(),
-    }
-    # A series has one row per pane and batch, however many events it has.
-    series = Window.partitionBy(*VOLUME_KEY).orderBy("pane")
+    merges, length = {"touched": F.max("touched"), **_merges()}, WINDOWS_PER_BLOCK * (reach + 1)
+    series = Window.partitionBy("block", *VOLUME_KEY).orderBy("pane")
     pane, gap, back = F.col("pane"), F.col("gap"), F.col("back")
+    # A pane near the start of its block also belongs to windows of the block before.
+    blocks = F.sequence(F.floor((pane - reach) / length), F.floor(pane / length))
     # Few bytes make much work here, so Spark is not left to choose the tasks by their size.
     tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Windows also start in the empty panes just before a filled one.
     filled_in = (
-        panes.repartition(tasks, *VOLUME_KEY)
+        _merged(panes, merges)
+        .withColumn("block", F.explode(blocks))
+        .repartition(tasks, "block", *VOLUME_KEY)
         .withColumn("gap", F.least(pane - F.lag(pane).over(series), F.lit(reach + 1)))
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.greatest(gap - 1, F.lit(0)))))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), gap - 1)))
         .withColumns({"pane": pane - back, **{n: F.when(back == 0, F.col(n)) for n in merges}})
     )
     merged = {name: merge.over(series.rangeBetween(0, reach)) for name, merge in merges.items()}
-    return filled_in.withColumns(merged).where(gap > 0)
+    return filled_in.withColumns(merged).where(F.floor(pane / length) == F.col("block"))

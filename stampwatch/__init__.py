@@ -1,7 +1,10 @@
 """Change detection and freshness analytics, on Spark, for tables that have no change feed."""
 
+from stampwatch.plans.live_views import publish_live_views, set_clock
+from stampwatch.plans.maintenance import maintain
 from stampwatch.plans.poll import poll_cycle
 from stampwatch.plans.replay import replay_captures
+from stampwatch.plans.replica import reconcile_replicas, replica_in_force, swap_replicas
 from stampwatch.plans.seed import seed
 from stampwatch.plans.setup import init_state, verify_access
 from stampwatch.plans.sweep import snapshot_sweep
@@ -15,12 +18,18 @@ __all__ = [
     "TableSpec",
     "build_session",
     "init_state",
+    "maintain",
     "parse_watch_list",
     "poll_cycle",
+    "publish_live_views",
+    "reconcile_replicas",
     "register_views",
     "replay_captures",
+    "replica_in_force",
     "seed",
+    "set_clock",
     "snapshot_sweep",
     "status_report",
+    "swap_replicas",
     "verify_access",
 ]

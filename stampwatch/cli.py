@@ -2,7 +2,6 @@
 
 import argparse
 from collections.abc import Sequence
-from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from stampwatch.functions.times import naive_utc, time_literal, utc_now
 from stampwatch.model import ERROR, RUN_LOG, STATE_TABLES
 from stampwatch.operators.runs import RUN_ORDER, TASK_KEY
 from stampwatch.operators.sequences import last_per
-from stampwatch.plans import maintenance, setup, views
+from stampwatch.plans import maintenance, replica, setup, views
 from stampwatch.plans.poll import poll_cycle
 from stampwatch.plans.replay import replay_captures
 from stampwatch.plans.reports import REPORTS, SOURCE_REPORTS, Inputs
@@ -77,10 +76,17 @@ def _watch(state: StateStore, args: argparse.Namespace) -> None:
 
 
 def _announce(state: StateStore, args: argparse.Namespace) -> None:
-    """Tell `serve` of the complete captures at a location that it does not know yet."""
-    for capture in service.captures_at(state.spark, args.captures):
-        with suppress(FileExistsError):
-            service.announce(_inbox(state, args), capture)
+    """Tell `serve` of the new captures at a location that have a later one after them."""
+    inbox = _inbox(state, args)
+    after = service.last_announced(inbox)
+    finished = service.finished_captures(state.spark, args.captures, after, args.closed)
+    service.announce(inbox, *finished)
+    print(f"{len(finished)} captures announced" + (f" after that of {after}" if after else ""))
+
+
+def _withdraw(state: StateStore, args: argparse.Namespace) -> None:
+    """Give up an announced capture that holds up `serve`."""
+    service.announce(_inbox(state, args), service.Capture(args.captured_at))
 
 
 def _replay(state: StateStore, args: argparse.Namespace) -> None:
@@ -121,9 +127,16 @@ def _sql(state: StateStore, args: argparse.Namespace) -> None:
 
 
 def _maintain(state: StateStore, args: argparse.Namespace) -> None:
-    """Apply retention, compact the logs, prune the seen keys, and list the replaced folders."""
-    maintenance.maintain(args.watch_list, state, args.as_of)
-    print(*maintenance.superseded_folders(state), sep="\n")
+    """Apply retention, compact the logs, prune the seen keys, and list the expired folders."""
+    grace = timedelta(hours=args.grace_hours)
+    print(*maintenance.maintain(args.watch_list, state, args.as_of, grace), sep="\n")
+
+
+def _swap(state: StateStore, args: argparse.Namespace) -> bool:
+    """Rebuild the downstream copies from their sources, and put each in force in one step."""
+    outcomes = replica.swap_replicas(args.watch_list, state, args.as_of)
+    _present(outcomes, args)
+    return not outcomes.where(F.isnotnull("error_msg")).isEmpty()
 
 
 def _repair(state: StateStore, args: argparse.Namespace) -> None:
@@ -135,7 +148,7 @@ def _repair(state: StateStore, args: argparse.Namespace) -> None:
 
 
 def _inbox(state: StateStore, args: argparse.Namespace) -> Folder:
-    return state.folder / "inbox" / args.table
+    return (state.folder / "inbox").for_table(args.table)
 
 
 def _table(args: argparse.Namespace) -> TableSpec:
@@ -190,6 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     option = command("announce", _announce)
     option("table")
     option("captures", help="a Parquet table of whole captures, told apart by captured_at")
+    option("--closed", action="store_true", help="nothing is being written: take the newest too")
+    option = command("withdraw", _withdraw)
+    option("table")
+    option("captured_at", type=_time)
     option = command("replay", _replay, watches=True)
     option("table")
     option("captures", help="a Parquet table of whole captures, told apart by captured_at")
@@ -203,7 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--watch-list", type=_watch_list, default=(), help="for reports that read the sources")
     option = command("sql", _sql)
     option("statement")
-    command("maintain", _maintain, watches=True)
+    option = command("maintain", _maintain, watches=True)
+    option("--grace-hours", type=float, default=24, help="how long readers may need old versions")
+    command("swap", _swap, watches=True)
     option = command("repair", _repair)
     option("what", choices=["zone-skew", "marks"])
     return parser

@@ -160,3 +160,4 @@ PK_SNAPSHOT = StateTable(
 )
 
 STATE_TABLES = (RUN_LOG, HEARTBEAT_LOG, WATERMARK_STATE, SEEN_PKS, CHANGE_LOG, PK_SNAPSHOT)
+LOGS = tuple(table for table in STATE_TABLES if table.is_log)

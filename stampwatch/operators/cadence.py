@@ -60,17 +60,8 @@ def cdc_ticks(heartbeats: DataFrame, after: datetime | None = None) -> DataFrame
     A table's first heartbeat never ticks, nor does one next to a null stamp. A fall is no tick,
     but the rise that follows it is.
     """
-    if after is None:
-        return _heartbeat_steps(heartbeats).drop("is_tick")
-    # Of the older heartbeats only each table's last one matters, so the rest are not shuffled.
-    start, observed_at = time_literal(after), F.col("observed_at")
-    tables = heartbeats.groupBy("target_table").agg(
-        F.max(F.when(observed_at <= start, observed_at)).alias("last_before"),
-        F.max(observed_at > start).alias("polled_since"),
-    )
-    needed_from = tables.where("polled_since").agg(F.least(F.min("last_before"), start)).scalar()
-    ticks = cdc_ticks(heartbeats.where(observed_at >= needed_from))
-    return ticks.where(F.col("tick_observed_at") > start)
+    ticks = _heartbeat_steps(heartbeats).drop("is_tick")
+    return ticks.where(F.col("tick_observed_at") > time_literal(after)) if after else ticks
 
 
 def cdc_cycles(ticks: DataFrame) -> DataFrame:

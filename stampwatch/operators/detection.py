@@ -72,12 +72,17 @@ def insert_window(rows: DataFrame, specs: WatchList, marks: Marks, as_of: dateti
     return rows.where(F.col("source_ts") > insert_window_start(specs, marks, as_of))
 
 
-def flagged_rows(rows: DataFrame, flags: Mapping[str, WatchList]) -> DataFrame:
-    """The rows, however old, that carry exactly a flag that is given for their table."""
+def has_flag(flags: Mapping[str, WatchList]) -> Column:
+    """Whether a row carries exactly a flag that is given for its table."""
     wanted = F.lit(False)
     for flag, specs in flags.items():
         wanted |= (F.col("cdc_status") == flag) & is_watched(specs)
-    return rows.where(wanted)
+    return wanted
+
+
+def flagged_rows(rows: DataFrame, flags: Mapping[str, WatchList]) -> DataFrame:
+    """The rows, however old, for which `has_flag` holds."""
+    return rows.where(has_flag(flags))
 
 
 def to_change_events(rows: DataFrame, change_type: Column, *also: Column) -> DataFrame:

@@ -58,6 +58,18 @@ def heartbeat_coverage(heartbeats: DataFrame) -> DataFrame:
     )
 
 
+def freshness_and_coverage(heartbeats: DataFrame) -> DataFrame:
+    """Each table's newest heartbeat, with the `n` and `first_seen` of `heartbeat_coverage`."""
+    others = ["max_source_ts", "row_count", "cdc_i_count", "cdc_u_count", "cdc_d_count"]
+    tables = heartbeats.groupBy("target_table").agg(
+        F.max(F.struct(*HEARTBEAT_ORDER, *others)).alias("newest"),
+        F.count("*").alias("n"),
+        F.min("observed_at").alias("first_seen"),
+    )
+    flat = tables.select("target_table", "newest.*", "n", "first_seen")
+    return flat.withColumn("staleness_sec", staleness())
+
+
 def source_stalls(heartbeats: DataFrame, threshold_sec: int = BREACH_SEC) -> DataFrame:
     """The episodes in which heartbeat after heartbeat found a table too stale."""
     stalls = streaks(

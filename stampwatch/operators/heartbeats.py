@@ -85,7 +85,7 @@ def watched_marks(marks: DataFrame, specs: WatchList) -> DataFrame:
     return (
         marks.where(is_watched(specs) & (F.col("watermark_column") == _mark_column(specs)))
         .groupBy("target_table")
-        .agg(F.max("last_seen_at").alias("mark"), F.max("updated_at").alias("mark_updated_at"))
+        .agg(F.max("last_seen_at").alias("mark"))
     )
 
 

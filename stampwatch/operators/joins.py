@@ -1,6 +1,7 @@
 """Joins that stay even when one key has most rows, and broadcast only what they have counted."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,15 +69,17 @@ def lookup_join(
 
 
 def narrowed_to(history: DataFrame, candidates: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop nearly all rows of `history` that match no candidate, if the candidates are few.
+    """Drop nearly all rows of `history` that match no candidate, for tables with few candidates.
 
     A poll usually checks a few new rows against a history of billions. An anti join can only
     broadcast the history, so it would shuffle all of it; this filters it during the scan instead.
-    With too many candidates to broadcast, the history is returned whole and the join shuffles.
-    The candidates are read once more to be counted, so they must not change meanwhile.
+    If the candidates are too many to broadcast, the tables that have most keep their whole
+    history. The candidates are read once more to be counted, so they must not change meanwhile.
     """
-    if candidates.count() > MAX_BROADCAST_HASHES:
-        return history
-    hashed = F.xxhash64(*on)
-    wanted = F.broadcast(candidates.select(hashed.alias("_wanted")))
-    return history.join(wanted, hashed == F.col("_wanted"), "left_semi")
+    counts = sorted(candidates.groupBy("target_table").count().collect(), key=lambda row: row[1])
+    totals = zip(counts, accumulate(count for _, count in counts), strict=True)
+    large = [table for (table, _), total in totals if total > MAX_BROADCAST_HASHES]
+    is_large, hashed = F.col("target_table").isin(large), F.xxhash64(*on)
+    wanted = F.broadcast(candidates.where(~is_large).select(hashed.alias("_wanted")))
+    narrowed = history.where(~is_large).join(wanted, hashed == F.col("_wanted"), "left_semi")
+    return narrowed.union(history.where(is_large)) if large else narrowed

@@ -112,6 +112,11 @@ def timestamp_profile(source: DataFrame, as_of: datetime) -> DataFrame:
     return stack(profiles) if profiles else profile("", time_literal(None)).limit(0)
 
 
+def holds_whole_numbers(source: DataFrame, name: str) -> bool:
+    kind = source.select(named_column(name)).schema[0].dataType
+    return isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and not kind.scale
+
+
 def key_inversion_rate(source: DataFrame, ids: Sequence[str], time: str) -> DataFrame:
     """For each 64-bit id column, how often time goes backwards from one id to the next.
 
@@ -120,9 +125,8 @@ def key_inversion_rate(source: DataFrame, ids: Sequence[str], time: str) -> Data
     on, and each merge compares just the edges of neighbouring ranges.
     """
     for name in ids:
-        kind = source.select(named_column(name)).schema[0].dataType
-        if not (isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and not kind.scale):
-            raise TypeError(f"{name} holds {kind.simpleString()}, not whole numbers")
+        if not holds_whole_numbers(source, name):
+            raise TypeError(f"the values of {name} are not whole numbers")
     rows = stack(
         source.select(
             F.lit(name).alias("key_column"),

@@ -11,16 +11,21 @@ from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
 from stampwatch.functions import named_column
-from stampwatch.functions.keys import all_filled, key_string
+from stampwatch.functions.keys import all_filled, key_string, row_hash
 from stampwatch.functions.times import parse_iso_stamp, seconds_between, time_literal
 from stampwatch.model import DELETE
 from stampwatch.operators.detection import keyed
+from stampwatch.operators.joins import lookup_join, sparse_salted_join
 from stampwatch.operators.sequences import last_per
 from stampwatch.sources.scan import scan_source
 from stampwatch.sources.watch_list import TableSpec, is_watched
+from stampwatch.state.folders import Keep
 
 ACCEPTED = "accepted"
 
+# The sides that have a row or value, as bits.
+_SOURCE, _REPLICA, _BOTH = 1, 2, 3
+
 
 def check_export(export: DataFrame, spec: TableSpec) -> DataFrame:
     """The export with `stamp_utc` and an `outcome`: null_key, bad_stamp or accepted."""
@@ -91,9 +96,8 @@ def plan_refresh(
     )
     live = last_per(versions, key, ["_stamp", "_new"])
 
-    last_load = replica.agg(F.coalesce(F.max("loaded_at"), time_literal(datetime.min))).scalar()
     changed = (
-        changes.where(is_watched([spec]) & (F.col("observed_at") > last_load))
+        _since_last_load(changes, replica, spec)
         .groupBy(F.col("row_pk").alias("_row_pk"))
         .agg(F.max("observed_at").alias("_changed_at"))
     )
@@ -110,3 +114,84 @@ def plan_refresh(
         F.when(merged.isNotNull(), action).alias("action"),
         merged.eqNullSafe(F.col("_new")).alias("in_sync"),
     )
+
+
+def shared_content(source: DataFrame, replica: DataFrame, spec: TableSpec) -> list[str]:
+    """The columns that both have, but for the key and what loads write; sorted, in lower case.
+
+    A status table's stamp and flag come from its loads, but a fact's event time is content.
+    """
+    bookkeeping = [] if spec.is_fact else [spec.ts_col, spec.status_col]
+    listed = [*spec.key_columns, *bookkeeping, "loaded_at"]
+    shared = {name.lower() for name in source.columns} & {name.lower() for name in replica.columns}
+    return sorted(shared - {name.lower() for name in listed})
+
+
+def reconcile(
+    source: DataFrame, replica: DataFrame, changes: DataFrame, spec: TableSpec, keep: Keep
+) -> DataFrame:
+    """Each key whose distinct rows of `shared_content` differ between a source and its copy.
+
+    Values compare exactly, by 64-bit hashes. `difference` is missing, extra or changed, and
+    `changed_columns` then names those whose sets of values differ. `logged` tells whether an
+    incremental refresh would touch the key.
+    """
+    content = shared_content(source, replica, spec)
+    key = key_string(*map(named_column, spec.key_columns)).alias("row_pk")
+    values = {f"value_{place}": named_column(name) for place, name in enumerate(content)}
+    both = stack(
+        rows.select(key, F.lit(side).alias("sides"), *[v.alias(n) for n, v in values.items()])
+        for side, rows in {_SOURCE: source, _REPLICA: replica}.items()
+    )
+    # The hash of each column, and last that of the whole row.
+    hashes = F.array(*[row_hash([name]) for name in values], row_hash(list(values))).alias("hashes")
+    sides, in_both = F.bit_or("sides").alias("sides"), F.col("sides") == _BOTH
+    versions = keep(keyed(both).groupBy("row_pk", hashes).agg(sides))
+    differing = keep(versions.where(~in_both).select("row_pk").distinct())
+    column = F.get(F.lit(content).cast("array<string>"), F.col("place"))
+    keys = (
+        lookup_join(versions, differing, ["row_pk"], "hashes", otherwise=sparse_salted_join)
+        .select("row_pk", "sides", F.posexplode("hashes").alias("place", "hash"))
+        .groupBy("row_pk", "place", "hash")
+        .agg(sides)
+        .groupBy("row_pk")
+        .agg(sides, F.sort_array(F.collect_set(F.when(~in_both, column))).alias("columns"))
+    )
+    logged = _since_last_load(changes, replica, spec).select("row_pk", F.lit(True).alias("logged"))
+    one_sided = F.when(F.col("sides") == _SOURCE, "missing").otherwise("extra")
+    return keys.join(logged.distinct(), "row_pk", "left").select(
+        F.lit(spec.name).alias("target_table"),
+        "row_pk",
+        F.when(in_both, "changed").otherwise(one_sided).alias("difference"),
+        F.when(in_both, F.array_join("columns", ",")).alias("changed_columns"),
+        F.isnotnull("logged").alias("logged"),
+    )
+
+
+def swap_summary(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row that compares the rows and keys of a copy before and after it was rebuilt."""
+    unflagged = TableSpec(spec.name, spec.key, spec.ts_col, stamp_zone=spec.stamp_zone)
+    rows = stack(
+        [
+            scan_source(old, unflagged).select("row_pk", F.lit(False).alias("new")),
+            scan_source(new, unflagged).withColumn("new", F.lit(True)),
+        ]
+    )
+    keys = rows.groupBy("row_pk").agg(
+        F.count_if(~F.col("new")).alias("before"),
+        F.count_if("new").alias("after"),
+        F.max("source_ts").alias("source_ts"),
+    )
+    return keys.agg(
+        F.lit(spec.name).alias("target_table"),
+        F.expr("nvl(sum(before), 0) AS rows_before"),
+        F.expr("nvl(sum(after), 0) AS rows_after"),
+        F.expr("count(row_pk) FILTER (WHERE before = 0) AS keys_added"),
+        F.expr("count(row_pk) FILTER (WHERE after = 0) AS keys_removed"),
+        F.max("source_ts").alias("max_source_ts"),
+    )
+
+
+def _since_last_load(changes: DataFrame, replica: DataFrame, spec: TableSpec) -> DataFrame:
+    last_load = replica.agg(F.coalesce(F.max("loaded_at"), time_literal(datetime.min))).scalar()
+    return changes.where(is_watched([spec]) & (F.col("observed_at") > last_load))

@@ -28,6 +28,13 @@ def daily_key_summaries(changes: DataFrame) -> DataFrame:
     )
 
 
+def merge_key_summaries(summaries: DataFrame) -> DataFrame:
+    """One row for all `daily_key_summaries` of a table and day."""
+    return summaries.groupBy("change_day", "target_table").agg(
+        F.sum("event_count").alias("event_count"), F.hll_union_agg("key_sketch").alias("key_sketch")
+    )
+
+
 def changed_keys(summaries: DataFrame, spans_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For each summarised day, the estimated distinct keys of the spans that end with it."""
     # This window sees one summary per calendar day.
@@ -80,6 +87,12 @@ def daily_latency_summaries(changes: DataFrame) -> DataFrame:
     return _by_table_and_day(changes.where(F.isnotnull(LATENCY))).agg(*latency_summary())
 
 
+def merge_latency_summaries(summaries: DataFrame) -> DataFrame:
+    """One row for all `daily_latency_summaries` of a table and day."""
+    merges = [merge.alias(name) for name, merge in merged_latency_summary().items()]
+    return summaries.groupBy("change_day", "target_table").agg(*merges)
+
+
 def monthly_latency(summaries: DataFrame) -> DataFrame:
     """Latency per month and table, and per month over all tables under the name `*`."""
     months = summaries.withColumn("month_start", F.trunc("change_day", "month"))

@@ -1,4 +1,7 @@
-"""Jobs that rewrite parts of the state. Each replaces a table in one step, and can be repeated."""
+"""Jobs that rewrite parts of the state. Each replaces a table in one step, and can be repeated.
+
+They wait for running polls and sweeps, and those wait for them.
+"""
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
-from stampwatch.functions.times import time_literal
+from stampwatch.functions.times import DAY, time_literal
 from stampwatch.model import (
     CHANGE_LOG,
     HEARTBEAT_LOG,
@@ -17,74 +20,96 @@ from stampwatch.model import (
     STATE_TABLES,
     WATERMARK_STATE,
 )
-from stampwatch.operators import heartbeats, upkeep
-from stampwatch.operators.sequences import trailing_window
-from stampwatch.operators.summaries import daily_key_summaries, daily_latency_summaries
+from stampwatch.operators import heartbeats, summaries, upkeep
+from stampwatch.operators.joins import lookup_join
 from stampwatch.operators.upkeep import RetentionPlan
+from stampwatch.plans.replica import replica_differences
 from stampwatch.session import in_parallel, together
 from stampwatch.sources.scan import scan_watch_set
 from stampwatch.sources.watch_list import WatchList
-from stampwatch.state.folders import Versions, materialize
-from stampwatch.state.store import Read, StateStore, in_storage_order
+from stampwatch.state.folders import Folder, Versions, materialize
+from stampwatch.state.layout import ARRIVAL, in_storage_order
+from stampwatch.state.store import PER_TABLE, POLLER, StateStore
+
+# For each kind of daily summary: how events give it, and how those of one table and day merge.
+DAILY_SUMMARIES: dict[str, tuple[Callable, Callable]] = {
+    "keys": (summaries.daily_key_summaries, summaries.merge_key_summaries),
+    "latency": (summaries.daily_latency_summaries, summaries.merge_latency_summaries),
+}
 
-DAILY_SUMMARIES = {"keys": daily_key_summaries, "latency": daily_latency_summaries}
+# How long a replaced version stays, for readers that began before it was replaced.
+GRACE_PERIOD = DAY
 
-# How long after it was observed an event may still reach the log.
-SETTLING_TIME = timedelta(days=3)
+_COUNTED = "counted"
 
 
-def maintain(specs: WatchList, state: StateStore, as_of: datetime) -> None:
-    """The daily upkeep. The change log is summarised before any of its events are dropped."""
-    apply_retention(state, as_of)
-    for kind, summarise in DAILY_SUMMARIES.items():
-        update_daily_summaries(summarise, state.read, as_of, daily_summaries(state, kind))
-    together(
-        lambda: compact_change_log(state, as_of),
-        lambda: prune_seen_keys(specs, state, as_of),
-        lambda: merge_small_files(state),
-    )
+def maintain(
+    specs: WatchList, state: StateStore, as_of: datetime, grace: timedelta = GRACE_PERIOD
+) -> list[str]:
+    """The daily upkeep; returns what `expire_versions` does.
+
+    Every event is counted in the tiers and the daily summaries before it can leave the log.
+    """
+    with state.turn() as state:
+        together(
+            lambda: apply_retention(state, as_of),
+            *[partial(update_daily_summaries, state, kind) for kind in DAILY_SUMMARIES],
+        )
+        together(
+            lambda: compact_change_log(state, as_of),
+            lambda: prune_seen_keys(specs, state, as_of),
+            lambda: merge_small_files(state),
+        )
+    return expire_versions(state, grace)
 
 
 def rebuild_marks(state: StateStore, as_of: datetime) -> DataFrame:
     """Upsert every mark from the heartbeat log. Returns all marks with the `action` taken."""
-    merged = materialize(
-        heartbeats.advance_watermarks(state.read(WATERMARK_STATE), state.read(HEARTBEAT_LOG), as_of)
-    )
-    state.replace(WATERMARK_STATE, merged)
+    with state.turn(POLLER) as state:
+        marks, readings = state.read(WATERMARK_STATE), state.read(HEARTBEAT_LOG)
+        merged = materialize(heartbeats.advance_watermarks(marks, readings, as_of))
+        state.replace(WATERMARK_STATE, lambda _: merged)
     return merged
 
 
 def compact_change_log(
     state: StateStore, as_of: datetime, detail: timedelta = RetentionPlan.detail
 ) -> None:
-    """Drop repeats and old detail from the change log. Run `apply_retention` first."""
-    state.rewrite(
-        CHANGE_LOG,
-        lambda log: in_storage_order(upkeep.compact_change_log(log, as_of, detail), CHANGE_LOG),
-    )
+    """Drop repeats and old detail from the change log. `maintain` counts them first."""
+    with state.turn() as state:
+        state.replace(
+            CHANGE_LOG,
+            lambda log: in_storage_order(upkeep.compact_change_log(log, as_of, detail), CHANGE_LOG),
+        )
 
 
 def merge_small_files(state: StateStore) -> None:
     """Rewrite the heartbeat and run logs, to which every poll adds tiny files, as large ones."""
-    logs = [HEARTBEAT_LOG, RUN_LOG]
-    in_parallel(lambda log: state.rewrite(log, partial(in_storage_order, log=log)), logs)
+    with state.turn() as state:
+        logs = [HEARTBEAT_LOG, RUN_LOG]
+        in_parallel(lambda log: state.replace(log, partial(in_storage_order, log=log)), logs)
 
 
 def prune_seen_keys(specs: WatchList, state: StateStore, as_of: datetime) -> None:
     """Drop repeated seen keys, and the fact keys that have left the lookback."""
     facts = [spec for spec in specs if spec.is_fact]
-    rows = scan_watch_set(state.spark, facts) if facts else None
-    state.rewrite(SEEN_PKS, lambda seen: upkeep.prune_seen_keys(seen, rows, facts, as_of))
+    with state.turn(POLLER) as state:
+        rows = scan_watch_set(state.spark, facts) if facts else None
+        state.replace(SEEN_PKS, lambda seen: upkeep.prune_seen_keys(seen, rows, facts, as_of))
 
 
 def repair_zone_skew(state: StateStore) -> DataFrame:
-    """Put right the latency and staleness figures that are whole hours off, and report them."""
+    """Put right the latency and staleness figures that are whole hours off, and report them.
 
-    def repair(log):
-        before = state.rewrite(log, partial(upkeep.repair_zone_skew, log=log))
-        return upkeep.zone_skew(before, log)
+    Tiers and summaries keep the figures that they counted, so repair before the first upkeep.
+    """
+    with state.turn() as state:
+
+        def repair(log):
+            before = state.replace(log, partial(upkeep.repair_zone_skew, log=log))
+            return upkeep.zone_skew(before, log)
 
-    return stack(in_parallel(repair, upkeep.TIMED_FIGURES))
+        return stack(in_parallel(repair, upkeep.TIMED_FIGURES))
 
 
 def apply_retention(
@@ -92,29 +117,26 @@ def apply_retention(
 ) -> None:
     """Store the change log as tiers: whole events, then hourly summaries, then daily ones.
 
-    The tiers note up to when they summarise. A later run adds only the events after that, so it
-    counts none twice, and keeps the figures of events that compaction has dropped in the meantime.
-    Backfill old captures before the first run, since events from before that time are not added.
+    Each run places the stored detail and the newly arrived events by their age, however long ago
+    those were observed. So each event counts once, also after compaction has dropped it.
     """
     tiers, detail_after = _retention_tiers(state), as_of - plan.detail
-    last = tiers.latest()
-    done_until = datetime.fromisoformat(tiers.notes(last)["until"]) if last else as_of - plan.daily
-    if detail_after < done_until:
-        raise ValueError(f"events up to {done_until} have already lost their detail")
-    changes = state.read(CHANGE_LOG, since=done_until)
-    observed_at = F.col("observed_at")
-    expired = changes.where(
-        (observed_at > time_literal(done_until)) & (observed_at <= time_literal(detail_after))
-    )
-    earlier = (last / "summaries").read(upkeep.SUMMARY_SCHEMA) if last else None
-    summaries = upkeep.summary_tiers(expired, earlier, as_of, plan)
-    detail = trailing_window(changes, "observed_at", as_of, plan.detail)
-    draft = tiers.draft()
-    together(
-        lambda: (draft / "detail").append(detail),
-        lambda: (draft / "summaries").append(summaries, partition_by=["tier"]),
-    )
-    tiers.commit(draft, until=detail_after.isoformat())
+    with state.turn() as state:
+        last = tiers.latest()
+        draft, earlier = tiers.draft_after(last), None
+        if last and detail_after < datetime.fromisoformat(until := tiers.notes(last)["until"]):
+            raise ValueError(f"events up to {until} have already lost their detail")
+        events = _newly_arrived(state, last, draft)
+        if last:
+            events = stack([events, (last / "detail").read(CHANGE_LOG.schema)])
+            earlier = (last / "summaries").read(upkeep.SUMMARY_SCHEMA)
+        is_detail = F.col("observed_at") > time_literal(detail_after)
+        rolled = upkeep.summary_tiers(events.where(~is_detail), earlier, as_of, plan)
+        together(
+            lambda: (draft / "detail").append(events.where(is_detail)),
+            lambda: (draft / "summaries").append(rolled, partition_by=["tier"]),
+        )
+        state.commit(tiers, draft, until=detail_after.isoformat())
 
 
 def retained_history(state: StateStore) -> DataFrame:
@@ -124,39 +146,54 @@ def retained_history(state: StateStore) -> DataFrame:
     return stack([detail, (version / "summaries").read(upkeep.SUMMARY_SCHEMA)])
 
 
-def update_daily_summaries(
-    summarise: Callable[[DataFrame], DataFrame], read: Read, as_of: datetime, stored: Versions
-) -> DataFrame:
-    """Summarise the days that were not yet settled at the last update, and keep all others.
+def update_daily_summaries(state: StateStore, kind: str) -> DataFrame:
+    """Merge the newly arrived events, of whatever day, into the `DAILY_SUMMARIES` of one kind."""
+    (summarise, merge), stored = DAILY_SUMMARIES[kind], _daily_versions(state, kind)
+    with state.turn() as state:
+        last = stored.latest()
+        draft = stored.draft_after(last)
+        days = summarise(_newly_arrived(state, last, draft))
+        if last:
+            days = merge(days.union((last / "days").read(days.schema)))
+        days = (draft / "days").store(days)
+        state.commit(stored, draft)
+    return days
 
-    So the summaries outlive the events, as long as they are updated before the log is compacted.
-    """
-    last = stored.latest()
-    if last is None:
-        days = summarise(read(CHANGE_LOG))
-    else:
-        since = datetime.fromisoformat(stored.notes(last)["settled_before"])
-        fresh = summarise(read(CHANGE_LOG, since=since))
-        days = fresh.union(last.read(fresh.schema).where(F.col("change_day") < since.date()))
-    return stored.replace(days, settled_before=(as_of - SETTLING_TIME).date().isoformat())
-
-
-def daily_summaries(state: StateStore, kind: str) -> Versions:
-    """Where a state keeps its `DAILY_SUMMARIES` of one kind."""
-    return Versions(state.folder / f"daily_{kind}")
+
+def daily_summaries(state: StateStore, kind: str) -> DataFrame:
+    """The stored `DAILY_SUMMARIES` of one kind."""
+    return (_daily_versions(state, kind).current() / "days").read()
 
 
-def superseded_folders(state: StateStore) -> list[str]:
-    """The folders that hold only replaced contents.
+def expire_versions(state: StateStore, grace: timedelta = GRACE_PERIOD) -> list[str]:
+    """Remove the versions that this process wrote and that were replaced at least `grace` ago.
 
-    Nothing here removes them, because a reader that started earlier may still need them.
+    That bounds the folder of a standing service. Such versions that other processes wrote are
+    only returned, for whoever administers the storage to remove.
     """
     stored = [
         *map(state.versions, STATE_TABLES),
-        *[daily_summaries(state, kind) for kind in DAILY_SUMMARIES],
+        *[versions for area in PER_TABLE for versions in state.all_table_versions(area)],
+        *[_daily_versions(state, kind) for kind in DAILY_SUMMARIES],
         _retention_tiers(state),
+        replica_differences(state),
     ]
-    return [path for versions in stored if versions.latest() for path in versions.superseded()]
+    expired = [folder for versions in stored for folder in versions.superseded(grace)]
+    return [folder.path for folder in expired if not folder.discard()]
+
+
+def _newly_arrived(state: StateStore, last: Folder | None, draft: Folder) -> DataFrame:
+    """The events that the `last` version has not counted. The draft notes all as counted."""
+    log = state.read_arrivals(CHANGE_LOG)
+    present = (draft / _COUNTED).store(log.select(ARRIVAL).distinct())
+    if last:
+        new = present.join((last / _COUNTED).read(present.schema), ARRIVAL, "left_anti")
+        log = lookup_join(log, new, [ARRIVAL], spread_by="change_id")
+    return log.drop(ARRIVAL)
+
+
+def _daily_versions(state: StateStore, kind: str) -> Versions:
+    return Versions(state.folder / f"daily_{kind}")
 
 
 def _retention_tiers(state: StateStore) -> Versions:

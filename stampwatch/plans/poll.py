@@ -11,10 +11,13 @@ from stampwatch.frames import stack
 from stampwatch.functions.times import time_literal
 from stampwatch.model import (
     CHANGE_LOG,
+    DELETE,
     HEARTBEAT_LOG,
+    INSERT,
     POLL_TASK,
     ROW_KEY,
     SEEN_PKS,
+    UPDATE,
     WATERMARK_STATE,
 )
 from stampwatch.operators import detection
@@ -27,11 +30,11 @@ from stampwatch.operators.heartbeats import (
 )
 from stampwatch.operators.joins import narrowed_to
 from stampwatch.plans.runs import RunResults, Step, as_tasks, finish, record_runs
-from stampwatch.session import attempt_each, together
+from stampwatch.session import together
 from stampwatch.sources.scan import read_source, scan_source
-from stampwatch.sources.watch_list import TableSpec, WatchList, per_table
+from stampwatch.sources.watch_list import WatchList, per_table
 from stampwatch.state.folders import Keep, scratch_space
-from stampwatch.state.store import StateStore
+from stampwatch.state.store import POLLER, Read, StateStore
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,8 @@ class Findings:
 def poll_cycle(specs: WatchList, state: StateStore, as_of: datetime) -> None:
     """Poll the watched tables: store their heartbeats, changes, new keys, marks and runs.
 
-    A table that cannot be read gets an ERROR run and nothing else; the others go on.
+    A table that cannot be read gets an ERROR run and nothing else; the others go on. A poll that
+    meets another, on whatever machine, waits for it.
     """
     finish(poll_steps(specs, state, as_of))
 
@@ -63,15 +67,18 @@ def poll_steps(specs: WatchList, state: StateStore, as_of: datetime) -> Iterator
     """
     spark = state.spark
     tasks = as_tasks(polls_at(spark, specs, as_of), POLL_TASK)
-    with scratch_space(spark) as keep, record_runs(state, tasks) as results:
+    with (
+        state.turn(POLLER) as state,
+        scratch_space(spark) as keep,
+        record_runs(state, tasks) as results,
+    ):
         yield Step.RUNS_OPENED
         marks = current_marks(state.read(WATERMARK_STATE), specs)
 
         def read_once(spec):
-            start = spec.window_start(marks.get(spec.name), as_of)
-            return keep(_digest(scan_source(read_source(spark, spec), spec), spec, start))
+            return keep(digest(scan_source(read_source(spark, spec), spec), [spec], marks, as_of))
 
-        digests, results.errors = attempt_each(read_once, specs)
+        digests = results.attempt(read_once, specs)
         if not digests:
             return
         readable = list(digests)
@@ -82,22 +89,20 @@ def poll_steps(specs: WatchList, state: StateStore, as_of: datetime) -> Iterator
         )
         window = detection.insert_window(rows, readable, marks, as_of)
         heartbeats, findings = together(
-            lambda: keep(readings), lambda: find_changes(rows, window, readable, state, keep)
+            lambda: keep(readings), lambda: find_changes(rows, window, readable, state.read, keep)
         )
         yield from store_findings(heartbeats, findings, state, as_of, results)
         yield from store_marks(heartbeats, state)
 
 
-def _digest(rows: DataFrame, spec: TableSpec, window_start: datetime) -> DataFrame:
+def digest(rows: DataFrame, specs: WatchList, marks: detection.Marks, as_of: datetime) -> DataFrame:
     """The rows that can give an event, and the rest folded into a keyless row per flag.
 
     Heartbeat, events and mark all derive from this. So a source is read once, and a load that
     lands during the poll cannot move the mark past rows that the detectors never saw.
     """
-    wanted = F.isnotnull("row_pk") & (
-        (F.col("source_ts") > time_literal(window_start))
-        | F.col("cdc_status").isin(list(spec.logged_flags))
-    )
+    in_window = F.col("source_ts") > detection.insert_window_start(specs, marks, as_of)
+    wanted = F.isnotnull("row_pk") & (in_window | detection.has_flag(detection.logged_flags(specs)))
     return (
         rows.groupBy(
             "target_table",
@@ -111,26 +116,33 @@ def _digest(rows: DataFrame, spec: TableSpec, window_start: datetime) -> DataFra
 
 
 def find_changes(
-    rows: DataFrame, window: DataFrame, specs: WatchList, state: StateStore, keep: Keep
+    rows: DataFrame, window: DataFrame, specs: WatchList, read: Read, keep: Keep
 ) -> Findings:
     """Run the detectors on observed rows, of which `window` are those in the insert window."""
-    seen, changes = state.read(SEEN_PKS), state.read(CHANGE_LOG)
+    unseen, flagged = together(
+        lambda: keep(unseen_keys(window, specs, read)),
+        lambda: keep(flagged_changes(rows, specs, read)),
+    )
+    inserts = unseen.where("NOT logged").drop("logged")
+    return Findings(detection.accumulate_seen_keys(unseen), stack([inserts, flagged]))
 
-    def find_unseen():
-        known = narrowed_to(detection.known_keys(seen, changes, specs), window, ROW_KEY)
-        return keep(detection.detect_unseen(window, known, specs))
 
-    def find_flagged():
-        flags = detection.logged_flags(specs)
-        # Flagged rows are many, but their stamps are few, and rebuilds retire the older ones.
-        load = ["target_table", "source_lastupdateddate"]
-        stamps = detection.flagged_rows(rows, flags).select("target_table", "source_ts").distinct()
-        relevant = narrowed_to(changes, stamps.toDF(*load), load)
-        return keep(detection.detect_flagged_changes(rows, relevant, flags))
+def unseen_keys(window: DataFrame, specs: WatchList, read: Read) -> DataFrame:
+    """`detect_unseen` for stored rows. It reads only these tables' keys and inserts."""
+    seen, inserts = read(SEEN_PKS, of=specs), read(CHANGE_LOG, of=specs, change_types=[INSERT])
+    known = narrowed_to(detection.known_keys(seen, inserts, specs), window, ROW_KEY)
+    return detection.detect_unseen(window, known, specs)
 
-    unseen, flagged = together(find_unseen, find_flagged)
-    inserts = unseen.where("NOT logged").drop("logged")
-    return Findings(detection.accumulate_seen_keys(unseen), stack([inserts, flagged]))
+
+def flagged_changes(rows: DataFrame, specs: WatchList, read: Read) -> DataFrame:
+    """The unlogged flags of stored rows. It reads only the status tables' updates and deletes."""
+    flags = detection.logged_flags(specs)
+    changes = read(CHANGE_LOG, of=flags[UPDATE], change_types=[UPDATE, DELETE])
+    # Flagged rows are many, but their stamps are few, and rebuilds retire the older ones.
+    load = ["target_table", "source_lastupdateddate"]
+    stamps = detection.flagged_rows(rows, flags).select("target_table", "source_ts").distinct()
+    relevant = narrowed_to(changes, stamps.toDF(*load), load)
+    return detection.detect_flagged_changes(rows, relevant, flags)
 
 
 def store_findings(
@@ -156,5 +168,5 @@ def store_findings(
 def store_marks(heartbeats: DataFrame, state: StateStore) -> Iterator[Step]:
     """Move each table's mark to the greatest stamp of its last heartbeat that has one."""
     stamped = heartbeats.where(F.isnotnull("max_source_ts"))
-    state.replace(WATERMARK_STATE, advance_watermarks(state.read(WATERMARK_STATE), stamped))
+    state.replace(WATERMARK_STATE, lambda marks: advance_watermarks(marks, stamped))
     yield Step.MARKS

@@ -1,4 +1,4 @@
-"""What the next poll and sweep would log, without writing anything.
+"""What the next poll and sweep would log, without writing to the state.
 
 Each function takes the scanned rows of the given tables, and `read` for the state.
 """
@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
-from stampwatch.model import CHANGE_LOG, PK_SNAPSHOT, ROW_KEY, SEEN_PKS, WATERMARK_STATE
+from stampwatch.model import CHANGE_LOG, DELETE, PK_SNAPSHOT, WATERMARK_STATE
 from stampwatch.operators import detection
 from stampwatch.operators.heartbeats import current_marks
-from stampwatch.operators.joins import narrowed_to
+from stampwatch.plans.poll import digest, find_changes, unseen_keys
+from stampwatch.session import together
 from stampwatch.sources.watch_list import WatchList, is_watched
+from stampwatch.state.folders import materialize, scratch_space
 from stampwatch.state.store import Read
 
 
 def pending_inserts(rows: DataFrame, read: Read, specs: WatchList, as_of: datetime) -> DataFrame:
     """The inserts that a poll at `as_of` would log."""
     marks = current_marks(read(WATERMARK_STATE), specs)
-    window = detection.observed(detection.insert_window(rows, specs, marks, as_of), as_of)
-    known = detection.known_keys(read(SEEN_PKS), read(CHANGE_LOG), specs)
-    return detection.detect_inserts(window, narrowed_to(known, window, ROW_KEY), specs)
+    window = materialize(detection.insert_window(rows, specs, marks, as_of))
+    unseen = unseen_keys(detection.observed(window, as_of), specs, read)
+    return unseen.where("NOT logged").drop("logged")
 
 
 def pending_silent_deletes(
@@ -30,19 +32,27 @@ def pending_silent_deletes(
 ) -> DataFrame:
     """The deletes that a sweep at `as_of` would log."""
     swept = [spec for spec in specs if spec.sweep]
-    expected = detection.observed(detection.stored_keys(read(PK_SNAPSHOT), swept), as_of)
+    expected = detection.observed(detection.stored_keys(read(PK_SNAPSHOT, of=swept), swept), as_of)
     found = detection.observed(rows.where(is_watched(swept)), as_of)
     absent = detection.compare_key_sets(expected, found).where(~F.col("present"))
-    return detection.detect_silent_deletes(absent, read(CHANGE_LOG), swept)
+    logged = read(CHANGE_LOG, of=swept, change_types=[DELETE])
+    return detection.detect_silent_deletes(absent, logged, swept)
 
 
 def pending_events(rows: DataFrame, read: Read, specs: WatchList, as_of: datetime) -> DataFrame:
-    """All events that a poll and a sweep at `as_of` would log."""
-    polled, flags = detection.observed(rows, as_of), detection.logged_flags(specs)
-    return stack(
-        [
-            pending_inserts(rows, read, specs, as_of),
-            detection.detect_flagged_changes(polled, read(CHANGE_LOG), flags),
-            pending_silent_deletes(rows, read, specs, as_of),
-        ]
-    )
+    """All events that a poll and a sweep at `as_of` would log.
+
+    Like those, it reads each source once, and the keys of a swept one once more.
+    """
+
+    def polled():
+        marks = current_marks(read(WATERMARK_STATE), specs)
+        with scratch_space(rows.sparkSession) as keep:
+            wanted = detection.observed(keep(digest(rows, specs, marks, as_of)), as_of)
+            window = detection.insert_window(wanted, specs, marks, as_of)
+            return find_changes(wanted, window, specs, read, materialize).events
+
+    def swept():
+        return materialize(pending_silent_deletes(rows, read, specs, as_of))
+
+    return stack(together(polled, swept))

@@ -11,17 +11,20 @@ from stampwatch.frames import stack
 from stampwatch.functions.times import shift_time, time_literal
 from stampwatch.model import (
     CHANGE_LOG,
+    DELETE,
     EVENT_IDENTITY,
+    HEARTBEAT_LOG,
     INITIAL_MARK,
     PK_SNAPSHOT,
     POLL_TASK,
     ROW_KEY,
+    SEEN_PKS,
     SWEEP_TASK,
     WATERMARK_STATE,
 )
 from stampwatch.operators import detection
 from stampwatch.operators.captures import CAPTURED_AT
-from stampwatch.operators.heartbeats import heartbeat, missed_window, watched_marks
+from stampwatch.operators.heartbeats import current_marks, heartbeat, missed_window
 from stampwatch.operators.joins import lookup_join
 from stampwatch.plans.poll import Findings, find_changes, store_findings, store_marks
 from stampwatch.plans.runs import Step, as_tasks, finish, record_runs
@@ -31,20 +34,28 @@ from stampwatch.session import together
 from stampwatch.sources.scan import scan_source
 from stampwatch.sources.watch_list import TableSpec
 from stampwatch.state.folders import Keep, scratch_space
-from stampwatch.state.store import StateStore
+from stampwatch.state.store import POLLER, REPLAYS, SWEEPER, StateStore
 
 SWEEP_EVERY_MINUTES = 5
 
 
+class CaptureOrderError(ValueError):
+    """A capture cannot be polled as if on time, because the state is already past it."""
+
+
 def replay_captures(
     captures: DataFrame, spec: TableSpec, state: StateStore, polls: DataFrame | None = None
 ) -> None:
     """Leave the state as if each capture had been polled at its `captured_at`.
 
     If the table has no mark yet, the earliest capture only seeds it. If the table is swept, so is
-    each capture taken in a minute that is a multiple of five. Captures from before the mark's last
-    update have been dealt with and are skipped, so a replay can be repeated or continued, and live
-    polls can take over from it. `polls` lists the captures, if some may have no rows.
+    each capture taken in a minute that is a multiple of five. Captures that an earlier replay
+    finished are skipped, so a replay can be repeated or continued, and live polls can take over
+    from it. `polls` lists the captures, if some may have no rows.
+
+    Raises:
+        CaptureOrderError: before any write, if the table was seeded, polled or swept later than a
+            capture that has not been polled. Replay such captures into a state of their own.
     """
     finish(replay_steps(captures, spec, state, polls))
 
@@ -59,20 +70,76 @@ def replay_steps(
     captures.
     """
     rows = scan_source(captures, spec, CAPTURED_AT)
-    with scratch_space(state.spark) as keep:
-        readings, stored = together(
+    with state.turn(POLLER, SWEEPER) as state, scratch_space(state.spark) as keep:
+        progress, observed_at = _Progress(state, spec), F.col("observed_at")
+        readings, marks = together(
             lambda: keep(heartbeat(rows, [spec], polls)),
-            watched_marks(state.read(WATERMARK_STATE), [spec]).first,
+            lambda: current_marks(state.read(WATERMARK_STATE), [spec]),
+        )
+        if spec.name not in marks and (baseline := readings.agg(F.min(observed_at)).first()[0]):
+            progress.note(baseline=baseline, until=baseline)
+            seed_from_rows(_captured(rows, baseline), [spec], state, baseline)
+        is_pending = observed_at > time_literal(progress.get("until") or datetime.min)
+        earliest, first, last = readings.agg(
+            F.min(observed_at), F.min(F.when(is_pending, observed_at)), F.max(observed_at)
+        ).first()
+        if spec.name in marks and earliest != first:
+            _require_polled(readings.where(~is_pending), earliest, progress, spec, state)
+        if first is None:
+            return
+        _require_nothing_later(readings, first, spec, state)
+        # An attempt that stopped may have moved the mark, so its restart uses the noted one.
+        if progress.get("first") != first:
+            progress.note(first=first, mark=marks.get(spec.name, INITIAL_MARK))
+        schedule = keep(_schedule(readings.where(is_pending), spec, progress.get("mark")))
+        yield from _run_schedule(schedule, rows, spec, state, keep)
+        progress.note(until=last)
+
+
+class _Progress:
+    """The times that replays of one table note, and that no other job touches.
+
+    They are the capture that was the `baseline`, the one `until` which all are finished, and the
+    `first` capture and the `mark` with which the newest attempt began.
+    """
+
+    def __init__(self, state: StateStore, spec: TableSpec):
+        self._state = state
+        self._versions = state.table_versions(REPLAYS, spec)
+        self._notes = self._versions.notes(self._versions.latest())
+
+    def get(self, name: str) -> datetime | None:
+        return datetime.fromisoformat(text) if (text := self._notes.get(name)) else None
+
+    def note(self, **times: datetime | None) -> None:
+        self._notes |= {name: time and time.isoformat() for name, time in times.items()}
+        self._state.commit(self._versions, self._versions.draft(), **self._notes)
+
+
+def _require_polled(
+    skipped: DataFrame, since: datetime, progress: _Progress, spec: TableSpec, state: StateStore
+) -> None:
+    is_baseline = F.col("observed_at").eqNullSafe(time_literal(progress.get("baseline")))
+    polled = state.read(HEARTBEAT_LOG, since, of=[spec])
+    if missed := skipped.where(~is_baseline).join(polled, "observed_at", "left_anti").first():
+        raise CaptureOrderError(
+            f"{spec.name}: the capture of {missed.observed_at} comes after later ones were polled"
+        )
+
+
+def _require_nothing_later(
+    readings: DataFrame, first: datetime, spec: TableSpec, state: StateStore
+) -> None:
+    """All that the state holds from the `first` pending capture on has to be of these captures."""
+    written = stack(
+        state.read(table, first, of=[spec]).select(F.col(table.time_column).alias("observed_at"))
+        for table in (HEARTBEAT_LOG, SEEN_PKS, PK_SNAPSHOT)
+    )
+    if other := written.distinct().join(readings, "observed_at", "left_anti").first():
+        raise CaptureOrderError(
+            f"{spec.name} was seeded, polled or swept at {other.observed_at},"
+            f" after its capture of {first}"
         )
-        if stored:
-            mark, done_until = stored.mark, stored.mark_updated_at or datetime.min
-        else:
-            mark, done_until = INITIAL_MARK, readings.agg(F.min("observed_at")).first()[0]
-            if done_until is None:
-                return
-            seed_from_rows(_captured(rows, done_until), [spec], state, done_until)
-        pending = readings.where(F.col("observed_at") > time_literal(done_until))
-        yield from _run_schedule(keep(_schedule(pending, spec, mark)), rows, spec, state, keep)
 
 
 def _captured(rows: DataFrame, moment: datetime) -> DataFrame:
@@ -105,8 +172,6 @@ def _run_schedule(
     poll_count, first_poll, first_sweep, last_sweep = schedule.agg(
         F.count("*"), F.min("observed_at"), F.min(sweep_time), F.max(sweep_time)
     ).first()
-    if not poll_count:
-        return
     timing = schedule.select("observed_at", "window_start", "swept", "next_sweep")
     polled = lookup_join(rows, timing, ["observed_at"], spread_by="row_pk", size=poll_count)
     tasks = [as_tasks(schedule, POLL_TASK), as_tasks(schedule.where("swept"), SWEEP_TASK)]
@@ -114,7 +179,7 @@ def _run_schedule(
     def find_deletes():
         return keep(_silent_deletes(polled, spec, state, first_sweep)) if first_sweep else None
 
-    with record_runs(state, stack(tasks), timed=False) as results:
+    with record_runs(state, stack(tasks)) as results:
         yield Step.RUNS_OPENED
         findings, deletes = together(
             lambda: _poll_findings(polled, spec, state, keep), find_deletes
@@ -144,7 +209,7 @@ def _poll_findings(polled: DataFrame, spec: TableSpec, state: StateStore, keep:
         )
     )
     window = rows.where(F.isnotnull("in_window_at")).withColumn("observed_at", rows.in_window_at)
-    return find_changes(rows, window, [spec], state, keep)
+    return find_changes(rows, window, [spec], state.read, keep)
 
 
 def _silent_deletes(
@@ -153,13 +218,15 @@ def _silent_deletes(
     """The deletes of all sweeps: each expects the keys that the sweep before it found."""
     swept = polled.where("swept")
     # A later snapshot comes from a stopped attempt at these captures, whose deletes are logged.
-    snapshot = state.read(PK_SNAPSHOT).where(F.col("snapshot_at") < time_literal(first_sweep))
+    is_earlier = F.col("snapshot_at") < time_literal(first_sweep)
+    snapshot = state.read(PK_SNAPSHOT, of=[spec]).where(is_earlier)
     expected = [
         detection.observed(detection.stored_keys(snapshot, [spec]), first_sweep),
         swept.select(*ROW_KEY, F.col("next_sweep").alias("observed_at")).dropna(),
     ]
     absent = detection.compare_key_sets(stack(expected), swept).where(~F.col("present"))
-    return detection.detect_silent_deletes(absent, state.read(CHANGE_LOG), [spec])
+    logged = state.read(CHANGE_LOG, of=[spec], change_types=[DELETE])
+    return detection.detect_silent_deletes(absent, logged, [spec])
 
 
 def _not_logged_by(deletes: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,14 +1,28 @@
-"""Jobs that load and refresh a downstream copy of a watched table."""
+"""Jobs that load, check and refresh the downstream copies of watched tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampwatch.operators.replica import ACCEPTED, check_export, plan_refresh
-from stampwatch.sources.watch_list import TableSpec
-from stampwatch.state.folders import Folder, Versions
+from stampwatch.frames import local_frame, stack
+from stampwatch.functions import named_column
+from stampwatch.functions.times import time_literal
+from stampwatch.model import CHANGE_LOG, TEXT, schema_of
+from stampwatch.operators.replica import (
+    ACCEPTED,
+    check_export,
+    plan_refresh,
+    reconcile,
+    swap_summary,
+)
+from stampwatch.session import attempt_each, in_parallel
+from stampwatch.sources.scan import read_source
+from stampwatch.sources.watch_list import TableSpec, WatchList
+from stampwatch.state.folders import Folder, Versions, scratch_space
+from stampwatch.state.store import REPLICAS, StateStore
 
 
 class LoadedExport(NamedTuple):
@@ -49,3 +63,50 @@ def refresh_replica(
     """
     merged = plan_refresh(source, replica, changes, spec, content).where(F.isnotnull("action"))
     return Versions(target).replace(merged)
+
+
+def replica_in_force(spec: TableSpec, state: StateStore) -> DataFrame:
+    """The copy that `swap_replicas` committed last, or else the one that the watch list names."""
+    swapped = state.table_versions(REPLICAS, spec).latest()
+    return (swapped or Folder(state.spark, spec.replica)).read()
+
+
+def reconcile_replicas(specs: WatchList, state: StateStore) -> DataFrame:
+    """Store and return the keys in which any table's copy differs from it; see `reconcile`."""
+    with scratch_space(state.spark) as keep:
+
+        def differences(spec):
+            source, changes = read_source(state.spark, spec), state.read(CHANGE_LOG, of=[spec])
+            return reconcile(source, replica_in_force(spec, state), changes, spec, keep)
+
+        found = stack(in_parallel(differences, [spec for spec in specs if spec.replica]))
+        return replica_differences(state).replace(found)
+
+
+def replica_differences(state: StateStore) -> Versions:
+    """Where `reconcile_replicas` stores its lists."""
+    return Versions(state.folder / "replica_differences")
+
+
+def swap_replicas(specs: WatchList, state: StateStore, as_of: datetime) -> DataFrame:
+    """Rebuild each table's copy in full, and put it in force in one step if no row is missing.
+
+    A copy keeps its columns and takes its source's types. A table that fails keeps its old copy
+    and stops no other. Returns each table's `swap_summary`, or its `error_msg`.
+    """
+
+    def swap(spec):
+        versions, old = state.table_versions(REPLICAS, spec), replica_in_force(spec, state)
+        source, draft = read_source(state.spark, spec), versions.draft()
+        loaded = source.withColumn("loaded_at", time_literal(as_of))
+        new = draft.store(loaded.select(*map(named_column, old.columns)))
+        if (written := new.count()) != (expected := source.count()):
+            raise OSError(f"the new copy has {written} rows, but its source has {expected}")
+        summary = swap_summary(old, new, spec)
+        versions.commit(draft)
+        return summary
+
+    summaries, errors = attempt_each(swap, [spec for spec in specs if spec.replica])
+    failed = [(spec.name, text) for spec, text in errors.items()]
+    failures = local_frame(state.spark, failed, schema_of(target_table=TEXT, error_msg=TEXT))
+    return stack([*summaries.values(), failures])

@@ -1,17 +1,21 @@
 """The reports on a state folder and its watched tables, by name."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from stampwatch.frames import stack
+from stampwatch.functions import named_column
+from stampwatch.functions.keys import key_string
 from stampwatch.functions.times import DAY, WEEK
 from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG, SEEN_PKS, WATERMARK_STATE
 from stampwatch.operators import (
     audit,
     blind_spots,
     cadence,
+    captures,
     clusters,
     co_refresh,
     freshness,
@@ -19,6 +23,7 @@ from stampwatch.operators import (
     key_search,
     latency,
     profiling,
+    replica,
     runs,
     strategy,
     summaries,
@@ -27,8 +32,10 @@ from stampwatch.operators.detection import Marks
 from stampwatch.operators.heartbeats import current_marks
 from stampwatch.plans import learning, maintenance
 from stampwatch.plans.preview import pending_events
-from stampwatch.sources.scan import each_source, scan_watch_set
-from stampwatch.sources.watch_list import WatchList
+from stampwatch.plans.replica import reconcile_replicas, replica_in_force
+from stampwatch.plans.trailing import heartbeats_for
+from stampwatch.sources.scan import each_source, read_source, scan_watch_set
+from stampwatch.sources.watch_list import TableSpec, WatchList
 from stampwatch.state.folders import work_folder
 from stampwatch.state.store import StateStore
 
@@ -69,6 +76,43 @@ class Inputs:
     def rows(self) -> DataFrame:
         return scan_watch_set(self.state.spark, self.specs)
 
+    @property
+    def copied(self) -> WatchList:
+        """The tables that have a downstream copy."""
+        return [spec for spec in self.specs if spec.replica]
+
+    @property
+    def captured(self) -> WatchList:
+        """The tables that have captures, with those in place of their rows."""
+        specs = (spec for spec in self.specs if spec.captures)
+        return [replace(s, location=s.captures, format="parquet", options={}) for s in specs]
+
+    @property
+    def drift(self) -> DataFrame | None:
+        """The `drift_shares` of the tables that have a copy, if there are any."""
+
+        def share(spec):
+            source, copy = read_source(self.state.spark, spec), replica_in_force(spec, self.state)
+            content = replica.shared_content(source, copy, spec)
+            changes = self.state.read(CHANGE_LOG, of=[spec])
+            refresh = replica.plan_refresh(source, copy, changes, spec, content)
+            return strategy.drift_shares(refresh, spec)
+
+        return stack(map(share, self.copied)) if self.copied else None
+
+
+def _key_inversions(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """`key_inversion_rate` for those of a table's key columns that hold whole numbers."""
+    ids = [name for name in spec.key_columns if profiling.holds_whole_numbers(rows, name)]
+    return profiling.key_inversion_rate(rows, ids, spec.ts_col) if ids else rows.select().limit(0)
+
+
+def _content_changes(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """`detect_content_changes` under column names that all tables share."""
+    edits = captures.detect_content_changes(rows, spec)
+    key = key_string(*map(named_column, spec.key_columns)).alias("row_pk")
+    return edits.select(key, "captured_at", "prev_captured_at", "old_hash", "new_hash")
+
 
 Report = Callable[[Inputs], DataFrame]
 
@@ -80,7 +124,9 @@ STATE_REPORTS: dict[str, Report] = {
     "source_regressions": lambda on: freshness.source_regressions(on.heartbeats),
     "cdc_cycles": lambda on: cadence.cdc_cycles(cadence.cdc_ticks(on.heartbeats)),
     "refresh_cycle_distribution": lambda on: cadence.refresh_cycle_distribution(on.heartbeats),
-    "business_hours_slowdown": lambda on: cadence.business_hours_slowdown(on.heartbeats, on.as_of),
+    "business_hours_slowdown": lambda on: cadence.business_hours_slowdown(
+        heartbeats_for(on.state.read, on.as_of - WEEK, cycles=True), on.as_of
+    ),
     "adaptive_missed_windows": lambda on: cadence.adaptive_missed_windows(on.heartbeats),
     "publish_delay": lambda on: cadence.publish_delay(on.heartbeats),
     "poll_interval_sizing": lambda on: cadence.poll_interval_sizing(on.heartbeats),
@@ -92,10 +138,10 @@ STATE_REPORTS: dict[str, Report] = {
     "key_lifecycle": lambda on: history.key_lifecycle(on.changes),
     "hot_rows_approx": lambda on: summaries.hot_rows(on.changes),
     "changed_keys_approx": lambda on: summaries.changed_keys(
-        maintenance.daily_summaries(on.state, "keys").current().read()
+        maintenance.daily_summaries(on.state, "keys")
     ),
     "latency_rollup_approx": lambda on: summaries.monthly_latency(
-        maintenance.daily_summaries(on.state, "latency").current().read()
+        maintenance.daily_summaries(on.state, "latency")
     ),
     "learned_latency_limits": lambda on: learning.backtest_latency_limits(
         on.changes, on.as_of - WEEK, work_folder(on.state.spark, "latency-limits")
@@ -115,7 +161,7 @@ STATE_REPORTS: dict[str, Report] = {
         on.heartbeats, on.week_of_changes, on.as_of
     ),
     "refresh_bucket_choice": lambda on: strategy.choose_refresh_strategy(
-        on.heartbeats, on.week_of_changes, on.as_of
+        on.heartbeats, on.week_of_changes, on.as_of, on.drift
     ),
     "refresh_profile_clusters": lambda on: clusters.refresh_profile_clusters(
         on.heartbeats, on.changes
@@ -153,6 +199,17 @@ SOURCE_REPORTS: dict[str, Report] = {
     "timestamp_profile": lambda on: each_source(
         on.state.spark, on.specs, lambda rows, _: profiling.timestamp_profile(rows, on.as_of)
     ),
+    "key_inversion_rate": lambda on: each_source(on.state.spark, on.specs, _key_inversions),
+    "detect_content_changes": lambda on: each_source(on.state.spark, on.captured, _content_changes),
+    "capture_transitions": lambda on: each_source(
+        on.state.spark, on.captured, captures.capture_transitions
+    ),
+    "replica_drift": lambda on: each_source(
+        on.state.spark,
+        on.copied,
+        lambda rows, spec: replica.replica_drift(rows, replica_in_force(spec, on.state), spec),
+    ),
+    "replica_reconciliation": lambda on: reconcile_replicas(on.specs, on.state),
 }
 
 REPORTS = STATE_REPORTS | SOURCE_REPORTS

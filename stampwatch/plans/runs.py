@@ -3,7 +3,7 @@
 import logging
 import time
 import uuid
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -15,8 +15,8 @@ from stampwatch.frames import stack
 from stampwatch.functions.keys import stable_id
 from stampwatch.model import ERROR, OK, POLL_TASK, RUN_LOG, RUNNING, SWEEP_TASK
 from stampwatch.operators.detection import is_silent_delete
-from stampwatch.session import error_text
-from stampwatch.sources.watch_list import TableSpec, per_table
+from stampwatch.session import Result, attempt_each, error_text
+from stampwatch.sources.watch_list import TableSpec, WatchList, per_table
 from stampwatch.state.store import StateStore
 
 log = logging.getLogger(__name__)
@@ -58,11 +58,28 @@ class RunResults:
         events: the events that it appended to the change log.
         heartbeats: its heartbeats, with `possible_missed_window`.
         errors: why tables could not be read.
+        seconds: how long each table's own source took.
     """
 
     events: list[DataFrame] = field(default_factory=list)
     heartbeats: DataFrame | None = None
     errors: dict[TableSpec, str] = field(default_factory=dict)
+    seconds: dict[str, float] = field(default_factory=dict)
+
+    def attempt(
+        self, work: Callable[[TableSpec], Result], specs: WatchList
+    ) -> dict[TableSpec, Result]:
+        """Work on all sources at once, noting each one's time and error. Returns the results."""
+
+        def timed(spec):
+            began = time.monotonic()
+            try:
+                return work(spec)
+            finally:
+                self.seconds[spec.name] = time.monotonic() - began
+
+        done, self.errors = attempt_each(timed, specs)
+        return done
 
 
 def as_tasks(polls: DataFrame, task_kind: str) -> DataFrame:
@@ -71,13 +88,12 @@ def as_tasks(polls: DataFrame, task_kind: str) -> DataFrame:
 
 
 @contextmanager
-def record_runs(state: StateStore, tasks: DataFrame, timed: bool = True) -> Iterator[RunResults]:
+def record_runs(state: StateStore, tasks: DataFrame) -> Iterator[RunResults]:
     """Open a RUNNING run per task, and close the same runs when the block ends.
 
     An exception closes them as failed. A process that is killed leaves them RUNNING; its restart
-    opens new ones, whose ids sort later. Runs that are not `timed` finish when they start.
+    opens new ones, whose ids sort later. A run lasts as long as the `attempt` on its own source.
     """
-    began = time.monotonic()
     unique = stable_id(F.lit(uuid.uuid4().hex), "target_table", "task_kind", "observed_at")
     run_id = F.concat(F.lit(f"{time.time_ns():016x}-"), F.substring(unique, 1, 19))
 
@@ -86,7 +102,8 @@ def record_runs(state: StateStore, tasks: DataFrame, timed: bool = True) -> Iter
         state.append(RUN_LOG, named)
 
     def close(error):
-        runtime = F.expr(f"INTERVAL {time.monotonic() - began if timed else 0:.3f} SECONDS")
+        seconds = per_table({name: F.lit(taken) for name, taken in results.seconds.items()})
+        runtime = F.make_dt_interval(secs=F.coalesce(seconds, F.lit(0.0)))
         closed = _outcomes(tasks, results, error)
         store(closed.withColumn("finished_at", F.col("observed_at") + runtime))
 

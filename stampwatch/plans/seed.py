@@ -11,7 +11,7 @@ from stampwatch.plans.sweep import replace_key_snapshot
 from stampwatch.session import together
 from stampwatch.sources.scan import scan_watch_set
 from stampwatch.sources.watch_list import WatchList
-from stampwatch.state.store import StateStore
+from stampwatch.state.store import POLLER, SWEEPER, StateStore
 
 
 def seed(specs: WatchList, state: StateStore, as_of: datetime) -> None:
@@ -25,8 +25,11 @@ def seed(specs: WatchList, state: StateStore, as_of: datetime) -> None:
 
 def seed_from_rows(rows: DataFrame, specs: WatchList, state: StateStore, as_of: datetime) -> None:
     """`seed` for rows that are scanned already. Marks come last: a table with one is seeded."""
-    together(
-        lambda: state.append(SEEN_PKS, seed_seen_keys(rows, state.read(SEEN_PKS), specs, as_of)),
-        lambda: replace_key_snapshot(rows, [spec for spec in specs if spec.sweep], state, as_of),
-    )
-    state.append(WATERMARK_STATE, init_watermarks(state.read(WATERMARK_STATE), specs, as_of))
+    swept = [spec for spec in specs if spec.sweep]
+    with state.turn(POLLER, SWEEPER) as state:
+        missing = seed_seen_keys(rows, state.read(SEEN_PKS, of=specs), specs, as_of)
+        together(
+            lambda: state.append(SEEN_PKS, missing),
+            lambda: replace_key_snapshot(rows, swept, state, as_of),
+        )
+        state.append(WATERMARK_STATE, init_watermarks(state.read(WATERMARK_STATE), specs, as_of))

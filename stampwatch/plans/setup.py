@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stampwatch.frames import local_frame, stack
+from stampwatch.functions.keys import row_hash
 from stampwatch.functions.times import time_literal
 from stampwatch.model import (
     CHANGE_LOG,
@@ -26,7 +27,8 @@ from stampwatch.model import (
 from stampwatch.session import attempt_each, in_parallel
 from stampwatch.sources.scan import read_source, scan_source
 from stampwatch.sources.watch_list import WatchList
-from stampwatch.state.store import StateStore
+from stampwatch.state.layout import ARRIVAL
+from stampwatch.state.store import VERIFIER, StateStore
 
 # What the access check calls itself in the run log, and how much of an error it reports.
 VERIFY_TARGET = "verify-role"
@@ -66,14 +68,34 @@ def load_state(
 ) -> dict[str, int]:
     """Append every row of an existing state, repeats included; returns the rows added per table.
 
-    A table that has rows already is left alone, so a load can be repeated after a stop.
+    A load is named by a checksum of its rows. Only the very same rows are not appended again, so
+    a load can be repeated after a stop.
     """
+    done = state.folder / "loads"
 
-    def load(table):
-        is_new = state.read(table).isEmpty()
-        return table.name, append_log(state, table, existing[table], as_of) if is_new else 0
+    def load(state, table):
+        rows = existing[table]
+        given = [name for name in table.columns if name in map(str.lower, rows.columns)]
+        count, checksum = _count_and_checksum(rows.select(*given))
+        load_id = f"{table.name}-{count}-{checksum % 2**64:016x}"
+        if (done / load_id).exists():
+            return table.name, 0
+        # A load that stopped just after its append has left its rows, but not its note.
+        is_new = state.read_arrivals(table).where(F.col(ARRIVAL) == load_id).isEmpty()
+        if is_new:
+            state.append(table, stamp_defaults(rows, table, as_of), arrival=load_id)
+        done.publish(load_id, b"")
+        return table.name, count if is_new else 0
 
-    return dict(in_parallel(load, existing))
+    with state.turn() as own:
+        return dict(in_parallel(partial(load, own), existing))
+
+
+def _count_and_checksum(rows: DataFrame) -> tuple[int, int]:
+    """Unlike a count, which Parquet answers from its footers, this reads every value."""
+    total = F.sum(row_hash(rows.columns).cast("decimal(38)"))
+    count, checksum = rows.agg(F.count("*"), total).first()
+    return count, int(checksum or 0)
 
 
 def describe_state(state: StateStore) -> DataFrame:
@@ -93,8 +115,8 @@ def describe_state(state: StateStore) -> DataFrame:
 def table_row_counts(
     spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]
 ) -> DataFrame:
-    """Open and count each table. One that fails gives its error instead, and stops no other."""
-    counts, errors = attempt_each(lambda name: tables[name]().count(), tables)
+    """Read and count each table. One that fails gives its error instead, and stops no other."""
+    counts, errors = attempt_each(lambda name: _count_and_checksum(tables[name]())[0], tables)
     passed = [(name, True, count, None) for name, count in counts.items()]
     failed = [(name, False, None, text[:MAX_CHECK_ERROR_CHARS]) for name, text in errors.items()]
     return local_frame(spark, passed + failed, CHECKS_SCHEMA)
@@ -114,7 +136,8 @@ def verify_access(specs: WatchList, state: StateStore, as_of: datetime) -> DataF
         run_id = str(uuid.uuid4())
         columns = schema_of(run_id=TEXT, target_table=TEXT, task_kind=TEXT, status=TEXT)
         run = local_frame(spark, [(run_id, VERIFY_TARGET, VERIFY_TASK, OK)], columns)
-        state.as_writer("verify").append(RUN_LOG, stamp_defaults(run, RUN_LOG, as_of))
+        with state.turn(VERIFIER) as own:
+            own.append(RUN_LOG, stamp_defaults(run, RUN_LOG, as_of))
         if state.read(RUN_LOG, as_of, inherited=False).where(F.col("run_id") == run_id).isEmpty():
             raise OSError("the run that was just written cannot be read back")
         return state.read(RUN_LOG)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from stampwatch.frames import stack
-from stampwatch.model import CHANGE_LOG, PK_SNAPSHOT, SWEEP_TASK
+from stampwatch.model import CHANGE_LOG, DELETE, PK_SNAPSHOT, SWEEP_TASK
 from stampwatch.operators.detection import (
     compare_key_sets,
     detect_silent_deletes,
@@ -16,10 +16,11 @@ from stampwatch.operators.detection import (
 )
 from stampwatch.operators.heartbeats import polls_at
 from stampwatch.plans.runs import Step, as_tasks, finish, record_runs
-from stampwatch.session import attempt_each
+from stampwatch.session import in_parallel
 from stampwatch.sources.scan import read_source, scan_source
 from stampwatch.sources.watch_list import WatchList, is_watched
-from stampwatch.state.store import StateStore
+from stampwatch.state.folders import scratch_space
+from stampwatch.state.store import SNAPSHOTS, SWEEPER, StateStore
 
 _PRESENT, _ABSENT = "present=true", "present=false"
 
@@ -27,7 +28,8 @@ _PRESENT, _ABSENT = "present=true", "present=false"
 def snapshot_sweep(specs: WatchList, state: StateStore, as_of: datetime) -> None:
     """Log the keys that have left the swept tables since their snapshots, then renew those.
 
-    A table that cannot be read gets an ERROR run and keeps its snapshot; the others go on.
+    A table that cannot be read gets an ERROR run and keeps its snapshot; the others go on. A sweep
+    runs beside polls, and waits for another sweep.
     """
     finish(sweep_steps(specs, state, as_of))
 
@@ -39,47 +41,55 @@ def sweep_steps(specs: WatchList, state: StateStore, as_of: datetime) -> Iterato
     of its new snapshot, and the absent ones. The draft is committed only after the deletes are
     logged, so a restart compares against the old snapshot again and loses nothing.
     """
-    state = state.as_writer("sweep")
     spark, swept = state.spark, [spec for spec in specs if spec.sweep]
-    with record_runs(state, as_tasks(polls_at(spark, swept, as_of), SWEEP_TASK)) as results:
+    tasks = as_tasks(polls_at(spark, swept, as_of), SWEEP_TASK)
+    with (
+        state.turn(SWEEPER) as state,
+        scratch_space(spark) as keep,
+        record_runs(state, tasks) as results,
+    ):
         yield Step.RUNS_OPENED
-        snapshot, draft = state.read(PK_SNAPSHOT), state.versions(PK_SNAPSHOT).draft()
 
         def split_keys(spec):
             rows = observed(scan_source(read_source(spark, spec), spec), as_of)
-            keys = compare_key_sets(observed(stored_keys(snapshot, [spec]), as_of), rows)
-            folder = draft / f"table-{swept.index(spec)}"
-            folder.append(_as_snapshot(keys), partition_by=["present"])
-            (folder / _PRESENT).create()
-            (folder / _ABSENT).create()
-            return folder
-
-        folders, results.errors = attempt_each(split_keys, swept)
-        if not folders:
+            expected = observed(stored_keys(state.read(PK_SNAPSHOT, of=[spec]), [spec]), as_of)
+            draft = state.table_versions(SNAPSHOTS, spec).draft()
+            draft.append(_as_snapshot(compare_key_sets(expected, rows)), partition_by=["present"])
+            (draft / _PRESENT).create()
+            (draft / _ABSENT).create()
+            return draft
+
+        drafts = results.attempt(split_keys, swept)
+        if not drafts:
             return
         yield Step.SNAPSHOT_DRAFTED
 
-        readable = list(folders)
-        absent = stack((folder / _ABSENT).read(PK_SNAPSHOT.schema) for folder in folders.values())
+        readable = list(drafts)
+        absent = stack((draft / _ABSENT).read(PK_SNAPSHOT.schema) for draft in drafts.values())
         gone = observed(stored_keys(absent, readable), as_of)
-        deletes = detect_silent_deletes(gone, state.read(CHANGE_LOG), readable)
-        events = (draft / "deletes").store(deletes)
+        logged = state.read(CHANGE_LOG, of=readable, change_types=[DELETE])
+        events = keep(detect_silent_deletes(gone, logged, readable))
         state.append(CHANGE_LOG, events)
         results.events.append(events)
         yield Step.SILENT_DELETES
 
-        parts = [f"{folder.name}/{_PRESENT}" for folder in folders.values()]
-        state.replace(PK_SNAPSHOT, snapshot.where(~is_watched(readable)), draft, parts)
+        for spec, draft in drafts.items():
+            state.commit_snapshot(spec, draft, _PRESENT)
         yield Step.SNAPSHOT
 
 
 def replace_key_snapshot(
     rows: DataFrame, specs: WatchList, state: StateStore, as_of: datetime
 ) -> None:
-    """Make the keys of the scanned rows these tables' snapshots. Other tables keep theirs."""
-    if specs:
-        keys = _as_snapshot(observed(distinct_keys(rows.where(is_watched(specs))), as_of))
-        state.replace(PK_SNAPSHOT, stack([keys, state.read(PK_SNAPSHOT).where(~is_watched(specs))]))
+    """Make the keys of the scanned rows these tables' snapshots. No other table's is touched."""
+
+    def replace(spec):
+        keys = _as_snapshot(observed(distinct_keys(rows.where(is_watched([spec]))), as_of))
+        draft = state.table_versions(SNAPSHOTS, spec).draft()
+        (draft / _PRESENT).append(keys)
+        state.commit_snapshot(spec, draft, _PRESENT)
+
+    in_parallel(replace, specs)
 
 
 def _as_snapshot(keys: DataFrame) -> DataFrame:

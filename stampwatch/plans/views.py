@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
 from stampwatch.functions.text import TABLE_NAME_WIDTH, TASK_KIND_WIDTH, labelled, padded, shown
-from stampwatch.functions.times import DAY
+from stampwatch.functions.times import DAY, WEEK
 from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG
 from stampwatch.operators import cadence, freshness, latency, runs
+from stampwatch.plans.trailing import heartbeats_for
 from stampwatch.state.store import Read
 
 SECTIONS = ["freshness", "coverage", "volume", "health", "runs"]
+SHOWN_RUNS = 10
 
 
 def register_views(read: Read, as_of: datetime) -> list[str]:
     """Publish the seven standing reports as temporary views, and return their names.
 
-    They show the state as it is now, seen from `as_of`. Publishing again replaces them.
+    They show the state as it is now, seen from `as_of`. Publishing again replaces them; for views
+    that stay current by themselves, see `publish_live_views`.
     """
     heartbeats, changes = read(HEARTBEAT_LOG), read(CHANGE_LOG, since=as_of - DAY)
+    week = heartbeats_for(read, as_of - WEEK)
     views = {
         "current_freshness": freshness.current_freshness(heartbeats),
         "cdc_ticks": cadence.cdc_ticks(heartbeats),
-        "cdc_interval_by_table_24h": cadence.cdc_interval_by_table(heartbeats, as_of),
-        "cdc_interval_by_hour_of_day_et": cadence.cdc_interval_by_hour(heartbeats, as_of),
+        "cdc_interval_by_table_24h": cadence.cdc_interval_by_table(week, as_of),
+        "cdc_interval_by_hour_of_day_et": cadence.cdc_interval_by_hour(week, as_of),
         "change_volume_24h": latency.change_volume(changes, as_of),
         "lag_breaches": latency.lag_breaches(changes, as_of),
         "run_health_24h": runs.run_health(read(RUN_LOG, since=as_of - DAY), as_of),
@@ -37,17 +41,16 @@ def register_views(read: Read, as_of: datetime) -> list[str]:
 
 def status_report(read: Read, as_of: datetime) -> DataFrame:
     """The lines of five sections, in order, each as text and with its main figures as columns."""
-    heartbeats, since = read(HEARTBEAT_LOG), as_of - DAY
+    since = as_of - DAY
     summaries = [
-        _freshness_lines(freshness.current_freshness(heartbeats)),
-        _coverage_lines(freshness.heartbeat_coverage(heartbeats)),
+        _heartbeat_lines(freshness.freshness_and_coverage(read(HEARTBEAT_LOG))),
         _volume_lines(latency.change_volume(read(CHANGE_LOG, since=since), as_of)),
         _health_lines(runs.run_health(read(RUN_LOG, since=since), as_of)),
     ]
     # A section has a few lines per watched table, whatever the size of the logs.
     in_section = Window.partitionBy("section").orderBy("target_table", "kind", "status")
     numbered = stack(summaries).withColumn("line_no", F.row_number().over(in_section))
-    newest_runs = runs.recent_runs(read(RUN_LOG)).selectExpr(
+    newest_runs = runs.recent_runs(read(RUN_LOG, newest_runs=SHOWN_RUNS), SHOWN_RUNS).selectExpr(
         "'runs' AS section",
         "line_no",
         "target_table",
@@ -62,28 +65,25 @@ def status_report(read: Read, as_of: datetime) -> DataFrame:
     return stack([newest_runs, numbered]).orderBy(section_no, "line_no")
 
 
-def _freshness_lines(report: DataFrame) -> DataFrame:
+def _heartbeat_lines(report: DataFrame) -> DataFrame:
+    """Each table's line in the first two sections, from one scan."""
     flag_counts = F.concat_ws("/", *map(shown, ["cdc_i_count", "cdc_u_count", "cdc_d_count"]))
-    return _section(
+    fresh = _line(
         "freshness",
-        report,
         labelled(stamp="max_source_ts", stale_sec="staleness_sec"),
         labelled(rows="row_count", iud=flag_counts),
         n="row_count",
         line_ts="max_source_ts",
         seconds="staleness_sec",
     )
-
-
-def _coverage_lines(report: DataFrame) -> DataFrame:
-    text = labelled(heartbeats="n", first="first_seen", last="last_seen")
-    return _section("coverage", report, text, n="n", line_ts="last_seen")
+    span = labelled(heartbeats="n", first="first_seen", last="observed_at")
+    covered = _line("coverage", span, n="n", line_ts="observed_at", seconds="bigint(NULL)")
+    return report.select(F.inline(F.array(F.struct(fresh), F.struct(covered))))
 
 
 def _volume_lines(report: DataFrame) -> DataFrame:
-    return _section(
+    line = _line(
         "volume",
-        report,
         F.col("change_type"),
         labelled(events="event_count"),
         labelled(p50_sec="p50_latency_sec", p95_sec="p95_latency_sec", max_sec="max_latency_sec"),
@@ -91,12 +91,12 @@ def _volume_lines(report: DataFrame) -> DataFrame:
         n="event_count",
         seconds="max_latency_sec",
     )
+    return report.select(line)
 
 
 def _health_lines(report: DataFrame) -> DataFrame:
-    return _section(
+    line = _line(
         "health",
-        report,
         padded("task_kind", TASK_KIND_WIDTH),
         F.col("status"),
         labelled(runs="run_count", changes="total_changes_logged"),
@@ -107,13 +107,14 @@ def _health_lines(report: DataFrame) -> DataFrame:
         n="run_count",
         seconds="max_runtime_sec",
     )
+    return report.select(line)
 
 
-def _section(name: str, report: DataFrame, *text: Column, **figures: str) -> DataFrame:
-    """A report's rows as lines of this `text`, with the columns that `figures` name."""
-    return report.select(
-        F.lit(name).alias("section"),
-        "target_table",
-        *[F.col(column).alias(figure) for figure, column in figures.items()],
+def _line(section: str, *text: Column, **figures: str) -> list[Column]:
+    """The columns of a line with this `text`; `figures` are SQL expressions."""
+    return [
+        F.lit(section).alias("section"),
+        F.col("target_table"),
+        *[F.expr(value).alias(figure) for figure, value in figures.items()],
         F.concat_ws(" ", padded("target_table", TABLE_NAME_WIDTH), *text).alias("line"),
-    )
+    ]

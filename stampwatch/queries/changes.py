@@ -1,7 +1,5 @@
 """What changed, how much, and how late it was seen."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stampwatch.functions.times import WEEK
@@ -10,18 +8,15 @@ from stampwatch.operators import history, latency, summaries
 from stampwatch.plans import learning
 from stampwatch.plans.maintenance import update_daily_summaries
 from stampwatch.queries.dataset import AS_OF, Export
-from stampwatch.state.folders import Versions, work_folder
+from stampwatch.state.folders import work_folder
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Export(spark, data_dir).read(CHANGE_LOG)
 
 
-def _stored_daily(
-    spark: SparkSession, data_dir: str, summarise: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    stored = Versions(work_folder(spark, "daily-summaries"))
-    return update_daily_summaries(summarise, Export(spark, data_dir).read, AS_OF, stored)
+def _stored_daily(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return update_daily_summaries(Export(spark, data_dir).working_copy(), kind)
 
 
 def change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +52,12 @@ def hot_rows_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows changed per day, week and month, estimated from stored daily summaries."""
-    return summaries.changed_keys(_stored_daily(spark, data_dir, summaries.daily_key_summaries))
+    return summaries.changed_keys(_stored_daily(spark, data_dir, "keys"))
 
 
 def latency_rollup_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly latency percentiles, estimated from stored daily summaries."""
-    daily = _stored_daily(spark, data_dir, summaries.daily_latency_summaries)
-    return summaries.monthly_latency(daily)
+    return summaries.monthly_latency(_stored_daily(spark, data_dir, "latency"))
 
 
 def learned_latency_limits(spark: SparkSession, data_dir: str) -> DataFrame:

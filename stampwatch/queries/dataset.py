@@ -1,21 +1,22 @@
-"""The staffing export: watched sources, captures, a downstream copy and the stored state.
+"""The staffing export: watched sources, captures, downstream copies and the stored state.
 
 It is a folder with one Parquet table per name, all as they stood at `AS_OF`, just before a poll.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, IntegerType
 
-from stampwatch.functions.times import time_literal
 from stampwatch.model import COUNT, STATE_TABLES, TEXT, TIME, WATERMARK_STATE, StateTable, schema_of
 from stampwatch.operators.detection import Marks, observed
 from stampwatch.operators.heartbeats import current_marks
 from stampwatch.sources.scan import read_source, scan_watch_set
 from stampwatch.sources.watch_list import TableSpec, WatchList
 from stampwatch.state.folders import Folder, work_folder
+from stampwatch.state.layout import selected
 from stampwatch.state.store import StateStore
 
 AS_OF = datetime(2024, 3, 13, 15)
@@ -45,6 +46,13 @@ CAPTURE_SCHEMA = schema_of(
     cdcstatus=TEXT,
 )
 
+REPLICA_NAMES = {
+    APPLICANT_TAGS.name: "tags_replica",
+    APP_SKILLS.name: "skills_replica",
+    REQ_NOTES.name: "notes_replica",
+    ACTIVITY_FACT.name: "activity_replica",
+}
+
 # The downstream copy of the notes, and the columns that it takes over from them.
 REPLICA_SCHEMA = schema_of(
     noteid=COUNT, reqid=COUNT, notetext=TEXT, lastupdateddate=TEXT, loaded_at=TIME
@@ -62,15 +70,25 @@ class Export:
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, str(self.path)) / f"{name.lower()}.parquet"
 
-    def read(self, table: StateTable, since: datetime | None = None) -> DataFrame:
-        """A state table, or its rows from `since` on."""
-        rows = self.folder(table.name).read(table.schema)
-        return rows.where(rows[table.time_column] >= time_literal(since)) if since else rows
+    def read(
+        self,
+        table: StateTable,
+        since: datetime | None = None,
+        of: WatchList | None = None,
+        change_types: Collection[str] | None = None,
+        newest_runs: int | None = None,
+    ) -> DataFrame:
+        """Like `StateStore.read`. An export has each run once, so it always gives all of them."""
+        return selected(self.folder(table.name).read(table.schema), table, since, of, change_types)
 
     def located(self, specs: WatchList = WATCH_LIST) -> list[TableSpec]:
         """The watched tables with their locations in this export."""
         return [replace(spec, location=self.folder(spec.name).path) for spec in specs]
 
+    def with_replicas(self) -> list[TableSpec]:
+        """The watched tables with their locations and those of their copies."""
+        return [replace(s, replica=self.folder(REPLICA_NAMES[s.name]).path) for s in self.located()]
+
     def source(self, spec: TableSpec) -> DataFrame:
         return read_source(self.spark, self.located([spec])[0])
 

@@ -1,11 +1,11 @@
-"""Downstream copies: how far the copy of the notes has drifted, and how to refresh each table."""
+"""Downstream copies: how far they have drifted, and how to refresh each table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stampwatch.frames import stack
 from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG
 from stampwatch.operators import clusters, co_refresh, replica, strategy
-from stampwatch.plans.replica import load_export, refresh_replica
+from stampwatch.plans.replica import load_export, reconcile_replicas, refresh_replica, swap_replicas
 from stampwatch.queries.dataset import AS_OF, REPLICA_CONTENT, REQ_NOTES, Export
 from stampwatch.state.folders import work_folder
 
@@ -32,6 +32,18 @@ def replica_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return merged.select("noteid", "reqid", "notetext", "action", "in_sync")
 
 
+def replica_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key in which a copy differs from its source, how, and whether the log would mend it."""
+    export = Export(spark, data_dir)
+    return reconcile_replicas(export.with_replicas(), export.working_copy())
+
+
+def replica_atomic_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every copy from its source, and tell how its rows and keys changed."""
+    export = Export(spark, data_dir)
+    return swap_replicas(export.with_replicas(), export.working_copy(), AS_OF).drop("error_msg")
+
+
 def refresh_strategy_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's size, with its refreshes and churn over the last seven days."""
     return strategy.refresh_strategy_inputs(*_logs(Export(spark, data_dir)), AS_OF)

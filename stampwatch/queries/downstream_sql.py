@@ -101,3 +101,45 @@ SELECT target_table, stamp_count,
        (SELECT count(*) FROM links WHERE one = target_table) AS link_count,
        min(member) AS group_id, count(*) AS group_size
 FROM tables JOIN reach USING (target_table) GROUP BY target_table, stamp_count"""
+
+# Each source's copy, key and stamp, and then its other content columns.
+_COPIES = {
+    "applicant_tags": "tags_replica tagid lastupdateddate tagapplicant tagdetail tagtag",
+    "app_skills": "skills_replica skillid lastupdateddate applicantid skillname yearsused",
+    "req_notes": "notes_replica noteid lastupdateddate notetext reqid",
+    "activity_fact": "activity_replica activitykey actdatetime actid acttype applicantid",
+}
+
+
+def _differences(source: str, copy: str, key: str, stamp: str, *others: str) -> str:
+    content = sorted({stamp, *others} - {"lastupdateddate"})
+
+    def differs(columns):
+        mine, theirs = (f"SELECT {key}, {columns} FROM {table}" for table in (source, copy))
+        return f"k IN (SELECT {key} FROM (({mine} EXCEPT {theirs}) UNION ({theirs} EXCEPT {mine})))"
+
+    names = ", ".join(f"if({differs(name)}, '{name}', NULL)" for name in content)
+    return f"""
+SELECT '{source.upper()}' AS target_table, k::VARCHAR AS row_pk,
+       CASE WHEN NOT EXISTS (FROM {copy} WHERE {key} = k) THEN 'missing'
+            WHEN NOT EXISTS (FROM {source} WHERE {key} = k) THEN 'extra'
+            ELSE 'changed' END AS difference,
+       if(k IN (SELECT {key} FROM {source} INTERSECT SELECT {key} FROM {copy}),
+          concat_ws(',', {names}), NULL) AS changed_columns,
+       EXISTS (FROM change_log c WHERE c.target_table = '{source.upper()}' AND c.row_pk = k::VARCHAR
+               AND c.observed_at > ALL (SELECT loaded_at FROM {copy})) AS logged
+FROM (SELECT {key} AS k FROM {source} UNION SELECT {key} FROM {copy})
+WHERE {differs(", ".join(content))}"""
+
+
+def _swap(source: str, copy: str, key: str, stamp: str, *_: str) -> str:
+    new, old = (f"SELECT {key} AS k FROM {table}" for table in (source, copy))
+    return f"""
+SELECT '{source.upper()}' AS target_table, (SELECT count(*) FROM {copy}) AS rows_before,
+       count(*) AS rows_after, (SELECT count(k) FROM ({new} EXCEPT {old})) AS keys_added,
+       (SELECT count(k) FROM ({old} EXCEPT {new})) AS keys_removed, max({stamp}) AS max_source_ts
+FROM {source}"""
+
+
+REPLICA_RECONCILIATION = " UNION ALL ".join(_differences(s, *c.split()) for s, c in _COPIES.items())
+REPLICA_ATOMIC_SWAP = " UNION ALL ".join(_swap(s, *c.split()) for s, c in _COPIES.items())

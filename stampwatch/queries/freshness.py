@@ -1,11 +1,14 @@
 """How stale each table is, and how often it refreshes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stampwatch.functions.times import DAY
+from stampwatch.functions.times import DAY, WEEK
 from stampwatch.model import HEARTBEAT_LOG
 from stampwatch.operators import cadence, freshness
 from stampwatch.plans.learning import backtest_cycle_model
+from stampwatch.plans.trailing import heartbeats_for
 from stampwatch.queries.dataset import AS_OF, Export
 from stampwatch.state.folders import work_folder
 
@@ -14,6 +17,10 @@ def _heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return Export(spark, data_dir).read(HEARTBEAT_LOG)
 
 
+def _trailing(spark: SparkSession, data_dir: str, span: timedelta, cycles: bool) -> DataFrame:
+    return heartbeats_for(Export(spark, data_dir).read, AS_OF - span, cycles)
+
+
 def current_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh each table was at its newest heartbeat."""
     return freshness.current_freshness(_heartbeats(spark, data_dir))
@@ -53,22 +60,24 @@ def cdc_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_interval_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's tick intervals over the last 24 hours."""
-    return cadence.cdc_interval_by_table(_heartbeats(spark, data_dir), AS_OF)
+    return cadence.cdc_interval_by_table(_trailing(spark, data_dir, DAY, cycles=False), AS_OF)
 
 
 def cdc_interval_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's tick intervals over the last seven days, by New York hour of the day."""
-    return cadence.cdc_interval_by_hour(_heartbeats(spark, data_dir), AS_OF)
+    return cadence.cdc_interval_by_hour(_trailing(spark, data_dir, WEEK, cycles=False), AS_OF)
 
 
 def cdc_cycle_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's refresh cycles over the last 24 hours."""
-    return cadence.cdc_interval_by_table(_heartbeats(spark, data_dir), AS_OF, measure="cycle_sec")
+    heartbeats = _trailing(spark, data_dir, DAY, cycles=True)
+    return cadence.cdc_interval_by_table(heartbeats, AS_OF, measure="cycle_sec")
 
 
 def cdc_cycle_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's refresh cycles over the last seven days, by New York hour of the day."""
-    return cadence.cdc_interval_by_hour(_heartbeats(spark, data_dir), AS_OF, measure="cycle_sec")
+    heartbeats = _trailing(spark, data_dir, WEEK, cycles=True)
+    return cadence.cdc_interval_by_hour(heartbeats, AS_OF, measure="cycle_sec")
 
 
 def refresh_cycle_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +87,7 @@ def refresh_cycle_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_hours_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table refreshed more slowly in the last week's New York business hours."""
-    return cadence.business_hours_slowdown(_heartbeats(spark, data_dir), AS_OF)
+    return cadence.business_hours_slowdown(_trailing(spark, data_dir, WEEK, cycles=True), AS_OF)
 
 
 def adaptive_missed_windows(spark: SparkSession, data_dir: str) -> DataFrame:

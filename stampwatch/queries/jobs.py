@@ -1,17 +1,22 @@
 """Setting up, seeding, polling and sweeping, with rehearsals of what can go wrong."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
+from stampwatch.functions.times import DAY, time_literal
 from stampwatch.model import (
     CHANGE_LOG,
     DELETE,
     HEARTBEAT_LOG,
     INSERT,
+    LOGS,
+    OK,
     PK_SNAPSHOT,
     RUN_LOG,
     SEEN_PKS,
@@ -19,9 +24,10 @@ from stampwatch.model import (
     UPDATE,
     WATERMARK_STATE,
 )
-from stampwatch.operators.detection import stored_keys, unmatched
+from stampwatch.operators.detection import is_silent_delete, stored_keys, unmatched
 from stampwatch.operators.heartbeats import lookup_watermark, polls_at
 from stampwatch.plans import poll, replay, setup, sweep, views
+from stampwatch.plans.live_views import publish_live_views, set_clock
 from stampwatch.plans.runs import Step, stop_after
 from stampwatch.plans.seed import seed
 from stampwatch.queries.dataset import (
@@ -32,8 +38,10 @@ from stampwatch.queries.dataset import (
     WATCH_LIST,
     Export,
 )
+from stampwatch.session import in_parallel
 from stampwatch.sources.watch_list import WatchList, is_watched
-from stampwatch.state.folders import work_folder
+from stampwatch.state.folders import materialize, work_folder
+from stampwatch.state.layout import in_storage_order
 from stampwatch.state.store import StateStore
 
 _EVENT_COUNTS = {"inserts": INSERT, "updates": UPDATE, "deletes": DELETE}
@@ -60,6 +68,34 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views once over empty logs, and count their rows as the logs and clock go on."""
+    export = Export(spark, data_dir)
+    state = export.empty_state()
+    names, readings = publish_live_views(state), []
+
+    def deliver(after, until, log):
+        time = F.col(log.time_column)
+        is_due = (time > time_literal(after)) & (time <= time_literal(until))
+        state.append(log, in_storage_order(export.read(log).where(is_due), log))
+
+    def count(read_at, name):
+        view = spark.table(name)
+        items = min({"tick_count", "event_count", "run_count"} & set(view.columns), default=1)
+        return view.agg(
+            time_literal(read_at).alias("read_at"),
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.expr(f"nvl(sum({items}), 0) AS item_count"),
+        )
+
+    for last, read_at in pairwise([datetime.min, AS_OF - DAY, AS_OF, AS_OF + DAY / 2]):
+        set_clock(spark, read_at)
+        in_parallel(partial(deliver, last, read_at), LOGS)
+        readings.append(materialize(stack(in_parallel(partial(count, read_at), names))))
+    return stack(readings)
+
+
 def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's report: freshness, coverage, change volume, run health and recent runs."""
     return views.status_report(Export(spark, data_dir).read, AS_OF)
@@ -163,6 +199,23 @@ def poll_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_marks(counts, state)
 
 
+def concurrent_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start two polls and a sweep at once on one state, and count what all three added."""
+    export = Export(spark, data_dir)
+    state, specs = export.working_copy(), export.located()
+    jobs = [poll.poll_cycle, poll.poll_cycle, sweep.snapshot_sweep]
+    in_parallel(lambda job: job(specs, StateStore(spark, state.folder.path), AS_OF), jobs)
+    events, is_insert = state.read(CHANGE_LOG, inherited=False), F.col("change_type") == INSERT
+    return _rows_per_table(
+        WATCH_LIST,
+        keys_added=state.read(SEEN_PKS, inherited=False),
+        inserts_added=events.where(is_insert),
+        flagged_added=events.where(~is_insert & ~is_silent_delete()),
+        vanished_added=events.where(is_silent_delete()),
+        ok_runs=state.read(RUN_LOG, inherited=False).where(F.col("status") == OK),
+    )
+
+
 def sweep_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a sweep while its new snapshot is unfinished, sweep again, and count what both did."""
     export = Export(spark, data_dir)

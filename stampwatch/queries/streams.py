@@ -39,11 +39,11 @@ def stream_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll and sweep the job requests' captures as they are announced, with a stop halfway."""
     export = Export(spark, data_dir)
     state, inbox = export.empty_state(), work_folder(spark, "inbox")
-    captures = service.captures_at(spark, export.folder("req_captures").path)
+    # An export is whole, so nothing is being written to its newest capture either.
+    captures = service.finished_captures(spark, export.folder("req_captures").path, closed=True)
     middle = len(captures) // 2
     for arrivals in filter(None, [captures[:middle], captures[middle:]]):
-        for capture in arrivals:
-            service.announce(inbox, capture)
+        service.announce(inbox, *arrivals)
         service.stream_poll(inbox, REQ, CAPTURE_SCHEMA, state).awaitTermination()
     return state.read(CHANGE_LOG).drop("change_id")
 

@@ -32,6 +32,8 @@ class TableSpec:
         location: a path, or the name of a catalog table if `format` is "table".
         format: "table", or any Spark data source such as "parquet", "csv" or "jdbc".
         options: options for that data source.
+        replica: a Parquet table with a downstream copy, for the jobs that compare or rebuild it.
+        captures: a Parquet table with complete captures, for the reports that compare them.
     """
 
     name: str
@@ -46,6 +48,8 @@ class TableSpec:
     location: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, hash=False, repr=False)
+    replica: str | None = None
+    captures: str | None = None
 
     def __post_init__(self):
         if not isinstance(self.key, str):

@@ -1,11 +1,17 @@
 """Parquet folders on any file system that Spark can reach."""
 
 import json
+import os
+import re
 import tempfile
+import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +19,13 @@ from pyspark.sql.types import StructType
 
 Keep = Callable[[DataFrame], DataFrame]
 
+SLUG_CHARS = 64
+
+_VERSION_NAME = re.compile(r"version=([0-9]+)-")
+
+# The paths that this process has named itself. It removes no others.
+_made_here: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -28,6 +41,29 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def for_table(self, table: str) -> "Folder":
+        """The subfolder of a watched table, whatever characters its name has."""
+        return self / f"{slug(table)}-{sha256(table.encode()).hexdigest()[:12]}"
+
+    def fresh(self, label: str) -> "Folder":
+        """An unused path inside, which this process may `discard` again."""
+        inside = self / f"{label}-{uuid.uuid4().hex[:16]}"
+        _made_here.add(inside.path)
+        return inside
+
+    def discard(self) -> bool:
+        """Remove the path if it came from `fresh` in this process, and tell whether it did."""
+        if self.path not in _made_here:
+            return False
+        files, path = self._locate()
+        files.delete(path, True)
+        _made_here.discard(self.path)
+        return True
+
+    def exists(self) -> bool:
+        files, path = self._locate()
+        return files.exists(path)
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The Parquet files that are in the folder now; later ones do not join the result."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -67,16 +103,18 @@ class Folder:
     def publish(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all and never replaces another."""
         files, target = (self / name)._locate()
-        _, hidden = (self / f".{uuid.uuid4().hex}")._locate()
-        if files.exists(target):
-            raise FileExistsError((self / name).path)
-        stream = files.create(hidden, False)
+        unfinished = self.fresh(".unfinished")
+        _, hidden = unfinished._locate()
         try:
-            stream.write(content)
+            with closing(files.create(hidden, False)) as stream:
+                stream.write(content)
+            if files.getUri().getScheme() == "file":
+                # On a mounted disk a rename would replace another writer's file; a link fails.
+                os.link(*(files.makeQualified(p).toUri().getPath() for p in (hidden, target)))
+            elif files.exists(target) or not files.rename(hidden, target):
+                raise FileExistsError((self / name).path)
         finally:
-            stream.close()
-        if not files.rename(hidden, target):
-            raise OSError(f"could not publish {(self / name).path}")
+            unfinished.discard()
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
@@ -86,25 +124,31 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def slug(name: str) -> str:
+    """A short form of a name that any file system takes. Different names may share one."""
+    return re.sub("[^A-Za-z0-9]", "", name).lower()[:SLUG_CHARS] or "none"
+
+
 class Versions:
-    """Numbered subfolders, each of which counts only once it has been committed.
+    """Subfolders numbered from 0, each of which counts only once it has been committed.
 
     Parquet cannot replace a table in one step. So new contents go into a draft, and one small
     file then commits it: a job that stops at any point leaves the old or the new contents whole.
+    That file is named by the number alone, so only one writer can commit a number.
     """
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._commits = folder / "_commits"
+        self.commits = folder / "_commits"
 
     @staticmethod
     def number(version: Folder) -> int:
-        return int(version.name.partition("-")[0])
+        return int(_VERSION_NAME.match(version.name)[1])
 
     def latest(self) -> Folder | None:
         """The version that was committed last."""
-        name = next(self._commits.names(), None)
-        return self.folder / name if name else None
+        count = self._count()
+        return self.folder / self._commit(count - 1)["folder"] if count else None
 
     def current(self) -> Folder:
         """The latest version of something that has to exist."""
@@ -115,20 +159,23 @@ class Versions:
 
     def draft(self, number: int | None = None) -> Folder:
         """An unused folder for the next version; drafts of stopped jobs are never reused."""
-        if number is None:
-            latest = self.latest()
-            number = self.number(latest) + 1 if latest else 0
-        return self.folder / f"{number:012d}-{uuid.uuid4().hex[:12]}"
+        return self.folder.fresh(f"version={self._count() if number is None else number:012d}")
+
+    def draft_after(self, version: Folder | None) -> Folder:
+        """A draft that can be committed only while `version` is still the latest."""
+        return self.draft(self.number(version) + 1 if version else 0)
 
     def commit(self, draft: Folder, **notes: Any) -> None:
-        latest = self.latest()
-        if latest and self.number(latest) >= self.number(draft):
-            raise RuntimeError(f"another job has written to {self.folder.path} in the meantime")
-        self._commits.publish_text(draft.name, json.dumps(notes))
+        record = json.dumps({"folder": draft.name, "time": time.time(), "notes": notes})
+        try:
+            self.commits.publish_text(f"{self.number(draft):012d}", record)
+        except FileExistsError as error:
+            message = f"another job has written to {self.folder.path} in the meantime"
+            raise RuntimeError(message) from error
 
-    def notes(self, version: Folder) -> dict[str, Any]:
-        """What was noted when the version was committed."""
-        return json.loads(self._commits.read_text(version.name))
+    def notes(self, version: Folder | None) -> dict[str, Any]:
+        """What was noted when the version was committed; nothing for no version."""
+        return self._commit(self.number(version))["notes"] if version else {}
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Store the rows as the next version, and return them as stored."""
@@ -137,15 +184,29 @@ class Versions:
         self.commit(draft, **notes)
         return stored
 
-    def superseded(self) -> list[str]:
-        """Paths of the versions, commits and abandoned drafts that the current one has replaced."""
-        current = self.current()
-        entries = (area / name for area in (self.folder, self._commits) for name in area.names())
-        return [
-            entry.path
-            for entry in entries
-            if entry.name != current.name and self.number(entry) <= self.number(current)
-        ]
+    def superseded(self, grace: timedelta = timedelta(0)) -> list[Folder]:
+        """The versions and abandoned drafts that were replaced at least `grace` ago."""
+        limit, numbers = time.time() - grace.total_seconds(), range(self._count())
+        settled = bisect_left(numbers, True, key=lambda n: self._commit(n)["time"] > limit) - 1
+        if settled < 0:
+            return []
+        in_force = self._commit(settled)["folder"]
+        folders = (self.folder / name for name in self.folder.names() if _VERSION_NAME.match(name))
+        return [old for old in folders if old.name != in_force and self.number(old) <= settled]
+
+    def _count(self) -> int:
+        """Numbers have no gaps, so a few probes find the last one, however many there are."""
+
+        def is_free(number):
+            return not (self.commits / f"{number:012d}").exists()
+
+        taken, probe = 0, 0
+        while not is_free(probe):
+            taken, probe = probe + 1, 2 * probe + 1
+        return bisect_left(range(probe), True, lo=taken, key=is_free)
+
+    def _commit(self, number: int) -> dict[str, Any]:
+        return json.loads(self.commits.read_text(f"{number:012d}"))
 
 
 def work_folder(spark: SparkSession, label: str) -> Folder:
@@ -157,7 +218,7 @@ def work_folder(spark: SparkSession, label: str) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stampwatch-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"{label}-{uuid.uuid4().hex}"
+    return Folder(spark, shared).fresh(label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -176,5 +237,4 @@ def scratch_space(spark: SparkSession) -> Iterator[Keep]:
     try:
         yield lambda rows: (scratch / uuid.uuid4().hex).store(rows)
     finally:
-        files, made_here = scratch._locate()
-        files.delete(made_here, True)
+        scratch.discard()

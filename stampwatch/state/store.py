@@ -1,46 +1,60 @@
 """The state folder: six Parquet tables with fixed schemas."""
 
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from copy import copy
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from stampwatch.functions.times import naive_utc, time_literal, to_utc_ntz
-from stampwatch.model import RUN_LOG, RUNNING, STATE_TABLES, TIME, StateTable
+from stampwatch.model import PK_SNAPSHOT, RUN_LOG, RUNNING, STATE_TABLES, StateTable
+from stampwatch.operators.sequences import last_per
 from stampwatch.session import in_parallel
+from stampwatch.sources.watch_list import TableSpec, WatchList
 from stampwatch.state.folders import Folder, Versions
+from stampwatch.state.layout import ARRIVAL, read_rows, selected, write_rows
+from stampwatch.state.leases import Lease
 
-# Parquet skips no data for a filter on a time without zone. So a log is stored in one folder per
-# month, and each row also carries its date, by which the row groups of that month are skipped.
-_MONTH, _DAY = "log_month", "log_day"
+# Spark jobs that append to one folder at once remove each other's unfinished files. So each kind
+# of job appends to a log through a folder of its own, and jobs of one kind take turns.
+WRITER = "log_writer"
+POLLER, SWEEPER, VERIFIER = WRITERS = ("poll", "sweep", "verify")
 
-# Spark jobs that append to one folder at once remove each other's unfinished files. So polls and
-# sweeps, which run on separate schedules, each append to a log through a folder of their own.
-_WRITER = "log_writer"
+# Beside its tables, a state keeps these for each watched table, with versions of their own.
+PER_TABLE = ("snapshots", "replays", "backlogs", "replicas")
+SNAPSHOTS, REPLAYS, BACKLOGS, REPLICAS = PER_TABLE
 
-_ROWS = "rows"
-
-# Gives a state table's rows, optionally only those `since` a time, as `StateStore.read` does.
+# Gives a state table's rows, or a selection of them, as `StateStore.read` does.
 Read = Callable[..., DataFrame]
 
 
 class StateStore:
     """Reads and writes the tables of one state folder.
 
-    Any number of jobs may read a folder. Jobs may write to it at once only under different
-    `writer` names, and no job may write to a table while another replaces it.
+    Any number of jobs may read a folder. A job that writes does so during its `turn`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, writer: str = "poll"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, str(path))
-        self.writer = writer
+        self._leases: dict[str, Lease] = {}
+
+    @contextmanager
+    def turn(self, *writers: str) -> Iterator["StateStore"]:
+        """Wait until no other job acts as one of these `WRITERS`, by default as any of them.
 
-    def as_writer(self, writer: str) -> "StateStore":
-        """The same state, for a job that may run beside the polls."""
-        return type(self)(self.spark, self.folder.path, writer)
+        Gives the state to write through, which refuses writes once the turn has been lost.
+        """
+        holder = copy(self)
+        with ExitStack() as held:
+            holder._leases = self._leases | {
+                writer: held.enter_context(Lease(self.folder / "turns" / writer))
+                for writer in WRITERS
+                if writer in (writers or WRITERS) and writer not in self._leases
+            }
+            yield holder
 
     def create(self, on_top_of: Mapping[StateTable, str] | None = None) -> "StateStore":
         """Create each absent table, and leave the others as they are.
@@ -54,7 +68,7 @@ class StateStore:
             versions = self.versions(table)
             if versions.latest() is None:
                 first = versions.draft(0)
-                (first / _ROWS).create()
+                first.create()
                 versions.commit(first, inherits=(on_top_of or {}).get(table))
 
         in_parallel(create_table, STATE_TABLES)
@@ -63,114 +77,113 @@ class StateStore:
     def versions(self, table: StateTable) -> Versions:
         return Versions(self.folder / table.name)
 
+    def table_versions(self, area: str, spec: TableSpec) -> Versions:
+        """What the state keeps for one watched table in one of the `PER_TABLE` areas."""
+        return Versions((self.folder / area).for_table(spec.name))
+
+    def all_table_versions(self, area: str) -> list[Versions]:
+        return [Versions(self.folder / area / name) for name in (self.folder / area).names()]
+
     def read(
-        self, table: StateTable, since: datetime | None = None, inherited: bool = True
+        self,
+        table: StateTable,
+        since: datetime | None = None,
+        inherited: bool = True,
+        of: WatchList | None = None,
+        change_types: Collection[str] | None = None,
+        newest_runs: int | None = None,
     ) -> DataFrame:
-        """The rows that the table holds now.
+        """The rows that the table holds now. Those that are left out are mostly not even read.
 
         Args:
-            since: leave out rows written before this time, mostly without reading them.
+            since: only rows written from this time on.
             inherited: False gives only the rows that a working copy has gained.
+            of: only rows about these watched tables.
+            change_types: only events of these types.
+            newest_runs: at least this many of the newest runs, and perhaps no others.
         """
-        versions = self.versions(table)
+        versions, wanted = self.versions(table), (since, of, change_types)
         version = versions.current()
-        notes = versions.notes(version)
-        if table.is_log:
-            rows = _read_log(table, version / _ROWS, since)
-        else:
-            paths = [(version / part).path for part in [_ROWS, *notes.get("parts", [])]]
-            rows = self.spark.read.schema(table.schema).parquet(*paths)
-        recent = F.col(table.time_column) >= time_literal(since) if since else F.lit(True)
-        rows = _one_row_per_run(rows.where(recent)) if table is RUN_LOG else rows.where(recent)
-        if inherited and notes.get("inherits"):
-            base = Folder(self.spark, notes["inherits"]).read(table.schema)
-            return rows.union(base.where(recent))
+        rows = selected(read_rows(table, version, *wanted).drop(ARRIVAL), table, *wanted)
+        if table is RUN_LOG:
+            rows = _one_row_per_run(rows, newest_runs)
+        if inherited and (base := versions.notes(version).get("inherits")):
+            rows = rows.union(selected(Folder(self.spark, base).read(table.schema), table, *wanted))
+        if table is PK_SNAPSHOT:
+            rows = selected(self._with_own_snapshots(rows, of), table, since)
+        return rows
+
+    def read_arrivals(self, table: StateTable, version: Folder | None = None) -> DataFrame:
+        """The table's appended rows, each with the `ARRIVAL` that brought it."""
+        versions = self.versions(table)
+        version = version or versions.current()
+        rows = read_rows(table, version)
+        rows = _one_row_per_run(rows) if table is RUN_LOG else rows
+        if base := versions.notes(version).get("inherits"):
+            inherited = Folder(self.spark, base).read(table.schema)
+            return rows.union(inherited.withColumn(ARRIVAL, F.lit("inherited")))
         return rows
 
-    def append(self, table: StateTable, rows: DataFrame) -> None:
+    def append(self, table: StateTable, rows: DataFrame, arrival: str | None = None) -> None:
         """Add rows. A null in a required column fails the write, which then adds nothing."""
-        self._write(table, self.versions(table).current(), rows)
+        self._write(table, self.versions(table).current(), rows.drop(ARRIVAL), arrival)
 
-    def replace(
-        self,
-        table: StateTable,
-        rows: DataFrame,
-        draft: Folder | None = None,
-        parts: Sequence[str] = (),
-    ) -> None:
-        """Replace the table's rows in one step. The new rows may derive from the old ones.
+    def replace(self, table: StateTable, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table in one step by a `change` of its rows; returns the rows that it had.
 
-        A caller that has already written some of the new rows passes the `draft` that it took
-        from `versions`, and in `parts` the subfolders that hold them.
+        If another job has appended to it or replaced it meanwhile, this fails and loses nothing.
         """
         versions = self.versions(table)
-        draft = draft or versions.draft()
-        self._write(table, draft, rows)
-        versions.commit(draft, parts=list(parts))
-
-    def rewrite(self, table: StateTable, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the table by a `change` of its rows, and return the rows that it had.
-
-        A rewrite can take long. If rows were appended meanwhile, it fails rather than lose them.
-        """
-        rows, versions = self.read(table), self.versions(table)
-        draft = versions.draft()
+        version = versions.current()
+        rows, draft = self.read_arrivals(table, version), versions.draft_after(version)
         self._write(table, draft, change(rows))
-        if set(self.read(table).inputFiles()) != set(rows.inputFiles()):
+        if set(self.read_arrivals(table, version).inputFiles()) != set(rows.inputFiles()):
             raise RuntimeError(f"another job has written to {table.name} in the meantime")
-        versions.commit(draft)
-        return rows
+        self.commit(versions, draft)
+        return rows.drop(ARRIVAL)
 
-    def _write(self, table: StateTable, version: Folder, rows: DataFrame) -> None:
-        rows = _storable(table, rows)
-        if table.is_log:
-            (version / _ROWS / f"{_WRITER}={self.writer}").append(rows, partition_by=[_MONTH])
-        else:
-            (version / _ROWS).append(rows)
-
-
-def in_storage_order(rows: DataFrame, log: StateTable) -> DataFrame:
-    """A log's rows in even ranges of day, change type and table, so that readers can skip files."""
-    filtered_by = [name for name in ("change_type", "target_table") if name in log.columns]
-    return rows.repartitionByRange(F.to_date(log.time_column), *filtered_by, log.id_column)
-
-
-def _read_log(table: StateTable, folder: Folder, since: datetime | None) -> DataFrame:
-    dates = [StructField(_DAY, DateType()), StructField(_MONTH, DateType())]
-    rows = folder.read(StructType([*table.schema, *dates]))
-    if since:
-        day = naive_utc(since).date()
-        rows = rows.where(f"{_MONTH} >= DATE '{day.replace(day=1)}' AND {_DAY} >= DATE '{day}'")
-    return rows.drop(_WRITER, _MONTH, _DAY)
-
-
-def _storable(table: StateTable, rows: DataFrame) -> DataFrame:
-    given = {field.name.lower(): field.dataType for field in rows.schema}
-    missing = [name for name in table.columns if name not in given]
-    if missing:
-        raise ValueError(f"rows for {table.name} lack {', '.join(missing)}")
-
-    def stored(field: StructField) -> Column | str:
-        if given[field.name] == field.dataType and field.name not in table.required:
-            return field.name
-        if field.dataType == TIME:
-            value = to_utc_ntz(field.name, given[field.name])
-        else:
-            value = F.col(field.name).cast(field.dataType)
-        if field.name in table.required:
-            value = F.coalesce(value, F.raise_error(f"{table.name}.{field.name} must not be null"))
-        return value.alias(field.name)
-
-    rows = rows.select(*map(stored, table.schema))
-    if not table.is_log:
-        return rows
-    day = F.to_date(table.time_column)
-    return rows.withColumns({_DAY: day, _MONTH: F.trunc(day, "month")})
+    def commit_snapshot(self, spec: TableSpec, draft: Folder, part: str) -> None:
+        """Put the keys in a subfolder of a draft in force as this table's snapshot."""
+        self.commit(self.table_versions(SNAPSHOTS, spec), draft, table=spec.name, part=part)
 
+    def commit(self, versions: Versions, draft: Folder, **notes: object) -> None:
+        """Commit a version, unless this job has lost its turn."""
+        self._check_turn()
+        versions.commit(draft, **notes)
 
-def _one_row_per_run(runs: DataFrame) -> DataFrame:
+    def _write(
+        self, table: StateTable, version: Folder, rows: DataFrame, arrival: str | None = None
+    ) -> None:
+        self._check_turn()
+        writer = next(iter(self._leases), POLLER)
+        folder = version / f"{WRITER}={writer}" if table.is_log else version
+        write_rows(table, folder, rows, arrival or uuid.uuid4().hex)
+
+    def _check_turn(self) -> None:
+        for lease in self._leases.values():
+            lease.check()
+
+    def _with_own_snapshots(self, loaded: DataFrame, of: WatchList | None) -> DataFrame:
+        """A table's loaded keys count until a seed or a sweep has given it a snapshot."""
+        paths, wanted = {}, [self.table_versions(SNAPSHOTS, spec) for spec in of or ()]
+        for versions in self.all_table_versions(SNAPSHOTS) if of is None else wanted:
+            if version := versions.latest():
+                notes = versions.notes(version)
+                paths[notes["table"]] = (version / notes["part"]).path
+        if not paths:
+            return loaded
+        own = self.spark.read.schema(PK_SNAPSHOT.schema).parquet(*paths.values())
+        if of is not None and len(paths) == len(of):
+            return own
+        return own.union(loaded.where(~F.col("target_table").isin(list(paths))))
+
+
+def _one_row_per_run(runs: DataFrame, newest: int | None = None) -> DataFrame:
     """A run is stored when it opens and again when it closes; the closing row wins."""
     is_opening = F.col("status").eqNullSafe(RUNNING)
+    if newest:
+        few = runs.orderBy(F.desc("started_at"), F.desc("run_id")).limit(2 * newest)
+        return last_per(few.withColumn("shut", ~is_opening), ["run_id"], ["shut"]).drop("shut")
     closed = runs.where(~is_opening)
     still_open = runs.where(is_opening).join(closed.select("run_id"), "run_id", "left_anti")
     return closed.unionByName(still_open)

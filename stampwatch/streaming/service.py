@@ -5,11 +5,13 @@ anywhere. So that stream carries announcements, which a capture's writer makes o
 """
 
 import json
+import time
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,32 +21,36 @@ from stampwatch.functions.times import DAY, Clock, time_literal, utc_now
 from stampwatch.model import COUNT, POLL_TASK, TEXT, TIME, schema_of
 from stampwatch.operators.captures import CAPTURED_AT
 from stampwatch.operators.heartbeats import polls_at
+from stampwatch.operators.sequences import last_per
 from stampwatch.plans.maintenance import maintain
 from stampwatch.plans.poll import poll_cycle
-from stampwatch.plans.replay import replay_captures
+from stampwatch.plans.replay import CaptureOrderError, replay_captures
 from stampwatch.plans.runs import as_tasks, record_runs
 from stampwatch.plans.sweep import snapshot_sweep
 from stampwatch.session import attempt_each
 from stampwatch.sources.watch_list import TableSpec, WatchList
 from stampwatch.state.folders import Folder
-from stampwatch.state.store import StateStore
+from stampwatch.state.store import BACKLOGS, POLLER, StateStore
 from stampwatch.streaming.output import start_batches
 
 POLL_INTERVAL = timedelta(minutes=1)
 POLLS_PER_SWEEP = 5
 
-ANNOUNCEMENT_SCHEMA = schema_of(captured_at=TIME, location=TEXT, row_count=COUNT)
+ANNOUNCEMENT_SCHEMA = schema_of(captured_at=TIME, location=TEXT, row_count=COUNT, serial=COUNT)
 
 # After a long stop, the backlog is worked off this many captures at a time.
 CAPTURES_PER_PASS = 240
 
 
 class Capture(NamedTuple):
-    """The `row_count` rows with this `captured_at` in the Parquet table at `location`."""
+    """The `row_count` rows with this `captured_at` in the Parquet table at `location`.
+
+    Announced without a location, a capture is withdrawn, and no longer holds up later ones.
+    """
 
     captured_at: datetime
-    location: str
-    row_count: int
+    location: str | None = None
+    row_count: int = 0
 
 
 def watch(
@@ -67,21 +73,37 @@ def watch(
         if maintained and number % max(DAY // every, 1) == 0:
             maintain(specs, state, clock())
 
-    pulses = state.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-    return start_batches(pulses, handle, state.folder / "checkpoints" / "watch", every)
+    checkpoint = state.folder / "checkpoints" / "watch"
+    return start_batches(_pulses(state.spark), handle, checkpoint, every)
+
 
+def finished_captures(
+    spark: SparkSession, location: str, after: datetime | None = None, closed: bool = False
+) -> list[Capture]:
+    """The captures at a location, `after` a time, that their writer is done with; oldest first.
+
+    Counting a capture's rows cannot show that. It is finished once a later one has begun, or if
+    the writer says that the location is `closed`: nothing is being written there.
+    """
+    is_later = F.col(CAPTURED_AT) > time_literal(after or datetime.min)
+    counts = sorted(_row_counts(spark, location, is_later).items())
+    return [Capture(moment, location, rows) for moment, rows in counts[: None if closed else -1]]
 
-def captures_at(spark: SparkSession, location: str) -> list[Capture]:
-    """The captures that lie at a location now, oldest first."""
-    counts = Folder(spark, location).read(schema_of(captured_at=TIME)).groupBy(CAPTURED_AT).count()
-    return sorted(Capture(moment, location, rows) for moment, rows in counts.collect())
 
+def announce(inbox: Folder, *captures: Capture) -> None:
+    """Tell the service of finished captures, in order. A capture's last announcement counts."""
+    if captures:
+        serial, newest = time.time_ns(), max(capture.captured_at for capture in captures)
+        lines = [
+            json.dumps(capture._asdict() | {"serial": serial}, default=datetime.isoformat)
+            for capture in captures
+        ]
+        inbox.publish_text(f"{newest:%Y%m%dT%H%M%S.%f}-{serial}.json", "\n".join(lines))
 
-def announce(inbox: Folder, capture: Capture) -> None:
-    """Tell the service that a capture is complete. Captures have to be announced in order."""
-    moment = capture.captured_at
-    fields = capture._asdict() | {CAPTURED_AT: moment.isoformat()}
-    inbox.publish_text(f"{moment:%Y%m%dT%H%M%S%f}.json", json.dumps(fields))
+
+def last_announced(inbox: Folder) -> datetime | None:
+    name = next(inbox.names(), None)
+    return datetime.fromisoformat(name.partition("-")[0]) if name else None
 
 
 def stream_poll(
@@ -93,43 +115,72 @@ def stream_poll(
 ) -> StreamingQuery:
     """Start or resume polling the captures announced in `inbox`; see `replay_captures`.
 
-    A capture that has not all of its announced rows gets an ERROR run, and is neither polled nor
-    swept. Without `every` the service handles what has been announced and stops.
+    A capture that cannot be read, has not its announced rows or is out of order gets an ERROR run.
+    It stays in a stored backlog, with all later ones behind it, and is tried again with every batch
+    until it is polled or withdrawn. Without `every` the service makes one attempt and stops.
     """
-    spark = state.spark
+    spark, backlog = state.spark, state.table_versions(BACKLOGS, spec)
 
     def handle(batch, _):
-        announced = sorted(Capture(*row) for row in batch.collect())
-        for start in range(0, len(announced), CAPTURES_PER_PASS):
-            complete = _checked(announced[start : start + CAPTURES_PER_PASS], spec, state)
-            if complete:
-                polls = polls_at(spark, [spec], *[capture.captured_at for capture in complete])
-                replay_captures(_read(spark, complete, schema), spec, state, polls)
+        last = backlog.latest()
+        waiting = last.read(ANNOUNCEMENT_SCHEMA) if last else batch.limit(0)
+        if not (announced := batch.where(F.isnotnull(CAPTURED_AT))).isEmpty():
+            newest = last_per(waiting.union(announced), [CAPTURED_AT], ["serial"])
+            waiting = backlog.replace(newest.where(F.isnotnull("location")))
+        while due := waiting.select(*Capture._fields).orderBy(CAPTURED_AT).take(CAPTURES_PER_PASS):
+            polled = _poll_in_order([Capture(*row) for row in due], spec, schema, state)
+            if polled:
+                is_later = F.col(CAPTURED_AT) > time_literal(polled[-1].captured_at)
+                waiting = backlog.replace(waiting.where(is_later))
+            if len(polled) < len(due):
+                break
 
     inbox.create()
     announcements = spark.readStream.json(inbox.path, ANNOUNCEMENT_SCHEMA, mode="FAILFAST")
-    checkpoint = state.folder / "checkpoints" / f"captures-{spec.name}"
-    return start_batches(announcements, handle, checkpoint, every)
-
-
-def _checked(captures: Sequence[Capture], spec: TableSpec, state: StateStore) -> list[Capture]:
-    """The captures that are all there. The others are logged as failed runs."""
-    spark = state.spark
-    found, _ = attempt_each(
-        lambda location: {c.captured_at: c.row_count for c in captures_at(spark, location)},
-        {capture.location for capture in captures},
+    # The pulses give a batch, and so another attempt, also when nothing new is announced.
+    arrivals = stack([announcements, _pulses(spark)]).select(*ANNOUNCEMENT_SCHEMA.names)
+    checkpoint = (state.folder / "checkpoints" / "captures").for_table(spec.name)
+    return start_batches(arrivals, handle, checkpoint, every)
+
+
+def _poll_in_order(
+    captures: Sequence[Capture], spec: TableSpec, schema: StructType, state: StateStore
+) -> list[Capture]:
+    """Poll and return the captures before the first that is refused, which gets a failed run."""
+    spark, moments = state.spark, [capture.captured_at for capture in captures]
+    is_due = F.col(CAPTURED_AT).between(time_literal(moments[0]), time_literal(moments[-1]))
+    found, unreadable = attempt_each(
+        lambda location: _row_counts(spark, location, is_due), {c.location for c in captures}
     )
 
-    def is_complete(capture):
-        counts = found.get(capture.location)
-        return counts is not None and counts.get(capture.captured_at, 0) == capture.row_count
-
-    refused = [capture.captured_at for capture in captures if not is_complete(capture)]
-    if refused:
-        tasks = as_tasks(polls_at(spark, [spec], *refused), POLL_TASK)
-        with record_runs(state, tasks, timed=False) as results:
-            results.errors[spec] = "the capture cannot be read or has not its announced rows"
-    return list(filter(is_complete, captures))
+    def fault(capture):
+        if capture.location in unreadable:
+            return unreadable[capture.location]
+        rows = found[capture.location].get(capture.captured_at, 0)
+        return rows != capture.row_count and f"{rows} of {capture.row_count} rows have arrived"
+
+    complete = list(takewhile(lambda capture: not fault(capture), captures))
+    refusal = next(filter(None, map(fault, captures)), None)
+    try:
+        if complete:
+            polls = polls_at(spark, [spec], *moments[: len(complete)])
+            replay_captures(_read(spark, complete, schema), spec, state, polls)
+    except CaptureOrderError as error:
+        complete, refusal = [], str(error)
+    if refusal:
+        tasks = as_tasks(polls_at(spark, [spec], moments[len(complete)]), POLL_TASK)
+        with state.turn(POLLER) as own, record_runs(own, tasks) as results:
+            results.errors[spec] = refusal
+    return complete
+
+
+def _pulses(spark: SparkSession) -> DataFrame:
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+
+
+def _row_counts(spark: SparkSession, location: str, wanted: Column) -> dict[datetime, int]:
+    rows = Folder(spark, location).read(schema_of(captured_at=TIME)).where(wanted)
+    return dict(rows.groupBy(CAPTURED_AT).count().collect())
 
 
 def _read(spark: SparkSession, captures: Sequence[Capture], schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from stampwatch.model import COUNT, STATE_TABLES, TEXT, TIME, schema_of
 from stampwatch.queries.dataset import AS_OF, CAPTURE_SCHEMA, REPLICA_SCHEMA
@@ -36,6 +36,17 @@ SCHEMAS = {
     **{table.name: table.schema for table in STATE_TABLES},
 }
 
+# The typed copies: their sources, and the columns of those that they leave out.
+COPIES = {
+    "tags_replica": ("applicant_tags", {"tagdate", "cdcstatus"}),
+    "skills_replica": ("app_skills", {"cdcstatus"}),
+    "activity_replica": ("activity_fact", {"entereddate"}),
+}
+SCHEMAS |= {
+    copy: StructType([f for f in SCHEMAS[source] if f.name not in left_out]).add("loaded_at", TIME)
+    for copy, (source, left_out) in COPIES.items()
+}
+
 SOURCES = ["APPLICANT_TAGS", "APP_SKILLS", "REQ_NOTES", "ACTIVITY_FACT"]
 TABLES = [*SOURCES, "app_skills", "", "É/𝄞=1:", "A_NAME_OF_MORE_THAN_SIXTEEN_CHARACTERS"]
 FLAGS = ["I", "I", "U", "U", "D", "D", None, "", "u", "U ", "silent-disappear"]
@@ -121,7 +132,16 @@ class _Generator(Random):
         }
         for rows in tables.values():
             self.shuffle(rows)
-        return tables
+        return tables | {copy: list(self.typed_copy(copy, tables)) for copy in COPIES}
+
+    def typed_copy(self, copy, tables):
+        """Most rows of the source, with now and then another row's value."""
+        source, _ = COPIES[copy]
+        places = [SCHEMAS[source].names.index(name) for name in SCHEMAS[copy].names[:-1]]
+        for row in self.sample(tables[source], 130):
+            values = [self.choice([row] * 9 + [self.choice(tables[source])])[at] for at in places]
+            key = self.choice([values[0]] * 9 + [self.key()])
+            yield key, *values[1:], AS_OF - timedelta(days=self.choice([1, 7]))
 
     def rows(self, count, *columns, repeats=0):
         rows = [tuple(column() for column in columns) for _ in range(count)]

@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample(spark):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the example exports")
     return Dataset(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -41,8 +43,10 @@ def empty(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets(sample, awkward, empty):
-    return [sample, awkward, empty]
+def datasets(request, awkward, empty):
+    """The generated exports, and the example if there is one."""
+    examples = [request.getfixturevalue("sample")] if "TEST_DATA_DIR" in os.environ else []
+    return [*examples, awkward, empty]
 
 
 @pytest.fixture

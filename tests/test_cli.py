@@ -1,5 +1,6 @@
 """The command line, from an empty folder to a maintained state."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from stampwatch.model import COUNT, TEXT, TIME, schema_of
 from stampwatch.plans.maintenance import maintain
 from stampwatch.plans.reports import REPORTS, Inputs
 from stampwatch.queries import all_queries
-from stampwatch.queries.dataset import AS_OF, Export
+from stampwatch.queries.dataset import AS_OF, REQ, Export
 from stampwatch.session import in_parallel
 from tests.support import at, write_table
 
@@ -28,10 +29,11 @@ def run(spark, tmp_path):
         status_col = "flag"
         sweep = true
         location = "{tmp_path}/orders.parquet"
+        replica = "{tmp_path}/copy.parquet"
     """)
 
     def command(name, minute, *more):
-        watches = name in ("verify", "seed", "poll", "maintain", "replay", "serve")
+        watches = name in ("verify", "seed", "poll", "maintain", "replay", "serve", "swap")
         options = [f"--state={tmp_path}/state", f"--as-of=2024-01-01T{minute}Z"]
         return main([name, *options, *[f"--watch-list={watch_list}"] * watches, *more], spark)
 
@@ -54,9 +56,12 @@ def test_installing_polling_and_reporting(run, tmp_path, capsys):
     assert run("replay", "10:07", "ORDERS", archive) == 0
     latest = write_table(tmp_path / "latest.parquet", captured, [(at("10:07"), *later[0][1:])])
     schema = "--schema=captured_at timestamp_ntz, id long, stamp timestamp_ntz, flag string"
-    assert run("announce", "10:07", "ORDERS", latest) == 0
+    assert run("announce", "10:07", "ORDERS", latest, "--closed") == 0
     assert run("serve", "10:07", "ORDERS", schema, "--every=0") == 0
     assert run("maintain", "10:08") == run("repair", "10:09", "marks") == 0
+    assert run("swap", "10:09") == 1
+    write_table(tmp_path / "copy.parquet", schema_of(id=COUNT, stamp=TIME, loaded_at=TIME), [])
+    assert run("swap", "10:09") == 0
 
     volume = "SELECT change_type, event_count FROM change_volume_24h ORDER BY 1"
     assert run("sql", "10:10", volume, f"--output={tmp_path}/volume") == 0
@@ -78,7 +83,9 @@ def test_every_query_is_documented():
 
 def test_every_report_runs_on_a_maintained_state(spark, sample):
     export = Export(spark, str(sample.path))
-    inputs = Inputs(export.working_copy(), AS_OF, export.located())
+    archive = export.folder("req_captures").path
+    captured = replace(REQ, location=archive, captures=archive)
+    inputs = Inputs(export.working_copy(), AS_OF, [*export.with_replicas(), captured])
     maintain(inputs.specs, inputs.state, AS_OF)
     counts = in_parallel(lambda report: report(inputs).count(), REPORTS.values())
     assert [name for name, count in zip(REPORTS, counts, strict=True) if not count] == []

@@ -23,11 +23,13 @@ from stampwatch.model import (
     schema_of,
 )
 from stampwatch.operators import audit, cadence, latency
+from stampwatch.plans.maintenance import rebuild_marks
 from stampwatch.plans.poll import poll_steps
-from stampwatch.plans.replay import replay_captures, replay_steps
+from stampwatch.plans.replay import CaptureOrderError, replay_captures, replay_steps
 from stampwatch.plans.runs import Step, stop_after
 from stampwatch.plans.sweep import sweep_steps
 from stampwatch.session import in_parallel
+from stampwatch.state.store import SNAPSHOTS
 from tests.support import at, frame, tuples, write_table
 
 SCHEMA = schema_of(id=COUNT, stamp=TIME, flag=TEXT)
@@ -171,6 +173,35 @@ def test_a_poll_and_a_sweep_can_run_side_by_side(state, holding):
     assert len(events(state)) == 9
 
 
+def test_polls_that_start_together_take_turns_and_repeat_nothing(spark, state, holding):
+    seed(holding(FIRST), state, at("09:59"))
+    specs = holding(SECOND)
+    stores = [StateStore(spark.newSession(), state.folder.path) for _ in range(3)]
+    in_parallel(lambda store: poll_cycle(specs, store, at("10:00")), stores)
+    runs = tuples(state.read(RUN_LOG), "status", "rows_inserted_to_changelog")
+    assert runs == [("OK", 0), ("OK", 0), ("OK", 8)]
+    assert len(set(events(state))) == len(events(state)) == 8
+
+
+def test_each_run_has_the_time_of_its_own_source(spark, state, holding):
+    pause = "reflect('java.lang.Thread', 'sleep', 6000L) AS flag"
+    spark.range(1).selectExpr("id", "now() AS stamp", pause).createOrReplaceTempView("slow")
+    slow = replace(SPEC, name="SLOW", format="table", location="slow")
+    poll_cycle([slow, *holding(FIRST)], state, at("10:00"))
+    finished = dict(tuples(state.read(RUN_LOG), "target_table", "finished_at"))
+    assert at("10:00") < finished["T"] < finished["SLOW"] - timedelta(seconds=3)
+
+
+def test_a_sweep_leaves_the_snapshots_of_other_tables_where_they_lie(state, holding):
+    other = replace(SPEC, name="t")
+    seed(holding(FIRST) + holding(FIRST, other), state, at("09:59"))
+    files = state.read(PK_SNAPSHOT, of=[other]).inputFiles()
+    snapshot_sweep(holding(SECOND), state, at("10:05"))
+    assert set(files) < set(state.read(PK_SNAPSHOT).inputFiles())
+    assert tuples(state.read(PK_SNAPSHOT).groupBy("target_table").count()) == [("T", 7), ("t", 4)]
+    assert [len(state.table_versions(SNAPSHOTS, s).superseded()) for s in (SPEC, other)] == [1, 0]
+
+
 def test_a_table_that_fails_midway_keeps_its_state_and_stops_no_other(spark, state, holding):
     other = replace(SPEC, name="BROKEN")
     seed(holding(FIRST) + holding(FIRST, other), state, at("09:59"))
@@ -273,7 +304,7 @@ def test_a_sweep_can_stop_after_any_write(folder, holding):
 def test_a_half_written_snapshot_is_never_read(state, holding):
     seed(holding(FIRST), state, at("09:59"))
     stop_after(Step.SILENT_DELETES, sweep_steps(holding(SECOND), state, at("10:05")))
-    drafted = list(Path(state.folder.path).rglob("present=true/*.parquet"))
+    drafted = list(Path(state.folder.path).rglob("version=*01-*/present=true/*.parquet"))
     assert drafted
     for file in drafted:
         # Cut short on purpose, as by a writer that died.
@@ -309,6 +340,7 @@ def test_a_replay_in_any_pieces_equals_polling_on_time(spark, folder, holding):
         state = init_state(spark, (folder / f"in-{len(pieces)}-pieces").path)
         for piece in pieces:
             captures, polls = archive(spark, piece)
+            rebuild_marks(state, at("23:00"))
             replay_captures(captures, SPEC, state, polls)
         if not pieces:
             seed(holding(FIRST), state, moments[0])
@@ -332,3 +364,15 @@ def test_a_replay_can_stop_after_any_write(spark, folder):
         lambda state: replay_steps(captures, SPEC, state, polls),
         [Step.RUNS_OPENED, *writes],
     )
+
+
+@pytest.mark.parametrize("overtaken_by", ["a seed", "a replay"])
+def test_captures_that_the_state_is_past_are_refused_aloud(spark, state, holding, overtaken_by):
+    if overtaken_by == "a seed":
+        seed(holding(THIRD), state, at("11:00"))
+    else:
+        replay_captures(archive(spark, [at("09:59"), at("10:06")])[0], SPEC, state)
+    before = contents(state)
+    with pytest.raises(CaptureOrderError):
+        replay_captures(archive(spark, list(CAPTURES))[0], SPEC, state)
+    assert contents(state) == before

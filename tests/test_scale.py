@@ -1,14 +1,18 @@
 """What the plans read and shuffle, and how they spread a table or key that has most of the rows."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from stampwatch import TableSpec, status_report
 from stampwatch.functions.times import time_literal
-from stampwatch.model import CHANGE_LOG
+from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG, SEEN_PKS
 from stampwatch.operators import cadence, joins, latency, runs
+from stampwatch.plans import poll
+from stampwatch.plans.trailing import heartbeats_for
 from stampwatch.queries import changes, detection, downstream, freshness, health, jobs, profiling
 from tests.support import at, frame, plan_of, tuples
 
@@ -96,9 +100,72 @@ def test_a_lookup_is_broadcast_only_within_its_limit(unaided, monkeypatch, limit
     assert broadcasts or largest_share(joined) < 0.3
 
 
-@pytest.mark.parametrize(("limit", "left"), [(3, 3), (2, 1000)])
-def test_history_is_narrowed_only_to_few_candidates(unaided, monkeypatch, limit, left):
+def test_a_sparse_salt_spreads_a_hot_key_of_two_large_tables(unaided):
+    rows = unaided.range(5000).selectExpr("if(id < 500, id, 0) AS key", "id")
+    lookup = unaided.range(400).selectExpr("id AS key", "id + 10 AS value")
+    joined = joins.sparse_salted_join(rows, lookup, ["key"], "id", "left")
+    assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))
+    assert largest_share(joined) < 0.2
+
+
+@pytest.mark.parametrize(("limit", "left"), [(5, [3, 2]), (4, [500, 2]), (1, [500, 500])])
+def test_only_tables_with_many_candidates_keep_their_history(unaided, monkeypatch, limit, left):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
-    history = unaided.range(1000).selectExpr("nullif(id, 0) AS key")
-    candidates = history.where("key < 3 OR key IS NULL")
-    assert joins.narrowed_to(history, candidates, ["key"]).count() == left
+    history = unaided.range(1000).selectExpr("nullif(id, 0) AS key", "string(id % 2) target_table")
+    candidates = history.where("key < 5 OR key IS NULL")
+    narrowed = joins.narrowed_to(history, candidates, ["key", "target_table"])
+    assert [n for _, n in tuples(narrowed.groupBy("target_table").count())] == left
+
+
+def test_a_poll_reads_only_the_folders_of_its_tables_and_change_types(spark, state):
+    events = [("", t, kind, "1", None, kind, at("09:00"), 0) for t in "AB" for kind in "IUD"]
+    state.append(CHANGE_LOG, frame(spark, CHANGE_LOG.schema, events))
+    state.append(SEEN_PKS, frame(spark, SEEN_PKS.schema, [(t, "1", at("09:00")) for t in "AB"]))
+    rows = spark.sql(
+        "SELECT 'A' target_table, '1' row_pk, localtimestamp() source_ts, 'U' cdc_status"
+    ).withColumn("observed_at", F.col("source_ts"))
+
+    def folder_filters(detect):
+        plan = plan_of(detect(rows, [TableSpec("A", "id", "ts", "flag")], state.read), "formatted")
+        return [re.sub(r"#\d+", "", f) for f in re.findall("PartitionFilters: (.*)", plan)]
+
+    (seen, inserts), (flagged,) = map(folder_filters, [poll.unseen_keys, poll.flagged_changes])
+    assert all("(of_table = a)" in filters for filters in (seen, inserts, flagged))
+    assert "(of_type = i)" in inserts and "of_type IN (u,d)" in flagged
+
+
+def scans(rows):
+    return re.findall("Location: (.*)", plan_of(rows, "formatted"))
+
+
+def test_the_preview_reads_only_the_swept_sources_a_second_time(spark, sample):
+    read = " ".join(scans(detection.pending_change_summary(spark, str(sample.path))))
+    assert "req_notes" not in read and "activity_fact" not in read
+    assert read.count("applicant_tags") <= 1 and read.count("app_skills") <= 1
+
+
+def test_the_status_report_scans_heartbeats_once_and_joins_only_recent_runs(spark, state):
+    times = [at("00:00") + timedelta(minutes=n // 2) for n in range(30)]
+    opened = [(f"{n:02}", "T", "", t, None, "RUNNING", None, 0, False) for n, t in enumerate(times)]
+    closed = [(*run[:5], "OK", *run[6:]) for run in opened[:-1]]
+    state.append(RUN_LOG, frame(spark, RUN_LOG.schema, opened + closed))
+    report = status_report(state.read, at("10:00"))
+    assert sum("heartbeat_log" in location for location in scans(report)) == 1
+    assert plan_of(report).count("LeftAnti") == 1
+    expected = tuples(runs.recent_runs(state.read(RUN_LOG)), "line_no", "status", "started_at")
+    assert tuples(report.where("section = 'runs'"), "line_no", "status", "line_ts") == expected
+
+
+@pytest.mark.parametrize(("measure", "most"), [("interval_sec", 80), ("cycle_sec", 330)])
+def test_a_table_back_from_a_long_outage_makes_no_other_read_more(spark, state, measure, most):
+    def reading(table, hours_ago):
+        moment = at("00:00") - timedelta(hours=hours_ago)
+        stamp = moment.replace(hour=moment.hour // 2)
+        return f"{table}{hours_ago}", table, "TS", stamp, 1, None, None, None, moment, 0
+
+    hours = {"STEADY": range(720), "BACK": [*range(10), *range(466, 720)], "NEW": range(5)}
+    log = frame(spark, HEARTBEAT_LOG.schema, [reading(t, n) for t in hours for n in hours[t]])
+    state.append(HEARTBEAT_LOG, log)
+    needed = heartbeats_for(state.read, at("00:00") - timedelta(days=1), measure == "cycle_sec")
+    report = partial(cadence.cdc_interval_by_table, as_of=at("00:00"), measure=measure)
+    assert tuples(report(needed)) == tuples(report(log)) and needed.count() < most

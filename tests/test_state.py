@@ -1,5 +1,7 @@
 """The state folder, and the jobs that maintain it."""
 
+import time
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stampwatch import StateStore, init_state, poll_cycle, register_views
+from stampwatch import (
+    StateStore,
+    init_state,
+    poll_cycle,
+    publish_live_views,
+    register_views,
+    set_clock,
+)
+from stampwatch.functions.times import time_literal, utc_now
 from stampwatch.model import (
     CHANGE_LOG,
     HEARTBEAT_LOG,
@@ -16,11 +26,13 @@ from stampwatch.model import (
     STATE_TABLES,
     WATERMARK_STATE,
 )
-from stampwatch.operators import upkeep
+from stampwatch.operators import summaries, upkeep
 from stampwatch.plans import maintenance, replica, setup
 from stampwatch.queries import jobs_sql
-from stampwatch.queries.dataset import AS_OF, REPLICA_CONTENT, REQ_NOTES, Export
-from stampwatch.state.folders import scratch_space, work_folder
+from stampwatch.queries.dataset import APP_SKILLS, AS_OF, REPLICA_CONTENT, REQ_NOTES, Export
+from stampwatch.session import attempt_each
+from stampwatch.state import leases
+from stampwatch.state.folders import Folder, Versions, scratch_space, work_folder
 from tests.support import assert_same, at, frame, tuples
 
 
@@ -80,17 +92,40 @@ def test_absent_columns_get_their_defaults(spark, state):
 def test_a_replacement_that_fails_leaves_the_old_rows(spark, state):
     state.append(SEEN_PKS, seen_keys(spark, "old"))
     with pytest.raises(Exception, match="must not be null"):
-        state.replace(SEEN_PKS, seen_keys(spark, "new", None).repartition(2))
-    (state.versions(SEEN_PKS).draft() / "rows").append(seen_keys(spark, "never committed"))
+        state.replace(SEEN_PKS, lambda _: seen_keys(spark, "new", None).repartition(2))
+    state.versions(SEEN_PKS).draft().append(seen_keys(spark, "never committed"))
     assert tuples(state.read(SEEN_PKS), "pk_value") == [("old",)]
-    assert maintenance.superseded_folders(state) == []
+    assert state.versions(SEEN_PKS).superseded() == []
 
-    state.replace(SEEN_PKS, state.read(SEEN_PKS).union(seen_keys(spark, "new")))
+    state.replace(SEEN_PKS, lambda old: old.select(SEEN_PKS.columns).union(seen_keys(spark, "new")))
     assert tuples(state.read(SEEN_PKS), "pk_value") == [("new",), ("old",)]
-    # The first version, its commit file and the two abandoned drafts.
-    superseded, in_use = maintenance.superseded_folders(state), state.read(SEEN_PKS).inputFiles()
-    assert len(superseded) == 4
-    assert not any(path in file for path in superseded for file in in_use)
+    # The first version and the two abandoned drafts.
+    superseded, in_use = state.versions(SEEN_PKS).superseded(), state.read(SEEN_PKS).inputFiles()
+    assert len(superseded) == 3
+    assert not any(old.path in file for old in superseded for file in in_use)
+
+
+def test_only_own_versions_are_removed_and_only_after_their_grace_period(spark, state):
+    versions = state.versions(SEEN_PKS)
+    foreign = versions.folder / "version=000000000001-of-another-process"
+    foreign.create()
+    versions.commit(foreign)
+    for key in "ab":
+        state.replace(SEEN_PKS, lambda _, key=key: seen_keys(spark, key))
+    assert maintenance.expire_versions(state) == [] and len(versions.superseded()) == 3
+    assert maintenance.expire_versions(state, timedelta(0)) == [foreign.path]
+    assert versions.superseded() == [foreign]
+    assert tuples(state.read(SEEN_PKS), "pk_value") == [("b",)]
+
+
+def test_a_rewrite_gives_way_to_one_that_finished_meanwhile(spark, state):
+    def overtaken(rows):
+        state.replace(SEEN_PKS, lambda _: seen_keys(spark, "newer"))
+        return rows
+
+    with pytest.raises(RuntimeError, match="another job"):
+        state.replace(SEEN_PKS, overtaken)
+    assert tuples(state.read(SEEN_PKS), "pk_value") == [("newer",)]
 
 
 def test_a_rewrite_gives_way_to_rows_that_were_appended_meanwhile(spark, state):
@@ -99,7 +134,7 @@ def test_a_rewrite_gives_way_to_rows_that_were_appended_meanwhile(spark, state):
         return rows.distinct()
 
     with pytest.raises(RuntimeError, match="another job"):
-        state.rewrite(SEEN_PKS, overtaken)
+        state.replace(SEEN_PKS, overtaken)
     assert tuples(state.read(SEEN_PKS), "pk_value") == [("appended",)]
 
 
@@ -182,26 +217,121 @@ def test_retention_counts_each_event_once_as_it_ages_through_the_tiers(spark, st
         maintenance.apply_retention(state, AS_OF)
 
 
-@pytest.mark.parametrize(("kind", "count"), [("keys", "event_count"), ("latency", "latency_count")])
-def test_daily_summaries_gain_late_events_and_outlive_old_ones(spark, state, kind, count):
-    summarise, stored = maintenance.DAILY_SUMMARIES[kind], maintenance.daily_summaries(state, kind)
+def test_upkeep_counts_repeats_and_backfills_once_although_compaction_drops_them(spark, state):
+    def counts_after(*days_ago):
+        moments = [AS_OF - timedelta(days=days) for days in days_ago]
+        events = [(str(n), "T", "U", "1", when, "U", when, 5) for n, when in enumerate(moments)]
+        state.append(CHANGE_LOG, frame(spark, CHANGE_LOG.schema, events))
+        maintenance.maintain([], state, AS_OF, grace=timedelta(0))
+        keys = summaries.changed_keys(maintenance.daily_summaries(state, "keys"))
+        latency = summaries.monthly_latency(maintenance.daily_summaries(state, "latency"))
+        totals = [
+            maintenance.retained_history(state).agg(F.sum("event_count")),
+            keys.agg(F.sum("event_count")),
+            latency.where("target_table = '*'").agg(F.sum("latency_count")),
+            state.read(CHANGE_LOG).agg(F.count("*")),
+        ]
+        return [total.first()[0] for total in totals]
 
-    def summarised(as_of, *days_ago):
-        events = [("", "T", "U", "1", None, "U", AS_OF - timedelta(days=n), 5) for n in days_ago]
-        state.replace(CHANGE_LOG, frame(spark, CHANGE_LOG.schema, events))
-        days = maintenance.update_daily_summaries(summarise, state.read, as_of, stored)
-        return days.agg(F.sum(count)).first()[0]
+    assert counts_after(90, 1, 1) == [3, 3, 3, 1]
+    assert counts_after(5, 40, 40, 90) == counts_after() == [7, 7, 7, 2]
 
-    assert summarised(AS_OF, 90, 60, 1) == 3
-    assert summarised(AS_OF + timedelta(days=1), 2, 1, -1) == 5
 
-
-def test_a_second_writer_cannot_commit_over_the_first(state):
+def test_of_writers_that_commit_at_once_only_one_succeeds(state):
     versions = state.versions(SEEN_PKS)
-    first, second = versions.draft(), versions.draft()
-    versions.commit(first)
-    with pytest.raises(RuntimeError, match="another job"):
-        versions.commit(second)
+    committed, refused = attempt_each(versions.commit, [versions.draft() for _ in range(12)])
+    assert list(committed) == [versions.latest()]
+    assert all("another job" in error for error in refused.values())
+
+
+def test_the_latest_of_many_versions_is_found_with_few_probes(folder, monkeypatch):
+    versions, probes, exists = Versions(folder), [], Folder.exists
+    Path(versions.commits.path).mkdir()
+    for number in range(5000):
+        Path(versions.commits.path, f"{number:012d}").write_text(f'{{"folder": "v{number}"}}')
+    monkeypatch.setattr(Folder, "exists", lambda self: probes.append(self) or exists(self))
+    monkeypatch.delattr(Folder, "names")
+    assert versions.latest().name == "v4999" and len(probes) < 30
+
+
+def test_a_lease_lasts_while_its_job_lives_and_no_longer(folder, monkeypatch):
+    monkeypatch.setattr(leases, "LEASE_SECONDS", 4.0)
+    lapses = time.time() + 1
+    # What a job that was killed leaves behind.
+    folder.publish(f"{int(lapses * 1000) + 1}-killed-0", b"")
+    with leases.Lease(folder) as lease:
+        assert time.time() >= lapses
+        time.sleep(4.5)
+        lease.check()
+    assert len(list(folder.names())) == 1
+
+
+def test_a_job_that_stalled_beyond_its_lease_writes_nothing(spark, state, monkeypatch):
+    with state.turn() as own:
+        monkeypatch.setattr(leases, "time", SimpleNamespace(time=lambda: time.time() + 3600))
+        with pytest.raises(leases.LeaseLostError):
+            own.append(SEEN_PKS, seen_keys(spark, "late"))
+    assert state.read(SEEN_PKS).isEmpty()
+
+
+def test_a_load_adds_to_a_used_table_and_survives_a_stop(state, export, monkeypatch):
+    def stop_before_the_note(folder, name, content, publish=Folder.publish):
+        if folder.name == "loads":
+            raise OSError("made-up crash")
+        publish(folder, name, content)
+
+    setup.verify_access(export.located(), state, AS_OF)
+    runs = {RUN_LOG: export.read(RUN_LOG)}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "publish", stop_before_the_note)
+        setup.load_state(state, runs, AS_OF)
+    setup.load_state(state, runs, AS_OF)
+    assert state.read(RUN_LOG).count() == runs[RUN_LOG].count() + 1
+
+
+def test_the_access_check_notices_damaged_pages(state, export, tmp_path):
+    [spec] = export.located([APP_SKILLS])
+    whole, damaged = Path(spec.location).read_bytes(), tmp_path / "damaged.parquet"
+    # Damaged on purpose: the key column's first page is overwritten, and the footer is whole.
+    damaged.write_bytes(whole[:4] + b"\xff" * 200 + whole[204:])
+    checks = setup.verify_access([replace(spec, location=str(damaged))], state, AS_OF)
+    assert tuples(checks.where("NOT passed"), "table_name") == [("APP_SKILLS",)]
+
+
+def test_live_views_follow_polls_rewrites_and_the_clock(spark, export):
+    state = export.working_copy()
+    notebook = StateStore(spark.newSession(), state.folder.path)
+    names = publish_live_views(notebook)
+    set_clock(notebook.spark, AS_OF)
+
+    def assert_current():
+        assert register_views(state.read, AS_OF) == names
+        for name in names:
+            assert_same(notebook.spark.table(name).toArrow(), spark.table(name).toArrow(), name)
+
+    poll_cycle(export.located(), state, AS_OF)
+    assert_current()
+    maintenance.compact_change_log(state, AS_OF)
+    maintenance.merge_small_files(state)
+    assert_current()
+    set_clock(notebook.spark, None)
+    ages = [timedelta(hours=hours) for hours in (23, 25)]
+    events = [("", "T", "U", str(age.days), None, "U", utc_now() - age, 9999) for age in ages]
+    state.append(CHANGE_LOG, frame(spark, CHANGE_LOG.schema, events))
+    assert tuples(notebook.spark.table("lag_breaches"), "row_pk") == [("0",)]
+
+
+def test_a_swap_gives_whole_copies_and_a_failing_source_keeps_its_old_one(state, export):
+    good, bad = export.with_replicas()[2:]
+    specs = [good, replace(bad, location=f"{bad.location}.gone")]
+    for _ in range(2):
+        outcomes = replica.swap_replicas(specs, state, AS_OF)
+        assert tuples(outcomes.where("error_msg IS NOT NULL"), "target_table") == [(bad.name,)]
+        new = replica.replica_in_force(good, state)
+        loaded = export.source(good).withColumn("loaded_at", time_literal(AS_OF))
+        assert_same(new.toArrow(), loaded.select(export.replica().columns).toArrow())
+    old = replica.replica_in_force(bad, state)
+    assert tuples(old) == tuples(Folder(state.spark, bad.replica).read())
 
 
 def test_bad_export_rows_go_to_quarantine_unchanged(export, folder):

@@ -159,10 +159,11 @@ def test_a_fact_key_is_remembered_until_its_last_event_is_late(spark, tmp_path,
         write_table(tmp_path / "facts" / f"{now.hour}.parquet", schema, facts)
         seen = frame(spark, SEEN_PKS.schema, [])
         changes.stream_fact_inserts(rows, seen, [spec], output, lambda: now).awaitTermination()
-        return [key for (key,) in tuples(output.latest(changes.REMEMBERED_KEYS), "row_pk")]
+        return [key for (key,) in tuples(output.appended(changes.REMEMBERED_KEYS), "row_pk")]
 
     assert remembered_after(at("10:00"), (1, at("10:00")), (2, planned)) == ["1", "2"]
     assert remembered_after(at("11:00"), (1, at("10:00")), (3, at("10:30"))) == ["1", "2", "3"]
+    assert remembered_after(at("12:00"), (3, at("10:15"))) == ["1", "2", "3", "3"]
     assert remembered_after(at("13:00"), (1, at("10:00")), (2, planned), (4, at("11:00"))) == ["2"]
     assert tuples(output.appended(changes.EVENTS), "row_pk") == list(zip("123"))
 
@@ -187,30 +188,67 @@ def test_watching_polls_on_every_pulse_and_does_the_rest_when_due(tmp_path, stat
     assert tuples(retained_history(state), "tier", "event_count") == [("detail", 1)]
 
 
-def test_the_service_polls_only_complete_captures(spark, folder, state):
-    inbox = folder / "inbox"
+def test_a_refused_capture_holds_up_later_ones_until_it_is_whole_or_withdrawn(tmp_path, state):
+    inbox, location = state.folder / "inbox", tmp_path / "captures"
+    location.mkdir()
 
     def deliver(minute, keys, announced=None):
         rows = [(key, at(minute), 1, "clerk", None, 1, at(minute), "I") for key in keys]
-        location = write_table((folder / f"{at(minute):%H%M}.parquet").path, CAPTURE_SCHEMA, rows)
-        if announced is not None:
-            service.announce(inbox, service.Capture(at(minute), location, announced))
+        write_table(location / f"{at(minute):%H%M}-{keys[0]}.parquet", CAPTURE_SCHEMA, rows)
+        if announced:
+            service.announce(inbox, service.Capture(at(minute), str(location), announced))
+
+    def polled():
+        service.stream_poll(inbox, REQ, CAPTURE_SCHEMA, state).awaitTermination()
+        return [f"{time:%H:%M}" for (time,) in tuples(state.read(HEARTBEAT_LOG), "observed_at")]
 
-    running = service.stream_poll(inbox, REQ, CAPTURE_SCHEMA, state, timedelta(seconds=0.1))
     deliver("09:59", [1, 2, 3], announced=3)
-    running.processAllAvailable()
-    running.stop()
     deliver("10:00", [1], announced=3)
     deliver("10:05", [1, 2, 4], announced=3)
-    service.announce(inbox, service.Capture(at("10:06"), (folder / "nowhere").path, 3))
+    service.announce(inbox, service.Capture(at("10:06"), str(tmp_path / "nowhere"), 3))
+    deliver("10:07", [1, 2, 4], announced=3)
     deliver("10:10", [1])
-    service.stream_poll(inbox, REQ, CAPTURE_SCHEMA, state).awaitTermination()
+    assert polled() == [] and state.read(CHANGE_LOG).isEmpty()
+    deliver("10:00", [2, 3])
+    assert polled() == ["10:00", "10:05"]
+    service.announce(inbox, service.Capture(at("10:06")))
+    assert polled() == ["10:00", "10:05", "10:07"]
 
     assert tuples(state.read(CHANGE_LOG), "change_type", "row_pk") == [("D", "3"), ("I", "4")]
-    assert tuples(state.read(HEARTBEAT_LOG), "observed_at") == [(at("10:05"),)]
-    assert tuples(state.read(RUN_LOG), "started_at", "status") == [
-        (at("10:00"), "ERROR"),
-        (at("10:05"), "OK"),
-        (at("10:05"), "OK"),
-        (at("10:06"), "ERROR"),
-    ]
+    failed = tuples(state.read(RUN_LOG).where("status != 'OK'"), "started_at", "status")
+    assert failed == [(at("10:00"), "ERROR"), (at("10:06"), "ERROR")]
+    # The newest capture may still be growing, so counting its rows does not make it finished.
+    after = service.last_announced(inbox)
+    assert service.finished_captures(state.spark, str(location), after) == []
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "row"),
+    [
+        (monitors.stream_ticks, HEARTBEAT_LOG, {"heartbeat_id": "1", "max_source_ts": at("08:00")}),
+        (monitors.stream_error_alerts, RUN_LOG, {"run_id": "1", "task_kind": "", "status": "OK"}),
+    ],
+    ids=["ticks", "alerts"],
+)
+def test_a_batch_out_of_order_fails_the_job(spark, tmp_path, output, job, log, row):
+    def deliver(minute):
+        values = row | {"target_table": "T", log.time_column: at(minute)}
+        path = tmp_path / "log" / f"{at(minute).hour}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        write_table(path, log.schema, [tuple(map(values.get, log.columns))])
+        job(read_stream(spark, str(path.parent), log.schema), output).awaitTermination()
+
+    deliver("10:00")
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        deliver("09:00")
+
+
+def test_merged_batches_keep_one_row_per_pane_and_window(spark, tmp_path, output):
+    (tmp_path / "log").mkdir()
+    for n in range(4):
+        event = str(n), "T", "U", "1", None, "U", at("10:00"), n
+        write_table(tmp_path / "log" / f"{n}.parquet", CHANGE_LOG.schema, [event])
+    events = read_stream(spark, str(tmp_path / "log"), CHANGE_LOG.schema, maxFilesPerTrigger=1)
+    volume.stream_change_volume(events, output).awaitTermination()
+    assert tuples(output.appended(volume.PANES), "event_count") == [(4,)]
+    assert tuples(output.appended(volume.WINDOW_UPDATES), "event_count") == [(4,)] * 24

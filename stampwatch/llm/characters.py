@@ -50,12 +50,6 @@ def bounds_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several ranges, one range after the other."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
 def code_points(texts: list[str]) -> Sequences:
     """The texts' characters. Each text gets a closing line break, so no word spans two texts."""
     points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")

@@ -13,9 +13,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampwatch.llm.characters import bounds_of, ranges
+from stampwatch.llm.characters import bounds_of
 from stampwatch.llm.tasks import ROW_BYTES, ship_library, text_slices
-from stampwatch.llm.tokenizing import Encoder
+from stampwatch.llm.tokenizing import ID, Encoder
 
 # A task packs several pools, so that the words that it has encoded serve again.
 TASK_BYTES = 96 << 20
@@ -77,8 +77,9 @@ def pack_documents(
     """Tokenise the documents and `balance` them over sequences; one row per piece.
 
     A piece has `doc_id`, `start` in its document, `length`, `ids`, `doc_tokens`, `sequence_id`,
-    `offset` in that sequence and `cost`. Every document ends with `end_id`, so a null or empty one
-    is that id alone. Repeated rows and rows without an id are packed like any other.
+    `offset` in that sequence and `cost`. Ids are packed as in a token file, four little-endian
+    bytes each. Every document ends with `end_id`, so a null or empty one is that id alone.
+    Repeated rows and rows without an id are packed like any other.
 
     A hash deals the documents into pools of about `pool_bytes`, which mixes sources and spreads
     copies. Each pool is packed on its own, with less than one sequence of padding. The result does
@@ -96,7 +97,7 @@ def pack_documents(
     packer = _PoolPacker(definition, sequence_length, end_id, model_width)
     schema = (
         f"doc_id {texts.schema[0].dataType.simpleString()}, start long, length long,"
-        " ids array<int>, doc_tokens long, sequence_id long, offset long, cost double"
+        " ids binary, doc_tokens long, sequence_id long, offset long, cost double"
     )
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
     by_pool = pooled.repartition(tasks, "pool").groupBy("pool")
@@ -107,12 +108,13 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int = 0)
     """One row per sequence: padded `input_ids`, `cost`, and `lengths` for the attention mask."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
-        ordered.alias("pieces"), F.sum("length").alias("used"), F.sum("cost").alias("cost")
+        ordered.alias("pieces"), F.sum("cost").alias("cost")
     )
-    padding = F.array_repeat(F.lit(pad_id), (sequence_length - F.col("used")).cast("int"))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    padding = F.lit(np.array(pad_id, ID).tobytes())
     return sequences.select(
         "sequence_id",
-        F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+        F.rpad(joined, sequence_length * ID.itemsize, padding).alias("input_ids"),
         F.col("pieces.length").alias("lengths"),
         "cost",
     )
@@ -136,14 +138,13 @@ class _PoolPacker:
         ids = np.concatenate([np.insert(p.values, p.bounds[1:], self._end_id) for p in parts])
         pieces = np.array(list(balance(lengths.tolist(), self._capacity, self._cost)))
         placed = Piece(*pieces[np.argsort(Piece(*pieces.T).sequence, kind="stable")].T)
-        positions = ranges(bounds_of(lengths)[placed.document] + placed.start, placed.length)
-        piece_bounds = bounds_of(placed.length).astype(np.int32)
+        spans = zip(bounds_of(lengths)[placed.document] + placed.start, placed.length, strict=True)
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(placed.document),
                 "start": placed.start,
                 "length": placed.length,
-                "ids": pa.ListArray.from_arrays(piece_bounds, ids[positions].view(np.int32)),
+                "ids": [ids[first : first + length].tobytes() for first, length in spans],
                 "doc_tokens": lengths[placed.document],
                 "sequence_id": (pool["pool"][0].as_py() << POOL_SHIFT) + placed.sequence,
                 "offset": placed.offset,

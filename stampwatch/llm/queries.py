@@ -1,9 +1,5 @@
 """Each corpus operator, with production settings, on the whole tables of a corpus folder."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +19,7 @@ from stampwatch.llm.quality_classifier import fit_quality_classifier, score_qual
 from stampwatch.llm.quality_rules import apply_quality_rules
 from stampwatch.llm.sharding import assign_shards
 from stampwatch.llm.simhash import near_duplicate_groups
-from stampwatch.llm.tokenizing import ID, tokenizer_file
+from stampwatch.llm.tokenizing import tokenizer_file
 from stampwatch.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
 
 SHARDS = 8
@@ -102,8 +98,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     docs = Corpus(spark, sf_dir).read("documents")
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_LENGTH)
-    checksums = pieces.withColumn("ids", F.arrow_udf(_checksums, "long")("ids"))
-    return checksums.withColumnRenamed("ids", "ids_crc32")
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,10 +130,3 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id's text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
-
-
-def _checksums(pieces: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, as little-endian 32-bit numbers."""
-    ids = pieces.flatten().to_numpy().astype(ID)
-    ends = np.cumsum(pieces.value_lengths().to_numpy())
-    return pa.array([zlib.crc32(piece) for piece in np.split(ids, ends)[:-1]], pa.int64())

@@ -22,6 +22,9 @@ WORDS_PER_CALL = 256
 # The UTF-8 bytes with which a white-space character can begin.
 WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+_IS_GRAPHIC = np.isin(np.arange(256), range(ord("!"), ord("~") + 1))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in `folder`, which defaults to the variable TOKENIZER_DIR."""
@@ -31,8 +34,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    A plain byte-level BPE never merges across the space before a word, so its texts are cut there
-    and each distinct word is encoded once. Other tokenizers get whole texts.
+    A plain byte-level BPE never merges across the ends of a word, so its texts are cut there and
+    each distinct word is encoded once. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -45,9 +48,12 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._begins_word = ~np.isin(np.arange(256), WHITE_SPACE_LEADS)
+        self._outside_added = np.ones(256, bool)
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
             self._begins_word[added.content.encode()[0]] = False
+            self._outside_added[list(added.content.encode())] = False
+        self._spaced_starts = {b" %c" % code for code in np.flatnonzero(self._begins_word)}
 
     def encode(self, texts: list[str]) -> Sequences:
         if not self._by_words:
@@ -55,11 +61,7 @@ class Encoder:
             return Sequences(np.fromiter(chain(*ids), ID), bounds_of(list(map(len, ids))))
         encoded = [text.encode() for text in texts]
         data, text_bounds = b"".join(encoded), bounds_of(list(map(len, encoded)))
-        codes, cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(codes[:-1] == ord(" "))
-        cut[spaces] = self._begins_word[codes[spaces + 1]]
-        cut[text_bounds] = True
-        cuts = np.flatnonzero(cut)
+        cuts = self._cuts(data, text_bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         distinct = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary())
@@ -67,34 +69,47 @@ class Encoder:
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // ID.itemsize
         return Sequences(np.frombuffer(values or b"", ID, bounds[-1]), bounds)
 
+    def _cuts(self, data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+        """Positions at which the tokenizer's own splitting is certain to cut as well."""
+        codes, cut = np.frombuffer(data + b" ", np.uint8), np.zeros(len(data) + 1, bool)
+        at = np.flatnonzero(codes[:-1] <= ord("."))
+        before, here, word_follows = codes[at - 1], codes[at], self._begins_word[codes[at + 1]]
+        lone_break = (here == ord("\n")) & _IS_GRAPHIC[before] & word_follows
+        ends_letters = _IS_LETTER[before] & self._outside_added[here]
+        cut[at[lone_break | ends_letters | (here == ord(" ")) & word_follows]] = True
+        cut[at[lone_break] + 1] = cut[text_bounds] = True
+        return np.flatnonzero(cut)
+
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         """The ids of distinct words, each word's as one string of bytes."""
         packed = list(map(self._remembered.get, words))
         new = [position for position, ids in enumerate(packed) if ids is None]
-        # Words with a leading space can be encoded in a row; the first of a text cannot.
-        first = {p for p in new if words[p][0] != ord(" ") or not self._follows_space(words[p])}
-        rows = batched((position for position in new if position not in first), WORDS_PER_CALL)
-        for row in chain(rows, zip(first)):
-            for position, ids in zip(row, self._encode_row([words[p] for p in row]), strict=True):
-                packed[position] = ids
+        # Words with a leading space can be encoded as one text, which is much faster.
+        starts = self._spaced_starts
+        for spaced in (True, False):
+            alike = [position for position in new if (words[position][:2] in starts) == spaced]
+            for row in batched(alike, WORDS_PER_CALL):
+                encoded = self._encode_row([words[position] for position in row], spaced)
+                for position, ids in zip(row, encoded, strict=True):
+                    packed[position] = ids
         room = new[: max(MAX_REMEMBERED_WORDS - len(self._remembered), 0)]
         self._remembered.update(
             (words[p], packed[p]) for p in room if len(words[p]) <= MAX_REMEMBERED_BYTES
         )
         return packed
 
-    def _follows_space(self, word: bytes) -> bool:
-        return len(word) > 1 and self._begins_word[word[1]]
-
-    def _encode_row(self, words: list[bytes]) -> list[bytes]:
+    def _encode_row(self, words: list[bytes], as_one_text: bool) -> list[bytes]:
         """One call for many words; the tokens' lengths tell where each word's ids end."""
-        ids = np.array(self._ids(b"".join(words).decode()), ID)
+        parts = [b"".join(words)] if as_one_text else words
+        ids = np.array(self._ids(*map(bytes.decode, parts)), ID)
         cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
         packed = ids.tobytes()
         return [packed[begin:end] for begin, end in pairwise((cuts * ID.itemsize).tolist())]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, *texts: str) -> list[int]:
+        """The ids of texts that are each encoded on their own."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return self._tokenizer.encode_batch_fast([texts], **options)[0].ids
 
 
 def _is_plain_byte_bpe(definition: dict) -> bool:

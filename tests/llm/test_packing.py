@@ -16,7 +16,7 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import tuples
 
 FRAGMENTS = [" ", " ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "'s", "'", "a", "the"]
-FRAGMENTS += ["é", "漢", "𝄞", "1", "!", "<", "<|endoftext|>", "\0"]
+FRAGMENTS += ["é", "漢", "𝄞", "1", "!", ".", ",", "\n", "ll", "<", "<|endoftext|>", "\0"]
 
 
 def plain_ids(texts, name=TOKENIZER):
@@ -79,7 +79,8 @@ def test_sequences_do_not_depend_on_partitions(spark):
 
 def test_odd_rows_come_back_from_the_sequences(odd_docs, no_docs):
     pieces = pack_documents(odd_docs, tokenizer_file(TOKENIZER), 128, end_id=7)
-    sequences = assemble_sequences(pieces, 128, pad_id=-1).toArrow()["input_ids"].to_pylist()
+    assembled = assemble_sequences(pieces, 128, pad_id=2**32 - 1).toArrow()
+    sequences = [np.frombuffer(ids, "<i4").tolist() for ids in assembled["input_ids"].to_pylist()]
     expected = [i for ids in plain_ids(row[1] for row in ODD_ROWS) for i in (*ids, 7)]
     assert {len(ids) for ids in sequences} == {128}
     assert sorted(i for ids in sequences for i in ids if i >= 0) == sorted(expected)

@@ -1,7 +1,7 @@
 """Shards of near equal bytes that each cover a box of metadata, by a k-d tree.
 
 Only built-in Spark functions run on the executors. The tree is grown on a narrow catalogue of the
-documents; the driver holds one row per node.
+documents; one row per node is collected.
 """
 
 import math
@@ -132,7 +132,7 @@ def _shared_cells(rows: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _positioned(rows: DataFrame, groups: DataFrame, whole: float) -> DataFrame:
-    """The rows with their `positions` along each dimension."""
+    """The rows with their `positions` along each dimension, all in the root `node`."""
     rows = lookup_join(rows, groups, ["group"], "member", "left", otherwise=sparse_salted_join)
     own = F.when(F.col("bytes") > whole, F.shiftrightunsigned("member", 64 - MEMBER_BITS))
     shared = F.shiftrightunsigned("group", 64 - GROUP_BITS)
@@ -141,7 +141,8 @@ def _positioned(rows: DataFrame, groups: DataFrame, whole: float) -> DataFrame:
         F.coalesce("corner", "cells"),
         lambda cell: F.shiftleft(cell, GROUP_BITS + MEMBER_BITS) + tie,
     )
-    return rows.select("row", "weight", "member", positions.alias("positions"))
+    root = F.lit(0).cast("long").alias("node")
+    return rows.select("row", "weight", "member", positions.alias("positions"), root)
 
 
 def _grow(rows: DataFrame, shards: int, dimensions: int, tolerance: float) -> DataFrame:
@@ -149,7 +150,7 @@ def _grow(rows: DataFrame, shards: int, dimensions: int, tolerance: float) -> Da
 
     All nodes of a level are split in the same passes.
     """
-    rows, nodes = rows.withColumn("node", F.lit(0).cast("long")), {0: shards}
+    nodes = {0: shards}
     while nodes := {node: size for node, size in nodes.items() if size > 1}:
         searches = _widest(rows, nodes, dimensions)
         cuts = _weighted_medians(rows, searches, tolerance)

@@ -2,7 +2,8 @@
 
 The MCD is the mean and covariance of that share of the points whose covariance has the least
 determinant. Concentration steps find it (Rousseeuw and Van Driessen, 1999), here from fixed starts
-(Hubert, Rousseeuw and Verdonck, 2012). Nothing but counts reaches the driver.
+(Hubert, Rousseeuw and Verdonck, 2012). A last step takes in all points that then look regular,
+which makes the estimate more precise. Only counts are collected.
 """
 
 import math
@@ -22,12 +23,17 @@ BINS_PER_DOUBLING = 16
 # An estimate has settled when a step lowers its log determinant by less than this.
 MIN_GAIN = 0.01
 
+# The last step takes the points within the distance that holds about this share of normal data.
+REGULAR_SHARE = 0.975
+
 # An estimate takes about as many bytes as this many rows of an ordinary lookup table.
 ROW_WEIGHT = 10
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
 
+_ESTIMATE = ("population", "start", "log_det")
+
 
 def fit_mcd(
     points: DataFrame, min_deviations: Sequence[float], keep: Keep, support: float = 0.75
@@ -38,19 +44,27 @@ def fit_mcd(
     if most points agree in a coordinate. It is scaled to be right for normal data.
     """
     size = len(min_deviations)
-    inflation = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
+    reach = chi_square_quantile(support, size)
+    # The bin in which the support ends counts in part.
+    estimate = Window.partitionBy(*_ESTIMATE)
+    before = F.sum("n").over(estimate.orderBy("bin")) - F.col("n")
+    closest = F.least((support * F.sum("n").over(estimate) - before) / F.col("n"), F.lit(1.0))
     active, settled = keep(_starts(points, min_deviations)), []
-    count = active.count()
+    count = starts = active.count()
     # Determinants fall at each step and have a lower bound, so this ends.
     while count or not settled:
-        moments = _closest_moments(with_estimates(points, active, count), size, support)
-        stepped = keep(_estimates(moments, min_deviations, inflation))
+        moments = _moments(with_estimates(points, active, count), size, closest)
+        stepped = keep(_estimates(moments, min_deviations, reach))
         settled.append(stepped.where(F.col("gain") < MIN_GAIN))
         active = stepped.where(F.col("gain") >= MIN_GAIN)
         count = active.count()
     best = F.min(F.struct("log_det", "start", "centre", "precision")).alias("best")
-    chosen = stack(settled).groupBy("population").agg(best)
-    return chosen.select("population", "best.centre", "best.precision")
+    chosen = stack(settled).groupBy("population").agg(best).select("population", "best.*")
+    bins = math.ceil(math.log2(1 + chi_square_quantile(REGULAR_SHARE, size)) * BINS_PER_DOUBLING)
+    regular = F.when(F.col("bin") < bins, 1.0)
+    moments = _moments(with_estimates(points, chosen, starts), size, regular)
+    final = _estimates(moments, min_deviations, 2 ** (bins / BINS_PER_DOUBLING) - 1)
+    return final.select("population", "centre", "precision")
 
 
 def with_estimates(
@@ -110,29 +124,27 @@ def _starts(points: DataFrame, min_deviations: Sequence[float]) -> DataFrame:
     return points.groupBy("population").agg(starts).select("population", F.inline("starts"))
 
 
-def _closest_moments(measured: DataFrame, size: int, support: float) -> DataFrame:
+def _moments(measured: DataFrame, size: int, share: Column) -> DataFrame:
     """Per estimate, the means of the coordinates and of their products over its closest points.
 
     One pass adds them up by distance bin, map-side, so a population of any size gives a few
-    hundred rows. The bin in which the support ends counts in part.
+    hundred rows. Each `bin` of `n` points then counts by its `share`.
     """
     pairs = combinations_with_replacement(range(size), 2)
     products = {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in pairs}
     terms = {f"m{i}": f"x[{i}]" for i in range(size)} | products
-    key = ["population", "start", "log_det"]
     distance_bin = F.floor(F.log2(1 + squared_distance(size)) * BINS_PER_DOUBLING).alias("bin")
-    bins = measured.groupBy(*key, distance_bin).agg(
+    bins = measured.groupBy(*_ESTIMATE, distance_bin).agg(
         F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
     )
-    estimate = Window.partitionBy(key)
-    before = F.sum("n").over(estimate.orderBy("bin")) - F.col("n")
-    share = F.least((support * F.sum("n").over(estimate) - before) / F.col("n"), F.lit(1.0))
     means = (F.expr(f"sum(share * {name}) / sum(share * n) AS {name}") for name in terms)
-    return bins.withColumn("share", share).where("share > 0").groupBy(key).agg(*means)
+    return bins.withColumn("share", share).where("share > 0").groupBy(*_ESTIMATE).agg(*means)
 
 
-def _estimates(moments: DataFrame, min_deviations: Sequence[float], inflation: float) -> DataFrame:
+def _estimates(moments: DataFrame, min_deviations: Sequence[float], reach: float) -> DataFrame:
+    """Scaled for what normal data lose by being cut off at the squared distance `reach`."""
     size = len(min_deviations)
+    inflation = chi_square_cdf(reach, size) / chi_square_cdf(reach, size + 2)
     covariance = ", ".join(
         f"{inflation}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j})"
         f" + {min_deviations[i] ** 2 * (i == j)}D"

@@ -37,7 +37,7 @@ def k_means(
     """Cluster stored rows by the standardised logarithms of their counts, reproducibly.
 
     One run of k-means can end far from the best clustering, so `restarts` runs from k-means++
-    starts share each pass over all rows. Only their centres reach the driver.
+    starts share each pass over all rows. Only their centres are collected.
 
     Raises:
         RuntimeError: if a run has not settled after `max_passes`.

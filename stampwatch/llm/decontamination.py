@@ -29,19 +29,23 @@ ENTRY_TERMS = 64
 # A word of an item is found in a document if it lies in a run of this many that both have.
 RUN_WORDS = 3
 
-# A shorter item turns up by chance, so finding it would prove nothing.
-MIN_ITEM_WORDS = 5
-
 POSTINGS = "array<struct<term: long, entry: long, frequency: long, length: long>>"
 FIGURES = ["score", "question_overlap", "answer_overlap"]
 
 
 @dataclass(frozen=True)
 class Thresholds:
-    """`min_score` is a share of an entry's score against itself; `min_overlap` a share of words."""
+    """What counts as a leak.
+
+    Attributes:
+        min_score: the share of an entry's BM25 score against itself at which it is retrieved.
+        min_overlap: the share of the question's words, and of the answer's, that must be found.
+        min_item_words: a shorter item turns up by chance, so finding it proves nothing.
+    """
 
     min_score: float = 0.3
     min_overlap: float = 0.5
+    min_item_words: int = 5
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class ItemIndex:
             reach = len(self.words[item])
             nearby = words[text][max(position - reach, 0) : position + 2 * ENTRY_TERMS + reach]
             overlaps = _overlaps(self.words[item], self.question_words[item], nearby)
-            if min(overlaps) >= limits.min_overlap:
+            if min(overlaps) >= limits.min_overlap and reach >= limits.min_item_words:
                 best[text, item] = max(best.get((text, item), ()), (round(score, 6), *overlaps))
         pairs = np.array(sorted(best), np.int64).reshape(-1, 2)
         figures = np.array([best[pair] for pair in sorted(best)]).reshape(-1, len(FIGURES))
@@ -100,7 +104,7 @@ def find_leaks(
     of the other counts as the answer. An item has leaked if a passage retrieves it and the words
     around that passage cover `limits.min_overlap` both of its question and of its answer. Case,
     punctuation and white space do not matter. Null and empty texts hold nothing, items of fewer
-    than `MIN_ITEM_WORDS` words are in nothing, and a repeated item counts once.
+    than `limits.min_item_words` are in nothing, and a repeated item counts once.
 
     Items beyond `max_index_chars` are indexed in parts of about that size, one pass over the
     documents each. Term statistics cover all items, so the result is the same.
@@ -155,7 +159,7 @@ def _terms(words: Sequences) -> Sequences:
 
 def _postings(words: Sequences) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Cut items into entries of near equal length. Gives each entry's item, and the postings."""
-    terms = _terms(words.where(np.repeat(words.lengths >= MIN_ITEM_WORDS, words.lengths)))
+    terms = _terms(words.where(np.repeat(words.lengths >= RUN_WORDS, words.lengths)))
     cuts, item = -(-terms.lengths // ENTRY_TERMS), terms.owners()
     position = np.arange(len(item)) - terms.bounds[item]
     entries = bounds_of(cuts)[item] + position * cuts[item] // terms.lengths[item]

@@ -51,7 +51,8 @@ def stream_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each never-seen key of the status tables, once."""
     export, output = Export(spark, data_dir), _new_output(spark)
-    rows, seen = _source_stream(export, STATUS_TABLES), export.read(SEEN_PKS)
+    rows = _source_stream(export, STATUS_TABLES)
+    seen = read_stream(spark, export.folder(SEEN_PKS.name).path, SEEN_PKS.schema)
     changes.stream_inserts(rows, seen, STATUS_TABLES, output, lambda: AS_OF).awaitTermination()
     return output.appended(changes.EVENTS).select(*_IDENTITY, "cdcstatus_observed")
 

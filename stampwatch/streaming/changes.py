@@ -9,7 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stampwatch.frames import stack
 from stampwatch.functions.times import Clock, utc_now
-from stampwatch.model import BREACH_SEC, CHANGE_LOG, EVENT_IDENTITY, ROW_KEY, TEXT, TIME, schema_of
+from stampwatch.model import (
+    BREACH_SEC,
+    CHANGE_LOG,
+    EVENT_IDENTITY,
+    INSERT,
+    ROW_KEY,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from stampwatch.operators import detection
 from stampwatch.operators.joins import narrowed_to
 from stampwatch.operators.latency import breaching
@@ -24,17 +33,20 @@ REMEMBERED_KEYS = Part("remembered", schema_of(row_pk=TEXT, target_table=TEXT, s
 def stream_inserts(
     rows: DataFrame, seen: DataFrame, specs: WatchList, output: StreamOutput, clock: Clock = utc_now
 ) -> StreamingQuery:
-    """Append to `EVENTS` one insert for each key of the scanned rows that was never seen.
+    """Append to `EVENTS` one insert for each key of the status tables that was never seen.
 
-    There is no time window. The stored events are the job's memory, so executors hold no key set.
+    There is no time window. `seen` is a stream too, whose present files all have to come in the
+    first batch. Its keys go into Spark's state once, so a batch costs only what has arrived.
     """
+    known = detection.stored_keys(seen, specs).withColumn("unseen", F.lit(False))
+    # Of a key's rows in its first batch the least counts, which is that of `seen` if there is one.
+    sightings = stack([known, detection.keyed(rows).withColumn("unseen", F.lit(True))])
 
     def store(batch, folder):
-        known = stack([detection.stored_keys(seen, specs), output.appended(EVENTS)])
-        arrived = detection.observed(batch, clock())
-        EVENTS.store(folder, _new_keys(arrived, known, specs))
+        arrived = detection.observed(batch.where("unseen"), clock())
+        EVENTS.store(folder, detection.to_change_events(arrived, F.lit(INSERT)))
 
-    return output.start(detection.keyed(rows), store, reducing={EVENTS: _in_key_order})
+    return output.start(first_arrivals(sightings, ROW_KEY), store, [EVENTS], "update")
 
 
 def stream_fact_inserts(
@@ -65,14 +77,10 @@ def stream_fact_inserts(
             lambda: REMEMBERED_KEYS.store(folder, last_timely_events(batch)),
         )
 
-    reducing = {REMEMBERED_KEYS: lambda keys: _in_key_order(last_timely_events(keys))}
+    reducing = {REMEMBERED_KEYS: lambda keys: last_timely_events(keys).orderBy(*ROW_KEY)}
     return output.start(detection.keyed(rows), store, [EVENTS], reducing=reducing)
 
 
-def _in_key_order(rows: DataFrame) -> DataFrame:
-    return rows.orderBy("target_table", "row_pk")
-
-
 def _new_keys(rows: DataFrame, known: DataFrame, specs: WatchList) -> DataFrame:
     """Each table's range of keys in the batch is a filter, by which sorted files are skipped."""
     in_range, by_table = F.lit(False), rows.groupBy("target_table")

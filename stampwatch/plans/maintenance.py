@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampwatch.frames import stack
-from stampwatch.functions.times import DAY, time_literal
+from stampwatch.functions.times import time_literal
 from stampwatch.model import (
     CHANGE_LOG,
     HEARTBEAT_LOG,
@@ -27,7 +27,7 @@ from stampwatch.plans.replica import replica_differences
 from stampwatch.session import in_parallel, together
 from stampwatch.sources.scan import scan_watch_set
 from stampwatch.sources.watch_list import WatchList
-from stampwatch.state.folders import Folder, Versions, materialize
+from stampwatch.state.folders import GRACE_PERIOD, Folder, Versions, materialize
 from stampwatch.state.layout import ARRIVAL, in_storage_order
 from stampwatch.state.store import PER_TABLE, POLLER, StateStore
 
@@ -37,9 +37,6 @@ DAILY_SUMMARIES: dict[str, tuple[Callable, Callable]] = {
     "latency": (summaries.daily_latency_summaries, summaries.merge_latency_summaries),
 }
 
-# How long a replaced version stays, for readers that began before it was replaced.
-GRACE_PERIOD = DAY
-
 _COUNTED = "counted"
 
 

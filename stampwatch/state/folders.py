@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import secrets
 import tempfile
 import time
 import uuid
@@ -21,6 +22,9 @@ Keep = Callable[[DataFrame], DataFrame]
 
 SLUG_CHARS = 64
 
+# How long a replaced version stays, for readers that began before it was replaced.
+GRACE_PERIOD = timedelta(days=1)
+
 _VERSION_NAME = re.compile(r"version=([0-9]+)-")
 
 # The paths that this process has named itself. It removes no others.
@@ -71,7 +75,9 @@ class Folder:
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add the rows to the folder."""
-        rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by))
+        # Under the default attempt number, a write also commits what a killed one has left.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, mode="append", partitionBy=list(partition_by))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows to the folder, which must be new, and return them as stored."""
@@ -184,15 +190,20 @@ class Versions:
         self.commit(draft, **notes)
         return stored
 
+    def in_force(self, ago: timedelta) -> Folder | None:
+        """The version that was the latest some time ago."""
+        limit, numbers = time.time() - ago.total_seconds(), range(self._count())
+        count = bisect_left(numbers, True, key=lambda number: self._commit(number)["time"] > limit)
+        return self.folder / self._commit(count - 1)["folder"] if count else None
+
     def superseded(self, grace: timedelta = timedelta(0)) -> list[Folder]:
         """The versions and abandoned drafts that were replaced at least `grace` ago."""
-        limit, numbers = time.time() - grace.total_seconds(), range(self._count())
-        settled = bisect_left(numbers, True, key=lambda n: self._commit(n)["time"] > limit) - 1
-        if settled < 0:
-            return []
-        in_force = self._commit(settled)["folder"]
+        return self.before(kept) if (kept := self.in_force(grace)) else []
+
+    def before(self, kept: Folder) -> list[Folder]:
+        """The versions and abandoned drafts that this version replaced."""
         folders = (self.folder / name for name in self.folder.names() if _VERSION_NAME.match(name))
-        return [old for old in folders if old.name != in_force and self.number(old) <= settled]
+        return [old for old in folders if old != kept and self.number(old) <= self.number(kept)]
 
     def _count(self) -> int:
         """Numbers have no gaps, so a few probes find the last one, however many there are."""

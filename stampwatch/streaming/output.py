@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from stampwatch.frames import local_frame
 from stampwatch.operators.sequences import last_per
-from stampwatch.state.folders import Folder, Versions
+from stampwatch.state.folders import GRACE_PERIOD, Folder, Versions
 
 # Merging this many folders at a time keeps a year of one-minute batches in under 50 of them.
 MERGE_AFTER = 8
@@ -62,12 +62,16 @@ class StreamOutput:
 
     Args:
         every: the time between batches. Without it the job handles what has arrived and stops.
+        grace: how long the folders that this process wrote stay after they were merged.
     """
 
-    def __init__(self, folder: Folder, every: timedelta | None = None):
+    def __init__(
+        self, folder: Folder, every: timedelta | None = None, grace: timedelta = GRACE_PERIOD
+    ):
         self._folder = folder
         self._batches = Versions(folder / "batches")
         self._every = every
+        self._grace = grace
 
     def start(
         self,
@@ -96,6 +100,8 @@ class StreamOutput:
             draft = self._batches.draft(number)
             store(batch, draft)
             self._batches.commit(draft, history=self._history_with(draft, reducers))
+            if (number + 1) % MERGE_AFTER == 0:
+                self._discard_merged()
 
         return start_batches(stream, handle, self._folder / "checkpoint", self._every, mode)
 
@@ -130,6 +136,13 @@ class StreamOutput:
             history = {name: n for name, n in history.items() if name not in alike} | {merged: size}
         return history
 
+    def _discard_merged(self) -> None:
+        if oldest := self._batches.in_force(self._grace):
+            needed = {name.partition("/")[0] for name in self._batches.notes(oldest)["history"]}
+            for folder in self._batches.before(oldest):
+                if folder.name not in needed:
+                    folder.discard()
+
     def _read(self, part: Part, folders: Iterable[str]) -> DataFrame:
         spark = self._folder.spark
         paths = [(self._batches.folder / name / part.name).path for name in folders]

@@ -80,6 +80,13 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, state, table):
     assert state.read(table).isEmpty()
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_one(spark, folder):
+    # What a write leaves that is killed after one of its tasks has finished.
+    (folder / "_temporary/0/task_202401011000_0001_m_000000").store(seen_keys(spark, "abandoned"))
+    folder.append(seen_keys(spark, "new"))
+    assert tuples(folder.read(), "pk_value") == [("new",)]
+
+
 def test_absent_columns_get_their_defaults(spark, state):
     run = spark.sql("SELECT 'T' AS target_table, 'verify' AS task_kind")
     assert setup.append_log(state, RUN_LOG, run, AS_OF) == 1

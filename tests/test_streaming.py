@@ -37,9 +37,9 @@ from tests.support import (
 
 @pytest.fixture
 def output(folder, monkeypatch):
-    """A job's folder, in which already two batches get merged."""
+    """A job's folder, in which already two batches get merged, and then removed."""
     monkeypatch.setattr("stampwatch.streaming.output.MERGE_AFTER", 2)
-    return StreamOutput(folder / "output")
+    return StreamOutput(folder / "output", grace=timedelta(0))
 
 
 @pytest.fixture
@@ -128,6 +128,8 @@ def test_flagged_changes(feed, output, awkward):
 )
 def test_inserts(spark, feed, output, awkward, job, specs, statement, key_width):
     seen = Export(spark, str(awkward.path)).read(SEEN_PKS)
+    if job is changes.stream_inserts:
+        seen = read_stream(spark, str(awkward.path / "seen_pks.parquet"), SEEN_PKS.schema)
 
     def start(*sources):
         return job(stack(map(scan_source, sources, specs)), seen, specs, output, lambda: AS_OF)
@@ -147,6 +149,7 @@ def test_many_batches_are_read_from_few_folders(spark, tmp_path, output):
     stored = output.appended(part)
     assert tuples(stored) == list(zip(range(9)))
     assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 2
+    assert len(list(tmp_path.glob("output/batches/version=*"))) == 2
 
 
 def test_a_fact_key_is_remembered_until_its_last_event_is_late(spark, tmp_path, output):

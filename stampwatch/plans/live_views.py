@@ -17,6 +17,7 @@ from stampwatch.model import (
     BREACH_SEC,
     BUSINESS_ZONE,
     CHANGE_LOG,
+    HEARTBEAT_LOG,
     LOGS,
     RUN_LOG,
     RUNNING,
@@ -84,13 +85,46 @@ def _seconds(start: str, end: str) -> str:
     return " - ".join(f"bigint({time} - TIMESTAMP_NTZ '0001-01-01')" for time in (end, start))
 
 
-def _within_a_day(log: StateTable) -> str:
-    start = f"{_NOW} - INTERVAL 24 HOURS"
+def _recent(log: StateTable, hours: int = 24) -> str:
+    start = f"{_NOW} - INTERVAL {hours} HOURS"
     return f"""(
         SELECT * FROM stored_{log.name} WHERE {log.time_column} > {start}
         AND {DAY} >= date({start}) AND {MONTH} >= trunc(date({start}), 'month'))"""
 
 
+def _ticks(heartbeats: str) -> str:
+    """As in `with_previous`, only the first and last row of each hour meet per table."""
+    return f"""
+        WITH hourly AS (
+            SELECT *, floor(({_seconds(_EPOCH, "observed_at")}) / 3600) AS hour FROM {heartbeats}),
+        inside AS (
+            SELECT *, lag((max_source_ts, observed_at)) OVER w AS before,
+                   lead(hour) OVER w IS NULL AS is_last
+            FROM hourly
+            WINDOW w AS (PARTITION BY hour, target_table ORDER BY observed_at, heartbeat_id)),
+        paired AS (
+            SELECT *, nvl(before, lag((max_source_ts, observed_at)) OVER (
+                PARTITION BY if(before IS NULL OR is_last, NULL, hour), target_table
+                ORDER BY observed_at, heartbeat_id)) AS previous
+            FROM inside WHERE before IS NULL OR is_last OR max_source_ts > before.max_source_ts)
+        SELECT heartbeat_id, target_table, observed_at AS tick_observed_at,
+               max_source_ts AS tick_max_source_ts, previous.max_source_ts AS prev_max_source_ts,
+               previous.observed_at AS prev_observed_at,
+               {_seconds("previous.observed_at", "observed_at")} AS interval_sec
+        FROM paired WHERE max_source_ts > previous.max_source_ts"""
+
+
+def _recent_ticks(hours: int) -> str:
+    """Of the older heartbeats only each table's last one is shuffled, and that cannot tick."""
+    reading = "observed_at, heartbeat_id, max_source_ts"
+    needed = f"""(
+        SELECT target_table, {reading} FROM {_recent(HEARTBEAT_LOG, hours)}
+        UNION ALL SELECT target_table, last.* FROM (
+            SELECT target_table, max(({reading})) AS last FROM stored_heartbeat_log
+            WHERE observed_at <= {_NOW} - INTERVAL {hours} HOURS GROUP BY target_table))"""
+    return f"({_ticks(needed)})"
+
+
 def _reports() -> dict[str, str]:
     reading = "source_ts_column, max_source_ts, observed_at"
     counts = "row_count, cdc_i_count, cdc_u_count, cdc_d_count"
@@ -108,45 +142,25 @@ def _reports() -> dict[str, str]:
                 SELECT target_table,
                        max_by(({reading}, {counts}), (observed_at, heartbeat_id)) AS newest
                 FROM stored_heartbeat_log GROUP BY target_table))""",
-        # As in `with_previous`, only the first and last row of each hour meet per table.
-        "cdc_ticks": f"""
-            WITH hourly AS (
-                SELECT *, floor(({_seconds(_EPOCH, "observed_at")}) / 3600) AS hour
-                FROM stored_heartbeat_log),
-            inside AS (
-                SELECT *, lag((max_source_ts, observed_at)) OVER w AS before,
-                       lead(hour) OVER w IS NULL AS is_last
-                FROM hourly
-                WINDOW w AS (PARTITION BY hour, target_table ORDER BY observed_at, heartbeat_id)),
-            paired AS (
-                SELECT *, nvl(before, lag((max_source_ts, observed_at)) OVER (
-                    PARTITION BY if(before IS NULL OR is_last, NULL, hour), target_table
-                    ORDER BY observed_at, heartbeat_id)) AS previous
-                FROM inside WHERE before IS NULL OR is_last OR max_source_ts > before.max_source_ts)
-            SELECT heartbeat_id, target_table, observed_at AS tick_observed_at,
-                   max_source_ts AS tick_max_source_ts,
-                   previous.max_source_ts AS prev_max_source_ts,
-                   previous.observed_at AS prev_observed_at,
-                   {_seconds("previous.observed_at", "observed_at")} AS interval_sec
-            FROM paired WHERE max_source_ts > previous.max_source_ts""",
+        "cdc_ticks": _ticks("stored_heartbeat_log"),
         "cdc_interval_by_table_24h": f"""
             SELECT target_table, count(*) AS tick_count, avg(interval_sec) AS avg_interval_sec,
                    {intervals},
                    max(interval_sec) AS max_interval_sec, min(interval_sec) AS min_interval_sec
-            FROM cdc_ticks WHERE tick_observed_at > {_NOW} - INTERVAL 24 HOURS GROUP BY ALL""",
+            FROM {_recent_ticks(24)} GROUP BY ALL""",
         "cdc_interval_by_hour_of_day_et": f"""
             SELECT target_table, int(pmod(floor({local_seconds} / 3600), 24)) AS hour_of_day_et,
                    count(*) AS tick_count, {intervals}
-            FROM cdc_ticks WHERE tick_observed_at > {_NOW} - INTERVAL 168 HOURS GROUP BY ALL""",
+            FROM {_recent_ticks(168)} GROUP BY ALL""",
         "change_volume_24h": f"""
             SELECT target_table, change_type, count(*) AS event_count,
                    avg(observation_latency_sec) AS avg_latency_sec,
                    double({latencies}[0]) AS p50_latency_sec,
                    double({latencies}[1]) AS p95_latency_sec,
                    max(observation_latency_sec) AS max_latency_sec
-            FROM {_within_a_day(CHANGE_LOG)} GROUP BY ALL""",
+            FROM {_recent(CHANGE_LOG)} GROUP BY ALL""",
         "lag_breaches": f"""
-            SELECT {", ".join(CHANGE_LOG.columns[1:])} FROM {_within_a_day(CHANGE_LOG)}
+            SELECT {", ".join(CHANGE_LOG.columns[1:])} FROM {_recent(CHANGE_LOG)}
             WHERE observation_latency_sec > {BREACH_SEC} ORDER BY observation_latency_sec DESC""",
         # A run is stored when it opens and again when it closes; the closing row wins.
         "run_health_24h": f"""
@@ -155,6 +169,6 @@ def _reports() -> dict[str, str]:
                    count_if(possible_missed_window) AS possibly_missed_windows,
                    avg({runtime}) AS avg_runtime_sec, max({runtime}) AS max_runtime_sec
             FROM (SELECT *, rank() OVER (PARTITION BY run_id ORDER BY status <=> '{RUNNING}') AS n
-                  FROM {_within_a_day(RUN_LOG)})
+                  FROM {_recent(RUN_LOG)})
             WHERE n = 1 GROUP BY ALL""",
     }

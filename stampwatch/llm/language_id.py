@@ -4,14 +4,15 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampwatch.llm.characters import MARK, Sequences, code_points, folded, kinds_of
 from stampwatch.llm.ngrams import CharacterModel, count_ngrams, cross_entropies, kneser_ney
 from stampwatch.llm.tasks import list_array, struct_array, text_function, to_matrix, with_fields
 from stampwatch.llm.training import PlattScaling, bounded_sample
-from stampwatch.state.folders import scratch_space
+from stampwatch.operators.joins import lookup_join
+from stampwatch.state.folders import Keep, scratch_space
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -72,13 +73,25 @@ def fit_language_identifier(
     examples = docs.select(F.col("doc_id").alias("id"), label.alias("label"), "text")
     with scratch_space(docs.sparkSession) as keep:
         sample = bounded_sample(examples, max_train_chars, keep)
-        counts = count_ngrams(sample.where("NOT calibrates"), letters, order)
+        counts = count_ngrams(_own_sentences(sample.where("NOT calibrates"), keep), letters, order)
         models = tuple(kneser_ney(level) for level in counts.values())
         identifier = LanguageIdentifier(tuple(counts), models, np.full(len(counts), np.nan))
         usable = F.col("label").isin(list(counts)) & F.col("text").rlike(r"\p{L}")
         return _calibrated(identifier, sample.where(F.col("calibrates") & usable))
 
 
+def _own_sentences(sample: DataFrame, keep: Keep) -> DataFrame:
+    """Each language's distinct sentences, without boilerplate: those that other languages have too.
+
+    A language that shares all of its sentences keeps those that it shares with the fewest.
+    """
+    sentences = sample.withColumn("text", F.explode(F.split("text", r"[.!?\n]\s*+"))).distinct()
+    labels = F.count("*").over(Window.partitionBy("text"))
+    counted = keep(sentences.where(F.col("text").rlike(r"\p{L}")).withColumn("labels", labels))
+    fewest = counted.groupBy("label").agg(F.min("labels").alias("labels"))
+    return lookup_join(counted, fewest, ["label", "labels"], "text")
+
+
 def _calibrated(identifier: LanguageIdentifier, sample: DataFrame) -> LanguageIdentifier:
     """Learn how many bits above its usual ones tell a language's texts from strangers.
 

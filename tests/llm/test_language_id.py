@@ -44,6 +44,14 @@ def test_the_whole_text_counts(spark, identifier):
     assert column(identify_languages(documents(spark, [text]), identifier), "lang_pred") == ["east"]
 
 
+def test_a_line_that_all_languages_share_is_not_learned(spark):
+    boilerplate = "\nAnhe inth." * 100
+    texts = [(prose(n, 60, lang) + boilerplate, lang) for n, lang in enumerate(LEARNED * 40)]
+    docs = frame(spark, DOCUMENTS, [(n, *text, "web", 0) for n, text in enumerate(texts)])
+    found = identify_languages(documents(spark, [boilerplate]), fit_language_identifier(docs))
+    assert column(found, "lang_pred") == ["north"]
+
+
 def test_odd_rows(odd_docs):
     identifier = fit_language_identifier(odd_docs)
     found = identify_languages(odd_docs, identifier)

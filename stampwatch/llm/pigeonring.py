@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,22 +37,24 @@ class Ring:
     max_distance: int
 
     @classmethod
-    def cheapest(cls, fingerprints: int, max_distance: int) -> "Ring":
-        """More segments give wider keys and fewer chance pairs, but more layouts to shuffle.
+    def worth_trying(cls, fingerprints: int, max_distance: int) -> list["Ring"]:
+        """The cheapest ring for so many evenly spread fingerprints, and then all wider ones.
 
-        All rings find the same links.
+        More segments give wider keys and fewer chance pairs, but more layouts to shuffle. All
+        rings find the same links.
         """
         if not 0 <= max_distance < BITS:
             raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
-
-        def work(segments: int) -> float:
-            key_bits = BITS * (segments - max_distance) / segments
-            pairs = fingerprints / 2 ** (key_bits + 1)
-            return math.comb(segments, max_distance) * (PAIRS_PER_ROW + pairs)
-
         # With a common divisor, some layouts would be needed from several starts.
         sizes = (m for m in range(max_distance + 1, BITS + 1) if math.gcd(m, max_distance) == 1)
-        return cls(min(sizes, key=work), max_distance)
+        rings = [cls(segments, max_distance) for segments in sizes]
+        return rings[rings.index(min(rings, key=lambda ring: ring.work(fingerprints))) :]
+
+    def work(self, fingerprints: int) -> float:
+        """The cost of a search among evenly spread fingerprints, in tests of a pair."""
+        key_bits = BITS * (self.segments - self.max_distance) / self.segments
+        rows = fingerprints * math.comb(self.segments, self.max_distance)
+        return rows * (PAIRS_PER_ROW + fingerprints / 2 ** (key_bits + 1))
 
     def budget(self, length: int) -> int:
         return length * self.max_distance // self.segments
@@ -81,21 +84,52 @@ class Ring:
         return np.array([[self.mask(s, range(n)) for s in starts] for n in lengths], np.uint64)
 
 
-def spanning_links(
-    fingerprints: DataFrame, ring: Ring, keep: Keep, block_size: int = 1024
-) -> DataFrame:
-    """Links (`a`, `b`) that connect the distinct values of `fingerprint` as all close pairs would.
+class Buckets(NamedTuple):
+    """Fingerprints `keyed` by a ring, the `hot` keys with their blocks, and what a search costs."""
+
+    ring: Ring
+    keyed: DataFrame
+    hot: DataFrame
+    work: float
+
 
-    A bucket of more than `block_size` fingerprints is cut into blocks, and each two blocks form a
-    tile, so a hot bucket spreads over tasks and loses no pair. A tile gives a spanning forest of
-    its close pairs: fewer links than it has rows.
+def cheapest_buckets(
+    fingerprints: DataFrame, max_distance: int, keep: Keep, block_size: int = 1024
+) -> Buckets:
+    """Bucket the distinct, stored values of `fingerprint` by the ring that costs least.
+
+    Pages of one template agree in many bits and crowd a few buckets. So buckets are counted, and
+    wider rings are tried for as long as they could be cheaper.
     """
-    ship_library(fingerprints.sparkSession)
+    count, best = fingerprints.count(), None
+    for ring in Ring.worth_trying(count, max_distance):
+        if best and best.work <= ring.work(count):
+            break
+        tried = bucketed(fingerprints, count, ring, keep, block_size)
+        best = tried if not best or tried.work < best.work else best
+    return best
+
+
+def bucketed(
+    fingerprints: DataFrame, count: int, ring: Ring, keep: Keep, block_size: int
+) -> Buckets:
     masks = np.array([mask for _, mask in ring.layouts()], np.uint64).view(np.int64).tolist()
-    keys = F.array([F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks])
+    keys = F.expr(f"array({', '.join(f'fingerprint & {mask}L' for mask in masks)})")
     keyed = fingerprints.select("fingerprint", F.posexplode(keys).alias("layout", "key"))
     blocks = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
     hot = keep(keyed.groupBy("layout", "key").agg(blocks).where("blocks > 1"))
+    tiled_rows = block_size * (hot.agg(F.sum(F.pow("blocks", 2))).first()[0] or 0)
+    return Buckets(ring, keyed, hot, ring.work(count) + tiled_rows * (PAIRS_PER_ROW + block_size))
+
+
+def spanning_links(buckets: Buckets) -> DataFrame:
+    """Links (`a`, `b`) that connect the fingerprints just as all their close pairs would.
+
+    A hot bucket is cut into blocks, and each two blocks form a tile, so it spreads over tasks and
+    loses no pair. A tile gives a spanning forest of its close pairs: fewer links than it has rows.
+    """
+    ring, keyed, hot, _ = buckets
+    ship_library(keyed.sparkSession)
     sized = lookup_join(
         keyed, hot, ["layout", "key"], "fingerprint", "left", otherwise=sparse_salted_join
     ).fillna({"blocks": 1})

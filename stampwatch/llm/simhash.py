@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from stampwatch.functions import ColumnOrName
-from stampwatch.llm.pigeonring import BITS, Ring, spanning_links
+from stampwatch.llm.pigeonring import BITS, cheapest_buckets, spanning_links
 from stampwatch.llm.tasks import text_function, unused_name
 from stampwatch.operators.components import connected_components
 from stampwatch.operators.joins import lookup_join, sparse_salted_join
@@ -93,8 +93,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         distinct = keep(
             rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
         )
-        ring = Ring.cheapest(distinct.count(), max_distance)
-        links = keep(spanning_links(distinct, ring, keep))
+        links = keep(spanning_links(cheapest_buckets(distinct, max_distance, keep)))
         components = connected_components(links, keep).withColumnRenamed("node", "fingerprint")
         members = keep(
             distinct.join(components, "fingerprint", "left")

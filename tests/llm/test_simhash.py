@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from stampwatch.llm import queries
-from stampwatch.llm.pigeonring import Ring, spanning_links
+from stampwatch.llm.pigeonring import Ring, bucketed, cheapest_buckets, spanning_links
 from stampwatch.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from stampwatch.operators import joins
 from stampwatch.state.folders import scratch_space
@@ -51,7 +51,14 @@ def test_every_spread_of_differences_has_a_layout_whose_chain_holds(segments, di
 
 
 def test_keys_widen_with_the_corpus():
-    assert [Ring.cheapest(n, 4).segments for n in (0, 10**6, 10**9, 10**12)] == [5, 5, 7, 9]
+    assert [Ring.worth_trying(n, 4)[0].segments for n in (0, 10**6, 10**9, 10**12)] == [5, 5, 7, 9]
+
+
+def test_keys_widen_if_a_third_of_all_fingerprints_share_a_bucket(spark):
+    rows = spark.range(90_000).selectExpr("xxhash64(id) | if(id % 3 = 0, 8191, 0) AS fingerprint")
+    with scratch_space(spark) as keep:
+        buckets = cheapest_buckets(rows, 4, keep)
+        assert buckets.ring.segments == 7 and buckets.hot.isEmpty()
 
 
 @pytest.mark.parametrize(("segments", "block_size"), [(5, 1024), (5, 16), (7, 50)])
@@ -66,7 +73,7 @@ def test_links_connect_what_all_close_pairs_connect(spark, segments, block_size)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
     rows, ring = frame(session, "fingerprint long", zip(signed)), Ring(segments, 4)
     with scratch_space(session) as keep:
-        links = tuples(spanning_links(rows, ring, keep, block_size).distinct())
+        links = tuples(spanning_links(bucketed(rows, len(signed), ring, keep, block_size)))
     found = groups_of(len(signed), [map(signed.index, link) for link in links])
     assert found == groups_of(len(signed), close_pairs(sorted(values), 4))
 

@@ -104,7 +104,7 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 def _starts(points: DataFrame, min_deviations: Sequence[float]) -> DataFrame:
     """Two diagonal estimates per population: from quartiles, and from means and variances."""
     size = len(min_deviations)
-    quartiles = [f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size)]
+    quartiles = [f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 100)" for i in range(size)]
     robust = [(f"{q}[1]", f"pow(({q}[2] - {q}[0]) / {QUARTILE_RANGE}, 2)") for q in quartiles]
     classical = [(f"avg(x[{i}])", f"var_pop(x[{i}])") for i in range(size)]
 

@@ -62,17 +62,17 @@ def letters(texts: list[str]) -> Sequences:
 
 
 def fit_language_identifier(
-    docs: DataFrame, order: int = 4, max_train_chars: int = 8_000_000
+    docs: DataFrame, order: int = 4, max_train_docs: int = 20_000, max_train_chars: int = 8_000_000
 ) -> LanguageIdentifier:
     """Learn the languages in `lang` from `text`; rows that lack either are ignored.
 
-    Whole texts of about `max_train_chars` characters are sampled, equally many per language, which
-    also bounds the models' size. A fifth of them calibrates the rejection.
+    Whole texts are sampled up to about `max_train_docs` and `max_train_chars`, equally many per
+    language, which also bounds the models' size. A fifth of them calibrates the rejection.
     """
     label = F.col("lang").cast("string")
     examples = docs.select(F.col("doc_id").alias("id"), label.alias("label"), "text")
     with scratch_space(docs.sparkSession) as keep:
-        sample = bounded_sample(examples, max_train_chars, keep)
+        sample = bounded_sample(examples, max_train_docs, max_train_chars, keep)
         counts = count_ngrams(_own_sentences(sample.where("NOT calibrates"), keep), letters, order)
         models = tuple(kneser_ney(level) for level in counts.values())
         identifier = LanguageIdentifier(tuple(counts), models, np.full(len(counts), np.nan))

@@ -104,7 +104,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict on each page's URL: the rules', or that of models of good and bad URLs."""
     pages = Corpus(spark, sf_dir).read("pages").select("page_id", "url")
-    ruled = pages.select("url", F.inline(F.array(apply_rules(F.col("url"), URL_RULES))))
+    ruled = pages.select("*", F.inline(F.array(apply_rules(F.col("url"), URL_RULES))))
     by_name = F.when(F.col("host").rlike(UNWANTED_HOST), BLOCK).otherwise(ALLOW)
     examples = ruled.withColumn("verdict", F.coalesce("verdict", by_name))
     judged = judge_urls(pages, fit_url_model(examples), URL_RULES)

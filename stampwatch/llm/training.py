@@ -16,27 +16,17 @@ CALIBRATION_STEP = 5
 RATES_PER_HALVING = 16
 
 
-def bounded_sample(examples: DataFrame, max_chars: int, keep: Keep) -> DataFrame:
-    """Distinct whole texts, of about `max_chars` characters in all, shared equally among labels.
+def bounded_sample(examples: DataFrame, max_rows: int, max_chars: int, keep: Keep) -> DataFrame:
+    """Distinct whole texts, about `max_rows` and `max_chars` at most, shared equally among labels.
 
-    `examples` has `id`, `label` and `text`; rows without a label or a text are ignored. A hash of
-    the row decides, so the sample does not depend on partitions. Each label gets at least one
-    text. The result has `label`, `text` and `calibrates`.
+    `examples` has `id`, `label` and `text`; rows without a label or a text are ignored. Hashes
+    decide, so the sample does not depend on partitions. Rows are chosen by their ids first, so all
+    texts are read only once. The result has `label`, `text` and `calibrates`.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("id", "text"), 11) + 1) / 2.0**53
-    rated = examples.where(F.col("label").isNotNull() & (F.col("text") != "")).withColumn(
-        "rate", F.floor(F.log2(uniform) * RATES_PER_HALVING)
-    )
-    sizes = keep(rated.groupBy("label", "rate").agg(F.sum(F.length("text")).alias("chars")))
-    labels = sizes.select("label").distinct().count()
-    before = F.sum("chars").over(Window.partitionBy("label").orderBy("rate")) - F.col("chars")
-    limits = (
-        sizes.withColumn("before", before)
-        .where(F.col("before") < max_chars / max(labels, 1))
-        .groupBy("label")
-        .agg(F.max("rate").alias("limit"))
-    )
-    chosen = lookup_join(rated, limits, ["label"], "id", size=labels).where("rate <= limit")
+    labelled = examples.where(F.col("label").isNotNull())
+    rows, labels = _least_hashes(labelled, F.xxhash64("id"), F.lit(1), max_rows, keep)
+    rows = keep(rows.where(F.col("text") != ""))
+    chosen, _ = _least_hashes(rows, F.xxhash64("id", "text"), F.length("text"), max_chars, keep)
     texts = keep(chosen.select("label", "text").distinct())
     # The first text of each label always trains, so that calibrating loses no label.
     order = F.xxhash64("text")
@@ -46,6 +36,28 @@ def bounded_sample(examples: DataFrame, max_chars: int, keep: Keep) -> DataFrame
     return marked.select("label", "text", calibrates.alias("calibrates"))
 
 
+def _least_hashes(
+    rows: DataFrame, row_hash: Column, weight: Column, budget: int, keep: Keep
+) -> tuple[DataFrame, int]:
+    """Each label's rows in hash order up to its share of the budget, and the number of labels.
+
+    A histogram of the hashes gives each label's limit, so no label is sorted or gathered.
+    """
+    uniform = (F.shiftrightunsigned(row_hash, 11) + 1) / 2.0**53
+    rated = rows.withColumn("rate", F.floor(F.log2(uniform) * RATES_PER_HALVING))
+    sizes = keep(rated.groupBy("label", "rate").agg(F.sum(weight).alias("weight")))
+    labels = sizes.select("label").distinct().count()
+    before = F.sum("weight").over(Window.partitionBy("label").orderBy("rate")) - F.col("weight")
+    limits = (
+        sizes.withColumn("before", before)
+        .where(F.col("before") < budget / max(labels, 1))
+        .groupBy("label")
+        .agg(F.max("rate").alias("limit"))
+    )
+    chosen = lookup_join(rated, limits, ["label"], "id", size=labels).where("rate <= limit")
+    return chosen.select(rows.columns), labels
+
+
 def set_aside(text_hash: Column) -> Column:
     """Whether an example calibrates and does not train. Copies of a text all do the same."""
     return F.pmod(text_hash, F.lit(CALIBRATION_STEP)) == 0

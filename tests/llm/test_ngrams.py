@@ -79,17 +79,18 @@ def test_a_word_has_one_hash_wherever_it_stands(monkeypatch):
     assert len(pairs) == len(dict(pairs)) == len({code for _, code in pairs})
 
 
-def test_the_sample_is_bounded_balanced_and_ignores_partitions(spark):
+@pytest.mark.parametrize("bounds", [(9000, 150_000), (1500, 10**9)], ids=["characters", "rows"])
+def test_the_sample_is_bounded_balanced_and_ignores_partitions(spark, bounds):
     examples = spark.range(20_000).selectExpr(
         "id",
         "CASE WHEN id = 0 THEN 'single' WHEN id < 3000 THEN 'rare' ELSE 'common' END AS label",
         "lpad(string(id), 100, '-') AS text",
     )
     with scratch_space(spark) as keep:
-        sample = bounded_sample(examples, 150_000, keep)
+        sample = bounded_sample(examples, *bounds, keep)
         sizes = dict(tuples(sample.groupBy("label").agg(F.sum(F.length("text")))))
         assert sizes == pytest.approx({"single": 100, "rare": 52_000, "common": 52_000}, rel=0.05)
-        assert tuples(sample) == tuples(bounded_sample(examples.repartition(3), 150_000, keep))
+        assert tuples(sample) == tuples(bounded_sample(examples.repartition(3), *bounds, keep))
 
 
 def test_calibration_recovers_the_curve_and_survives_separable_scores():

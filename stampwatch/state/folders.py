@@ -15,7 +15,7 @@ from datetime import timedelta
 from hashlib import sha256
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -75,13 +75,11 @@ class Folder:
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add the rows to the folder."""
-        # Under the default attempt number, a write also commits what a killed one has left.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, mode="append", partitionBy=list(partition_by))
+        _writer(rows).parquet(self.path, mode="append", partitionBy=list(partition_by))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows to the folder, which must be new, and return them as stored."""
-        rows.write.parquet(self.path)
+        _writer(rows).parquet(self.path)
         return self.read(rows.schema)
 
     def create(self) -> None:
@@ -130,6 +128,16 @@ class Folder:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    options = {
+        # Under the default attempt number, an append also commits what a killed one has left.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        # Nothing here reads a success marker.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    return rows.write.options(**options)
+
+
 def slug(name: str) -> str:
     """A short form of a name that any file system takes. Different names may share one."""
     return re.sub("[^A-Za-z0-9]", "", name).lower()[:SLUG_CHARS] or "none"

@@ -40,7 +40,7 @@ from stampwatch.queries.dataset import (
 )
 from stampwatch.session import in_parallel
 from stampwatch.sources.watch_list import WatchList, is_watched
-from stampwatch.state.folders import materialize, work_folder
+from stampwatch.state.folders import work_folder
 from stampwatch.state.layout import in_storage_order
 from stampwatch.state.store import StateStore
 
@@ -70,8 +70,11 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views once over empty logs, and count their rows as the logs and clock go on."""
-    export = Export(spark, data_dir)
-    state = export.empty_state()
+    # A session of its own leaves the caller's views of the same names, and its clock, as they are.
+    notebook, tasks = spark.newSession(), "spark.sql.shuffle.partitions"
+    notebook.conf.set(tasks, spark.conf.get(tasks))
+    export = Export(notebook, data_dir)
+    state = setup.init_state(notebook, work_folder(spark, "state").path)
     names, readings = publish_live_views(state), []
 
     def deliver(after, until, log):
@@ -80,7 +83,7 @@ def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
         state.append(log, in_storage_order(export.read(log).where(is_due), log))
 
     def count(read_at, name):
-        view = spark.table(name)
+        view = notebook.table(name)
         items = min({"tick_count", "event_count", "run_count"} & set(view.columns), default=1)
         return view.agg(
             time_literal(read_at).alias("read_at"),
@@ -90,9 +93,10 @@ def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     for last, read_at in pairwise([datetime.min, AS_OF - DAY, AS_OF, AS_OF + DAY / 2]):
-        set_clock(spark, read_at)
+        set_clock(notebook, read_at)
         in_parallel(partial(deliver, last, read_at), LOGS)
-        readings.append(materialize(stack(in_parallel(partial(count, read_at), names))))
+        counts = stack(in_parallel(partial(count, read_at), names))
+        readings.append(work_folder(spark, "view-counts").store(counts))
     return stack(readings)
 
 

@@ -20,6 +20,9 @@ PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boo
 # Losing a good document costs more than keeping a doubtful one, so rejection takes odds of 9 to 1.
 MIN_FIT = 0.1
 
+# A text that fits no single language is judged again in parts of this length.
+PART_CHARS = 128
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -49,9 +52,22 @@ class LanguageIdentifier:
             names[readable] = np.array(self.languages, object)[best]
             scores[readable], lowest[readable] = fit / odds.sum(axis=1), least
             rejected[readable] = fit < min_fit
+            doubtful = rejected & readable
+            mixed = self._fit_in_parts(characters.where(np.repeat(doubtful, characters.lengths)))
+            rejected[doubtful] = mixed[doubtful] < min_fit
         entropy = pa.array(lowest, mask=np.isnan(lowest))
         return struct_array(lang_pred=names, score=scores, cross_entropy=entropy, rejected=rejected)
 
+    def _fit_in_parts(self, texts: Sequences) -> np.ndarray:
+        """Each text's fit if every part of it may be in another of the languages."""
+        owners, size = texts.owners(), len(texts.values)
+        starts = np.flatnonzero((np.arange(size) - texts.bounds[owners]) % PART_CHARS == 0)
+        parts = Sequences(texts.values, np.append(starts, size))
+        bits = cross_entropies(self.models, parts)
+        excess = (bits.min(axis=1) - self.usual_bits[bits.argmin(axis=1)]) * parts.lengths
+        mean = np.bincount(owners[starts], excess, len(texts)) / np.maximum(texts.lengths, 1)
+        return np.nan_to_num(self.fit(mean), nan=1.0)
+
 
 def letters(texts: list[str]) -> Sequences:
     """What the models see: words of case-folded letters, each followed by one space."""
@@ -130,7 +146,8 @@ def identify_languages(
       ones the first by name.
     - `score`: the calibrated probability that the text fits that language at all, times that
       language's share of the likelihood.
-    - `rejected`: the first of these is under `min_fit`, as for a language that was not learned.
+    - `rejected`: the first of these is under `min_fit`, as for a language that was not learned. A
+      text that only mixes learned languages gets a low score, but is not rejected.
 
     A text that is null or has no letter is `und` with score 0, and rejected. If no language was
     learned, all other texts are `und` too, but not rejected.

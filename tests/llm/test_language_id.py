@@ -39,6 +39,13 @@ def test_a_language_that_was_not_learned_is_rejected(spark, identifier):
     assert column(found.where("score > 0.9"), "lang_pred") == [*LEARNED, "south"]
 
 
+def test_a_mix_of_learned_languages_is_doubtful_but_kept(spark, identifier):
+    texts = [f"{prose(1, 200)} {prose(2, 150, other)}" for other in ("east", "west")]
+    found = identify_languages(documents(spark, texts).coalesce(1), identifier)
+    assert column(found, "rejected") == [False, True]
+    assert max(column(found, "score")) < 0.1
+
+
 def test_the_whole_text_counts(spark, identifier):
     text = prose(1, 2000, "south") + " " + prose(2, 30_000, "east")
     assert column(identify_languages(documents(spark, [text]), identifier), "lang_pred") == ["east"]

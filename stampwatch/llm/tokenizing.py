@@ -13,8 +13,8 @@ from stampwatch.llm.characters import Sequences, bounds_of
 
 ID = np.dtype("<u4")
 
-# A task remembers the ids of this many words, in about 100 MB; others are encoded each time.
-MAX_REMEMBERED_WORDS = 600_000
+# A task remembers the ids of this many words, in about 50 MB; others are encoded each time.
+MAX_REMEMBERED_WORDS = 300_000
 MAX_REMEMBERED_BYTES = 32
 
 WORDS_PER_CALL = 256

@@ -42,18 +42,20 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn `labels` (`doc_id`, `quality` 0 or 1) from the texts of the documents that they name.
 
-    Word vectors and network are fitted on the `max_examples` labels with the least hash of their
-    id. Labels that are null or name no document are ignored, and equal examples count once. A
-    fifth of the examples is kept from the network, to choose the temperature.
+    The word vectors need no labels, and are counted over all documents. The network is fitted on
+    the `max_examples` labelled documents with the least hash of their id. Labels that are null or
+    name no document are ignored, and equal examples count once. A fifth of the examples is kept
+    from the network, to choose the temperature.
     """
     spark = docs.sparkSession
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
+    present = usable.distinct().join(docs.select("doc_id").distinct(), "doc_id")
     texts = docs.select("doc_id", "text")
+    words = learn_word_vectors(texts, vector_size, max_words)
     with scratch_space(spark) as keep:
+        chosen = keep(present.orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples))
         labelled = lookup_join(texts, chosen, ["doc_id"], "text", size=max_examples)
         examples = keep(labelled.select("text", "quality").distinct())
-        words = learn_word_vectors(examples, vector_size, max_words)
         pooled = examples.select(
             F.xxhash64("text", "quality").alias("order"),
             set_aside(F.xxhash64("text")).alias("aside"),

@@ -87,7 +87,11 @@ def split_words(texts: list[str]) -> tuple[Sequences, np.ndarray]:
 
 
 def learn_word_vectors(docs: DataFrame, size: int = 64, max_words: int = 8192) -> WordVectors:
-    """Vectors for the `max_words` words that most documents use, in two passes over `text`."""
+    """Vectors for the `max_words` words that most documents use, in two passes over `text`.
+
+    Every word of every text counts, a rarer one towards the vector of its shape. Each task adds up
+    its own counts and contexts, so no text is shuffled and no frequent word makes a hot key.
+    """
     ship_library(docs.sparkSession)
     texts = docs.select("text")
     common = (
@@ -117,9 +121,11 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for texts in text_slices(batch["text"]):
             words, _ = split_words(texts)
-            uses = pa.table({"word": words.values.view(np.int64), "text": words.owners()})
-            counts = uses.group_by("word", False).aggregate([("text", "count_distinct")])
-            yield from counts.rename_columns({"text_count_distinct": "n"}).to_batches()
+            numbered = pa.array(words.values.view(np.int64)).dictionary_encode()
+            distinct = numbered.dictionary
+            uses = np.sort(words.owners() * len(distinct) + numbered.indices.to_numpy())
+            first_uses = uses[np.diff(uses, prepend=-1) > 0]
+            yield pa.record_batch({"word": distinct, "n": np.bincount(first_uses % len(distinct))})
 
 
 def _context_sums(
@@ -127,16 +133,21 @@ def _context_sums(
 ) -> Iterator[pa.RecordBatch]:
     """One task's sums. A neighbour has another index vector at each distance."""
     names = np.concatenate([characters.scrambled(np.arange(SHAPES, dtype=np.uint64)), vocabulary])
+    salted = (characters.scrambled(names + np.uint64(salt)) for salt in range(len(NEIGHBOURS)))
+    places = [_places(hashes, size).astype(np.intp, order="C") for hashes in salted]
     sums = np.zeros((len(names), size), np.int64)
     for batch in batches:
         for texts in text_slices(batch["text"]):
             words, shapes = split_words(texts)
             rows, owners = _rows(vocabulary, words.values, shapes), words.owners()
-            for salt, distance in enumerate(NEIGHBOURS):
-                at = np.arange(len(rows)) + distance
-                inside = (at >= words.bounds[owners]) & (at < words.bounds[owners + 1])
-                neighbours = characters.scrambled(names + np.uint64(salt))[rows[at[inside]]]
-                sums += _index_sums(neighbours, rows[inside], len(names), size)
+            for distance, index_vectors in zip(NEIGHBOURS, places, strict=True):
+                gap = abs(distance)
+                inside = owners[:-gap] == owners[gap:]
+                earlier, later = rows[:-gap][inside], rows[gap:][inside]
+                centres, neighbours = (earlier, later) if distance > 0 else (later, earlier)
+                row_starts = centres * size
+                for sign, place in zip(SIGNS, index_vectors, strict=True):
+                    np.add.at(sums.ravel(), row_starts + place[neighbours], sign)
     used = np.flatnonzero(sums.any(axis=1))
     yield pa.record_batch({"row": used, "sums": list_array(sums[used])})
 
@@ -146,10 +157,14 @@ def _rows(vocabulary: np.ndarray, hashes: np.ndarray, shapes: np.ndarray) -> np.
     return np.where(known < 0, shapes, known + SHAPES)
 
 
+def _places(hashes: np.ndarray, size: int) -> np.ndarray:
+    """For each of `SIGNS`, its place in each hash's index vector, from 16 bits of the hash."""
+    return (hashes.view(np.uint16).reshape(-1, len(SIGNS)) % np.uint16(size)).T
+
+
 def _index_sums(hashes: np.ndarray, rows: np.ndarray, height: int, size: int) -> np.ndarray:
-    """Add each hash's index vector to its row. Every 16 bits of a hash place one of `SIGNS`."""
-    places = hashes.view(np.uint16).reshape(-1, len(SIGNS)) % np.uint16(size)
+    """Add each hash's index vector to its row."""
     sums, row_starts = np.zeros(height * size, np.int64), rows * size
-    for sign, place in zip(SIGNS, places.T, strict=True):
+    for sign, place in zip(SIGNS, _places(hashes, size), strict=True):
         sums += sign * np.bincount(row_starts + place, minlength=len(sums))
     return sums.reshape(height, size)

@@ -40,6 +40,23 @@ def test_words_in_like_contexts_get_like_vectors_and_pool_in_any_steps(spark, mo
     assert words.pool([" ".join(texts)])[0] == pytest.approx(at_once[1], abs=1e-4)
 
 
+def test_word_vectors_come_from_all_documents_however_they_are_partitioned(spark):
+    texts = ["good text", "### ###", *["we feed the cat", "we feed the dog"] * 5, "once " * 9]
+    docs, labels = documents(spark, texts), frame(spark, LABELS, [(0, 1), (1, 0)])
+    words = fit_quality_classifier(docs.repartition(3), labels).words
+    common, _ = random_indexing.split_words(["we feed the cat dog"])
+    assert sorted(words.vocabulary) == sorted(common.values)
+    in_one_task = random_indexing.learn_word_vectors(docs.coalesce(1))
+    assert np.array_equal(words.vectors, in_one_task.vectors)
+
+
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark):
+    docs = documents(spark, [prose(0), "### " * 50])
+    labels = frame(spark, LABELS, [(0, 1), (0, 1), (1, 0), *((n, 1) for n in range(2, 500))])
+    good, bad = column(score_quality(docs, fit_quality_classifier(docs, labels, 2)), "score")
+    assert bad < 0.5 < good
+
+
 def test_the_gradients_are_those_of_the_loss(monkeypatch):
     monkeypatch.setattr(network, "STEPS", 3)
     monkeypatch.setattr(network, "WEIGHT_DECAY", 0)

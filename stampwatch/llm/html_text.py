@@ -35,8 +35,8 @@ def render(html: str) -> str:
     Blocks begin a line, and paragraphs, headings, lists and tables stand between blank lines.
     List items get "- " or their number, quotations "> ". Table cells are padded into columns;
     a table that nests another is page layout, and its cells become blocks. White space collapses
-    outside `pre`. Scripts, styles, titles, comments and elements hidden by attribute or inline
-    style are left out; style sheets are not applied. Broken markup never raises.
+    outside `pre`. Scripts, styles, titles, comments and elements hidden by an attribute, an inline
+    style or a plain rule of the page's own sheets are left out. Broken markup never raises.
     """
     return "\n".join(_Flow().add_children(parse(html)).lines())
 

@@ -7,6 +7,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from stampwatch.llm.html_styles import Styles
 
 
 def _names(text: str) -> frozenset[str]:
@@ -61,6 +64,7 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
+UP_TO_LAST_SHEET = re.compile(r".*</style[\s/>]", re.IGNORECASE | re.DOTALL)
 
 
 @dataclass(slots=True)
@@ -76,7 +80,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The page's body, with only the elements and text that a reader would see."""
-    stack = [Element("body")]
+    stack, styles = [Element("body")], _styles(html)
     for text, tag, is_end, attributes in _tokens(html):
         if text and stack[-1].visible:
             stack[-1].children.append(text)
@@ -84,12 +88,23 @@ def parse(html: str) -> Element:
         if tag in ("", "html", "head", "body"):
             continue
         if not is_end or tag == "br":
-            _open(stack, tag, attributes)
+            _open(stack, tag, attributes, styles)
         elif not _close(stack, tag) and tag == "p":
             stack[-1].children.append(Element("p"))
     return stack[0]
 
 
+def _styles(html: str) -> Styles:
+    """The page's sheets, which also hold for what stands before them; not those of templates."""
+    styles, templates, sheets = Styles(), 0, UP_TO_LAST_SHEET.match(html)
+    for (_, tag, is_end, source), (css, *_) in pairwise(_tokens(sheets[0] if sheets else "")):
+        if tag == "template":
+            templates = max(templates + (-1 if is_end else 1), 0)
+        elif tag == "style" and not is_end and not templates:
+            styles.add_sheet(css, _attributes(source).get("media", ""))
+    return styles
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
     """Text and the tag after it: its name or "", whether it is an end tag, and its attributes."""
     html = html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
@@ -110,16 +125,16 @@ def _decoded(text: str) -> str:
     return unescape(OVERLONG_REFERENCE.sub("&#xFFFD;", text)) if "&" in text else text
 
 
-def _open(stack: list[Element], tag: str, source: str) -> None:
+def _open(stack: list[Element], tag: str, source: str, styles: Styles) -> None:
     if tag in IMPLIED_ENDS:
         _end_implied(stack, *IMPLIED_ENDS[tag])
     if tag in BLOCKS:
         _end_implied(stack, {"p"}, SCOPE)
     if tag in CELLS and stack[-1].tag in ROW_GROUPS | {"table"}:
-        _open(stack, "tr", "")
+        _open(stack, "tr", "", styles)
     element = Element(tag, {}, stack[-1].displayed and tag not in NEVER_SHOWN, stack[-1].visible)
-    if source or tag == "dialog":
-        _apply_attributes(element, source)
+    if source or styles or tag == "dialog":
+        _apply_attributes(element, source, styles)
     if len(stack) > MAX_DEPTH:
         stack.pop()
     if element.displayed:
@@ -133,12 +148,14 @@ def _is_foreign(stack: list[Element]) -> bool:
     return any(element.tag in ("svg", "math") for element in stack)
 
 
-def _apply_attributes(element: Element, source: str) -> None:
-    """The first of repeated attributes counts, and the last of repeated style properties."""
-    for name, *values in reversed(ATTRIBUTE.findall(source)):
-        element.attributes[name.lower()] = "".join(values)
-    rules = (rule.partition(":") for rule in element.attributes.get("style", "").lower().split(";"))
-    style = {name.strip(): value.partition("!")[0].strip() for name, _, value in rules}
+def _attributes(source: str) -> dict[str, str]:
+    """The first of repeated attributes counts."""
+    return {name.lower(): "".join(values) for name, *values in reversed(ATTRIBUTE.findall(source))}
+
+
+def _apply_attributes(element: Element, source: str, styles: Styles) -> None:
+    element.attributes = attributes = _attributes(source)
+    style = styles.of(element.tag, attributes) if styles or "style" in attributes else {}
     closed = element.tag == "dialog" and "open" not in element.attributes
     if closed or "hidden" in element.attributes or style.get("display") == "none":
         element.displayed = False

@@ -46,6 +46,26 @@ LAYOUTS = {
     "seen<a href='never closed": "seen",
 }
 
+# A sheet, and the letters of STYLED that it leaves.
+STYLED = "<i class='x y'>a</i><b class=x id=k>b</b><u class=y style='display:inline'>c</u><s>d</s>"
+SHEETS = {
+    ".x { display: none }": "cd",
+    ".X { display: none }": "abcd",
+    ".x.y, S { DISPLAY: None }": "bc",
+    "b.y, #k { visibility: hidden }": "acd",
+    ".y { display: none }": "bcd",
+    ".y { display: none !important }": "bd",
+    "#k { display: inline } .x { display: none }": "bcd",
+    ".x { display: none } .y { display: inline }": "acd",
+    ".x { display: inline } .x { display: none }": "cd",
+    "nav .x, .x:hover, .x[lang='a,s'], :not(s, i) { display: none }": "abcd",
+    ".x { display: none } body > .y:first-child { display: inline }": "acd",
+    "@media print { .x { display: none } } s { display: none }": "abc",
+    ".x { display: none } @media (min-width: 9em) { .x { display: inline } }": "abcd",
+    "@import 'a{b'; /* s { display: none } */ i { content: '}'; display: none": "bcd",
+    "} {{ .x { display": "abcd",
+}
+
 TAGS = "p div b a ul ol li dl dd table tbody tr td caption pre h1 br form select option".split()
 
 
@@ -54,6 +74,31 @@ def test_layout(page, text):
     assert render(page) == text
 
 
+@pytest.mark.parametrize(("sheet", "text"), SHEETS.items())
+def test_a_sheet_hides_only_what_it_is_certain_to_hide(sheet, text):
+    style = f"<style>{sheet}</style>"
+    assert render(style + STYLED) == render(STYLED + style) == text
+
+
+@pytest.mark.parametrize(
+    "place",
+    [
+        "<style media=print>{}</style>",
+        "<!-- <style>{}</style> -->",
+        "<noscript><style>{}</style></noscript>",
+        "<template><style>{}</style></template>",
+    ],
+)
+def test_a_sheet_that_is_not_in_force_hides_nothing(place):
+    assert render(place.format(".x { display: none }") + STYLED) == "abcd"
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"{}()[];:,'\" *.#@", "/*", ".x", "display:none", "display:a"])))
+def test_no_sheet_hides_an_element_that_it_does_not_name(parts):
+    assert render(f"<style>{''.join(parts)}</style>{STYLED}").endswith("cd")
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=40))
 def test_any_tag_soup_shows_every_word_once(tags):

@@ -5,6 +5,9 @@ All but the last return documents with their own columns. A text that is null or
 goes in the first stage, and all but one of repeated rows in the third. No documents give no rows.
 """
 
+import argparse
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stampwatch.llm.corpus import (
@@ -20,7 +23,10 @@ from stampwatch.llm.packing import pack_documents
 from stampwatch.llm.quality_classifier import fit_quality_classifier, keep_high_quality
 from stampwatch.llm.simhash import drop_near_duplicates
 from stampwatch.llm.tokenizing import tokenizer_file
-from stampwatch.state.folders import materialize, scratch_space
+from stampwatch.session import build_session
+from stampwatch.state.folders import Folder, Versions, materialize, scratch_space
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +76,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> Iterator[tuple[str, Folder]]:
+    """Like `run`, for a long job: gives each stage's name and the folder of its lasting result.
+
+    A result counts only once it is whole. Started again on the same `output`, the job goes on
+    after the last such stage, or from the start if an input file has changed. It removes nothing.
+    """
+    corpus = Corpus(spark, sf_dir)
+    docs, made_from = corpus.read("documents"), list(map(corpus.signature, INPUT_TABLES))
+    for name, stage in STAGES:
+        results = Versions(Folder(spark, output) / name)
+        if results.notes(results.latest()).get("made_from") != made_from:
+            results.replace(stage(spark, docs, sf_dir), made_from=made_from)
+        result = results.current()
+        yield name, result
+        docs, made_from = result.read(), result.name
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Filter, deduplicate, decontaminate and pack a corpus, and print what each stage left."""
+    parser = argparse.ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.add_argument("corpus", help=f"a folder with the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output", help="a folder for the results; give the same one to resume")
+    args = parser.parse_args(argv)
+    for name, result in run_into(spark or build_session(), args.corpus, args.output):
+        print(f"{name}: {result.read().count()} rows in {result.path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -22,6 +22,12 @@ class Corpus:
     def read(self, table: str) -> DataFrame:
         return (Folder(self.spark, str(self.path)) / f"{table}.parquet").read()
 
+    def signature(self, table: str) -> int:
+        """A hash of the names, sizes and times of a table's files. No column is read."""
+        details = [f"_metadata.file_{name}" for name in ("path", "size", "modification_time")]
+        files = self.read(table).select(F.xxhash64(*details).alias("file")).distinct()
+        return files.agg(F.bit_xor("file")).first()[0] or 0
+
     def test_items(self) -> DataFrame:
         """The benchmark's items, each of which has its question and answer in one text."""
         no_answer = F.lit(None).cast("string").alias("answer")

@@ -57,6 +57,35 @@ def test_the_clean_documents_are_packed(spark, corpus):
     assert tuples(pieces.where("start = 0"), "doc_id") == list(zip(range(len(CLEAN))))
 
 
+def test_a_stopped_job_goes_on_and_new_input_starts_it_anew(spark, folder, monkeypatch, capsys):
+    def stage(least_id):
+        def drop_lower_ids(spark, docs, corpus_dir):
+            started.append(least_id)
+            if started == [1, 3]:
+                return docs.where("raise_error('made-up failure') IS NULL")
+            return docs.where(f"doc_id >= {least_id}")
+
+        return f"from_{least_id}", drop_lower_ids
+
+    def add_rows(table, *ids):
+        (folder / f"{table}.parquet").append(spark.range(*ids).toDF("doc_id"))
+
+    def printed_counts():
+        capsys.readouterr()
+        corpus_pipeline.main([folder.path, (folder / "output").path], spark)
+        return [int(line.split()[1]) for line in capsys.readouterr().out.splitlines()]
+
+    started = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(1), stage(3)])
+    for table in corpus_pipeline.INPUT_TABLES:
+        add_rows(table, 3)
+    with pytest.raises(Exception, match="made-up failure"):
+        printed_counts()
+    assert printed_counts() == printed_counts() == [2, 0] and started == [1, 3, 3]
+    add_rows("documents", 3, 5)
+    assert printed_counts() == [4, 2] and started == [1, 3, 3, 1, 3]
+
+
 def test_every_stage_takes_odd_rows_and_no_rows(spark, corpus, odd_docs, no_docs):
     def check(named_stage):
         name, stage = named_stage

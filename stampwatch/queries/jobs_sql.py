@@ -196,36 +196,3 @@ SELECT target_table,
        (SELECT count(*) FROM vanished v WHERE v.target_table = w.target_table) AS vanished_added,
        if(swept, 3, 2)::BIGINT AS ok_runs
 FROM watched w"""
-
-# For each view: the rows that it counts, their time, its hours, and what makes one of its rows.
-_VIEW_ITEMS = {
-    "current_freshness": (
-        "(SELECT target_table, min(observed_at) AS since FROM heartbeat_log GROUP BY ALL)",
-        "since",
-        10**7,
-        "target_table",
-    ),
-    "cdc_ticks": ("ticks", "observed_at", 10**7, "heartbeat_id"),
-    "cdc_interval_by_table_24h": ("ticks", "observed_at", 24, "target_table"),
-    "cdc_interval_by_hour_of_day_et": (
-        "ticks",
-        "observed_at",
-        168,
-        "target_table, hour(observed_at AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York')",
-    ),
-    "change_volume_24h": ("change_log", "observed_at", 24, "target_table, change_type"),
-    "lag_breaches": (
-        "(FROM change_log WHERE observation_latency_sec > 1800)",
-        "observed_at",
-        24,
-        "change_id",
-    ),
-    "run_health_24h": ("run_log", "started_at", 24, "target_table, task_kind, status"),
-}
-LIVE_VIEWS = f"WITH {TICKS}\n" + "\nUNION ALL ".join(
-    f"SELECT {now} AS read_at, '{name}' AS view_name, count(DISTINCT ({key})) AS row_count,"
-    f" count(*) AS item_count FROM {rows}"
-    f" WHERE {time} <= {now} AND {time} > {now} - INTERVAL {hours} HOUR"
-    for now in (DAY_AGO, AS_OF, f"({AS_OF} + INTERVAL 12 HOUR)")
-    for name, (rows, time, hours, key) in _VIEW_ITEMS.items()
-)

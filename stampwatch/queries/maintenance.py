@@ -1,7 +1,5 @@
 """The jobs that keep the state small and right, each on a working copy."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,6 @@ from stampwatch.frames import stack
 from stampwatch.model import CHANGE_LOG, SEEN_PKS
 from stampwatch.plans import maintenance
 from stampwatch.queries.dataset import AS_OF, Export
-from stampwatch.state.layout import in_storage_order
-
-WEEKS_LATER = datetime(2024, 4, 2, 9, 30)
 
 
 def maintain_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,18 +38,6 @@ def retention_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.retained_history(state)
 
 
-def retention_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply retention again weeks later, after a compaction and a backfill of late events."""
-    export, is_late = Export(spark, data_dir), F.minute("observed_at") >= 50
-    state, events = export.empty_state(), export.read(CHANGE_LOG)
-    state.append(CHANGE_LOG, in_storage_order(events.where(~is_late), CHANGE_LOG))
-    maintenance.apply_retention(state, AS_OF)
-    maintenance.compact_change_log(state, AS_OF)
-    state.append(CHANGE_LOG, in_storage_order(events.where(is_late), CHANGE_LOG))
-    maintenance.apply_retention(state, WEEKS_LATER)
-    return maintenance.retained_history(state)
-
-
 def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the change log to its last 30 days and what detection needs, and return it."""
     state = Export(spark, data_dir).working_copy()

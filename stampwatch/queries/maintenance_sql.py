@@ -15,7 +15,7 @@ SELECT target_table, watermark_column, last_seen_max_value,
             ELSE 'updated' END AS action
 FROM watermark_state w FULL JOIN newest USING (target_table, watermark_column)"""
 
-_TIER_ROWS = """
+TIER_ROWS = """
 SELECT tier, target_table, change_type,
        CASE tier WHEN 'detail' THEN observed_at WHEN 'hourly' THEN date_trunc('hour', observed_at)
                  ELSE date_trunc('day', observed_at) END AS period_start,
@@ -31,7 +31,7 @@ WITH tiered AS (
                    WHEN observed_at > {AS_OF} - INTERVAL 90 DAY THEN 'hourly'
                    ELSE 'daily' END AS tier
     FROM change_log WHERE observed_at > {AS_OF} - INTERVAL 365 DAY)
-{_TIER_ROWS}"""
+{TIER_ROWS}"""
 
 COMPACT_CHANGE_LOG = f"""
 WITH {FIRST_EVENTS}
@@ -60,21 +60,6 @@ SELECT target_table, count(*) FILTER (kind IN ('tiered', 'older')) AS summarised
        count(*) FILTER (kind = 'left') AS log_rows, count(*) FILTER (kind = 'seen') AS seen_rows
 FROM counted GROUP BY ALL"""
 
-# An event that the first run summarised ages with the end of its hour or day from then on.
-RETENTION_ROLLOVER = f"""
-WITH aged AS (
-    SELECT *, TIMESTAMP '2024-04-02 09:30:00' AS now,
-           minute(observed_at) < 50 AND observed_at <= {AS_OF} - INTERVAL 30 DAY AS summed,
-           if(summed, date_trunc('hour', observed_at) + INTERVAL 1 HOUR, observed_at) AS hour_end,
-           if(summed, date_trunc('day', observed_at) + INTERVAL 1 DAY, observed_at) AS day_end
-    FROM change_log),
-tiered AS (
-    SELECT *, CASE WHEN observed_at > now - INTERVAL 30 DAY THEN 'detail'
-                   WHEN hour_end > now - INTERVAL 90 DAY THEN 'hourly'
-                   ELSE 'daily' END AS tier
-    FROM aged WHERE day_end > now - INTERVAL 365 DAY)
-{_TIER_ROWS}"""
-
 ZONE_SKEW_REPAIR = """
 WITH errors(log_name, target_table, observed_at, seconds_off) AS (
     SELECT 'change_log', target_table, observed_at,

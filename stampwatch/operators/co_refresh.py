@@ -91,22 +91,27 @@ def _stamp_words(stamps: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def _links(words: DataFrame, min_share: float) -> DataFrame:
-    """The linked pairs `a` < `b`. Only tables that share a rare stamp are compared at all.
+def sharing_rare_stamps(words: DataFrame) -> DataFrame:
+    """Tables `a` < `b`, once for each word in which they share a rare stamp.
 
     The tables of one load share all their words, so their pairs are spread by a salt.
     """
+    a, b = (_side(words.where("rare != 0"), name) for name in "ab")
+    return salted_join(a, b, ["word"], spread_by="a").where("a < b AND (a_rare & b_rare) != 0")
+
 
-    def side(name):
-        others = [F.col(c).alias(f"{name}_{c}") for c in ("stamp_count", "twins", "all", "rare")]
-        return words.select("word", F.col("target_table").alias(name), *others)
+def _side(words: DataFrame, name: str) -> DataFrame:
+    others = [F.col(c).alias(f"{name}_{c}") for c in ("stamp_count", "twins", "all", "rare")]
+    return words.select("word", F.col("target_table").alias(name), *others)
 
-    a, b = side("a"), side("b")
+
+def _links(words: DataFrame, min_share: float) -> DataFrame:
+    """The linked pairs `a` < `b`. Only tables that share a rare stamp are compared at all."""
+    a, b = _side(words, "a"), _side(words, "b")
     pair = ["a", "b", "a_stamp_count", "b_stamp_count", "a_twins", "b_twins"]
     counts = F.col("a_stamp_count"), F.col("b_stamp_count")
     candidates = (
-        salted_join(a.where("a_rare != 0"), b.where("b_rare != 0"), ["word"], spread_by="a")
-        .where("a < b AND (a_rare & b_rare) != 0")
+        sharing_rare_stamps(words)
         .where(F.least(*counts) >= min_share * F.greatest(*counts))
         .select(*pair)
         .distinct()

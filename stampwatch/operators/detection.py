@@ -114,27 +114,6 @@ def detect_inserts(rows: DataFrame, known: DataFrame, specs: WatchList) -> DataF
     return to_change_events(new_rows, F.lit(INSERT))
 
 
-def known_keys(seen: DataFrame, changes: DataFrame, specs: WatchList) -> DataFrame:
-    """These tables' keys that are `seen`, and those for which the change log has an insert."""
-    inserts = changes.where(is_watched(specs) & (F.col("change_type") == INSERT))
-    return stack(
-        [
-            stored_keys(seen, specs).withColumn("seen", F.lit(True)),
-            inserts.select(*ROW_KEY, F.lit(False).alias("seen")),
-        ]
-    )
-
-
-def detect_unseen(rows: DataFrame, known: DataFrame, specs: WatchList) -> DataFrame:
-    """Like `detect_inserts` against `known_keys`, but also gives the keys that are only `logged`.
-
-    A poll that stopped between its writes leaves such keys, and the next one has to store them.
-    """
-    history = known.groupBy(*ROW_KEY).agg(F.max("seen").alias("seen"))
-    unseen = _first_sightings(rows, specs).join(history, ROW_KEY, "left").where("seen IS NOT TRUE")
-    return to_change_events(unseen, F.lit(INSERT), F.isnotnull("seen").alias("logged"))
-
-
 def _first_sightings(rows: DataFrame, specs: WatchList) -> DataFrame:
     is_fact = is_watched([spec for spec in specs if spec.is_fact])
     sightings = keyed(rows).select(

@@ -74,12 +74,15 @@ def narrowed_to(history: DataFrame, candidates: DataFrame, on: Sequence[str]) ->
     A poll usually checks a few new rows against a history of billions. An anti join can only
     broadcast the history, so it would shuffle all of it; this filters it during the scan instead.
     If the candidates are too many to broadcast, the tables that have most keep their whole
-    history. The candidates are read once more to be counted, so they must not change meanwhile.
+    history, and that of a table without any is skipped by a filter on its name. The candidates
+    are read once more to be counted, so they must not change meanwhile.
     """
     counts = sorted(candidates.groupBy("target_table").count().collect(), key=lambda row: row[1])
     totals = zip(counts, accumulate(count for _, count in counts), strict=True)
     large = [table for (table, _), total in totals if total > MAX_BROADCAST_HASHES]
-    is_large, hashed = F.col("target_table").isin(large), F.xxhash64(*on)
-    wanted = F.broadcast(candidates.where(~is_large).select(hashed.alias("_wanted")))
-    narrowed = history.where(~is_large).join(wanted, hashed == F.col("_wanted"), "left_semi")
+    small = [table for table, _ in counts[: len(counts) - len(large)]]
+    is_small, is_large = (F.col("target_table").isin(tables) for tables in (small, large))
+    hashed = F.xxhash64(*on)
+    wanted = F.broadcast(candidates.where(is_small).select(hashed.alias("_wanted")))
+    narrowed = history.where(is_small).join(wanted, hashed == F.col("_wanted"), "left_semi")
     return narrowed.union(history.where(is_large)) if large else narrowed

@@ -119,19 +119,32 @@ def find_changes(
     rows: DataFrame, window: DataFrame, specs: WatchList, read: Read, keep: Keep
 ) -> Findings:
     """Run the detectors on observed rows, of which `window` are those in the insert window."""
-    unseen, flagged = together(
-        lambda: keep(unseen_keys(window, specs, read)),
-        lambda: keep(flagged_changes(rows, specs, read)),
+
+    def new_keys():
+        unseen = keep(unseen_keys(window, specs, read))
+        return unseen, keep(unlogged_inserts(unseen, specs, read))
+
+    (unseen, inserts), flagged = together(
+        new_keys, lambda: keep(flagged_changes(rows, specs, read))
     )
-    inserts = unseen.where("NOT logged").drop("logged")
     return Findings(detection.accumulate_seen_keys(unseen), stack([inserts, flagged]))
 
 
 def unseen_keys(window: DataFrame, specs: WatchList, read: Read) -> DataFrame:
-    """`detect_unseen` for stored rows. It reads only these tables' keys and inserts."""
-    seen, inserts = read(SEEN_PKS, of=specs), read(CHANGE_LOG, of=specs, change_types=[INSERT])
-    known = narrowed_to(detection.known_keys(seen, inserts, specs), window, ROW_KEY)
-    return detection.detect_unseen(window, known, specs)
+    """An insert for each unseen key of stored rows. It reads only these tables' seen keys."""
+    seen = detection.stored_keys(read(SEEN_PKS, of=specs), specs)
+    return detection.detect_inserts(window, narrowed_to(seen, window, ROW_KEY), specs)
+
+
+def unlogged_inserts(unseen: DataFrame, specs: WatchList, read: Read) -> DataFrame:
+    """Stored inserts, less those that a poll logged before it stopped short of their keys.
+
+    A window may hold a whole day's keys, but few of them are unseen. So the log is filtered by
+    those few while it is scanned, and a table without any has its part of the log skipped.
+    """
+    inserts = read(CHANGE_LOG, of=specs, change_types=[INSERT]).select(*ROW_KEY)
+    logged = narrowed_to(inserts, unseen, ROW_KEY).distinct()
+    return unseen.join(logged, ROW_KEY, "left_anti").select(unseen.columns)
 
 
 def flagged_changes(rows: DataFrame, specs: WatchList, read: Read) -> DataFrame:

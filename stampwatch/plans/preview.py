@@ -12,7 +12,7 @@ from stampwatch.frames import stack
 from stampwatch.model import CHANGE_LOG, DELETE, PK_SNAPSHOT, WATERMARK_STATE
 from stampwatch.operators import detection
 from stampwatch.operators.heartbeats import current_marks
-from stampwatch.plans.poll import digest, find_changes, unseen_keys
+from stampwatch.plans.poll import digest, find_changes, unlogged_inserts, unseen_keys
 from stampwatch.session import together
 from stampwatch.sources.watch_list import WatchList, is_watched
 from stampwatch.state.folders import materialize, scratch_space
@@ -22,9 +22,10 @@ from stampwatch.state.store import Read
 def pending_inserts(rows: DataFrame, read: Read, specs: WatchList, as_of: datetime) -> DataFrame:
     """The inserts that a poll at `as_of` would log."""
     marks = current_marks(read(WATERMARK_STATE), specs)
-    window = materialize(detection.insert_window(rows, specs, marks, as_of))
-    unseen = unseen_keys(detection.observed(window, as_of), specs, read)
-    return unseen.where("NOT logged").drop("logged")
+    with scratch_space(rows.sparkSession) as keep:
+        window = keep(detection.insert_window(rows, specs, marks, as_of))
+        unseen = materialize(unseen_keys(detection.observed(window, as_of), specs, read))
+    return unlogged_inserts(unseen, specs, read)
 
 
 def pending_silent_deletes(

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stampwatch import TableSpec, status_report
 from stampwatch.functions.times import time_literal
 from stampwatch.model import CHANGE_LOG, HEARTBEAT_LOG, RUN_LOG, SEEN_PKS
-from stampwatch.operators import cadence, joins, latency, runs
+from stampwatch.operators import cadence, co_refresh, joins, latency, runs
 from stampwatch.plans import poll
 from stampwatch.plans.trailing import heartbeats_for
 from stampwatch.queries import changes, detection, downstream, freshness, health, jobs, profiling
+from stampwatch.state.folders import materialize
 from tests.support import at, frame, plan_of, tuples
 
 LAZY_QUERIES = [
@@ -129,11 +130,40 @@ def test_a_poll_reads_only_the_folders_of_its_tables_and_change_types(spark, sta
         plan = plan_of(detect(rows, [TableSpec("A", "id", "ts", "flag")], state.read), "formatted")
         return [re.sub(r"#\d+", "", f) for f in re.findall("PartitionFilters: (.*)", plan)]
 
-    (seen, inserts), (flagged,) = map(folder_filters, [poll.unseen_keys, poll.flagged_changes])
+    searches = [poll.unseen_keys, poll.unlogged_inserts, poll.flagged_changes]
+    (seen,), (inserts,), (flagged,) = map(folder_filters, searches)
     assert all("(of_table = a)" in filters for filters in (seen, inserts, flagged))
     assert "(of_type = i)" in inserts and "of_type IN (u,d)" in flagged
 
 
+def test_a_large_window_with_few_unseen_keys_shuffles_no_log(spark, state, monkeypatch):
+    def keep(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return materialize(rows)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
+    seen = [(table, str(key), at("09:00")) for table in "AB" for key in range(50)]
+    state.append(SEEN_PKS, frame(spark, SEEN_PKS.schema, seen[2:]))
+    logged = [("", table, "I", key, None, "I", when, 0) for table, key, when in seen[1:]]
+    state.append(CHANGE_LOG, frame(spark, CHANGE_LOG.schema, logged))
+    rows = frame(spark, "target_table string, row_pk string, source_ts timestamp_ntz", seen)
+    rows = rows.selectExpr("*", "'I' AS cdc_status", "source_ts AS observed_at")
+    specs, plans = [TableSpec(table, "id", "ts", "flag") for table in "AB"], []
+    found = poll.find_changes(rows, rows, specs, state.read, keep)
+    assert tuples(found.new_keys, "target_table", "pk_value") == [("A", "0"), ("A", "1")]
+    assert tuples(found.events, "target_table", "row_pk") == [("A", "0")]
+    (log_search,) = [plan for plan in plans if re.search(r"of_type#\d+ = i\)", plan)]
+    assert "BroadcastHashJoin LeftSemi" in log_search and "Union" not in log_search
+    assert "EqualTo(target_table,A)" in log_search
+
+
+def test_the_pairs_of_one_load_are_spread_over_all_tasks(unaided):
+    figures = dict.fromkeys(["word", "stamp_count", "twins", "all", "rare"], F.lit(1))
+    tables = unaided.range(300).selectExpr("string(id) AS target_table").withColumns(figures)
+    pairs = co_refresh.sharing_rare_stamps(materialize(tables))
+    assert pairs.count() == 300 * 299 // 2 and largest_share(pairs) < 0.3
+
+
 def scans(rows):
     return re.findall("Location: (.*)", plan_of(rows, "formatted"))
 

@@ -25,6 +25,9 @@ CELL_BITS, GROUP_BITS, MEMBER_BITS = 16, 26, 20
 RANGES = 256
 MEDIAN_TOLERANCE = 0.0005
 
+# Every pass places the rows anew by the splits since they were stored, which are at most so many.
+LEVELS_PER_STORE = 4
+
 # A group may be divided if it is larger than both this share of a shard and the largest row.
 MAX_WHOLE_GROUP = 0.05
 
@@ -150,8 +153,11 @@ def _grow(rows: DataFrame, shards: int, dimensions: int, tolerance: float) -> Da
 
     All nodes of a level are split in the same passes.
     """
-    nodes = {0: shards}
+    nodes, depth = {0: shards}, 0
     while nodes := {node: size for node, size in nodes.items() if size > 1}:
+        if depth and depth % LEVELS_PER_STORE == 0:
+            rows = materialize(rows)
+        depth += 1
         searches = _widest(rows, nodes, dimensions)
         cuts = _weighted_medians(rows, searches, tolerance)
         splits = [

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stampwatch.llm import queries
-from stampwatch.llm.sharding import assign_shards, write_shards
+from stampwatch.llm.sharding import LEVELS_PER_STORE, assign_shards, write_shards
 from tests.llm.support import ODD_ROWS
-from tests.support import by_key, tuples
+from tests.support import by_key, plan_of, tuples
 
 
 def assert_gapless(places):
@@ -39,6 +39,13 @@ def test_each_split_is_along_the_widest_dimension(spark):
     assert tuples(boxes) == [(0, 0, 3, 0, 3), (1, 0, 3, 4, 7), (2, 4, 7, 0, 3), (3, 4, 7, 4, 7)]
 
 
+def test_a_deep_tree_stays_even_and_its_plan_short(spark):
+    rows = spark.range(170).selectExpr("id AS doc_id", "id AS x", "10 AS size")
+    placed = assign_shards(rows, ["x"], target_bytes=100)
+    assert plan_of(placed).count("Join") <= LEVELS_PER_STORE + 1
+    assert tuples(placed, "x", "shard") == [(x, x // 10) for x in range(170)]
+
+
 def test_a_hot_source_and_a_huge_group_are_divided_by_weight(spark):
     rows = spark.range(30_000).selectExpr(
         "id AS doc_id",

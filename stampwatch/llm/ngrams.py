@@ -134,6 +134,11 @@ def cross_entropies(models: Sequence[CharacterModel], texts: Sequences) -> np.nd
 
 def count_ngrams(sample: DataFrame, normalize: Normalizer, order: int) -> dict[str, Counts]:
     """The n-grams of each `label`'s `text`. They are collected, so the sample must be bounded."""
+    return collect_ngrams(ngram_table(sample, normalize, order), order)
+
+
+def ngram_table(examples: DataFrame, normalize: Normalizer, order: int) -> DataFrame:
+    """For each `label`, every `gram` of its `text`s and the number `n` of its occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,9 +149,14 @@ def count_ngrams(sample: DataFrame, normalize: Normalizer, order: int) -> dict[s
                         found = {"label": labels, "gram": lists, "n": np.bincount(which)}
                         yield pa.record_batch(found).filter(grams[:, -1] != START)
 
-    ship_library(sample.sparkSession)
-    partial = sample.mapInArrow(count, "label string, gram array<int>, n long")
-    table = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
+    ship_library(examples.sparkSession)
+    partial = examples.mapInArrow(count, "label string, gram array<int>, n long")
+    return partial.groupBy("label", "gram").agg(F.sum("n").alias("n"))
+
+
+def collect_ngrams(counts: DataFrame, order: int) -> dict[str, Counts]:
+    """An `ngram_table` that is known to be small, by label."""
+    table = counts.toArrow()
     labels = sorted(pc.unique(table["label"]).to_pylist())
     parts = {label: table.filter(pc.field("label") == label) for label in labels}
     return {
@@ -155,6 +165,12 @@ def count_ngrams(sample: DataFrame, normalize: Normalizer, order: int) -> dict[s
     }
 
 
+def distinct_ngrams(texts: Sequences, order: int) -> np.ndarray:
+    """Each n-gram of one or more texts, once."""
+    runs = [grams[grams[:, -1] != START] for _, grams, _ in _ngram_runs(texts, order)]
+    return _distinct(np.concatenate(runs))[0]
+
+
 def _ngram_runs(texts: Sequences, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of positions: the first one, their distinct n-grams, and which is at each.
 

@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded training sample, and turning scores into probabilities."""
+"""What the classifiers share: choosing training examples, and turning scores into probabilities."""
 
 from dataclasses import dataclass
 
@@ -27,7 +27,12 @@ def bounded_sample(examples: DataFrame, max_rows: int, max_chars: int, keep: Kee
     rows, labels = _least_hashes(labelled, F.xxhash64("id"), F.lit(1), max_rows, keep)
     rows = keep(rows.where(F.col("text") != ""))
     chosen, _ = _least_hashes(rows, F.xxhash64("id", "text"), F.length("text"), max_chars, keep)
-    texts = keep(chosen.select("label", "text").distinct())
+    return distinct_examples(chosen, labels, keep)
+
+
+def distinct_examples(examples: DataFrame, labels: int, keep: Keep) -> DataFrame:
+    """Every distinct `label` and `text`, and whether it `calibrates`, for up to `labels` labels."""
+    texts = keep(examples.select("label", "text").distinct())
     # The first text of each label always trains, so that calibrating loses no label.
     order = F.xxhash64("text")
     firsts = texts.groupBy("label").agg(F.min(order).alias("first"))
@@ -87,6 +92,9 @@ class PlattScaling:
     def __call__(self, scores: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * scores + self.intercept)
 
+    def of_column(self, score: Column) -> Column:
+        return 0.5 + 0.5 * F.tanh(0.5 * (self.slope * score + self.intercept))
+
     @classmethod
     def fit(cls, scores: np.ndarray, positive: np.ndarray) -> "PlattScaling":
         """The likeliest curve, by Newton steps that are halved until they lower the loss."""
@@ -102,3 +110,40 @@ class PlattScaling:
             if better is None:
                 return cls(*weights.tolist())
             weights = better
+
+    @classmethod
+    def fit_table(cls, scored: DataFrame) -> "PlattScaling":
+        """Like `fit`, for a stored table of `score` and `positive`. Only sums are collected.
+
+        Unless the table has both classes, the curve is the default one.
+        """
+        score, positive = F.col("score"), F.col("positive")
+        positives, negatives = scored.agg(F.count_if(positive), F.count_if(~positive)).first()
+        if not positives or not negatives:
+            return cls()
+        target = F.when(positive, (positives + 1) / (positives + 2)).otherwise(1 / (negatives + 2))
+
+        def newton(weights: np.ndarray) -> tuple[float, np.ndarray, float]:
+            """The loss at the weights, the step from them, and how much that promises to save."""
+            curve = cls(*weights.tolist())
+            logit, fitted = curve.slope * score + curve.intercept, curve.of_column(score)
+            loss = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit))) - target * logit
+            error, spread = fitted - target, fitted * (1 - fitted)
+            terms = loss, error * score, error, spread * score * score, spread * score, spread
+            # Decimals add up exactly, so the curve does not depend on partitions.
+            sums = scored.agg(*(F.sum(term.cast("decimal(38, 15)")) for term in terms)).first()
+            total, *gradient, squared, mixed, plain = map(float, sums)
+            curvature = np.array([[squared, mixed], [mixed, plain]]) + 1e-9 * np.eye(2)
+            step = np.linalg.lstsq(curvature, gradient)[0]
+            return total, step, step @ gradient / 2
+
+        weights = np.zeros(2)
+        loss, step, gain = newton(weights)
+        while gain > 1e-9:
+            trial = newton(weights - step)
+            if trial[0] < loss:
+                weights = weights - step
+                loss, step, gain = trial
+            else:
+                step, gain = step / 2, gain / 2
+        return cls(*weights.tolist())
